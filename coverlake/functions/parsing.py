@@ -4,6 +4,8 @@ Spark's casts accept more than the feeds allow ('2024-1-5', '1d', 'NaN'), so eac
 behind a pattern. That also keeps most bad values off the cast's slow failure path.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,8 @@ INTEGER = r"[+-]?[0-9]++"
 UNSIGNED_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 NUMBER = rf"[+-]?{UNSIGNED_DECIMAL}(?:[eE]{INTEGER})?"
 
-# What is removed from money text: the symbols alone, or units such as '/yr' and 'USD' as well.
-MONEY_SYMBOLS = "[$,]"
-MONEY_SYMBOLS_AND_UNITS = "[$,/a-zA-Z]"
+# What is removed from money text that may carry a unit such as '/yr' or 'USD'.
+MONEY_SYMBOLS_AND_UNITS = "$,/" + string.ascii_letters
 
 # The spellings of a yes/no flag. Case and padding matter.
 YES_WORDS = ("Yes", "Y", "True", "1")
@@ -55,9 +56,14 @@ def parse_score(text: Column) -> Column:
     return _finite(matching(text, UNSIGNED_DECIMAL).try_cast("double"))
 
 
-def parse_money(text: Column, noise: str = MONEY_SYMBOLS) -> Column:
-    """The number that is left once the characters of the class ``noise`` are removed."""
-    return parse_number(F.regexp_replace(text, noise, ""))
+def parse_money(text: Column) -> Column:
+    """The number that is left without '$' and ','."""
+    return parse_number(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
+
+
+def parse_money_with_units(text: Column) -> Column:
+    """The number that is left without symbols and letters: 1200 for '$1,200/yr', 50 for '$50K'."""
+    return parse_number(F.translate(text, MONEY_SYMBOLS_AND_UNITS, ""))
 
 
 def parse_flag(text: Column) -> Column:
@@ -66,5 +72,8 @@ def parse_flag(text: Column) -> Column:
 
 
 def _finite(number: Column) -> Column:
-    """Null in place of an overflow, and 0.0 in place of -0.0."""
-    return F.when(F.abs(number) < float("inf"), number + 0.0)
+    """Null in place of an overflow, and 0.0 in place of -0.0.
+
+    Infinity minus itself is NaN. Unlike a condition, this form lets Spark parse the text only once.
+    """
+    return F.nanvl(number + (number - number), F.lit(None))

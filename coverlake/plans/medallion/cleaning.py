@@ -14,11 +14,11 @@ from coverlake.functions.dates import day_literal
 from coverlake.functions.keys import record_hash
 from coverlake.functions.masking import hash_keeping_end, hash_mask
 from coverlake.functions.parsing import (
-    MONEY_SYMBOLS_AND_UNITS,
     parse_date,
     parse_flag,
     parse_integer,
     parse_money,
+    parse_money_with_units,
     parse_score,
 )
 from coverlake.functions.repairs import is_possible_credit_score
@@ -118,8 +118,8 @@ def policy_rules() -> Rules:
 
 def parsed_policy_columns() -> dict[str, Column]:
     return {
-        "premium": parse_money(F.col("premium"), MONEY_SYMBOLS_AND_UNITS),
-        "coverage_amount": parse_money(F.col("coverage_amount"), MONEY_SYMBOLS_AND_UNITS),
+        "premium": parse_money_with_units(F.col("premium")),
+        "coverage_amount": parse_money_with_units(F.col("coverage_amount")),
         "src_transaction_date": changed_on(schemas.POLICIES),
     }
 

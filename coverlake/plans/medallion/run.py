@@ -14,6 +14,7 @@ from coverlake.operators.reshape import report_lines
 from coverlake.plans.medallion import bronze, gold, silver
 from coverlake.plans.medallion.bronze import bronze_name
 from coverlake.session import run_together
+from coverlake.sources.files import spread_if_small
 from coverlake.sources.locations import open_source, open_target, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -84,7 +85,7 @@ class MedallionRun:
 
     def silver_rows(self, job: silver.SilverJob) -> DataFrame:
         staged = self.layers["bronze"].read(bronze_name(job.feed), schemas.STAGING[job.feed])
-        return job.transform(staged)
+        return job.transform(spread_if_small(staged))
 
     def execute(self, steps: list[Step] | None = None) -> DataFrame:
         """Build the missing tables, and report all of them.

@@ -15,6 +15,7 @@ from coverlake import schemas
 from coverlake.functions.keys import content_id, random_id
 from coverlake.plans.book import CLOSING_DAY, Book
 from coverlake.plans.medallion import cleaning, grains
+from coverlake.sources.files import spread_if_small
 from coverlake.sources.locations import open_source, open_target, publish
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ class SilverJob:
 
     def rows(self, spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
         """The silver rows of the feed at ``source``, optionally under a further date cutoff."""
-        staged = Book(spark, source).staged(self.feed)
+        staged = spread_if_small(Book(spark, source).staged(self.feed))
         if since:
             staged = staged.where(cleaning.changed_since(self.feed, since))
         return self.transform(staged)

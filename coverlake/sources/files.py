@@ -26,9 +26,21 @@ CSV_NULL_STAND_IN = uuid.uuid4().hex
 # A file with quoted line breaks cannot be split among tasks, so no file may grow large.
 CSV_ROWS_PER_FILE = 1_000_000
 
+# Spark reads an input of up to this size in one or two tasks, however many cores are idle.
+SMALL_INPUT_BYTES = 8 * 2**20
+LEAST_BYTES_PER_TASK = 200_000
+
+
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Deal a small input out over the cores ahead of costly row work. A large one stays as it is."""
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    tasks = min(size // LEAST_BYTES_PER_TASK, scan.sparkSession.sparkContext.defaultParallelism)
+    return scan.repartition(tasks) if size <= SMALL_INPUT_BYTES and tasks > 2 else scan
+
 
 def lower_case_columns(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*[name.lower() for name in rows.columns])
+    names = [name.lower() for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
