@@ -1,15 +1,18 @@
 """Helpers to build feeds and to compare Spark results with DuckDB's."""
 
+import hashlib
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from coverlake import schemas
@@ -31,6 +34,10 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def write_feeds(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     """Write all input tables. A table that is not given is empty, and a missing value is null."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -44,6 +51,40 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows in a fixed order, for comparison with :func:`in_order` of the expected ones."""
+    return in_order(tuple(row) for row in rows.collect())
+
+
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind="string"
+) -> dict:
+    """What a column function makes of each input."""
+    rows = spark.createDataFrame([(value,) for value in inputs], f"value {kind}")
+    return dict(rows.select("value", function(rows["value"])).collect())
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The plan as it was run, after adaptive execution."""
+    rows.collect()
+    return plan_of(rows)
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, each with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
 def run_sql(sql: str, folder: str) -> list[dict]:
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
@@ -60,26 +101,25 @@ def assert_same_rows(found: list[dict], expected: list[dict]) -> None:
     floats = {name for row in expected for name, value in row.items() if isinstance(value, float)}
     columns = sorted(expected[0], key=lambda name: name in floats)
 
-    def in_order(rows: list[dict]) -> list[list]:
-        values = [[row[name] for name in columns] for row in rows]
-        return sorted(values, key=lambda row: [(value is not None, value) for value in row])
+    def values(rows: list[dict]) -> list[tuple]:
+        return in_order(tuple(row[name] for name in columns) for row in rows)
 
-    for ours, theirs in zip(in_order(found), in_order(expected)):
+    for ours, theirs in zip(values(found), values(expected)):
         for name, a, b in zip(columns, ours, theirs):
             close = name in floats and None not in (a, b) and math.isclose(a, b, abs_tol=1e-7)
             assert a == b or close, f"{name}: {a!r} instead of {b!r} in\n{ours}\n{theirs}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str, writes: int = 1) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, folder: str, writes: int = 1) -> None:
     """The fixed columns equal the SQL's, UUIDs are distinct, and each write has one run time."""
-    found, expected = records(result), run_sql(sql, folder)
-    row_ids = [name for name in result.columns if name.endswith("_uuid")]
+    found, expected, columns = result.to_pylist(), run_sql(sql, folder), set(result.column_names)
+    row_ids = [name for name in columns if name.endswith("_uuid")]
     uuids = [row[name] for row in found for name in row_ids]
     assert len(set(uuids)) == len(uuids) and all(map(UUID.fullmatch, uuids))
 
-    run_times = {"received_at", "ingested_at"} & set(result.columns)
+    run_times = {"received_at", "ingested_at"} & columns
     if expected:
-        assert set(result.columns) - set(expected[0]) <= {*row_ids, *run_times}
+        assert columns - set(expected[0]) <= {*row_ids, *run_times}
         for name in run_times - set(expected[0]):
             stamps = {row[name] for row in found}
             assert len(stamps) <= writes and min(stamps) >= STARTED
