@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from coverlake.operators.ordered import BLOCK, OrderedRows
 from tests.support import tuples
 
-WINDOW = Window.partitionBy("key").orderBy("place")
+
+@pytest.fixture
+def window(spark):
+    return Window.partitionBy("key").orderBy("place")
 
 
 @pytest.fixture
@@ -17,20 +20,20 @@ def rows(spark):
 
 
 @pytest.mark.parametrize("blocks", [1, 5, 40])
-def test_results_do_not_depend_on_the_cuts(rows, blocks):
+def test_results_do_not_depend_on_the_cuts(rows, window, blocks):
     found = (
         OrderedRows.of(rows, ["key"], ["place"], blocks)
         .with_running_sum(so_far=F.col("place"))
         .with_previous(before=F.col("value"))
     )
-    expected = rows.select("*", F.sum("place").over(WINDOW), F.lag("value").over(WINDOW))
+    expected = rows.select("*", F.sum("place").over(window), F.lag("value").over(window))
     assert tuples(found.rows()) == tuples(expected)
 
 
-def test_a_filter_may_empty_whole_blocks(rows):
+def test_a_filter_may_empty_whole_blocks(rows, window):
     kept = ~F.col("place").between(50, 350)
     found = OrderedRows.of(rows, ["key"], ["place"], 40).where(kept)
-    expected = rows.where(kept).select("*", F.lag("place").over(WINDOW))
+    expected = rows.where(kept).select("*", F.lag("place").over(window))
     assert tuples(found.with_previous(before=F.col("place")).rows()) == tuples(expected)
 
 
