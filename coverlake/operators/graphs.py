@@ -126,7 +126,10 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, node: str, *link
     levels = []
     for hops in count():
         levels.append(frontier.select(node, F.lit(hops).alias("hops"), "nearest_source"))
-        links = lookup(memberships, frontier, node, how="inner").groupBy(*link).agg(least_source)
+        # Once stored, a small set of links is broadcast and the memberships are not shuffled.
+        links = materialize(
+            lookup(memberships, frontier, node, how="inner").groupBy(*link).agg(least_source)
+        )
         reached = lookup(memberships, links, *link, how="inner").groupBy(node).agg(least_source)
         # A neighbour of this level that is not new lies in this level or the one before.
         frontier = materialize(reached.join(union_all(levels[-2:]), node, "left_anti"))

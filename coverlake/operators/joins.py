@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 20_000
+from coverlake.operators.reshape import union_all
 
-# Bounds the broadcast list of salted keys. A key beyond it holds under 0.01% of the rows and is
-# joined like any other.
+# A key that gives more joined rows than this is spread over several tasks.
+ROWS_PER_CELL = 20_000
+
+# Bounds the broadcast list of salted keys. A key beyond it gives under 0.01% of the joined rows
+# and is joined like any other.
 MAX_SALTED_KEYS = 10_000
 
 
@@ -29,41 +32,70 @@ def expand(
     children: DataFrame,
     *keys: str,
     how: str = "left",
-    sized_by: DataFrame | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    one_parent_per_key: bool = False,
+    child_keys: DataFrame | None = None,
+    rows_per_cell: int = ROWS_PER_CELL,
 ) -> DataFrame:
     """Join each parent to all its children, as a 'left' or 'inner' join.
 
-    Spark cannot split the right side of a left join, nor foresee that a small input gives a large
-    output. So the children of crowded keys are dealt into slices here, and only the parents of
-    those keys are repeated for each slice.
+    Spark cannot split the right side of a left join, nor foresee that small inputs give a large
+    output. So each crowded key gets a grid of cells here. Its parents are dealt over the grid's
+    lines and its children over the columns, and every pair meets in exactly one cell.
 
-    ``sized_by`` may be a cheaper table with exactly the children's keys, such as the children
+    The grids are sized by counting keys. ``one_parent_per_key`` saves counting the parents, and
+    ``child_keys`` may be a cheaper table with exactly the children's keys, such as the children
     before deduplication.
     """
-    most_slices = 4 * int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(most_slices))
-    crowded = F.broadcast(
-        (children if sized_by is None else sized_by)
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_SALTED_KEYS)
-        .select(*keys, slices.alias("_slices"))
+    counted_parents = None if one_parent_per_key else parents
+    counted_children = children if child_keys is None else child_keys
+    grids = F.broadcast(_grids(counted_parents, counted_children, keys, rows_per_cell))
+
+    def in_cells(rows: DataFrame, dealt: str, repeated: str, mark: str) -> DataFrame:
+        own = F.pmod(F.hash(*rows.columns), F.col(dealt))
+        others = F.sequence(F.lit(0), F.coalesce(F.col(repeated) - 1, F.lit(0)))
+        return rows.join(grids, list(keys), "left").select(
+            *rows.columns,
+            F.coalesce(own, F.lit(0)).alias(dealt),
+            F.explode(others).alias(repeated),
+            F.isnotnull(dealt).alias(mark),
+        )
+
+    joined = lookup(
+        in_cells(parents, "_line", "_column", "_crowded_parent"),
+        in_cells(children, "_column", "_line", "_crowded_child"),
+        *keys,
+        "_line",
+        "_column",
+        how=how,
     )
-    slice_count = F.coalesce("_slices", F.lit(1))
-    dealt = children.join(crowded, list(keys), "left").select(
-        *children.columns,
-        F.pmod(F.xxhash64(*children.columns), slice_count).alias("_slice"),
-        F.lit(True).alias("_found"),
+    # A crowded parent has children, so a cell in which it meets none must not add a row.
+    in_empty_cell = F.col("_crowded_parent") & F.isnull("_crowded_child")
+    return joined.where(~in_empty_cell).drop("_line", "_column", "_crowded_parent", "_crowded_child")
+
+
+def _grids(
+    parents: DataFrame | None, children: DataFrame, keys: Sequence[str], rows_per_cell: int
+) -> DataFrame:
+    """The lines and columns of each crowded key's grid, in the shape that repeats fewest rows."""
+    mentions = children.select(*keys, F.lit(True).alias("_child"))
+    if parents is not None:
+        mentions = union_all([mentions, parents.select(*keys)])
+    child_rows = F.count("_child").cast("double")
+    parent_rows = F.lit(1) if parents is None else F.count("*") - child_rows
+    sizes = mentions.groupBy(*keys).agg(
+        child_rows.alias("_children"), (parent_rows * child_rows).alias("_joined")
     )
-    repeated = parents.join(crowded, list(keys), "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slice_count - 1))
+
+    joined = F.col("_joined")
+    most_cells = 4 * int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = F.least(F.ceil(joined / rows_per_cell), F.lit(most_cells))
+    columns = F.least(F.ceil(F.col("_children") * F.sqrt(cells / joined)), cells).cast("int")
+    return (
+        sizes.where(joined > rows_per_cell)
+        .orderBy(joined.desc(), *keys)
+        .limit(MAX_SALTED_KEYS)
+        .select(*keys, F.ceil(cells / columns).cast("int").alias("_line"), columns.alias("_column"))
     )
-    joined = repeated.join(dealt, [*keys, "_slice"], how)
-    in_empty_slice = F.col("_slices").isNotNull() & F.col("_found").isNull()
-    return joined.where(~in_empty_slice).drop("_slice", "_slices", "_found")
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 
 
 def greatest_row(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    /,
+    by_hash: bool = False,
+    **aggregates: Column,
 ) -> DataFrame:
     """One row per key: the greatest by the ``order`` columns, nulls lowest, text by code point.
 
     This is an aggregate and not a window, so each task reduces its own rows before the shuffle, and
     it also works on streams. Null keys are equal. The result has the keys, the ``order`` columns
     and any further ``aggregates``.
+
+    Spark sorts by the keys to do this, which is slow for ids that all begin alike. ``by_hash``
+    sorts by their hash instead; but a join on the same keys must then shuffle the result again.
     """
+    grouping = [F.xxhash64(*keys), *keys] if by_hash else keys
     further = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    grouped = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_winner"), *further)
+    grouped = rows.groupBy(*grouping).agg(F.max(F.struct(*order)).alias("_winner"), *further)
     return grouped.select(*keys, "_winner.*", *aggregates)
 
 
@@ -27,8 +36,9 @@ class Grain:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    by_hash: bool = False
 
-    def latest(self, rows: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
+    def latest(self, rows: DataFrame, /, *columns: str, **aggregates: Column) -> DataFrame:
         """The keys and the given columns (by default, the ordering ones) of each latest version.
 
         Tie-breakers after the last wanted column cannot change the result, so they are not read.
@@ -36,5 +46,5 @@ class Grain:
         wanted = [name for name in columns or self.order if name not in self.keys]
         order = [*self.order, *[name for name in wanted if name not in self.order]]
         deciding = order[: max(map(order.index, wanted), default=0) + 1]
-        winners = greatest_row(rows, self.keys, deciding, **aggregates)
+        winners = greatest_row(rows, self.keys, deciding, self.by_hash, **aggregates)
         return winners.select(*self.keys, *wanted, *aggregates)

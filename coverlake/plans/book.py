@@ -24,8 +24,8 @@ REJECTED = "Rejected"
 class Book:
     """Views of the feeds at a location. Name the columns you need, and no others are shuffled."""
 
-    def __init__(self, spark: SparkSession, source: str):
-        self.source = open_source(spark, source)
+    def __init__(self, spark: SparkSession, source: str, spread: bool = False):
+        self.source = open_source(spark, source, spread)
 
     def staged(self, feed: str) -> DataFrame:
         """A feed as it was delivered, read with its declared schema."""

@@ -8,9 +8,6 @@ from coverlake.operators.similarity import similar_pairs
 from coverlake.plans.book import Book
 from coverlake.sources.scratch import materialize
 
-# Namesakes all pair with each other, so even a modest group of them is spread over several tasks.
-NAMESAKES_PER_SLICE = 1_000
-
 
 def customer_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Pair the customers with the same birth date and city whose names are at most two edits apart.
@@ -32,13 +29,13 @@ def customer_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     same = spellings.where(F.col("count") > 1).select(
         *block, "name", F.col("name").alias("other_name"), F.lit(0).alias("distance")
     )
+    matches = materialize(near.unionByName(same))
     pairs = expand(
-        lookup(people, near.unionByName(same), *block, "name", how="inner"),
+        lookup(people, matches, *block, "name", how="inner"),
         people.withColumnsRenamed({"name": "other_name", "customer_id": "other_id"}),
         *block,
         "other_name",
         how="inner",
-        rows_per_slice=NAMESAKES_PER_SLICE,
     )
     return pairs.where((F.col("distance") > 0) | (F.col("customer_id") < F.col("other_id"))).select(
         F.least("customer_id", "other_id").alias("customer_id_a"),

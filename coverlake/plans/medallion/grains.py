@@ -29,14 +29,18 @@ POLICY = Grain(
     (*_RECENCY, "customer_id", "policy_type", "premium", "coverage_amount", "status"),
 )
 DECISION = Grain(("customer_id", "policy_id"), (*_RECENCY, "risk_score", "approval_status"))
-CLAIM = Grain(("claim_id",), (*_RECENCY, "policy_id", *_CLAIM_DETAILS))
+CLAIM = Grain(("claim_id",), (*_RECENCY, "policy_id", *_CLAIM_DETAILS), by_hash=True)
 
 # A term is one stretch of cover. A holding is a customer's policy, described by its last term.
-TERM = Grain(("customer_id", "policy_id", "start_date"), (*_RECENCY, "end_date", "status"))
-HOLDING = Grain(("customer_id", "policy_id"), ("start_date", *TERM.order))
+TERM = Grain(
+    ("customer_id", "policy_id", "start_date"), (*_RECENCY, "end_date", "status"), by_hash=True
+)
+HOLDING = Grain(("customer_id", "policy_id"), ("start_date", *TERM.order), by_hash=True)
 
 # Silver stamps these two feeds with the time of its own run, so received_at tells nothing there.
 DATASET_PROFILE = Grain(
     ("customer_id",), ("src_transaction_date", "name", "dob", *_PROFILE_DETAILS)
 )
-CLAIM_ON_POLICY = Grain(("policy_id", "claim_id"), ("src_transaction_date", *_CLAIM_DETAILS))
+CLAIM_ON_POLICY = Grain(
+    ("policy_id", "claim_id"), ("src_transaction_date", *_CLAIM_DETAILS), by_hash=True
+)

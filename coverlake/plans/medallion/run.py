@@ -3,18 +3,16 @@
 import logging
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
-from functools import partial
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake import schemas
 from coverlake.operators.reshape import report_lines
-from coverlake.plans.medallion import bronze, gold, silver
-from coverlake.plans.medallion.bronze import bronze_name
+from coverlake.plans.medallion import gold, silver
+from coverlake.plans.medallion.bronze import bronze_name, stage_feed
 from coverlake.session import run_together
-from coverlake.sources.files import spread_if_small
 from coverlake.sources.locations import open_source, open_target, open_warehouse
 
 log = logging.getLogger(__name__)
@@ -22,26 +20,6 @@ log = logging.getLogger(__name__)
 LAYERS = ("bronze", "silver", "gold")
 
 
-class RunFailed(RuntimeError):
-    """Some tables could not be built. ``failures`` holds the error of each."""
-
-    def __init__(self, failures: Mapping[str, Exception], skipped: list[str]):
-        super().__init__(f"failed: {sorted(failures)}; skipped because of that: {skipped}")
-        self.failures = failures
-        self.skipped = skipped
-
-
-@dataclass(frozen=True)
-class Step:
-    """Builds one table, once the tables that it ``needs`` are complete."""
-
-    layer: str
-    table: str
-    main_input: str
-    needs: tuple[str, ...]
-    build: Callable[[], None]
-
-
 class MedallionRun:
     """One attempt at a run from the feeds to gold.
 
@@ -62,86 +40,74 @@ class MedallionRun:
         self.spark = spark
         self.output = home.path
         self.run_id = run_id or uuid.uuid4().hex
-        self.feeds = open_source(spark, source)
+        self.feeds = open_source(spark, source, spread=True)
         self.layers = {
             layer: open_target(spark, (layers or {}).get(layer) or home.path) for layer in LAYERS
         }
-        self._records = home / "_runs" / self.run_id
-
-    def steps(self) -> list[Step]:
-        silver_tables = tuple(job.table for job in silver.JOBS)
-        steps = []
-        for job in silver.JOBS:
-            staged = bronze_name(job.feed)
-            stage = partial(bronze.stage_feed, job.feed, self.feeds, self.layers["bronze"])
-            steps.append(Step("bronze", staged, job.feed, (), stage))
-            steps.append(Step("silver", job.table, staged, (staged,), partial(self._clean, job)))
-        for table, build in (
-            (gold.CLAIM_TABLE, self._join_claims),
-            (gold.SUMMARY_TABLE, self._summarise),
-        ):
-            steps.append(Step("gold", table, schemas.SILVER_CUSTOMERS, silver_tables, build))
-        return steps
-
-    def silver_rows(self, job: silver.SilverJob) -> DataFrame:
-        staged = self.layers["bronze"].read(bronze_name(job.feed), schemas.STAGING[job.feed])
-        return job.transform(spread_if_small(staged))
+        self._attempts = home / "_runs" / self.run_id / "attempts"
+        self._records = home / "_runs" / self.run_id / "finished"
+        self._attempt = len(self._attempts.read_all_json()) + 1
+        self._finished = {record["table_name"]: record for record in self._records.read_all_json()}
 
-    def execute(self, steps: list[Step] | None = None) -> DataFrame:
+    def execute(self) -> DataFrame:
         """Build the missing tables, and report all of them.
 
-        A failure holds back only the tables that depend on it; then :class:`RunFailed` is raised.
+        The feeds go through bronze and silver side by side. If one fails, the others still finish;
+        then its error is raised and no gold table is begun.
         """
-        attempts, finished = self._records / "attempts", self._records / "finished"
-        attempt = 1 + sum(name.endswith(".json") for name in attempts.names())
-        attempts.publish_json(f"{attempt}.json", {})
-        log.info("attempt %d of run %s in %s", attempt, self.run_id, self.output)
-        stored = [finished.read_json(name) for name in finished.names() if name.endswith(".json")]
-        done = {record["table_name"]: record for record in stored}
-        failures: dict[str, Exception] = {}
-
-        def perform(step: Step) -> None:
-            try:
-                step.build()
-                record = self._record(step, done, attempt)
-                finished.publish_json(f"{step.table}.json", record)
-                done[step.table] = record
-                log.info("%(table_name)s: %(rows_read)d rows read, %(rows_written)d written", record)
-            except Exception as error:
-                log.warning("%s was not completed: %s", step.table, error)
-                failures[step.table] = error
-
-        waiting = [step for step in steps or self.steps() if step.table not in done]
-        while ready := [step for step in waiting if all(need in done for need in step.needs)]:
-            run_together(self.spark, perform, ready)
-            waiting = [step for step in waiting if step not in ready]
-        if failures:
-            cause = next(iter(failures.values()))
-            raise RunFailed(failures, [step.table for step in waiting]) from cause
-
-        records = sorted(done.values(), key=lambda r: (LAYERS.index(r["layer"]), r["table_name"]))
-        counts = {name: F.col(name).cast("bigint") for name in ("rows_read", "rows_written")}
-        return report_lines(self.spark, records).withColumns(counts)
-
-    def _record(self, step: Step, done: Mapping[str, dict], attempt: int) -> dict:
-        earlier = done.get(step.main_input)
-        return {
-            "layer": step.layer,
-            "table_name": step.table,
-            "rows_read": earlier["rows_written"] if earlier else self.feeds.count(step.main_input),
-            "rows_written": self.layers[step.layer].count(step.table),
-            "attempt": attempt,
-        }
+        self._attempts.publish_json(f"{self._attempt}.json", {})
+        log.info("attempt %d of run %s in %s", self._attempt, self.run_id, self.output)
+        run_together(self.spark, self._refine, silver.JOBS)
+
+        customers = self._finished[schemas.SILVER_CUSTOMERS]["rows_written"]
+        joins = {gold.CLAIM_TABLE: self.write_claim_table, gold.SUMMARY_TABLE: self.write_summary}
+        run_together(self.spark, lambda name: self._once("gold", name, customers, joins[name]), joins)
+        return self._report()
+
+    def silver_rows(self, job: silver.SilverJob) -> DataFrame:
+        staged = self.layers["bronze"].read(bronze_name(job.feed), schemas.STAGING[job.feed])
+        return job.transform(staged)
 
-    def _clean(self, job: silver.SilverJob) -> None:
+    def write_silver(self, job: silver.SilverJob) -> None:
         self.layers["silver"].replace(job.table, self.silver_rows(job))
 
-    def _join_claims(self) -> None:
+    def write_claim_table(self) -> None:
         gold.load_claim_table(self.layers["silver"], self.layers["gold"])
 
-    def _summarise(self) -> None:
-        files = gold.hand_over_as_csv(self.spark, gold.stored_silver(self.layers["silver"]), None)
-        gold.load_summary_table(files, self.layers["gold"])
+    def write_summary(self) -> None:
+        gold.load_summary_table(gold.stored_silver(self.layers["silver"]), self.layers["gold"])
+
+    def _refine(self, job: silver.SilverJob) -> None:
+        staged = self._once(
+            "bronze",
+            bronze_name(job.feed),
+            self.feeds.count(job.feed),
+            lambda: stage_feed(job.feed, self.feeds, self.layers["bronze"]),
+        )
+        self._once("silver", job.table, staged, lambda: self.write_silver(job))
+
+    def _once(self, layer: str, table: str, rows_read: int, write: Callable[[], None]) -> int:
+        """Write and record a table, unless an earlier attempt has. Return the rows that it holds."""
+        if table not in self._finished:
+            write()
+            record = {
+                "layer": layer,
+                "table_name": table,
+                "rows_read": rows_read,
+                "rows_written": self.layers[layer].count(table),
+                "attempt": self._attempt,
+            }
+            self._records.publish_json(f"{table}.json", record)
+            self._finished[table] = record
+            log.info("%(table_name)s: %(rows_read)d rows read, %(rows_written)d written", record)
+        return self._finished[table]["rows_written"]
+
+    def _report(self) -> DataFrame:
+        def place(record: dict) -> tuple[int, str]:
+            return LAYERS.index(record["layer"]), record["table_name"]
+
+        lines = report_lines(self.spark, sorted(self._finished.values(), key=place))
+        return lines.withColumns({c: F.col(c).cast("bigint") for c in ("rows_read", "rows_written")})
 
 
 def medallion_full_run(
@@ -165,25 +131,21 @@ class DrillStop(RuntimeError):
     """The deliberate stop in a recovery drill."""
 
 
+class InterruptedRun(MedallionRun):
+    """A run that stops with the files of silver claims in storage, but the table not complete."""
+
+    def write_silver(self, job: silver.SilverJob) -> None:
+        if job is silver.CLAIMS:
+            table = open_warehouse(self.spark, self.output).table(job.table)
+            table.write_files(self.silver_rows(job))
+            raise DrillStop(f"stopped while writing {job.table}")
+        super().write_silver(job)
+
+
 def medallion_restart(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """A recovery drill: stop a run while it writes silver claims, then resume it from storage."""
-    first = MedallionRun(spark, source, output)
-    claims = silver.CLAIMS
-
-    def stop_while_writing() -> None:
-        table = open_warehouse(spark, first.output).table(claims.table)
-        table.write_files(first.silver_rows(claims))
-        raise DrillStop("stopped before the commit, as a drill")
-
-    others = tuple(job.table for job in silver.JOBS if job is not claims)
-    steps = {step.table: step for step in first.steps()}
-    whole = steps[claims.table]
-    steps[claims.table] = replace(whole, needs=whole.needs + others, build=stop_while_writing)
-    try:
-        first.execute(list(steps.values()))
-    except RunFailed as stop:
-        if not all(isinstance(error, DrillStop) for error in stop.failures.values()):
-            raise
-
+    first = InterruptedRun(spark, source, output)
+    with suppress(DrillStop):
+        first.execute()
     second = MedallionRun(spark, source, first.output, first.run_id)
     return second.execute().select("table_name", "rows_written", "attempt")

@@ -15,7 +15,6 @@ from coverlake import schemas
 from coverlake.functions.keys import content_id, random_id
 from coverlake.plans.book import CLOSING_DAY, Book
 from coverlake.plans.medallion import cleaning, grains
-from coverlake.sources.files import spread_if_small
 from coverlake.sources.locations import open_source, open_target, publish
 
 log = logging.getLogger(__name__)
@@ -38,7 +37,7 @@ class SilverJob:
 
     def rows(self, spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
         """The silver rows of the feed at ``source``, optionally under a further date cutoff."""
-        staged = spread_if_small(Book(spark, source).staged(self.feed))
+        staged = Book(spark, source, spread=True).staged(self.feed)
         if since:
             staged = staged.where(cleaning.changed_since(self.feed, since))
         return self.transform(staged)
@@ -72,6 +71,7 @@ DATASET = SilverJob(schemas.DATASET, schemas.SILVER_DATASET, _stamp_run_time)
 
 # The largest feeds come first, so that they start first when the jobs run together.
 JOBS = (CLAIMS, RELATIONS, UNDERWRITING, POLICIES, CUSTOMERS, DATASET, IDENTITIES)
+JOB_OF = {job.feed: job for job in JOBS}
 
 
 def silver_customer(

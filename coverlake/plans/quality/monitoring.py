@@ -40,7 +40,7 @@ def credit_score_null_alert(spark: SparkSession, source: str) -> DataFrame:
         .agg(*limits.missing_score_figures(F.col("missing"), F.col("rows")))
     )
     for figures in report.collect():
-        limits.alert_on_missing_scores(figures.layer, figures)
+        limits.alert_on_missing_scores(figures.layer, figures.asDict())
     return report
 
 

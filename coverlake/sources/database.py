@@ -13,7 +13,7 @@ from coverlake import settings
 from coverlake.schemas import check_schema
 from coverlake.session import is_local
 from coverlake.sources.files import lower_case_columns, no_rows
-from coverlake.sources.scratch import materialize
+from coverlake.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -105,15 +105,15 @@ class Database:
         Each task commits on its own, so one that is lost just after committing inserts its rows
         again. The row count reveals that, and the load starts over from the same stored rows.
         """
-        stored = materialize(rows)
-        expected = stored.count()
-        writer = stored.repartition(self.connections).write.option("truncate", keep_definition)
-        for _ in range(LOAD_ATTEMPTS):
-            writer.jdbc(self.url, name, "overwrite", self.properties)
-            found = self.count(name)
-            if found == expected:
-                return
-            log.warning("%s holds %d rows instead of %d", name, found, expected)
+        with materialized(rows, self.spark) as stored:
+            expected = stored.count()
+            writer = stored.repartition(self.connections).write.option("truncate", keep_definition)
+            for _ in range(LOAD_ATTEMPTS):
+                writer.jdbc(self.url, name, "overwrite", self.properties)
+                found = self.count(name)
+                if found == expected:
+                    return
+                log.warning("%s holds %d rows instead of %d", name, found, expected)
         raise RuntimeError(f"{name} could not be loaded in {LOAD_ATTEMPTS} attempts")
 
     def _slices(self, name: str) -> dict:

@@ -31,13 +31,6 @@ SMALL_INPUT_BYTES = 8 * 2**20
 LEAST_BYTES_PER_TASK = 200_000
 
 
-def spread_if_small(scan: DataFrame) -> DataFrame:
-    """Deal a small input out over the cores ahead of costly row work. A large one stays as it is."""
-    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    tasks = min(size // LEAST_BYTES_PER_TASK, scan.sparkSession.sparkContext.defaultParallelism)
-    return scan.repartition(tasks) if size <= SMALL_INPUT_BYTES and tasks > 2 else scan
-
-
 def lower_case_columns(rows: DataFrame) -> DataFrame:
     names = [name.lower() for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)
@@ -63,10 +56,11 @@ def read_csv(
     paths: Sequence[str],
     schema: StructType | None = None,
     line_end: str | None = "\n",
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read CSV files with headers, which must name the declared columns in any letter case.
 
-    Without a schema the types are inferred, at the price of a second pass and of leading zeros.
+    Without a schema all columns are text; ``infer_types`` costs a second pass and leading zeros.
     Without ``line_end`` it is detected, and line breaks inside values are normalised to match.
     """
     reader = spark.read.options(
@@ -77,7 +71,7 @@ def read_csv(
         mode="FAILFAST",
         timeZone="UTC",
     )
-    rows = reader.csv(list(paths), schema, inferSchema=schema is None, lineSep=line_end)
+    rows = reader.csv(list(paths), schema, inferSchema=infer_types, lineSep=line_end)
     return lower_case_columns(rows)
 
 
@@ -104,19 +98,33 @@ CSV = FileFormat(read_csv, write_csv)
 
 @dataclass(frozen=True)
 class DeliveredFiles:
-    """Tables that another system delivered, as ``<table>.parquet`` or ``<table>.csv``."""
+    """Tables that another system delivered, as ``<table>.parquet`` or ``<table>.csv``.
+
+    Jobs with costly work on each row ask to ``spread`` a small table over the cores. A large table
+    has enough tasks of its own and is never shuffled for this.
+    """
 
     folder: Folder
+    spread: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.folder.spark
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        parquet, csv = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
-        if csv.exists() and not parquet.exists():
-            return read_csv(self.spark, [csv.path], schema, line_end=None)
-        return read_parquet(self.spark, [parquet.path], schema)
+        """The table. CSV without a schema is read as text, so that no value changes."""
+        files, rows = self._scan(name, schema)
+        if self.spread and (size := files.size_in_bytes()) <= SMALL_INPUT_BYTES:
+            tasks = min(size // LEAST_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+            return rows.repartition(tasks) if tasks > 2 else rows
+        return rows
 
     def count(self, name: str) -> int:
-        return self.read(name).count()
+        _, rows = self._scan(name, None)
+        return rows.count()
+
+    def _scan(self, name: str, schema: StructType | None) -> tuple[Folder, DataFrame]:
+        parquet, csv = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
+        if csv.exists() and not parquet.exists():
+            return csv, read_csv(self.spark, [csv.path], schema, line_end=None)
+        return parquet, read_parquet(self.spark, [parquet.path], schema)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -52,6 +54,16 @@ class Folder:
         self._file_system.deleteOnExit(child._hadoop_path)
         return child
 
+    @contextmanager
+    def short_lived_child(self, prefix: str) -> Iterator[Folder]:
+        """Make a new folder inside this one, and remove that new folder when the block ends."""
+        child = self.new_child(prefix)
+        child.make()
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._hadoop_path, True)
+
     def read_json(self, name: str) -> dict:
         stream = self._file_system.open((self / name)._hadoop_path)
         try:
@@ -59,6 +71,9 @@ class Folder:
         finally:
             stream.close()
 
+    def read_all_json(self) -> list[dict]:
+        return [self.read_json(name) for name in self.names() if name.endswith(".json")]
+
     def publish_json(self, name: str, content: dict) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = self.new_child("_draft")

@@ -43,10 +43,11 @@ class Target(Source, Protocol):
         """Create the table from the rows' schema unless it exists, empty it and load the rows."""
 
 
-def open_source(spark: SparkSession, location: str) -> Source:
+def open_source(spark: SparkSession, location: str, spread: bool = False) -> Source:
+    """The delivered tables at a location. For ``spread``, see :class:`DeliveredFiles`."""
     if _is_database(location):
         return Database.connect(spark, location)
-    return DeliveredFiles(Folder(spark, str(location)))
+    return DeliveredFiles(Folder(spark, str(location)), spread)
 
 
 def open_target(spark: SparkSession, location: str | None) -> Target:

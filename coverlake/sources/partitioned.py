@@ -40,8 +40,7 @@ class PartitionedLoads:
 
     def read(self) -> DataFrame:
         """The rows of all complete loads, each with its load's label."""
-        markers = self.folder / "_loads"
-        loads = [markers.read_json(name) for name in markers.names() if name.endswith(".json")]
+        loads = (self.folder / "_loads").read_all_json()
         if not loads:
             raise FileNotFoundError(f"no complete load at {self.folder.path}")
         return (

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,19 +24,29 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path) / "coverlake"
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a scan of shared Parquet files.
 
     This cuts the lineage and survives the loss of any executor. Later steps also read only the
     columns that they need, and choose their join strategy from the true size. The files last until
-    the application ends. The scan belongs to ``session``, by default that of ``rows``.
+    the application ends.
     """
-    spark = session or rows.sparkSession
-    path = (shared_folder(spark).new_temporary_child("scratch") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, shared_folder(rows.sparkSession).new_temporary_child("scratch"))
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """:func:`materialize` several independent tables side by side."""
     return run_together(tables[0].sparkSession, materialize, tables)
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, as a scan that belongs to ``spark``."""
+    with shared_folder(spark).short_lived_child("scratch") as folder:
+        yield _stored(rows, folder)
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / "rows").path
+    rows.write.parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)

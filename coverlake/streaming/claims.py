@@ -17,9 +17,9 @@ from coverlake.operators.reshape import one_row_each
 from coverlake.plans.book import Book
 from coverlake.plans.medallion import cleaning, grains, limits
 from coverlake.sources.locations import open_warehouse
-from coverlake.sources.scratch import materialize
+from coverlake.sources.scratch import materialize, materialized
 from coverlake.sources.tables import Warehouse
-from coverlake.streaming.job import StreamJob, batch_label, replay
+from coverlake.streaming.job import StreamJob, batch_label, replay, store_batch
 
 
 class EnrichedClaimStream(StreamJob):
@@ -44,7 +44,8 @@ class EnrichedClaimStream(StreamJob):
         return reports.writeStream.foreachBatch(self.take)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        self.reports.append(self._enrich(materialize(batch, self.spark)), batch_label(batch_id))
+        with materialized(batch, self.spark) as reports:
+            self.reports.append(self._enrich(reports), batch_label(batch_id))
 
     def result(self) -> DataFrame:
         return self.reports.read()
@@ -77,13 +78,13 @@ class DailyTotalStream(StreamJob):
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """The totals go first: until the claims follow, a repeated batch finds the same revisions."""
-        revisions = materialize(superseding(self.claims.read(), batch, grains.CLAIM))
+        newer, label = superseding(self.claims.read(), batch, grains.CLAIM), batch_label(batch_id)
         sides = [{"claim": F.col("new"), "sign": 1}, {"claim": F.col("old"), "sign": -1}]
-        signed = revisions.select(one_row_each(sides)).where(F.col("claim").isNotNull())
-        moves = _contributions(signed.select("claim.*", "sign"))
-        totals = _sum_by_day(self.totals.read().unionByName(moves))
-        self.totals.replace(totals, batch_label(batch_id))
-        self.claims.patch(marked(revisions.select("new.*"), UPDATED), batch_label(batch_id))
+        with materialized(newer, self.spark) as revisions:
+            signed = revisions.select(one_row_each(sides)).where(F.col("claim").isNotNull())
+            moves = _contributions(signed.select("claim.*", "sign"))
+            self.totals.replace(_sum_by_day(self.totals.read().unionByName(moves)), label)
+            self.claims.patch(marked(revisions.select("new.*"), UPDATED), label)
 
     def result(self) -> DataFrame:
         amount = amount_from_parts(F.col("exact"), F.col("outsized")).alias("total_amount")
@@ -136,8 +137,7 @@ class HeavyClaimantStream(StreamJob):
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Store the reports, and count anew for the holders of their policies not yet alerted."""
-        reports, label = materialize(batch, self.spark), batch_label(batch_id)
-        self.reports.patch(marked(reports, UPDATED), label)
+        reports, label = store_batch(self.reports, batch, batch_id), batch_label(batch_id)
         if self.alerts.has(label):
             return
 

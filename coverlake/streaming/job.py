@@ -14,7 +14,7 @@ from coverlake.plans.book import Book
 from coverlake.session import run_together
 from coverlake.sources.folders import Folder
 from coverlake.sources.scratch import shared_folder
-from coverlake.sources.tables import Warehouse
+from coverlake.sources.tables import Table, Warehouse
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -64,10 +64,7 @@ class StreamJob(ABC):
 
 
 class AggregateJob(StreamJob):
-    """Keeps a streaming aggregate as a keyed table. A batch writes the groups that it touched.
-
-    A repeated batch writes the same rows again, which changes nothing.
-    """
+    """Keeps a streaming aggregate as a keyed table. A batch writes the groups that it touched."""
 
     keys: tuple[str, ...]
 
@@ -75,11 +72,14 @@ class AggregateJob(StreamJob):
     def aggregate(self, staged: DataFrame) -> DataFrame:
         """One row per ``keys``."""
 
+    def inspect(self, touched: DataFrame) -> None:
+        """Called with the groups that a batch has stored."""
+
     def writer(self, staged: DataFrame) -> DataStreamWriter:
         groups = self.aggregate(staged)
         table = self.warehouse.table(self.name, self.keys).create(groups.schema)
         return groups.writeStream.outputMode("update").foreachBatch(
-            lambda batch, _: table.patch(marked(batch, UPDATED))
+            lambda batch, batch_id: self.inspect(store_batch(table, batch, batch_id))
         )
 
     def result(self) -> DataFrame:
@@ -91,6 +91,19 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def store_batch(table: Table, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch to a table once, by key if it has keys, and return the batch's stored rows."""
+    label = batch_label(batch_id)
+    if table.has(label):
+        # Spark brings a stream's state up to date only by computing the batch.
+        batch.write.format("noop").mode("overwrite").save()
+    elif table.keys:
+        table.patch(marked(batch, UPDATED), label)
+    else:
+        table.append(batch, label)
+    return table.written_by(label).select(batch.columns)
+
+
 def replay(job: StreamJob, source: str, deliveries_per_start: Sequence[int] = (2, 1)) -> DataFrame:
     """Send the whole feeds at ``source`` through a new job, and return its result.
 

@@ -10,9 +10,8 @@ from coverlake.operators.joins import lookup, with_keys_of
 from coverlake.operators.reshape import union_all
 from coverlake.plans.medallion import cleaning, grains
 from coverlake.sources.locations import open_warehouse
-from coverlake.sources.scratch import materialize
 from coverlake.sources.tables import Warehouse
-from coverlake.streaming.job import AggregateJob, StreamJob, batch_label, replay
+from coverlake.streaming.job import AggregateJob, StreamJob, replay, store_batch
 
 MAX_WAIT_DAYS = 30
 
@@ -61,9 +60,7 @@ class DecisionMatchStream(StreamJob):
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Store the new events, and match the cases that they belong to anew."""
-        new_events = materialize(batch, self.spark)
-        self.events.append(new_events, batch_label(batch_id))
-        cases = new_events.select(*CASE).distinct()
+        cases = store_batch(self.events, batch, batch_id).select(*CASE).distinct()
         events, stored = (with_keys_of(t.read(), cases, CASE) for t in (self.events, self.matches))
         self.matches.patch(differences(stored, match_decisions(events), self.matches.keys))
 

@@ -26,19 +26,24 @@ def test_lookup_equals_a_plain_join(many, few, how):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("rows_per_slice", [1, 20, 1_000])
-def test_expand_equals_a_plain_join(many, few, how, rows_per_slice):
-    expanded = expand(few, many, "key", how=how, rows_per_slice=rows_per_slice)
-    assert tuples(expanded) == tuples(few.join(many, "key", how))
+@pytest.mark.parametrize("rows_per_cell", [1, 20, 1_000])
+def test_expand_equals_a_plain_join(many, few, how, rows_per_cell):
+    for parents, children in ((few, many), (many, few), (many.toDF("key", "parent"), many)):
+        expanded = expand(parents, children, "key", how=how, rows_per_cell=rows_per_cell)
+        assert tuples(expanded) == tuples(parents.join(children, "key", how))
 
 
-def test_expand_spreads_a_hot_key_over_tasks(spark, configure, few):
+@pytest.mark.parametrize("sizes", [(1, 30_000), (200, 150), (30_000, 1)])
+def test_expand_spreads_a_hot_key_over_tasks(spark, configure, sizes):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    children = spark.range(30_000).select(F.lit(0).alias("key"), "id")
-    tasks = expand(few, children, "key", rows_per_slice=1_000).groupBy(F.spark_partition_id())
-    sizes = [row["count"] for row in tasks.count().collect()]
-    assert max(sizes) < sum(sizes) / 3
+    parents, children = (
+        spark.range(size).select(F.least("id", F.lit(0)).alias("key"), F.col("id").alias(name))
+        for name, size in zip(("parent", "child"), sizes)
+    )
+    tasks = expand(parents, children, "key", rows_per_cell=1_000).groupBy(F.spark_partition_id())
+    rows = [row["count"] for row in tasks.count().collect()]
+    assert max(rows) < sum(rows) / 3
 
 
 def test_spark_can_split_a_lookup_between_two_aggregates_on_its_key(spark, configure):
