@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Amounts below this are summed as decimals, and a trillion of them still fit.
-LARGEST_EXACT_AMOUNT = 1e13
+# Amounts below this can be summed as EXACT_AMOUNT, and a trillion of them still fit.
+LARGEST_ORDINARY_AMOUNT = 1e13
+EXACT_AMOUNT = "decimal(24,10)"
 
 
 def or_zero(value: Column | str) -> Column:
@@ -26,18 +27,18 @@ def divide_rounding_up(number: Column, divisor: int) -> Column:
     return F.call_function("div", number + (divisor - 1), F.lit(divisor))
 
 
-def amount_parts(amount: Column) -> dict[str, Column]:
-    """An amount as ``exact`` and ``outsized`` parts, for sums from which it may be taken out again.
+def amount_parts(amount: Column, ordinary_type: str = EXACT_AMOUNT) -> dict[str, Column]:
+    """An amount as ``ordinary`` and ``outsized`` parts, for sums that it may leave again.
 
-    Adding and subtracting doubles leaves a residue, and one absurd amount would wipe out the rest.
-    So ordinary amounts become decimals, and the others are kept apart. Null counts as 0.
+    One absurd amount would wipe out the rest of a sum, so those are kept apart. The others become
+    decimals by default, so that no residue builds up over many revisions. Null counts as 0.
     """
-    ordinary = F.abs(amount) < LARGEST_EXACT_AMOUNT
+    ordinary = F.abs(amount) < LARGEST_ORDINARY_AMOUNT
     return {
-        "exact": or_zero(F.when(ordinary, amount)).cast("decimal(24,10)"),
+        "ordinary": or_zero(F.when(ordinary, amount)).cast(ordinary_type),
         "outsized": or_zero(F.when(~ordinary, amount)),
     }
 
 
-def amount_from_parts(exact: Column, outsized: Column) -> Column:
-    return exact.cast("double") + outsized
+def amount_from_parts(ordinary: Column, outsized: Column) -> Column:
+    return ordinary.cast("double") + outsized

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.joins import lookup
+from coverlake.sources.scratch import materialize
 
 
 def count_distinct_through(
@@ -18,24 +19,31 @@ def count_distinct_through(
     those who are not in the home group.
     """
     memberships, items = memberships.select(member, group), items.select(group, item)
-    sizes = memberships.groupBy(group).agg(F.count("*").alias("_members"))
-    homes = (
-        lookup(items, sizes, group, how="inner")
-        .groupBy(item)
-        .agg(F.max(F.struct("_members", group))[group].alias("_home"), F.count("*").alias("_groups"))
+    away = materialize(_away_from_home(memberships, items, group, item))
+
+    per_home = (
+        items.select(group, F.lit(1).alias("items"))
+        .unionByName(away.select(group, F.lit(-1).alias("items")))
+        .groupBy(group)
+        .agg(F.sum("items").alias("items"))
     )
-    per_home = homes.groupBy(F.col("_home").alias(group)).agg(F.count("*").alias("items"))
     at_home = lookup(memberships, per_home, group, how="inner").select(member, "items")
 
-    shared = lookup(items, homes.where(F.col("_groups") > 1), item, how="inner")
-    away = shared.where(F.col(group) != F.col("_home"))
     met_away = lookup(memberships, away, group, how="inner").select(
         member, F.col("_home").alias(group), item
     )
     only_away = (
-        lookup(met_away, memberships, member, group, how="left_anti")
-        .select(member, item)
-        .distinct()
-        .select(member, F.lit(1).alias("items"))
+        lookup(met_away.distinct(), memberships, member, group, how="left_anti")
+        .select(member)
+        .withColumn("items", F.lit(1))
     )
     return at_home.unionByName(only_away).groupBy(member).agg(F.sum("items").alias("items"))
+
+
+def _away_from_home(memberships: DataFrame, items: DataFrame, group: str, item: str) -> DataFrame:
+    """(group, item, _home) for each appearance of an item in a group other than its home."""
+    repeated = items.groupBy(item).count().where(F.col("count") > 1)
+    sizes = memberships.groupBy(group).agg(F.count("*").alias("_members"))
+    shared = lookup(lookup(items, repeated, item, how="left_semi"), sizes, group, how="inner")
+    homes = shared.groupBy(item).agg(F.max(F.struct("_members", group))[group].alias("_home"))
+    return lookup(shared, homes, item).where(F.col(group) != F.col("_home")).drop("_members")

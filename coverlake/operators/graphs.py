@@ -32,19 +32,24 @@ def star_edges(memberships: DataFrame, node: str, *link: str) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).distinct()
 
 
-def with_components(
-    rows: DataFrame, node: str, edges: DataFrame, batches_in_memory: int = BATCHES_IN_MEMORY
-) -> DataFrame:
-    """Add the ``component`` that ``edges`` (a, b) put each row's node in, and its size.
+def components(edges: DataFrame, batches_in_memory: int = BATCHES_IN_MEMORY) -> DataFrame:
+    """(node, component, component_size) for the nodes that ``edges`` (a, b) link to others.
 
-    A component is named after its least node. A node without edges is a component of one.
+    A component is named after its least node.
     """
     leaders = _leaders(edges, batches_in_memory)
     named = leaders.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    components = lookup(leaders, named, "leader").drop("leader").withColumnRenamed("node", node)
-    return lookup(rows, components, node).withColumns(
+    return lookup(leaders, named, "leader").drop("leader")
+
+
+def with_components(
+    rows: DataFrame, node: str, edges: DataFrame, batches_in_memory: int = BATCHES_IN_MEMORY
+) -> DataFrame:
+    """Add the component of each row's node, and its size. A node without edges stands alone."""
+    linked = components(edges, batches_in_memory).withColumnRenamed("node", node)
+    return lookup(rows, linked, node).withColumns(
         {
             "component": F.coalesce("component", node),
             "component_size": F.coalesce("component_size", F.lit(1)),

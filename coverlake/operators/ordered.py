@@ -20,10 +20,14 @@ BLOCK = "_block"
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in order within their keys. Keys are not null, and the order has no ties."""
+    """Rows in order within their keys. Keys are not null, and the order has no ties.
+
+    ``cut`` is the part of ``blocks`` whose keys may span a cut. Every step is applied to both, so
+    that what has to be carried is found without going through the other rows.
+    """
 
     blocks: DataFrame
-    cut_keys: DataFrame
+    cut: DataFrame
     keys: list[str]
     order: list[str]
 
@@ -41,15 +45,16 @@ class OrderedRows:
         blocks = materialize(
             rows.repartitionByRange(*ranges).withColumn(BLOCK, F.spark_partition_id())
         )
-        # Only a block's last key can go on in a later block.
+        # Only a block's last key can go on in a later block, so this is one row per block.
         last_keys = blocks.groupBy(BLOCK).agg(F.max(F.struct(*keys)).alias("key"))
-        return cls(blocks, last_keys.select("key.*"), list(keys), list(order))
+        cut = blocks.join(F.broadcast(last_keys.select("key.*")), list(keys), "left_semi")
+        return cls(blocks, cut, list(keys), list(order))
 
     def rows(self) -> DataFrame:
         return self.blocks.drop(BLOCK)
 
     def where(self, condition: Column) -> OrderedRows:
-        return replace(self, blocks=self.blocks.where(condition))
+        return self._apply(lambda rows: rows.where(condition))
 
     def with_previous(self, **values: Column) -> OrderedRows:
         """Add each value as it was in the key's previous row; null in its first."""
@@ -74,6 +79,9 @@ class OrderedRows:
         }
         return self._with(columns, F.sum, values)
 
+    def _apply(self, step: Callable[[DataFrame], DataFrame]) -> OrderedRows:
+        return replace(self, blocks=step(self.blocks), cut=step(self.cut))
+
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
 
@@ -85,16 +93,19 @@ class OrderedRows:
     ) -> OrderedRows:
         """Add ``columns``, which may use ``_carried``: ``values`` combined over earlier blocks.
 
-        Both broadcasts hold at most two rows per block, however large the table is.
+        The broadcast holds at most two rows per block, however large the table is.
         """
         earlier = Window.partitionBy(*self.keys).orderBy(BLOCK)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carry = F.struct(*[combine(name).over(earlier).alias(name) for name in values])
-        carried = (
-            self.blocks.join(F.broadcast(self.cut_keys), self.keys, "left_semi")
-            .groupBy(*self.keys, BLOCK)
+        carried = F.broadcast(
+            self.cut.groupBy(*self.keys, BLOCK)
             .agg(*[combine(value).alias(name) for name, value in values.items()])
             .select(*self.keys, BLOCK, carry.alias("_carried"))
         )
-        joined = self.blocks.join(F.broadcast(carried), [*self.keys, BLOCK], "left")
-        return replace(self, blocks=joined.withColumns(columns).drop("_carried"))
+
+        def add_columns(rows: DataFrame) -> DataFrame:
+            joined = rows.join(carried, [*self.keys, BLOCK], "left")
+            return joined.withColumns(columns).drop("_carried")
+
+        return self._apply(add_columns)

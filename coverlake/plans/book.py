@@ -26,6 +26,7 @@ class Book:
 
     def __init__(self, spark: SparkSession, source: str, spread: bool = False):
         self.source = open_source(spark, source, spread)
+        self._cleaned: dict[str, DataFrame] = {}
 
     def staged(self, feed: str) -> DataFrame:
         """A feed as it was delivered, read with its declared schema."""
@@ -44,7 +45,9 @@ class Book:
 
     def cleaned(self, feed: str) -> DataFrame:
         """Every version in a feed that passes the silver rules, cleaned."""
-        return cleaning.CLEANERS[feed](self.staged(feed))
+        if feed not in self._cleaned:
+            self._cleaned[feed] = cleaning.CLEANERS[feed](self.staged(feed))
+        return self._cleaned[feed]
 
     def customers(self, *columns: str) -> DataFrame:
         """The latest version of each customer, with numbers and the birth date typed."""

@@ -17,7 +17,7 @@ from coverlake.functions.dates import utc_day
 from coverlake.functions.masking import hash_mask
 from coverlake.functions.parsing import parse_date, parse_timestamp
 from coverlake.functions.text import single_spaced
-from coverlake.operators.graphs import star_edges, with_components
+from coverlake.operators.graphs import components, star_edges
 from coverlake.operators.joins import lookup
 from coverlake.operators.reshape import one_row_each, union_all
 from coverlake.operators.rules import all_hold, required
@@ -25,6 +25,7 @@ from coverlake.operators.similarity import similar_pairs
 from coverlake.plans.book import Book
 from coverlake.plans.identity.networks import NUMBER_DIGITS, usable_number
 from coverlake.plans.medallion.bronze import to_bronze
+from coverlake.session import run_together
 from coverlake.sources.locations import open_target
 from coverlake.sources.scratch import materialize
 
@@ -151,7 +152,9 @@ def match_profiles(profiles: DataFrame, rules: Sequence[MatchRule] = MATCH_RULES
     entries = one_row_each(
         {"block": block(rule), "text": name if rule.similar_name else ""} for rule in rules
     )
-    listed = profiles.withColumn("short_name", short_name).select("customer_id", entries).dropna()
+    listed = materialize(
+        profiles.withColumn("short_name", short_name).select("customer_id", entries).dropna()
+    )
     shared = listed.groupBy("block").count().where(F.col("count") > 1)
     candidates = materialize(lookup(listed, shared, "block", how="left_semi"))
 
@@ -170,7 +173,7 @@ def customer_golden_record(
     person_id is the least of the person's ids, trimmed and in upper case. Identity numbers appear
     only as hashes.
     """
-    book, target = Book(spark, source), open_target(spark, output)
+    book, target = Book(spark, source, spread=True), open_target(spark, output)
 
     def rows_of(table: str) -> DataFrame:
         if table in schemas.RAW:
@@ -183,13 +186,19 @@ def customer_golden_record(
     )
     votes = materialize(cast_votes(standardise(observations)))
     profiles = materialize(elect(votes, "customer_id"))
-    people = with_components(profiles, "customer_id", match_profiles(profiles))
-    target.replace(
-        CROSSWALK_TABLE, people.select("customer_id", F.col("component").alias("person_id"))
+    linked = materialize(
+        components(match_profiles(profiles)).select(
+            F.col("node").alias("customer_id"), F.col("component").alias("person_id")
+        )
     )
-
-    pooled = _tally(lookup(votes, target.read(CROSSWALK_TABLE), "customer_id"), "person_id")
-    golden = elect(pooled, "person_id").select(
+    person_id = F.coalesce("person_id", "customer_id").alias("person_id")
+    crosswalk = profiles.join(linked, "customer_id", "left").select("customer_id", person_id)
+
+    # Most people have one id, whose profile is already their record.
+    single = profiles.join(linked, "customer_id", "left_anti")
+    pooled = _tally(lookup(votes, linked, "customer_id", how="inner"), "person_id")
+    people = [single.withColumnRenamed("customer_id", "person_id"), elect(pooled, "person_id")]
+    golden = union_all(people).select(
         "person_id",
         F.col("voters").alias("customer_ids"),
         "name",
@@ -200,7 +209,8 @@ def customer_golden_record(
         "source_rows",
         "last_seen",
     )
-    target.replace(GOLDEN_TABLE, golden)
+    tables = {GOLDEN_TABLE: golden, CROSSWALK_TABLE: crosswalk}
+    run_together(spark, lambda name: target.replace(name, tables[name]), tables)
     return target.read(GOLDEN_TABLE)
 
 

@@ -151,13 +151,13 @@ def claim_amount_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
     def measures(amount: Column) -> dict[str, Column]:
         counts = {"rows": F.lit(1), "no_amount": amount.isNull().cast("int")}
-        return counts | amount_parts(amount)
+        return counts | amount_parts(amount, "double")
 
     staged = measures(F.col("claim_amount"))
     claims = (
         book.staged(schemas.CLAIMS)
         .withColumns(cleaning.parsed_claim_columns())
-        .groupBy("policy_id", "claim_id")
+        .groupBy(F.xxhash64("policy_id", "claim_id"), "policy_id", "claim_id")
         .agg(
             *[F.sum(measure).alias(name) for name, measure in staged.items()],
             F.max(F.struct("src_transaction_date", "claim_amount")).alias("latest"),
@@ -186,7 +186,7 @@ def claim_amount_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             F.sum("rows").alias("staged_rows"),
             F.sum("no_amount").alias("no_amount_rows"),
-            amount_from_parts(F.sum("exact"), F.sum("outsized")).alias("total_amount"),
+            amount_from_parts(F.sum("ordinary"), F.sum("outsized")).alias("total_amount"),
         )
     )
 

@@ -38,12 +38,13 @@ MOST_HOT_VALUES = 200
 
 def staging_type_inference(spark: SparkSession, source: str, percent: int = 95) -> DataFrame:
     """Infer for each text column the narrowest type that fits at least 95% of all its values."""
-    value = F.col("value")
+    value, candidate, whole = F.col("value"), F.col("candidate"), F.col("whole")
+    unread = F.when(whole.isNull(), candidate)
     readings = {
-        "int": parse_integer(value, "int", padded=False),
-        "bigint": parse_integer(value, "bigint", padded=False),
-        "double": parse_number(value, padded=False),
-        "date": parse_date(value),
+        "int": F.when(whole.between(-(2**31), 2**31 - 1), whole),
+        "bigint": whole,
+        "double": F.coalesce(whole, parse_number(candidate, padded=False)),
+        "date": parse_date(unread),
     }
     filled = F.col("filled_values")
     fitting = [
@@ -53,6 +54,9 @@ def staging_type_inference(spark: SparkSession, source: str, percent: int = 95)
     return (
         _cells(spark, source)
         .withColumn("value", blank_to_null(F.trim(value)))
+        # Signs, dots and digits sort before ':', so ids and labels skip all the patterns.
+        .withColumn("candidate", F.when(value < ":", value))
+        .withColumn("whole", parse_integer(candidate, "bigint", padded=False))
         .groupBy("table_name", "column_name")
         .agg(
             F.count(value).alias("filled_values"),
@@ -148,7 +152,7 @@ def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def _cells(spark: SparkSession, source: str) -> DataFrame:
     """Every text cell of every feed, and a row per column that is no cell, for empty feeds."""
-    cells = Book(spark, source).each_feed(
+    cells = Book(spark, source, spread=True).each_feed(
         lambda staged, feed: melt(staged, schemas.TEXT_COLUMNS[feed])
     )
     columns = (

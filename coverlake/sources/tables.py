@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,9 +70,9 @@ class Table:
     def has(self, label: str | None) -> bool:
         return label is not None and any(commit.label == label for commit in self._commits())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not affect the result."""
-        snapshot, *additions = self._live()
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it is now, or was ``before`` a label's write. Later writes don't affect it."""
+        snapshot, *additions = self._live(before)
         rows = self._rows_of(snapshot).drop(CHANGE)
         added = [self._rows_of(commit) for commit in additions]
         if added and self.keys:
@@ -159,9 +160,9 @@ class Table:
     def _next_commit_name(self) -> str:
         return f"{len(self._known):08d}.json"
 
-    def _live(self) -> list[Commit]:
+    def _live(self, before: str | None = None) -> list[Commit]:
         """The last snapshot and the commits after it."""
-        commits = self._commits()
+        commits = list(takewhile(lambda c: not before or c.label != before, self._commits()))
         if not commits:
             raise FileNotFoundError(f"no complete table at {self.folder.path}")
         snapshot = max(place for place, commit in enumerate(commits) if commit.kind == REPLACE)

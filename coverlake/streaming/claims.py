@@ -87,7 +87,7 @@ class DailyTotalStream(StreamJob):
             self.claims.patch(marked(revisions.select("new.*"), UPDATED), label)
 
     def result(self) -> DataFrame:
-        amount = amount_from_parts(F.col("exact"), F.col("outsized")).alias("total_amount")
+        amount = amount_from_parts(F.col("ordinary"), F.col("outsized")).alias("total_amount")
         return self.totals.read().select("date", "claims", "investigated_claims", amount)
 
 
@@ -122,15 +122,12 @@ class HeavyClaimantStream(StreamJob):
     def __init__(self, warehouse: Warehouse, book: Book):
         super().__init__(warehouse)
         self.holdings = materialize(book.holdings())
-        self.reports = warehouse.table("claim_first_reports", ("policy_id", "claim_id"))
+        self.reports = warehouse.table("claim_first_reports")
         self.alerts = warehouse.table(self.name)
 
     def writer(self, staged: DataFrame) -> DataStreamWriter:
-        reports = (
-            cleaning.identified_claims(staged)
-            .groupBy("policy_id", "claim_id")
-            .agg(F.min("src_transaction_date").alias("reported_on"))
-        )
+        versions = cleaning.identified_claims(staged)
+        reports = _first_reports(versions.withColumnRenamed("src_transaction_date", "reported_on"))
         self.reports.create(reports.schema)
         self.alerts.create(_alerts_for(self.holdings, 0).schema)
         return reports.writeStream.outputMode("update").foreachBatch(self.take)
@@ -146,15 +143,15 @@ class HeavyClaimantStream(StreamJob):
 
         holders = narrowed(self.holdings, reports, "policy_id")
         unalerted = lookup(holders, self.alerts.read(), "customer_id", how="left_anti")
-        holdings = narrowed(self.holdings, unalerted, "customer_id")
-        claims = narrowed(self.reports.read(), holdings, "policy_id")
-        heavy = limits.customers_over_claim_limit(holdings, claims)
-        self.alerts.append(_alerts_for(heavy, batch_id), label)
+        with materialized(narrowed(self.holdings, unalerted, "customer_id"), self.spark) as holdings:
+            claims = narrowed(self.reports.read(), holdings, "policy_id")
+            heavy = limits.customers_over_claim_limit(holdings, claims)
+            self.alerts.append(_alerts_for(heavy, batch_id), label)
         limits.alert_on_heavy_claimants(self.alerts.written_by(label).count())
 
     def result(self) -> DataFrame:
         """The alerted customers, their claims so far, and the day their fourth was reported."""
-        reports, deciding = materialize(self.reports.read()), limits.MAX_CLAIMS + 1
+        reports, deciding = materialize(_first_reports(self.reports.read())), limits.MAX_CLAIMS + 1
         counts = count_distinct_through(
             self.holdings, reports, "customer_id", "policy_id", "claim_id"
         )
@@ -175,6 +172,10 @@ class HeavyClaimantStream(StreamJob):
         )
 
 
+def _first_reports(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("policy_id", "claim_id").agg(F.min("reported_on").alias("reported_on"))
+
+
 def _alerts_for(customers: DataFrame, batch_id: int) -> DataFrame:
     return customers.select(
         "customer_id",

@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from coverlake import schemas
-from coverlake.operators.changes import differences
-from coverlake.operators.joins import lookup, with_keys_of
-from coverlake.operators.reshape import union_all
+from coverlake.operators.changes import CHANGE, DELETED, INSERTED
+from coverlake.operators.joins import lookup
+from coverlake.operators.reshape import one_row_each, union_all
 from coverlake.plans.medallion import cleaning, grains
 from coverlake.sources.locations import open_warehouse
 from coverlake.sources.tables import Warehouse
-from coverlake.streaming.job import AggregateJob, StreamJob, replay, store_batch
+from coverlake.streaming.job import AggregateJob, StreamJob, batch_label, replay, store_batch
 
 MAX_WAIT_DAYS = 30
 
 CASE = ("policy_id", "customer_id")
 POLICY_CHANGE = (*CASE, "policy_date")
 DECISION_DETAILS = ("decision_date", "risk_score", "approval_status")
+MATCH_DETAILS = (*DECISION_DETAILS, "wait_days")
 
 
 class LatestTermStream(AggregateJob):
@@ -55,21 +56,48 @@ class DecisionMatchStream(StreamJob):
         events = union_all(
             [changes.select(*POLICY_CHANGE).dropna(), decided.select(*CASE, *DECISION_DETAILS)]
         )
-        self.matches.create(match_decisions(self.events.create(events.schema).read()).schema)
+        stored = self.events.create(events.schema).read().withColumn("is_new", F.lit(False))
+        self.matches.create(match_changes(stored).drop(CHANGE).schema)
         return events.dropDuplicates().writeStream.foreachBatch(self.take)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the new events, and match the cases that they belong to anew."""
-        cases = store_batch(self.events, batch, batch_id).select(*CASE).distinct()
-        events, stored = (with_keys_of(t.read(), cases, CASE) for t in (self.events, self.matches))
-        self.matches.patch(differences(stored, match_decisions(events), self.matches.keys))
+        """Store the new events, and pair them with each other and the earlier ones of their cases."""
+        label = batch_label(batch_id)
+        new = store_batch(self.events, batch, batch_id)
+        cases = new.select(*CASE).distinct()
+        earlier = lookup(self.events.read(before=label), cases, *CASE, how="left_semi")
+        events = union_all(
+            rows.withColumn("is_new", F.lit(is_new)) for rows, is_new in ((new, True), (earlier, False))
+        )
+        self.matches.patch(match_changes(events), label)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
 
-def match_decisions(events: DataFrame) -> DataFrame:
-    """Each change with each decision in its waiting time, or alone if there is none.
+def match_changes(events: DataFrame) -> DataFrame:
+    """What the events marked ``is_new`` change in the table of matches.
+
+    Every pair with a new side is inserted, and withdraws its change's unmatched row. Every new
+    change brings such a row; one that is brought and withdrawn at once is never written.
+    """
+    none = {name: F.lit(None) for name in MATCH_DETAILS}
+    details = {name: F.col(name) for name in MATCH_DETAILS}
+    outcomes = one_row_each([{**details, "stands": True}, {**none, "stands": False}])
+    new_changes = events.where(F.col("is_new") & F.col("policy_date").isNotNull())
+    proposed = union_all(
+        [
+            _new_pairs(events).select(*POLICY_CHANGE, outcomes),
+            new_changes.select(*POLICY_CHANGE, F.lit(True).alias("stands")),
+        ]
+    )
+    change = F.when(F.bool_and("stands"), INSERTED).when(~F.bool_or("stands"), DELETED)
+    settled = proposed.groupBy(*POLICY_CHANGE, *MATCH_DETAILS).agg(change.alias(CHANGE))
+    return settled.where(F.col(CHANGE).isNotNull())
+
+
+def _new_pairs(events: DataFrame) -> DataFrame:
+    """Each change with each decision in its waiting time, if at least one of the two is new.
 
     The calendar is cut into stretches as long as the waiting time. A change can only be answered
     in two of them, so each decision is compared with a few dozen changes at most.
@@ -79,20 +107,19 @@ def match_decisions(events: DataFrame) -> DataFrame:
         return F.floor(F.unix_date(day) / (MAX_WAIT_DAYS + 1))
 
     changed_on = F.col("policy_date")
-    changes = events.where(changed_on.isNotNull()).select(*POLICY_CHANGE)
+    waiting = F.sequence(stretch(changed_on), stretch(F.date_add(changed_on, MAX_WAIT_DAYS)))
+    changes = events.where(changed_on.isNotNull()).select(
+        *POLICY_CHANGE, F.col("is_new").alias("change_is_new"), F.explode(waiting).alias("stretch")
+    )
     decisions = events.where(changed_on.isNull()).select(
-        *CASE, *DECISION_DETAILS, stretch(F.col("decision_date")).alias("stretch")
+        *CASE, *DECISION_DETAILS, "is_new", stretch(F.col("decision_date")).alias("stretch")
     )
-    waiting = F.sequence(stretch(changed_on), stretch(F.date_add(changed_on, MAX_WAIT_DAYS)))
-    open_changes = changes.withColumn("stretch", F.explode(waiting))
-    matched = (
-        lookup(decisions, open_changes, *CASE, "stretch", how="inner")
+    return (
+        lookup(decisions, changes, *CASE, "stretch", how="inner")
         .withColumn("wait_days", F.datediff("decision_date", changed_on))
         .where(F.col("wait_days").between(0, MAX_WAIT_DAYS))
-        .select(*POLICY_CHANGE, *DECISION_DETAILS, "wait_days")
+        .where(F.col("is_new") | F.col("change_is_new"))
     )
-    answered = matched.select(*POLICY_CHANGE).distinct()
-    return union_all([matched, changes.join(answered, list(POLICY_CHANGE), "left_anti")])
 
 
 def stream_relation_dedupe(

@@ -68,5 +68,5 @@ def test_division_rounds_up_exactly(spark):
 def test_an_absurd_amount_can_be_taken_out_of_a_sum_again(spark):
     rows = spark.createDataFrame([(0.1,), (1e300,), (0.2,), (-1e300,)], "amount double")
     parts = measures.amount_parts(F.col("amount"))
-    total = measures.amount_from_parts(F.sum(parts["exact"]), F.sum(parts["outsized"]))
+    total = measures.amount_from_parts(F.sum(parts["ordinary"]), F.sum(parts["outsized"]))
     assert rows.select(total).first()[0] == 0.3
