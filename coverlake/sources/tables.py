@@ -147,8 +147,9 @@ class Table:
         return self._format.read(spark, [(self.folder / commit.files).path], commit.schema)
 
     def _commit(self, commit: Commit) -> None:
+        commits = self._commits()
         self._log.publish_json(self._next_commit_name(), {**asdict(commit), "keys": self.keys})
-        self._known.append(commit)
+        commits.append(commit)
 
     def _commits(self) -> list[Commit]:
         while (self._log / self._next_commit_name()).exists():
