@@ -6,7 +6,7 @@ from coverlake.plans.incremental import history, summary
 from coverlake.plans.medallion import bronze, current, documents, exchange, gold, raw, run, silver
 from coverlake.plans.models import anomalies, predictions, segments
 from coverlake.plans.privacy import exposure, masks
-from coverlake.plans.quality import integrity, monitoring, profiling, rejects
+from coverlake.plans.quality import corrections, integrity, monitoring, profiling, rejects
 from coverlake.plans.reports import claims as claim_reports
 from coverlake.plans.reports import cover, estimates, portfolio
 from coverlake.streaming import claims as claim_streams
@@ -69,6 +69,9 @@ JOBS_BY_SUBJECT = {
         integrity.claim_amount_reconciliation,
         integrity.policy_control_exceptions,
         integrity.customer_source_conflicts,
+        corrections.policy_money_misreadings,
+        corrections.orphan_key_repairs,
+        corrections.customer_age_mismatches,
     ),
     "Privacy": (
         masks.customer_middle_mask,
@@ -89,9 +92,11 @@ JOBS_BY_SUBJECT = {
         portfolio.approval_by_credit_band,
         cover.cover_periods,
         cover.monthly_earned_premium,
+        cover.policy_renewal_rates,
         cover.claims_outside_cover,
         cover.claim_underwriting_asof,
         claim_reports.claim_development_triangle,
+        claim_reports.claim_reserve_estimates,
         claim_reports.coverage_exhaustion,
         claim_reports.duplicate_claim_suspects,
         claim_reports.claim_status_transitions,

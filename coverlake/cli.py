@@ -51,6 +51,11 @@ def _show_table(spark: SparkSession, options: argparse.Namespace) -> None:
     _preview(open_target(spark, options.output).read(options.table), options.show)
 
 
+def _list_obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    for path in open_warehouse(spark, options.output).table(options.table).obsolete_paths():
+        print(path)
+
+
 def _preview(rows: DataFrame, count: int) -> None:
     if count:
         rows.printSchema()
@@ -65,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     def add(group, name: str, purpose: str, action: Callable) -> argparse.ArgumentParser:
         command = group.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
         command.set_defaults(action=action)
-        if action is not _take_delivery:
+        if action in (_run_job, _run_stream, _show_table):
             command.add_argument("--show", type=int, default=5, help="rows to print (default 5)")
         return command
 
@@ -92,9 +97,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", required=True, help="folder of the stored tables")
     command.add_argument("--label", required=True, help="names the delivery, so retries are safe")
 
-    command = add(commands, "show", "print a stored table's schema and first rows", _show_table)
-    command.add_argument("table")
-    command.add_argument("--output", required=True, help="where the table was written")
+    for command in (
+        add(commands, "show", "print a stored table's schema and first rows", _show_table),
+        add(commands, "obsolete", "list the folders that a table no longer needs", _list_obsolete),
+    ):
+        command.add_argument("table")
+        command.add_argument("--output", required=True, help="where the table was written")
     return parser
 
 

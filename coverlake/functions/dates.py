@@ -22,6 +22,12 @@ def received_since(day: date) -> Column:
     return F.col("received_at").isNotNull() & (F.col("received_at") >= midnight)
 
 
+def whole_years(start: Column, end: Column) -> Column:
+    """The anniversaries of ``start`` that have come by ``end``, as for an age."""
+    start_day, end_day = (F.month(day) * 100 + F.day(day) for day in (start, end))
+    return F.year(end) - F.year(start) - (end_day < start_day).cast("int")
+
+
 def quarter_number(day: Column) -> Column:
     """A running number of calendar quarters, so that quarters can be subtracted and listed."""
     return F.year(day) * 4 + F.quarter(day) - 1

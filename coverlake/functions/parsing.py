@@ -18,6 +18,12 @@ NUMBER = rf"[+-]?{UNSIGNED_DECIMAL}(?:[eE]{INTEGER})?"
 # What is removed from money text that may carry a unit such as '/yr' or 'USD'.
 MONEY_SYMBOLS_AND_UNITS = "$,/" + string.ascii_letters
 
+# The currency marks, multipliers and periods with which the policy feed writes money.
+CURRENCY = r"(?:\$|USD|Rs\.|₹)"
+THOUSANDS = "K"
+PER_MONTH = "/month"
+PERIOD = rf"(?:/yr|/year| p\.a\.|{PER_MONTH})"
+
 # The spellings of a yes/no flag. Case and padding matter.
 YES_WORDS = ("Yes", "Y", "True", "1")
 NO_WORDS = ("No", "N", "False", "0")
@@ -66,6 +72,15 @@ def parse_money_with_units(text: Column) -> Column:
     return parse_number(F.translate(text, MONEY_SYMBOLS_AND_UNITS, ""))
 
 
+def parse_money_as_meant(text: Column) -> Column:
+    """Money as a person would read it: 50000 for '$50K', and 1200 a year for '$100/month'."""
+    pattern = rf"\A\s*+(?:{CURRENCY} ?)?({NUMBER}){THOUSANDS}?(?: {CURRENCY})?{PERIOD}?\s*+\z"
+    number = F.regexp_extract(F.replace(text, F.lit(",")), pattern, 1)
+    thousands = F.when(text.contains(THOUSANDS), 1_000).otherwise(1)
+    months = F.when(text.contains(PER_MONTH), 12).otherwise(1)
+    return _finite(number.try_cast("double") * thousands * months)
+
+
 def parse_flag(text: Column) -> Column:
     """True or false for the known spellings of yes and no."""
     return F.when(text.isin(*YES_WORDS), True).when(text.isin(*NO_WORDS), False)

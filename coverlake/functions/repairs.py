@@ -1,5 +1,7 @@
 """Defaults and clamps that keep a row whose values are missing or impossible."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ DEFAULT_CREDIT_SCORE = 650
 MIN_CREDIT_SCORE = 300
 MAX_CREDIT_SCORE = 900
 
+# What the sources enter when they do not know a birth date.
+PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
+
 
 def is_possible_credit_score(score: Column) -> Column:
     return score.between(MIN_CREDIT_SCORE, MAX_CREDIT_SCORE)

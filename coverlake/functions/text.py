@@ -28,6 +28,11 @@ def single_spaced(text: Column) -> Column:
     return blank_to_null(F.trim(F.regexp_replace(text, r"[\h\v]+", " ")))
 
 
+def tidy_id(text: Column) -> Column:
+    """An id without padding and in upper case; null if it is blank."""
+    return F.upper(single_spaced(text))
+
+
 def shape(text: Column) -> Column:
     """The format of a value: each run of ASCII digits becomes '9', each of ASCII letters 'a'."""
     return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "9"), "[a-zA-Z]+", "a")

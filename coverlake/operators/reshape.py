@@ -26,10 +26,5 @@ def report_lines(spark: SparkSession, records: Iterable[Mapping[str, object]]) -
     return spark.range(0, 1, 1, 1).select(one_row_each(records))
 
 
-def melt(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
-    """One row per cell of the given columns: the ``kept`` columns, column_name and value."""
-    return rows.select(*kept, one_row_each({"column_name": c, "value": F.col(c)} for c in columns))
-
-
 def trim_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.trim(name) for name in columns})

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.operators.reshape import one_row_each
+from coverlake.functions.measures import total
+from coverlake.operators.reshape import report_lines, union_all
 
 Rules = Mapping[str, Column]
 
@@ -29,25 +30,34 @@ def passing(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.where(all_hold(rules.values()))
 
 
-def rule_counts(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Per rule, in one scan: the rows before and after all rules, its failures and its sole ones."""
-    bits = {name: 1 << place for place, name in enumerate(rules)}
-    failures = sum(F.when(rule, 0).otherwise(bits[name]) for name, rule in rules.items())
-    patterns = rows.groupBy(failures.alias("failures")).count()
-    failed = F.col("failures")
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
-    return patterns.select(
-        one_row_each(
-            {
-                "rule": name,
-                "rows_before": rows_where(F.lit(True)),
-                "rows_after": rows_where(failed == 0),
-                "failed_rows": rows_where(failed.bitwiseAND(bit) != 0),
-                "only_failure_rows": rows_where(failed == bit),
-            }
-            for name, bit in bits.items()
+def rule_counts(tables: Mapping[str, DataFrame], rules: Mapping[str, Rules]) -> DataFrame:
+    """Per table and rule: the rows before and after all rules, its failures and its sole ones.
+
+    One scan counts the rows per combination of failed rules, and the figures follow from those.
+    """
+
+    def failures(name: str) -> Column:
+        tests = enumerate(rules[name].values())
+        return sum(F.when(rule, 0).otherwise(1 << place) for place, rule in tests)
+
+    verdicts = union_all(
+        rows.select(F.lit(name).alias("table_name"), failures(name).alias("failed"))
+        for name, rows in tables.items()
+    )
+    lines = (
+        {"table_name": name, "rule": rule, "bit": 1 << place}
+        for name in tables
+        for place, rule in enumerate(rules[name])
+    )
+    failed, bit, rows = F.col("failed"), F.col("bit"), F.col("count")
+    return (
+        report_lines(verdicts.sparkSession, lines)
+        .join(verdicts.groupBy("table_name", failed).count(), "table_name", "left")
+        .groupBy("table_name", "rule")
+        .agg(
+            total(rows).alias("rows_before"),
+            total(F.when(failed == 0, rows)).alias("rows_after"),
+            total(F.when(failed.bitwiseAND(bit) != 0, rows)).alias("failed_rows"),
+            total(F.when(failed == bit, rows)).alias("only_failure_rows"),
         )
     )

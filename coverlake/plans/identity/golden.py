@@ -16,7 +16,8 @@ from coverlake import schemas
 from coverlake.functions.dates import utc_day
 from coverlake.functions.masking import hash_mask
 from coverlake.functions.parsing import parse_date, parse_timestamp
-from coverlake.functions.text import single_spaced
+from coverlake.functions.repairs import PLACEHOLDER_BIRTH_DATE
+from coverlake.functions.text import single_spaced, tidy_id
 from coverlake.operators.graphs import components, star_edges
 from coverlake.operators.joins import lookup
 from coverlake.operators.reshape import one_row_each, union_all
@@ -40,7 +41,6 @@ SOURCE_WEIGHTS = {
     schemas.DATASET: 1,
 }
 
-PLACEHOLDER_BIRTH_DATE = "1900-01-01"
 NOTE_SEPARATOR = " - "
 ADDRESS = ("door_no", "street", "city", "state", "country")
 
@@ -77,13 +77,13 @@ def standardise(staged: DataFrame) -> DataFrame:
 
     born = utc_day(parse_timestamp(F.trim("dob"))).cast("string")
     changed_on = parse_date(F.trim("src_transaction_date"))
-    door = F.regexp_replace(F.upper(single_spaced(F.col("door_no"))), r"\A0+(?=[0-9])", "")
+    door = F.regexp_replace(tidy_id(F.col("door_no")), r"\A0+(?=[0-9])", "")
     return staged.withColumns(
         {
-            "customer_id": F.upper(single_spaced(F.col("customer_id"))),
+            "customer_id": tidy_id(F.col("customer_id")),
             **{name: words(F.col(name)) for name in ("name", "street", "city", "state", "country")},
             **{name: usable_number(name) for name in NUMBER_DIGITS},
-            "dob": F.nullif(born, F.lit(PLACEHOLDER_BIRTH_DATE)),
+            "dob": F.nullif(born, F.lit(PLACEHOLDER_BIRTH_DATE.isoformat())),
             "door_no": door,
             "seen_on": F.coalesce(changed_on, utc_day(F.col("received_at"))),
         }
@@ -112,7 +112,7 @@ def cast_votes(observations: DataFrame) -> DataFrame:
     votes = observations.select(
         "customer_id", "weight", F.lit(1).alias("rows"), "seen_on", one_row_each(ballots)
     )
-    return _tally(votes.where(F.col("value").isNotNull()), "customer_id")
+    return _tally(votes.where(F.col("value").isNotNull()), "customer_id", ids=F.lit(1))
 
 
 def elect(votes: DataFrame, key: str) -> DataFrame:
@@ -132,7 +132,7 @@ def elect(votes: DataFrame, key: str) -> DataFrame:
             *[winner(name, "weight", "seen_on") for name in LASTING],
             *[winner(name, "seen_on", "weight") for name in CHANGING],
             F.sum(of("row", F.col("rows"))).alias("source_rows"),
-            F.sum(of("row", F.col("voters"))).alias("voters"),
+            F.sum(of("row", F.col("customer_ids"))).alias("customer_ids"),
             F.max("seen_on").alias("last_seen"),
         )
         .select("*", F.inline(F.array(F.from_json("address", address_type))))
@@ -196,11 +196,11 @@ def customer_golden_record(
 
     # Most people have one id, whose profile is already their record.
     single = profiles.join(linked, "customer_id", "left_anti")
-    pooled = _tally(lookup(votes, linked, "customer_id", how="inner"), "person_id")
+    pooled = _tally(lookup(votes, linked, "customer_id", how="inner"), "person_id", F.count("*"))
     people = [single.withColumnRenamed("customer_id", "person_id"), elect(pooled, "person_id")]
     golden = union_all(people).select(
         "person_id",
-        F.col("voters").alias("customer_ids"),
+        "customer_ids",
         "name",
         F.col("dob").cast("date").alias("dob"),
         *ADDRESS,
@@ -214,10 +214,11 @@ def customer_golden_record(
     return target.read(GOLDEN_TABLE)
 
 
-def _tally(votes: DataFrame, key: str) -> DataFrame:
+def _tally(votes: DataFrame, key: str, ids: Column) -> DataFrame:
+    """Add up the votes for each value. ``ids`` says how many customer ids cast them."""
     return votes.groupBy(key, "attribute", "value", "usable").agg(
         F.sum("weight").alias("weight"),
         F.sum("rows").alias("rows"),
-        F.count("*").alias("voters"),
+        ids.alias("customer_ids"),
         F.max("seen_on").alias("seen_on"),
     )

@@ -15,7 +15,6 @@ from coverlake import schemas
 from coverlake.functions.measures import or_zero
 from coverlake.operators.joins import lookup
 from coverlake.operators.ordered import OrderedRows
-from coverlake.operators.reshape import melt
 from coverlake.operators.timelines import as_of, merge_intervals
 from coverlake.plans.book import Book
 from coverlake.plans.medallion import cleaning, grains
@@ -125,7 +124,7 @@ def _surprise_tables(binned: DataFrame, names: list[str]) -> DataFrame:
     as_high = F.sum("count").over(signal.orderBy(F.desc("value")))
     entry = F.struct("value", "surprise")
     return (
-        melt(binned, names, "peers")
+        binned.unpivot("peers", names, "column_name", "value")
         .where(F.col("value").isNotNull())
         .groupBy("peers", "column_name", "value")
         .count()

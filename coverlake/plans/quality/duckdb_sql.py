@@ -12,6 +12,7 @@ from coverlake.plans.duckdb_views import (
     score,
     trim,
     union_all,
+    unpadded,
     utc_day,
 )
 from coverlake.schemas import TEXT_COLUMNS
@@ -290,3 +291,48 @@ CUSTOMER_SOURCE_CONFLICTS = over_views(
         for name in "name dob city state credit_score risk_profile claims_history".split()
     )
 )
+
+_UNGROUPED_MONEY = unpadded("replace(staged_text, ',', '')")
+_BARE_MONEY = (
+    f"regexp_replace(regexp_replace({_UNGROUPED_MONEY}, "
+    r"'^(\$|USD|Rs\.|₹) ?', ''), 'K?( (\$|USD|Rs\.|₹))?(/yr|/year| p\.a\.|/month)?$', '')"
+)
+POLICY_MONEY_MISREADINGS = f"""
+    SELECT *, count(*) AS silver_rows FROM (
+        SELECT policy_id, column_name, staged_text,
+            {money_with_units("staged_text")} AS silver_value,
+            {number(_BARE_MONEY)} * if(staged_text LIKE '%K%', 1000, 1)
+                * if(staged_text LIKE '%/month%', 12, 1) AS meant_value,
+            CASE WHEN silver_value IS NULL THEN 'unread'
+                WHEN staged_text LIKE '%/month%' THEN 'per_month'
+                WHEN staged_text LIKE '%K%' THEN 'thousands' ELSE 'exponent' END AS cause
+        FROM (UNPIVOT policies_staging ON premium, coverage_amount
+            INTO NAME column_name VALUE staged_text)
+        WHERE policy_id || customer_id || policy_type IS NOT NULL)
+    WHERE isfinite(meant_value) AND silver_value IS DISTINCT FROM meant_value GROUP BY ALL"""
+
+
+def _tidy(text: str) -> str:
+    spaced = rf"regexp_replace({text}, '[\s\pZ]+', ' ', 'g')"
+    return f"nullif(upper({trim(spaced)}), '')"
+
+
+_PARENT_IDS = over_views("""
+    SELECT 'customer_id' AS key_column, customer_id AS id FROM silver_customer
+    UNION SELECT 'policy_id', policy_id FROM silver_policies""")
+ORPHAN_KEY_REPAIRS = f"""
+    SELECT o.key_column, key_value, min(id) AS repaired_value, child_rows
+    FROM (
+        SELECT key_column, key_value, CAST(sum(child_rows) AS BIGINT) AS child_rows
+        FROM ({ORPHAN_KEYS}) GROUP BY ALL) o
+    JOIN ({_PARENT_IDS}) p ON p.key_column = o.key_column AND {_tidy("id")} = {_tidy("key_value")}
+    GROUP BY ALL HAVING count(*) = 1"""
+
+CUSTOMER_AGE_MISMATCHES = over_views("""
+    SELECT customer_id, dob, src_transaction_date, age,
+        CAST(year(src_transaction_date) - year(dob)
+            - if(strftime(src_transaction_date, '%m%d') < strftime(dob, '%m%d'), 1, 0) AS INTEGER)
+            AS age_by_birth_date,
+        CASE WHEN dob = DATE '1900-01-01' THEN 'placeholder_birth_date'
+            WHEN dob > src_transaction_date THEN 'not_yet_born' ELSE 'age_differs' END AS cause
+    FROM typed_customer WHERE abs(CAST(age AS BIGINT) - age_by_birth_date) > 1""")

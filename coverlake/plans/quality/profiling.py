@@ -7,7 +7,7 @@ from coverlake import schemas
 from coverlake.functions.measures import or_zero, total
 from coverlake.functions.parsing import parse_date, parse_integer, parse_number
 from coverlake.functions.text import blank_to_null
-from coverlake.operators.reshape import melt, one_row_each, report_lines, union_all
+from coverlake.operators.reshape import one_row_each, report_lines, union_all
 from coverlake.operators.rules import all_hold, required
 from coverlake.plans.book import Book
 from coverlake.plans.medallion import grains
@@ -153,7 +153,7 @@ def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
 def _cells(spark: SparkSession, source: str) -> DataFrame:
     """Every text cell of every feed, and a row per column that is no cell, for empty feeds."""
     cells = Book(spark, source, spread=True).each_feed(
-        lambda staged, feed: melt(staged, schemas.TEXT_COLUMNS[feed])
+        lambda staged, feed: staged.unpivot([], schemas.TEXT_COLUMNS[feed], "column_name", "value")
     )
     columns = (
         {"table_name": feed, "column_name": name}

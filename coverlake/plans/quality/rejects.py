@@ -22,9 +22,9 @@ QUARANTINE_TABLE = "customer_quarantine"
 
 def quality_rule_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count each feed's rows before and after its silver filter, and those each rule rejects."""
-    counts = Book(spark, source).each_feed(
-        lambda staged, feed: rule_counts(staged, cleaning.RULES[feed]())
-    )
+    book = Book(spark, source)
+    rules = {feed: rules_of() for feed, rules_of in cleaning.RULES.items()}
+    counts = rule_counts({feed: book.staged(feed) for feed in rules}, rules)
     return counts.withColumnRenamed("rule", "column_name")
 
 

@@ -10,6 +10,7 @@ from coverlake.functions.measures import or_zero, total
 from coverlake.operators.joins import lookup
 from coverlake.operators.latest import greatest_row
 from coverlake.operators.ordered import OrderedRows
+from coverlake.operators.reshape import one_row_each
 from coverlake.plans.book import CLOSING_DAY, REJECTED, Book
 
 
@@ -26,6 +27,7 @@ def claim_development_triangle(
         versions.withColumn("known_from", quarter_number(F.col("src_transaction_date"))),
         ["claim_id", "known_from"],
         ["src_transaction_date", "claim_amount"],
+        by_hash=True,
         loss_date=F.min("date"),
     )
     in_order = Window.partitionBy("claim_id").orderBy("known_from")
@@ -56,6 +58,44 @@ def claim_development_triangle(
     )
 
 
+def claim_reserve_estimates(
+    spark: SparkSession, source: str, last_day: date = CLOSING_DAY
+) -> DataFrame:
+    """Project each loss quarter's final count and amount of claims, by the chain-ladder method.
+
+    A quarter is expected to grow from each age to the next as all older quarters together did.
+    ``outstanding`` is what has yet to be reported; it is negative where revisions tend downwards.
+    """
+    value, following = F.col("value"), F.col("following")
+    measures = one_row_each(
+        {"measure": name, "value": F.col(f"reported_{name}").cast("double")}
+        for name in ("claims", "amount")
+    )
+    by_age = Window.partitionBy("measure", "loss_quarter").orderBy("development")
+    before, after = F.sum(F.when(following.isNotNull(), value)), F.sum(following)
+    ages = (
+        claim_development_triangle(spark, source, last_day)
+        .select("loss_quarter", "development", measures)
+        .withColumn("following", F.lead(value).over(by_age))
+        .groupBy("measure", "development")
+        .agg(
+            F.when((before > 0) & (after > 0), after / before).otherwise(1.0).alias("growth"),
+            F.max(F.when(following.isNull(), F.struct("loss_quarter", value))).alias("latest"),
+        )
+    )
+    factor = F.product("growth").over(Window.partitionBy("measure").orderBy(F.desc("development")))
+    reported = F.col("latest.value")
+    return ages.select(
+        "latest.loss_quarter",
+        "measure",
+        "development",
+        reported.alias("reported"),
+        factor.alias("factor"),
+        (reported * factor).alias("ultimate"),
+        (reported * (factor - 1)).alias("outstanding"),
+    ).where(F.col("loss_quarter").isNotNull())
+
+
 def coverage_exhaustion(spark: SparkSession, source: str) -> DataFrame:
     """Find the claim with which a policy's total for a calendar year first exceeds its coverage.
 

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coverlake import schemas
 from coverlake.functions.dates import day_literal
 from coverlake.functions.measures import total
 from coverlake.operators.joins import lookup
+from coverlake.operators.reshape import one_row_each
 from coverlake.operators.timelines import as_of, assign_periods, covering, merge_intervals, open_end
 from coverlake.plans.book import CLOSING_DAY, Book
 from coverlake.plans.medallion import cleaning, grains
@@ -62,6 +63,46 @@ def monthly_earned_premium(
     )
 
 
+def policy_renewal_rates(
+    spark: SparkSession,
+    source: str,
+    first_day: date = cleaning.RELATION_CUTOFF,
+    last_day: date = CLOSING_DAY,
+    grace_days: int = 30,
+) -> DataFrame:
+    """Report by month and policy type how many expiries were followed by cover within 30 days.
+
+    A policy's terms that end on one day are one expiry. Expiries whose grace is not over by
+    ``last_day`` are left out, as they would count as lost too early.
+    """
+    book, day = Book(spark, source), F.col("day")
+    edges = one_row_each(
+        [
+            {"day": F.col("start_date"), "covers_to": F.col("end_date"), "expires": False},
+            {"day": F.col("end_date"), "covers_to": F.col("end_date"), "expires": True},
+        ]
+    )
+    by_day = Window.partitionBy("policy_id").orderBy(F.unix_date(day))
+    reach = F.max("covers_to").over(by_day.rangeBetween(Window.unboundedPreceding, grace_days))
+    decided = day.between(day_literal(first_day), F.date_sub(day_literal(last_day), grace_days))
+    return (
+        covering(book.terms())
+        .select("policy_id", edges)
+        .groupBy("policy_id", day)
+        .agg(F.max("covers_to").alias("covers_to"), F.bool_or("expires").alias("expires"))
+        .withColumn("renewed", reach > day)
+        .where(F.col("expires") & decided)
+        .join(book.policies("policy_type", "premium"), "policy_id")
+        .groupBy(F.trunc(day, "month").alias("month"), "policy_type")
+        .agg(
+            F.count("*").alias("expiries"),
+            F.count_if("renewed").alias("renewals"),
+            F.avg(F.col("renewed").cast("int")).alias("renewal_rate"),
+            total(F.when(~F.col("renewed"), F.col("premium"))).alias("lost_premium"),
+        )
+    )
+
+
 def claims_outside_cover(spark: SparkSession, source: str) -> DataFrame:
     """Find the claims whose day of loss lies in no term of their policy, and how far outside."""
     book = Book(spark, source)

@@ -147,3 +147,35 @@ CLAIMS_AUDIT_SAMPLE = over_views("""
     FROM last_claim LEFT JOIN last_policy USING (policy_id)
     QUALIFY row_number() OVER (PARTITION BY policy_type ORDER BY sha256('audit-1:' || claim_id))
         <= (stratum_claims + 99) // 100""")
+
+CLAIM_RESERVE_ESTIMATES = f"""
+    WITH triangle AS ({CLAIM_DEVELOPMENT_TRIANGLE}),
+    cells AS (
+        SELECT loss_quarter, development, unnest(['claims', 'amount']) AS measure,
+            unnest([CAST(reported_claims AS DOUBLE), reported_amount]) AS reported
+        FROM triangle),
+    steps AS (
+        SELECT a.measure, a.development, sum(b.reported) / sum(a.reported) AS growth
+        FROM cells a JOIN cells b ON b.measure = a.measure AND b.loss_quarter = a.loss_quarter
+            AND b.development = a.development + 1
+        GROUP BY ALL HAVING sum(a.reported) > 0 AND sum(b.reported) > 0)
+    SELECT *, reported * factor AS ultimate, reported * (factor - 1) AS outstanding
+    FROM (
+        SELECT loss_quarter, measure, development, reported, (
+            SELECT coalesce(product(growth), 1) FROM steps s
+            WHERE s.measure = c.measure AND s.development >= c.development) AS factor
+        FROM ({latest("cells", "loss_quarter, measure", "development")}) c)"""
+
+POLICY_RENEWAL_RATES = over_views("""
+    WITH terms AS (
+        SELECT policy_id, start_date, coalesce(end_date, DATE 'infinity') AS end_date
+        FROM silver_customer_policy_relation WHERE end_date IS NULL OR end_date >= start_date),
+    expiries AS (
+        SELECT DISTINCT policy_id, end_date, EXISTS (
+            FROM terms n WHERE n.policy_id = t.policy_id AND n.end_date > t.end_date
+                AND n.start_date <= t.end_date + 30) AS renewed
+        FROM terms t WHERE end_date BETWEEN DATE '2024-01-01' AND DATE '2025-12-01')
+    SELECT CAST(date_trunc('month', end_date) AS DATE) AS month, policy_type, count(*) AS expiries,
+        count(*) FILTER (renewed) AS renewals, avg(CAST(renewed AS INTEGER)) AS renewal_rate,
+        coalesce(sum(premium) FILTER (NOT renewed), 0) AS lost_premium
+    FROM expiries JOIN last_policy USING (policy_id) GROUP BY ALL""")

@@ -17,13 +17,17 @@ def rules():
     return {**required("name"), "age": F.col("age") > 0}
 
 
+def counts(rows) -> list[tuple]:
+    return tuples(rule_counts({"people": rows}, {"people": rules()}).drop("table_name"))
+
+
 def test_blank_text_passes_and_null_does_not(rows):
     assert tuples(passing(rows, rules())) == [("", 1), ("a", 1)]
 
 
 def test_counts_tell_sole_failures_from_shared_ones(rows):
-    assert tuples(rule_counts(rows, rules())) == [("age", 6, 2, 3, 2), ("name", 6, 2, 2, 1)]
+    assert counts(rows) == [("age", 6, 2, 3, 2), ("name", 6, 2, 2, 1)]
 
 
 def test_an_empty_table_gives_zeros(rows):
-    assert tuples(rule_counts(rows.limit(0), rules())) == [("age", 0, 0, 0, 0), ("name", 0, 0, 0, 0)]
+    assert counts(rows.limit(0)) == [("age", 0, 0, 0, 0), ("name", 0, 0, 0, 0)]
