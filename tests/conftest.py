@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from coverlake.session import build_session
+from coverlake.sources.locations import open_warehouse
+from coverlake.sources.tables import Warehouse
 from tests.odd_feeds import odd_feeds
 from tests.support import write_feeds
 
@@ -47,6 +49,11 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return open_warehouse(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture
 def alerts(caplog) -> Callable[[], list[str]]:
     """The names of the alerts raised so far in this test."""

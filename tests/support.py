@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from coverlake import schemas
@@ -28,6 +29,7 @@ INPUT_SCHEMAS = {
 
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 STARTED = datetime.now(timezone.utc)
+BROKEN = "broken on purpose"
 
 
 def utc(text: str) -> datetime:
@@ -47,6 +49,18 @@ def write_feeds(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     return str(folder)
 
 
+def staged_rows(spark: SparkSession, feed: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows of one feed. A missing value is null."""
+    schema = schemas.STAGING[feed]
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def breaking(rows: DataFrame, column: str, value: object) -> DataFrame:
+    """The same rows, but the task that meets this value fails with ``BROKEN``."""
+    failure = F.when(F.col(column) == value, F.raise_error(BROKEN))
+    return rows.withColumn(column, failure.otherwise(F.col(column)))
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
