@@ -67,12 +67,12 @@ def _leaders(edges: DataFrame, batches_in_memory: int) -> DataFrame:
     analysis", 2020).
     """
     edges = materialize(edges.where(F.col("a") != F.col("b")))
-    steps = []
+    propose_leaders, steps = _merge_within_task(batches_in_memory), []
     while not edges.isEmpty():
         seed = F.lit(len(steps))
         proposals = edges.select(
             "a", "b", F.xxhash64(seed, "a").alias("a_rank"), F.xxhash64(seed, "b").alias("b_rank")
-        ).mapInPandas(_merge_within_task(batches_in_memory), "node string, rank long, leader string")
+        ).mapInPandas(propose_leaders, "node string, rank long, leader string")
         best = F.min(F.struct("rank", "leader"))["leader"].alias("leader")
         step = materialize(proposals.groupBy("node").agg(best))
         steps.append(step)

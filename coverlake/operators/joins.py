@@ -67,10 +67,10 @@ def expand(
         "_line",
         "_column",
         how=how,
-    )
+    ).drop("_line", "_column")
     # A crowded parent has children, so a cell in which it meets none must not add a row.
     in_empty_cell = F.col("_crowded_parent") & F.isnull("_crowded_child")
-    return joined.where(~in_empty_cell).drop("_line", "_column", "_crowded_parent", "_crowded_child")
+    return joined.where(~in_empty_cell).drop("_crowded_parent", "_crowded_child")
 
 
 def _grids(

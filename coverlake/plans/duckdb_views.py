@@ -30,7 +30,8 @@ def unpadded(text: str) -> str:
 
 
 def bare_integer(text: str, width: str = "INTEGER") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {width}) END"
+    value = f"try_cast({text} AS {width})"
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN {value} END"
 
 
 def integer(text: str) -> str:
@@ -39,7 +40,7 @@ def integer(text: str) -> str:
 
 def number(text: str, pattern: str = NUMBER_PATTERN) -> str:
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def score(text: str) -> str:
@@ -234,7 +235,7 @@ VIEWS = {
 
 
 def over_views(query: str, loaded: str = "true") -> str:
-    """A complete statement: ``query`` after the views it mentions, over the ``loaded`` feed rows."""
+    """A complete statement: ``query`` after the views it mentions, over the ``loaded`` rows."""
     feeds = {f"loaded_{feed}": f"SELECT * FROM {feed} WHERE {loaded}" for feed in TEXT_COLUMNS}
     statement = f"answer AS ({query})\nSELECT * FROM answer"
     for name, view in reversed((feeds | VIEWS).items()):

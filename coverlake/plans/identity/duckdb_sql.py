@@ -34,8 +34,10 @@ def _with_components(links: str) -> str:
         WITH RECURSIVE links AS (SELECT DISTINCT * FROM ({links})), neighbours AS ({_NEIGHBOURS}),
         reached(id, origin) AS (
             SELECT DISTINCT id, id FROM links
-            UNION SELECT other, origin FROM reached JOIN neighbours USING (id) WHERE origin < other),
-        components AS (SELECT id AS customer_id, min(origin) AS component FROM reached GROUP BY id)"""
+            UNION
+            SELECT other, origin FROM reached JOIN neighbours USING (id) WHERE origin < other),
+        components AS (
+            SELECT id AS customer_id, min(origin) AS component FROM reached GROUP BY id)"""
 
 
 IDENTITY_CLUSTERS = f"""{_with_components(_NUMBERS)}

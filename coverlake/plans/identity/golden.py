@@ -141,7 +141,7 @@ def elect(votes: DataFrame, key: str) -> DataFrame:
 
 
 def match_profiles(profiles: DataFrame, rules: Sequence[MatchRule] = MATCH_RULES) -> DataFrame:
-    """Edges (a, b) that connect the ids of each person. Equal profiles form a star, not all pairs."""
+    """Edges (a, b) between the ids of each person. Equal profiles form a star, not all pairs."""
     name = F.lower("name")
     short_name = F.concat(F.left(name, F.lit(1)), F.lit(" "), F.substring_index(name, " ", -1))
 

@@ -22,7 +22,7 @@ def usable_number(column: str) -> Column:
 
 
 def identity_links(book: Book) -> DataFrame:
-    """The distinct (customer_id, kind, link) of all sources; link is null for an unusable number."""
+    """The distinct (customer_id, kind, link) of all sources; an unusable number's link is null."""
     numbers = one_row_each({"kind": name, "link": usable_number(name)} for name in NUMBER_DIGITS)
     rows = union_all(
         book.staged(feed).select(F.trim("customer_id").alias("customer_id"), *NUMBER_DIGITS)
@@ -62,7 +62,7 @@ def coinsured_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def investigation_distance(spark: SparkSession, source: str) -> DataFrame:
-    """Count the links from each customer to the nearest owner of an investigated, rejected claim."""
+    """Count each customer's links to the nearest owner of an investigated, rejected claim."""
     book = Book(spark, source)
     suspect_claims = book.claims("policy_id", "status", "investigation_required").where(
         F.col("investigation_required") & (F.col("status") == REJECTED)

@@ -36,7 +36,7 @@ class CustomerHistory:
         self.versions = warehouse.table("customer_history", ("customer_id", "version"))
 
     def merge(self, staged: DataFrame) -> None:
-        """Take in one load. Repeating it changes nothing, and completes a merge that was cut off."""
+        """Take in one load. Repeating it changes nothing, and completes an interrupted merge."""
         load = cleaning.clean_customers(staged).select(*CUSTOMER_DAY.keys, *CUSTOMER_DAY.order)
         merge_latest(self.days, load, CUSTOMER_DAY)
         if not self.versions.exists():

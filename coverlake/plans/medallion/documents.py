@@ -34,9 +34,10 @@ def identity_json_flatten(spark: SparkSession, source: str, output: str | None =
     fields = schemas.TEXT_COLUMNS[schemas.IDENTITIES]
     flat = materialize(flatten(_documents(spark, source, schemas.RAW_IDENTITIES), fields))
     load_time = F.current_timestamp().alias("received_at")
+    objects, others = flat.where("is_object"), flat.where("NOT is_object")
     tables = {
-        bronze_name(schemas.RAW_IDENTITIES): flat.where("is_object").select("id", *fields, load_time),
-        UNREADABLE_IDENTITIES: flat.where(~F.col("is_object")).select("id", "data", load_time),
+        bronze_name(schemas.RAW_IDENTITIES): objects.select("id", *fields, load_time),
+        UNREADABLE_IDENTITIES: others.select("id", "data", load_time),
     }
     target = open_target(spark, output)
     run_together(spark, lambda name: target.replace(name, tables[name]), tables)

@@ -13,7 +13,9 @@ from coverlake.plans.duckdb_views import (
 from coverlake.schemas import PROFILE_COLUMNS, TEXT_COLUMNS
 
 
-def _typed_load(feed: str, key: str | None, dates: str = "", ints: str = "", longs: str = "") -> str:
+def _typed_load(
+    feed: str, key: str | None, dates: str = "", ints: str = "", longs: str = ""
+) -> str:
     time_of_day = " ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
     typed = {
         **{name: day(trim(name)) for name in dates.split()},
@@ -118,7 +120,8 @@ CLAIMS_PREVIEW = over_views("""
         AS position, *
     FROM last_claim QUALIFY position <= 5""")
 
-_SUMMARY_COLUMNS = """customer_id policy_id customer_name aadhaar_number dl_number dob age city state
+_SUMMARY_COLUMNS = """
+    customer_id policy_id customer_name aadhaar_number dl_number dob age city state
     country credit_score risk_profile claims_history start_date end_date policy_duration
     policy_status policy_type premium coverage_amount risk_score approval_status ds_credit_score
     ds_risk_profile ds_claims_history masked_aadhaar masked_dl record_uuid record_hash_id
@@ -147,7 +150,9 @@ def _flattened(table: str, names: tuple[str, ...]) -> str:
         FROM (SELECT id, {_OBJECT} AS object FROM {table})"""
 
 
-IDENTITY_JSON_FLATTEN = _flattened("raw_customer_identity", TEXT_COLUMNS["customer_identity_staging"])
+IDENTITY_JSON_FLATTEN = _flattened(
+    "raw_customer_identity", TEXT_COLUMNS["customer_identity_staging"]
+)
 
 INSURANCE_JSON_TO_SILVER = dataset_rows(
     f"({_flattened('raw_insurance_dataset', PROFILE_COLUMNS)})", leading="id,"

@@ -24,8 +24,8 @@ class MedallionRun:
     """One attempt at a run from the feeds to gold.
 
     Each finished table is recorded under ``<output>/_runs/<run_id>``. A later attempt with the same
-    ``run_id`` builds only the rest; a new id builds everything anew. Tables go to ``output``, unless
-    ``layers`` names another folder or a database for 'bronze', 'silver' or 'gold'.
+    ``run_id`` builds only the rest; a new id builds everything anew. Tables go to ``output``,
+    unless ``layers`` names another folder or a database for 'bronze', 'silver' or 'gold'.
     """
 
     def __init__(
@@ -61,7 +61,9 @@ class MedallionRun:
 
         customers = self._finished[schemas.SILVER_CUSTOMERS]["rows_written"]
         joins = {gold.CLAIM_TABLE: self.write_claim_table, gold.SUMMARY_TABLE: self.write_summary}
-        run_together(self.spark, lambda name: self._once("gold", name, customers, joins[name]), joins)
+        run_together(
+            self.spark, lambda table: self._once("gold", table, customers, joins[table]), joins
+        )
         return self._report()
 
     def silver_rows(self, job: silver.SilverJob) -> DataFrame:
@@ -87,7 +89,7 @@ class MedallionRun:
         self._once("silver", job.table, staged, lambda: self.write_silver(job))
 
     def _once(self, layer: str, table: str, rows_read: int, write: Callable[[], None]) -> int:
-        """Write and record a table, unless an earlier attempt has. Return the rows that it holds."""
+        """Write and record a table, unless an earlier attempt has. Return its number of rows."""
         if table not in self._finished:
             write()
             record = {
@@ -107,7 +109,8 @@ class MedallionRun:
             return LAYERS.index(record["layer"]), record["table_name"]
 
         lines = report_lines(self.spark, sorted(self._finished.values(), key=place))
-        return lines.withColumns({c: F.col(c).cast("bigint") for c in ("rows_read", "rows_written")})
+        counts = {name: F.col(name).cast("bigint") for name in ("rows_read", "rows_written")}
+        return lines.withColumns(counts)
 
 
 def medallion_full_run(

@@ -127,7 +127,7 @@ def silver_underwriting(
 def silver_insurance_dataset(
     spark: SparkSession, source: str, output: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Store the second source's profiles whose numbers are in range, without raw identity numbers."""
+    """Store the second source's profiles that are in range, without raw identity numbers."""
     return publish(DATASET.rows(spark, source, since), DATASET.table, output)
 
 

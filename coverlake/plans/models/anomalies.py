@@ -51,7 +51,7 @@ def signals() -> dict[str, Column]:
 def claim_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     """Rank all claims by how unusual their amount, timing and revisions are for policy and owner.
 
-    anomaly_rank 1 is the most unusual, and main_reason names the signal that adds most to the score.
+    anomaly_rank 1 is the most unusual, and main_reason names the signal that weighs most.
     ``flagged`` tells whether a handler asked for an investigation; the leads are the others.
     """
     names = list(signals())
@@ -64,7 +64,7 @@ def claim_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
     )
     surprises = {name: or_zero(F.col(f"{name}_surprise")[F.col(name)]) for name in names}
     strongest = F.greatest(
-        *[F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in surprises.items()]
+        *[F.struct(surprises[name].alias("size"), F.lit(name).alias("name")) for name in names]
     )
     scored = lookup(binned, _surprise_tables(binned, names), "peers").select(
         *DESCRIPTION,
@@ -115,7 +115,8 @@ def _claim_facts(book: Book) -> DataFrame:
 
 def _bin(signal: Column) -> Column:
     number = F.round(signal * BINS_PER_UNIT)
-    return F.when(F.abs(number) > LAST_BIN, F.signum(number) * LAST_BIN).otherwise(number).cast("int")
+    outermost = F.signum(number) * LAST_BIN
+    return F.when(F.abs(number) > LAST_BIN, outermost).otherwise(number).cast("int")
 
 
 def _surprise_tables(binned: DataFrame, names: list[str]) -> DataFrame:

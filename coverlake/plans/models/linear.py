@@ -73,7 +73,7 @@ def _inputs(train: DataFrame, features: Features, summary: Row) -> list[Column]:
 
 
 def _fit(learner, train: DataFrame, target: Column, inputs: list[Column]) -> Column:
-    vectors = train.select(target.alias("label"), array_to_vector(F.array(*inputs)).alias("features"))
-    model = learner.fit(vectors)
+    vector = array_to_vector(F.array(*inputs))
+    model = learner.fit(train.select(target.alias("label"), vector.alias("features")))
     terms = [value * float(weight) for value, weight in zip(inputs, model.coefficients.toArray())]
     return sum(terms, F.lit(model.intercept))

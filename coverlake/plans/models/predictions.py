@@ -35,7 +35,8 @@ def investigation_model(
         "customer_id",
     )
     claims = book.claims("policy_id", "claim_amount", "date", "investigation_required")
-    cases = lookup(claims, policies, "policy_id").withColumnRenamed("investigation_required", "label")
+    labelled = claims.withColumnRenamed("investigation_required", "label")
+    cases = lookup(labelled, policies, "policy_id")
     features = Features(
         [F.log("claim_amount"), *_policy_sizes(), _credit_score(), *_age_and_history()],
         ["policy_type", "risk_profile"],

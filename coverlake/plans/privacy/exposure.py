@@ -12,7 +12,8 @@ from coverlake.plans.book import Book
 def shared_identity_numbers(spark: SparkSession, source: str) -> DataFrame:
     """Find the identity numbers that more than one customer uses, by their hashes alone."""
     masks = one_row_each(
-        {"kind": kind, "masked_number": F.col(f"masked_{kind}_number")} for kind in ("aadhaar", "dl")
+        {"kind": kind, "masked_number": F.col(f"masked_{kind}_number")}
+        for kind in ("aadhaar", "dl")
     )
     return (
         Book(spark, source)

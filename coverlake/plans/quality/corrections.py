@@ -74,7 +74,7 @@ def orphan_key_repairs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_age_mismatches(spark: SparkSession, source: str, slack_years: int = 1) -> DataFrame:
-    """List the customers whose stated age does not fit their birth date on the day of the report."""
+    """List the customers whose stated age does not fit their birth date on the report's day."""
     born, reported_on = F.col("dob"), F.col("src_transaction_date")
     cause = (
         F.when(born == day_literal(PLACEHOLDER_BIRTH_DATE), "placeholder_birth_date")

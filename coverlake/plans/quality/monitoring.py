@@ -45,7 +45,7 @@ def credit_score_null_alert(spark: SparkSession, source: str) -> DataFrame:
 
 
 def heavy_claimants(spark: SparkSession, source: str) -> DataFrame:
-    """List the customers with more than three claims on the policies they hold, and alert on them."""
+    """List the customers with more than three claims on their policies, and raise an alert."""
     book = Book(spark, source)
     holdings, claims = materialize_all(
         book.holdings(), limits.claims_on_policies(book.cleaned(schemas.CLAIMS))

@@ -121,7 +121,7 @@ def duplicate_key_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Find the customers and policies with at least 1% of a feed's rows, shuffling only sketches."""
+    """Find the customers and policies with at least 1% of a feed's rows, from sketches alone."""
 
     def sketch(staged: DataFrame, feed: str) -> DataFrame:
         sizes = F.lit(MOST_HOT_VALUES), F.lit(SKETCH_COUNTERS)

@@ -109,7 +109,9 @@ def coverage_exhaustion(spark: SparkSession, source: str) -> DataFrame:
     def exceeds(amount: Column) -> Column:
         return F.round(amount, 2) > F.col("coverage_amount")
 
-    days = claims.groupBy(*day).agg(F.count("*").alias("claims"), F.sum("claim_amount").alias("sum"))
+    days = claims.groupBy(*day).agg(
+        F.count("*").alias("claims"), F.sum("claim_amount").alias("sum")
+    )
     year = Window.partitionBy("policy_id", "loss_year").orderBy("date")
     earlier = year.rowsBetween(Window.unboundedPreceding, -1)
     whole_year = year.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -127,7 +127,7 @@ def claims_outside_cover(spark: SparkSession, source: str) -> DataFrame:
 
 
 def claim_underwriting_asof(spark: SparkSession, source: str) -> DataFrame:
-    """Attach to each claim the underwriting decision that stood for its policy on the day of loss."""
+    """Attach to each claim the underwriting decision that stood on the day of the loss."""
     book = Book(spark, source)
     claims = book.claims("policy_id", "date")
     decisions = book.cleaned(schemas.UNDERWRITING).select("policy_id", *grains.DECISION.order)

@@ -29,7 +29,8 @@ PREMIUM_CLAIMS_ROLLUP = over_views("""
 
 APPROVAL_BY_CREDIT_BAND = over_views("""
     SELECT policy_type,
-        CASE WHEN credit_score BETWEEN 300 AND 900 THEN credit_score // 100 * 100 END AS credit_band,
+        CASE WHEN credit_score BETWEEN 300 AND 900 THEN credit_score // 100 * 100 END
+            AS credit_band,
         count(*) AS decisions, count(*) FILTER (approval_status = 'Approved') AS approved,
         count(*) FILTER (approval_status = 'Rejected') AS rejected,
         decisions - approved - rejected AS undecided,
@@ -82,7 +83,8 @@ _CANDIDATES = """(
     SELECT claim_id, k.policy_id, date, u.src_transaction_date, u.received_at, risk_score,
         approval_status
     FROM last_claim k
-    LEFT JOIN silver_underwriting u ON u.policy_id = k.policy_id AND u.src_transaction_date <= date)"""
+    LEFT JOIN silver_underwriting u ON u.policy_id = k.policy_id
+        AND u.src_transaction_date <= date)"""
 CLAIM_UNDERWRITING_ASOF = over_views(f"""
     SELECT claim_id, policy_id, date, src_transaction_date AS decision_date, risk_score,
         approval_status, CAST(date - src_transaction_date AS INTEGER) AS decision_age_days
@@ -90,7 +92,8 @@ CLAIM_UNDERWRITING_ASOF = over_views(f"""
 
 _KNOWN_VERSIONS = """(
     SELECT q.*, v.src_transaction_date, v.claim_amount FROM quarters q LEFT JOIN versions v
-    ON v.claim_id = q.claim_id AND date_diff('quarter', loss_quarter, v.src_transaction_date) <= n)"""
+    ON v.claim_id = q.claim_id
+        AND date_diff('quarter', loss_quarter, v.src_transaction_date) <= n)"""
 CLAIM_DEVELOPMENT_TRIANGLE = over_views(f"""
     WITH versions AS (
         SELECT * FROM claim_versions WHERE date IS NOT NULL AND src_transaction_date IS NOT NULL),

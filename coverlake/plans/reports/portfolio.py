@@ -44,7 +44,7 @@ def customer_overview(spark: SparkSession, source: str) -> DataFrame:
 
 
 def premium_claims_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Compare unrejected claims with premiums by policy type and state, with subtotals and total."""
+    """Compare unrejected claims with premiums by policy type and state, with subtotals."""
     book = Book(spark, source)
     claims = (
         book.claims("policy_id", "claim_amount", "status")

@@ -71,7 +71,7 @@ class Table:
         return label is not None and any(commit.label == label for commit in self._commits())
 
     def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is now, or was ``before`` a label's write. Later writes don't affect it."""
+        """The table as it is now, or was ``before`` a label's write, whatever is written later."""
         snapshot, *additions = self._live(before)
         rows = self._rows_of(snapshot).drop(CHANGE)
         added = [self._rows_of(commit) for commit in additions]

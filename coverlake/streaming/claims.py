@@ -77,7 +77,7 @@ class DailyTotalStream(StreamJob):
         return versions.writeStream.foreachBatch(self.take)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """The totals go first: until the claims follow, a repeated batch finds the same revisions."""
+        """Totals go first: until the claims follow, a repeated batch finds the same revisions."""
         newer, label = superseding(self.claims.read(), batch, grains.CLAIM), batch_label(batch_id)
         sides = [{"claim": F.col("new"), "sign": 1}, {"claim": F.col("old"), "sign": -1}]
         with materialized(newer, self.spark) as revisions:
@@ -143,7 +143,8 @@ class HeavyClaimantStream(StreamJob):
 
         holders = narrowed(self.holdings, reports, "policy_id")
         unalerted = lookup(holders, self.alerts.read(), "customer_id", how="left_anti")
-        with materialized(narrowed(self.holdings, unalerted, "customer_id"), self.spark) as holdings:
+        all_theirs = narrowed(self.holdings, unalerted, "customer_id")
+        with materialized(all_theirs, self.spark) as holdings:
             claims = narrowed(self.reports.read(), holdings, "policy_id")
             heavy = limits.customers_over_claim_limit(holdings, claims)
             self.alerts.append(_alerts_for(heavy, batch_id), label)
@@ -187,7 +188,7 @@ def _alerts_for(customers: DataFrame, batch_id: int) -> DataFrame:
 def stream_claims_enriched(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Clean streaming claim reports, drop resent ones, and add policy and owner for the handlers."""
+    """Clean streaming claim reports, drop resent ones, and add policy and owner for handlers."""
     return replay(EnrichedClaimStream(open_warehouse(spark, output), Book(spark, source)), source)
 
 

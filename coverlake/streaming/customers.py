@@ -53,7 +53,8 @@ class MissingScoreWindows(AggregateJob):
     def inspect(self, touched: DataFrame) -> None:
         """Alert on the most recent of the batch's windows that are over the limit."""
         for window in touched.where("alert").orderBy(F.desc("window_start")).take(1):
-            limits.alert_on_missing_scores(f"four weeks from {window.window_start}", window.asDict())
+            period = f"four weeks from {window.window_start}"
+            limits.alert_on_missing_scores(period, window.asDict())
 
 
 def stream_silver_customer(

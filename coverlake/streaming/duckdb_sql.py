@@ -14,7 +14,8 @@ STREAM_CLAIMS_ENRICHED = over_views("""
     LEFT JOIN typed_customer c ON c.customer_id = p.customer_id""")
 
 STREAM_DAILY_CLAIM_TOTALS = over_views("""
-    SELECT date, count(*) AS claims, count(*) FILTER (investigation_required) AS investigated_claims,
+    SELECT date, count(*) AS claims,
+        count(*) FILTER (investigation_required) AS investigated_claims,
         coalesce(sum(claim_amount), 0) AS total_amount
     FROM last_claim WHERE src_transaction_date >= DATE '2024-01-01' GROUP BY date""")
 

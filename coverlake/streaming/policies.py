@@ -61,15 +61,13 @@ class DecisionMatchStream(StreamJob):
         return events.dropDuplicates().writeStream.foreachBatch(self.take)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the new events, and pair them with each other and the earlier ones of their cases."""
+        """Store the new events, and pair them with each other and their cases' earlier ones."""
         label = batch_label(batch_id)
         new = store_batch(self.events, batch, batch_id)
         cases = new.select(*CASE).distinct()
         earlier = lookup(self.events.read(before=label), cases, *CASE, how="left_semi")
-        events = union_all(
-            rows.withColumn("is_new", F.lit(is_new)) for rows, is_new in ((new, True), (earlier, False))
-        )
-        self.matches.patch(match_changes(events), label)
+        events = [new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))]
+        self.matches.patch(match_changes(union_all(events)), label)
 
     def result(self) -> DataFrame:
         return self.matches.read()

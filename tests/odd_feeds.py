@@ -17,7 +17,9 @@ BAD_INTEGERS = [None, "", "  ", "0", "-1", " 41\t", "+7", "41.0", "x", "21474836
 BAD_LABELS = [None, "", "  ", "low\t", "high ", "a, \"b\" \\ c\r\nd\re\n", "#x", "\\N", '""']
 BAD_MONEY = [None, "", "$", "NaN", "-0", "0", "-$80.00", "1.2E+03", "1e999", "(75)", "5d", "$50K"]
 BAD_MONEY += ["Rs. 90", "USD 90", " $ 7. ", "1.2.3", "₹5", ".5"]
+BAD_SCORES = [None, "0", "-4", " 7", "4.1.2", ".", "5\n"]
 
+NAMES = ["ana lee", "Ana Lea", " ANNA LEE", "naa lee", "Añá Lee", "b", "bo"]
 CHANGE_DAYS = ["2019-12-31", "2020-01-01", "2023-12-31", "2024-01-01", "2024-01-31", "2024-02-01"]
 CHANGE_DAYS += ["2024-06-01", "2025-06-30", "2025-07-01", "2025-12-27", "2025-12-28", "2026-01-02"]
 LOAD_TIMES = [
@@ -34,8 +36,9 @@ LOAD_TIMES = [
     )
 ]
 
-ODD_DOCUMENTS = [None, "", "null", "{}", "[]", '[{"customer_id": "C1"}]', '"text"', "12", "{'a': 1}"]
+ODD_DOCUMENTS = [None, "", "null", "{}", "[]", '[{"customer_id": "C1"}]', '"text"', "12"]
 ODD_DOCUMENTS += ['{"customer_id": "C1"} x', '{"customer_id": "C1"', '{"a": 1}, {"b": 2}']
+ODD_DOCUMENTS += ["{'a': 1}"]
 ODD_DOCUMENTS += ['{"CUSTOMER_ID": null, "customer_id": "C2", "dl_number": 1, "dl_number": "2"}']
 ODD_DOCUMENTS += [' {\n"customer_id" : " \\u00e9\\"\\n", "dl_number": [1, {"a": true}], "": 1.5 } ']
 
@@ -59,7 +62,7 @@ def odd_feeds(seed: int = 1) -> dict[str, list[dict]]:
         "customer_id": ids("C", 90),
         "policy_id": ids("P", 130),
         "claim_id": ids("K", 400),
-        "name": mostly(["ana lee", "Ana Lea", " ANNA LEE", "naa lee", "Añá Lee", "b", "bo"], BAD_LABELS),
+        "name": mostly(NAMES, BAD_LABELS),
         "dob": mostly(["1900-01-01", "1980-05-05", "1980-06-06"], BAD_DAYS),
         "dl_number": mostly([f"1000{n:04d}" for n in range(2500)] + ["1000 0001"], numbers),
         "aadhaar_number": mostly([f"2000 0000 {n:04d}" for n in range(2500)], numbers + ["1" * 12]),
@@ -81,7 +84,7 @@ def odd_feeds(seed: int = 1) -> dict[str, list[dict]]:
         "claim_amount": mostly(["$100.10", "100.1", "200.20", "$1,000"], BAD_MONEY, 0.25),
         "date": mostly(days("2024-03-28", 1, 9) + days("2023-11-30", 97, 10), BAD_DAYS),
         "investigation_required": mostly(["Y", "No", "0", "False"], [None, "yes", "Y ", "Maybe"]),
-        "risk_score": mostly(["10", "55.5", "7.", ".5"], [None, "0", "-4", " 7", "4.1.2", ".", "5\n"]),
+        "risk_score": mostly(["10", "55.5", "7.", ".5"], BAD_SCORES),
         "approval_status": mostly(["Approved", "approved ", "REJECTED", "pending"], BAD_LABELS),
         "src_transaction_date": mostly(CHANGE_DAYS, BAD_DAYS + ["1999-12-31"]),
         "received_at": mostly(LOAD_TIMES, [None]),
@@ -121,7 +124,10 @@ def odd_feeds(seed: int = 1) -> dict[str, list[dict]]:
     }
     tables = {feed: rows(feed, count) for feed, count in sizes.items()}
     # Ids drawn separately would hardly ever meet, so many rows take theirs from another feed.
-    for feed, model in ((schemas.RELATIONS, schemas.POLICIES), (schemas.UNDERWRITING, schemas.RELATIONS)):
+    for feed, model in (
+        (schemas.RELATIONS, schemas.POLICIES),
+        (schemas.UNDERWRITING, schemas.RELATIONS),
+    ):
         for row in chance.sample(tables[feed], 200):
             other = chance.choice(tables[model])
             row.update(customer_id=other["customer_id"], policy_id=other["policy_id"])

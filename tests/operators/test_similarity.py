@@ -23,7 +23,8 @@ def misspellings() -> list[tuple[int, str]]:
     def edited(text: str) -> str:
         for _ in range(chance.randint(0, 3)):
             place = chance.randint(0, len(text))
-            text = text[:place] + chance.choice(["", *letters]) + text[place + chance.randint(0, 1) :]
+            inserted = chance.choice(["", *letters])
+            text = text[:place] + inserted + text[place + chance.randint(0, 1) :]
         return text
 
     lengths = [1, 2, 3, 4, 5, 6, 7, 9, 14, SHORT_TEXT - 1, SHORT_TEXT, SHORT_TEXT + 2, 70]

@@ -16,7 +16,7 @@ def source(request) -> str:
 
 
 def test_distinct_counts_are_within_five_percent(spark, source):
-    starts = {"month": "date_trunc('month', date)", "year": "date_trunc('year', date)", "all": "NULL"}
+    starts = {unit: f"date_trunc('{unit}', date)" for unit in ("month", "year")} | {"all": "NULL"}
     exact = union_all(
         f"""SELECT '{level}' AS level, CAST({start} AS DATE) AS period_start, count(*) AS staged,
             count(DISTINCT claim_id) AS claims, count(DISTINCT policy_id) AS policies
@@ -48,7 +48,8 @@ def test_quantiles_are_amounts_near_their_rank(spark, source):
     for row in found:
         amounts = amounts_of[row["policy_type"]]
         size, slack = len(amounts), 0.002 * len(amounts) + 1
-        assert (row["claims"], row["min_amount"], row["max_amount"]) == (size, amounts[0], amounts[-1])
+        assert row["claims"] == size
+        assert (row["min_amount"], row["max_amount"]) == (amounts[0], amounts[-1])
         for name, share in estimates.QUANTILES.items():
             first, last = bisect_left(amounts, row[name]) + 1, bisect_right(amounts, row[name])
             assert first <= last and first - slack <= share * size <= last + slack

@@ -7,7 +7,7 @@ from coverlake.plans.identity.duplicates import customer_near_duplicates
 from coverlake.plans.identity.golden import CROSSWALK_TABLE, customer_golden_record
 from tests.support import records, sha256, write_feeds
 
-HOME = {"door_no": "7", "street": "Main Road", "city": "Alpha", "state": "North", "country": "Utopia"}
+HOME = {"door_no": "7", "street": "Elm Way", "city": "Alpha", "state": "North", "country": "Utopia"}
 ANA = {"name": "Ana Leeward", "dob": "1980-05-05", "src_transaction_date": "2024-01-01", **HOME}
 NUMBER = "111122223333"
 
@@ -20,13 +20,15 @@ def test_one_person_under_several_ids_gets_one_record(spark, warehouse, tmp_path
             ANA
             | {"customer_id": "C2", "name": "Ana Leward", "aadhaar_number": "1111 2222 3333"}
             | {"street": "New Lane", "src_transaction_date": "2025-01-01"},
-            # A relative who uses her number, and a namesake in another town.
+            # A relative who uses the same number, and a namesake in another town.
             ANA | {"customer_id": "C3", "name": "Boris Leeward", "dob": "1951-02-03"},
             ANA | {"customer_id": "C4", "city": "Beta"},
             {"customer_id": "C5"},
         ],
         schemas.IDENTITIES: [{"customer_id": "C3", "aadhaar_number": NUMBER}],
-        schemas.DATASET: [{"customer_id": "C2", "city": "Gamma", "src_transaction_date": "2025-06-01"}],
+        schemas.DATASET: [
+            {"customer_id": "C2", "city": "Gamma", "src_transaction_date": "2025-06-01"}
+        ],
     }
     source = write_feeds(tmp_path / "feeds", tables)
     golden = records(customer_golden_record(spark, source, warehouse.folder.path))
@@ -49,14 +51,15 @@ def test_every_id_belongs_to_exactly_one_person(spark, odd, empty, warehouse):
     golden = records(customer_golden_record(spark, odd, warehouse.folder.path))
     crosswalk = warehouse.read(CROSSWALK_TABLE).collect()
     assert len(dict(crosswalk)) == len(crosswalk) == sum(row["customer_ids"] for row in golden)
-    assert sorted({row.person_id for row in crosswalk}) == sorted(row["person_id"] for row in golden)
+    people = {row.person_id for row in crosswalk}
+    assert sorted(people) == sorted(row["person_id"] for row in golden)
     assert customer_golden_record(spark, empty).isEmpty()
 
 
 def test_most_double_registrations_are_merged_and_few_others(spark, medium, warehouse):
     people = customer_golden_record(spark, medium, warehouse.folder.path).count()
     person_of = dict(warehouse.read(CROSSWALK_TABLE).collect())
-    pairs = customer_near_duplicates(spark, medium).select("customer_id_a", "customer_id_b").collect()
-    merged = [person_of[a.strip().upper()] == person_of[b.strip().upper()] for a, b in pairs]
+    pairs = customer_near_duplicates(spark, medium).collect()
+    merged = [person_of[a.strip().upper()] == person_of[b.strip().upper()] for a, b, *_ in pairs]
     assert sum(merged) >= 0.8 * len(merged) > 0
     assert people >= 0.9 * len(person_of)

@@ -55,7 +55,7 @@ def test_a_late_load_leaves_the_files_of_other_months_alone(spark, warehouse, tm
 def test_a_late_row_splits_a_version_and_a_correction_joins_it_again(spark, warehouse):
     history = CustomerHistory(warehouse)
     # A made-up customer.
-    person = dict.fromkeys(["customer_id", "name", "dob", "age", "credit_score", "risk_profile"], "1")
+    person = dict.fromkeys(schemas.PROFILE_COLUMNS, "1")
 
     def merge(**cities: str) -> list[tuple]:
         months = {"january": "2024-01-01", "february": "2024-02-01", "march": "2024-03-01"}

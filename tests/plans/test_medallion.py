@@ -106,7 +106,8 @@ def test_a_second_run_replaces_the_table_and_reports_its_counts(spark, small, tm
 
 
 def test_a_filled_claim_id_is_the_one_that_is_hashed(spark, tmp_path):
-    source = write_feeds(tmp_path, {schemas.CLAIMS: [{"policy_id": "P1", "date": "2024-01-05"}] * 2})
+    without_id = {"policy_id": "P1", "date": "2024-01-05"}
+    source = write_feeds(tmp_path, {schemas.CLAIMS: [without_id] * 2})
     rows = silver.silver_claims(spark, source).collect()
     assert len({row.claim_id for row in rows}) == 2
     assert all(row.record_hash_id == sha256(f"{row.claim_id}||P1||2024-01-05") for row in rows)
@@ -159,7 +160,8 @@ def test_an_export_needs_a_salt_and_never_shows_it(spark, household, configure,
 
     configure(settings.TOKEN_SALT.key, "pepper")
     exported = masks.gold_salted_export(spark, household, str(output))
-    assert {row.aadhaar_token for row in exported.collect()} == {sha256("pepper:111122223333"), None}
+    tokens = {row.aadhaar_token for row in exported.collect()}
+    assert tokens == {sha256("pepper:111122223333"), None}
     assert not any(b"pepper" in path.read_bytes() for path in output.rglob("*") if path.is_file())
     plan = plan_of(masks.salted_export_rows(Book(spark, household), "pepper"), "formatted")
     assert "pepper" not in plan

@@ -127,8 +127,8 @@ def test_fewer_distinct_customers_than_segments_each_get_their_own(spark, empty,
     shared |= {"credit_score": "700", "claims_history": "0"}
     people = [shared | {"customer_id": f"C{n}", "age": str(30 + n % 3)} for n in range(9)]
     found = customer_segments(spark, write_feeds(tmp_path, {schemas.CUSTOMERS: people}))
-    expected = [(30, 0, 0.0), (31, 1, 0.0), (32, 2, 0.0)]
-    assert tuples(found.select("age", "segment", F.round("squared_distance", 9)).distinct()) == expected
+    places = found.select("age", "segment", F.round("squared_distance", 9)).distinct()
+    assert tuples(places) == [(30, 0, 0.0), (31, 1, 0.0), (32, 2, 0.0)]
     assert customer_segments(spark, empty).isEmpty()
 
 
@@ -153,7 +153,8 @@ def test_a_planted_fraud_ranks_first(spark, tmp_path):
 def test_every_claim_has_a_finite_score_and_a_rank_of_its_own(spark, odd, empty):
     rows = claim_anomaly_scores(spark, odd).toArrow().to_pandas().sort_values("anomaly_rank")
     assert list(rows["anomaly_rank"]) == list(range(1, rows["claim_id"].nunique() + 1))
-    assert np.isfinite(rows["anomaly_score"]).all() and rows["anomaly_score"].is_monotonic_decreasing
+    assert np.isfinite(rows["anomaly_score"]).all()
+    assert rows["anomaly_score"].is_monotonic_decreasing
     assert claim_anomaly_scores(spark, empty).isEmpty()
 
 

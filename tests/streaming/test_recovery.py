@@ -26,7 +26,7 @@ EXPECTED = {
 
 @pytest.fixture
 def catch_up(tmp_path):
-    """Deliver a slice of each feed in a folder to a job's inbox, and run the job until it is done."""
+    """Deliver a slice of each feed to a job's inbox, and run the job until it is done."""
 
     def run(job: StreamJob, source: str, rows: slice = slice(None)) -> None:
         for feed in job.feeds:
@@ -40,7 +40,7 @@ def catch_up(tmp_path):
 
 
 def forget_last_batch(job: StreamJob) -> None:
-    """Leave the test's checkpoint as if the job had died just before Spark marked the batch done."""
+    """Leave the test's checkpoint as if the job had died before Spark marked the batch done."""
     commits = Path(job.checkpoint.path) / "commits"
     last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
     (commits / str(last)).unlink()

@@ -6,6 +6,8 @@ import re
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from importlib import import_module
+from importlib.util import find_spec
 from io import StringIO
 from pathlib import Path
 
@@ -99,6 +101,12 @@ def files_in(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+def sql_of(job: Callable) -> str | None:
+    """The statement that stands beside a job, if there is one."""
+    module = f"{job.__module__.rpartition('.')[0]}.duckdb_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(sql: str, folder: str) -> list[dict]:
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:

@@ -16,7 +16,7 @@ def test_list_names_every_job(capsys):
 
 def test_a_job_takes_its_parameters_as_options(small, warehouse, capsys):
     output = ["--output", warehouse.folder.path]
-    main(["run", "silver_claims", "--source", small, "--since", "2025-12-01", "--show", "0", *output])
+    main(["run", "silver_claims", "--source", small, "--since=2025-12-01", "--show=0", *output])
     stored = warehouse.read(schemas.SILVER_CLAIMS)
     assert not stored.isEmpty() and stored.where("src_transaction_date < '2025-12-01'").isEmpty()
 
