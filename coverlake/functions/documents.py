@@ -1,12 +1,20 @@
 """Read the top-level members of JSON documents whose keys are not known beforehand."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# What the first character of a value says about its type, once strings are tagged with an 's'.
+TYPE_BY_OPENING = {
+    "s": "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "{": "object",
+    "[": "array",
+}
+
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 WHOLE_NUMBER = r"-?(?:0|[1-9][0-9]*+)"
 EXPONENT = r"[eE][+-]?[0-9]++"
@@ -34,7 +42,7 @@ def members(document: Column) -> Column:
 
 
 def verbatim_members(document: Column) -> Column:
-    """:func:`members` as ``keys`` in ASCII lower case and ``values`` with numbers as written.
+    """:func:`members` as ``keys`` in lower case and ``values`` with numbers as written.
 
     Spark rewrites 123456789012.0 as 1.23456789012E11. The few documents with such a number are
     read a second time, with the numbers in quotes.
@@ -83,16 +91,11 @@ def member_types(document: Column) -> Column:
 
 
 def _type_of(tagged_value: Column) -> Column:
-    first = F.left(tagged_value, F.lit(1))
-    return (
-        F.when(first == "s", "string")
-        .when(first.isNull(), "null")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    types = F.create_map(*[F.lit(text) for entry in TYPE_BY_OPENING.items() for text in entry])
+    opening = F.coalesce(F.left(tagged_value, F.lit(1)), F.lit("n"))
+    return F.coalesce(types[opening], F.lit("number"))
 
 
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def _ascii_lower(key: Column) -> Column:
+    """A key in lower case. One that is not ASCII is left alone, lest it pass for an ASCII name."""
+    return F.when(F.octet_length(key) == F.length(key), F.lower(key)).otherwise(key)

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,8 @@ def one_row_each(records: Iterable[Mapping[str, object]]) -> Column:
 
 
 def report_lines(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
-    """The labels of a report's lines, to union with its input so that empty lines appear too."""
-    return spark.range(0, 1, 1, 1).select(one_row_each(records))
+    """A few lines of a report: its counts, or labels that make lines without rows appear too."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(records)))
 
 
 def trim_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

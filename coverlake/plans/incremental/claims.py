@@ -44,8 +44,11 @@ def claims_by_month(warehouse: Warehouse) -> PartitionedLoads:
 
 def add_claims_by_month(warehouse: Warehouse, staged: DataFrame, label: str) -> None:
     """Add one load of staged claims, as silver rows, to the folders of their months of loss."""
-    rows = silver.CLAIMS.transform(staged).withColumn("claim_month", F.trunc("date", "month"))
-    claims_by_month(warehouse).add(rows, label)
+    month = F.trunc(cleaning.parsed_claim_columns()["date"], "month")
+    # Rebalancing gathers a small month into one file and splits a large one among tasks. It comes
+    # before the silver job, whose ids and hashes treble the size of a row.
+    by_month = staged.withColumn("claim_month", month).hint("rebalance", "claim_month")
+    claims_by_month(warehouse).add(silver.CLAIMS.transform(by_month, "claim_month"), label)
 
 
 def claims_month_backfill(

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake import schemas
+from coverlake.functions.measures import total
 from coverlake.functions.parsing import parse_date, parse_integer, parse_timestamp
 from coverlake.operators.latest import greatest_row
-from coverlake.operators.reshape import union_all
+from coverlake.operators.reshape import report_lines
 from coverlake.operators.rules import all_hold
 from coverlake.plans.book import Book
 from coverlake.session import run_together
@@ -30,28 +31,37 @@ class TypedLoad:
     table: str
     primary_key: str | None = None
 
-    def run(self, staged: DataFrame, target: Target) -> DataFrame:
+    def run(self, book: Book, target: Target) -> dict[str, str | int]:
         """Load the rows that fit, the latest of each key, and count each row's outcome."""
-        schema, typed = schemas.RAW[self.table], self._typed_columns()
+        staged, typed = book.staged(self.feed), self._typed_columns()
         fits = all_hold(F.col(name).isNull() | value.isNotNull() for name, value in typed.items())
-        keyed = F.col(self.primary_key).isNotNull() if self.primary_key else F.lit(True)
-
-        rows = staged.where(keyed & fits).withColumns(typed)
+        rows = staged.where(fits).withColumns(typed).select(schemas.RAW[self.table].names)
         if self.primary_key:
-            first = [self.primary_key, "src_transaction_date"]
-            order = ["src_transaction_date", *[name for name in schema.names if name not in first]]
-            rows = greatest_row(rows, [self.primary_key], order)
-        target.reload(self.table, rows.select(schema.names))
+            null_key = staged.where(F.isnull(self.primary_key) & fits).count()
+            repeated_key = self._load_latest(rows.dropna(subset=self.primary_key), target)
+        else:
+            null_key = repeated_key = 0
+            target.reload(self.table, rows)
+
+        rows_read, loaded = book.source.count(self.feed), target.count(self.table)
+        return {
+            "table_name": self.feed,
+            "rows_read": rows_read,
+            "bad_type": rows_read - null_key - repeated_key - loaded,
+            "null_key": null_key,
+            "repeated_key": repeated_key,
+            "loaded": loaded,
+        }
 
-        loaded = F.lit(target.count(self.table)).cast("bigint")
-        return staged.select(fits.alias("fits"), keyed.alias("keyed")).select(
-            F.lit(self.feed).alias("table_name"),
-            F.count("*").alias("rows_read"),
-            F.count_if(~F.col("fits")).alias("bad_type"),
-            F.count_if(F.col("fits") & ~F.col("keyed")).alias("null_key"),
-            (F.count_if(F.col("fits") & F.col("keyed")) - loaded).alias("repeated_key"),
-            loaded.alias("loaded"),
-        )
+    def _load_latest(self, rows: DataFrame, target: Target) -> int:
+        """Load each key's latest row, and return the number of the others."""
+        key, changed = self.primary_key, "src_transaction_date"
+        order = [changed, *[name for name in rows.columns if name not in (key, changed)]]
+        latest = greatest_row(rows, [key], order, by_hash=True, others=F.count("*") - 1)
+        refused = Observation()
+        observed = latest.observe(refused, total("others").alias("rows"))
+        target.reload(self.table, observed.select(rows.columns))
+        return refused.get["rows"]
 
     def _typed_columns(self) -> dict[str, Column]:
         fields = [field for field in schemas.RAW[self.table] if field.dataType in PARSERS]
@@ -70,4 +80,4 @@ LOADS = (
 def raw_typed_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Fill the five typed tables, and count the rows refused for their types or their keys."""
     book, target = Book(spark, source), open_target(spark, output)
-    return union_all(run_together(spark, lambda job: job.run(book.staged(job.feed), target), LOADS))
+    return report_lines(spark, run_together(spark, lambda load: load.run(book, target), LOADS))

@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coverlake import schemas
 from coverlake.operators.reshape import report_lines
@@ -64,7 +63,7 @@ class MedallionRun:
         run_together(
             self.spark, lambda table: self._once("gold", table, customers, joins[table]), joins
         )
-        return self._report()
+        return report_lines(self.spark, sorted(self._finished.values(), key=_place_in_report))
 
     def silver_rows(self, job: silver.SilverJob) -> DataFrame:
         staged = self.layers["bronze"].read(bronze_name(job.feed), schemas.STAGING[job.feed])
@@ -104,13 +103,9 @@ class MedallionRun:
             log.info("%(table_name)s: %(rows_read)d rows read, %(rows_written)d written", record)
         return self._finished[table]["rows_written"]
 
-    def _report(self) -> DataFrame:
-        def place(record: dict) -> tuple[int, str]:
-            return LAYERS.index(record["layer"]), record["table_name"]
 
-        lines = report_lines(self.spark, sorted(self._finished.values(), key=place))
-        counts = {name: F.col(name).cast("bigint") for name in ("rows_read", "rows_written")}
-        return lines.withColumns(counts)
+def _place_in_report(record: dict) -> tuple[int, str]:
+    return LAYERS.index(record["layer"]), record["table_name"]
 
 
 def medallion_full_run(

@@ -132,10 +132,11 @@ def silver_insurance_dataset(
 
 
 def insurance_recent_days(
-    spark: SparkSession, source: str, run_day: date = CLOSING_DAY
+    spark: SparkSession, source: str, output: str | None = None, run_day: date = CLOSING_DAY
 ) -> DataFrame:
-    """The second source's silver rows that changed no earlier than three days before the run."""
-    return DATASET.rows(spark, source, since=run_day - cleaning.DATASET_LOOKBACK)
+    """Store the second source's silver rows that changed at most three days before the run day."""
+    recent = DATASET.rows(spark, source, since=run_day - cleaning.DATASET_LOOKBACK)
+    return publish(recent, f"{DATASET.table}_recent", output)
 
 
 def claim_stable_ids(spark: SparkSession, source: str) -> DataFrame:

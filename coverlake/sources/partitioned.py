@@ -28,13 +28,15 @@ class PartitionedLoads:
     column: str
 
     def add(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows``, unless the load with this label is already there."""
+        """Add ``rows``, unless the load with this label is already there.
+
+        Each task writes a file per partition that it meets, so rebalance by the column first.
+        """
         markers, marker = self.folder / "_loads", f"{quote(label, safe='')}.json"
         if (markers / marker).exists():
             return
         attempt = f"{label}.{uuid.uuid4().hex}"
-        # Rebalancing gathers a small partition into one file and splits a large one among tasks.
-        tagged = rows.hint("rebalance", self.column).withColumn(LOAD, F.lit(attempt))
+        tagged = rows.withColumn(LOAD, F.lit(attempt))
         tagged.write.mode("append").partitionBy(self.column, LOAD).parquet(self.folder.path)
         markers.publish_json(marker, {"attempt": attempt, "schema": tagged.schema.jsonValue()})
 

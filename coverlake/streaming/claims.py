@@ -19,7 +19,7 @@ from coverlake.plans.medallion import cleaning, grains, limits
 from coverlake.sources.locations import open_warehouse
 from coverlake.sources.scratch import materialize, materialized
 from coverlake.sources.tables import Warehouse
-from coverlake.streaming.job import StreamJob, batch_label, replay, store_batch
+from coverlake.streaming.job import StreamJob, batch_label, replay
 
 
 class EnrichedClaimStream(StreamJob):
@@ -126,22 +126,24 @@ class HeavyClaimantStream(StreamJob):
         self.alerts = warehouse.table(self.name)
 
     def writer(self, staged: DataFrame) -> DataStreamWriter:
-        versions = cleaning.identified_claims(staged)
-        reports = _first_reports(versions.withColumnRenamed("src_transaction_date", "reported_on"))
+        reports = cleaning.identified_claims(staged).select(
+            "policy_id", "claim_id", F.col("src_transaction_date").alias("reported_on")
+        )
         self.reports.create(reports.schema)
         self.alerts.create(_alerts_for(self.holdings, 0).schema)
-        return reports.writeStream.outputMode("update").foreachBatch(self.take)
+        return reports.writeStream.foreachBatch(self.take)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
         """Store the reports, and count anew for the holders of their policies not yet alerted."""
-        reports, label = store_batch(self.reports, batch, batch_id), batch_label(batch_id)
+        label = batch_label(batch_id)
         if self.alerts.has(label):
             return
+        self.reports.append(_first_reports(batch), label)
 
         def narrowed(rows: DataFrame, by: DataFrame, key: str) -> DataFrame:
             return lookup(rows, by.select(key).distinct(), key, how="left_semi")
 
-        holders = narrowed(self.holdings, reports, "policy_id")
+        holders = narrowed(self.holdings, self.reports.written_by(label), "policy_id")
         unalerted = lookup(holders, self.alerts.read(), "customer_id", how="left_anti")
         all_theirs = narrowed(self.holdings, unalerted, "customer_id")
         with materialized(all_theirs, self.spark) as holdings:
