@@ -1,6 +1,7 @@
 """CSV and Parquet files. The awkward texts are made up for the tests."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -27,6 +28,13 @@ def test_csv_round_trip_changes_no_value(spark, configure, tmp_path):
     assert headers == {"FIRST,AMOUNT,FLAG,DAY,INSTANT,LAST"}
 
 
+def test_csv_round_trip_of_every_short_mix_of_special_characters(spark, tmp_path):
+    texts = ["".join(mix) for size in range(5) for mix in product('",\\\r\n #\0a', repeat=size)]
+    rows = spark.createDataFrame(list(zip(texts, texts[::-1])), "first string, last string")
+    write_csv(rows, str(tmp_path / "table"))
+    assert tuples(read_csv(spark, [str(tmp_path / "table")], rows.schema)) == tuples(rows)
+
+
 def test_csv_types_are_inferred_only_on_request(spark, tmp_path):
     (tmp_path / "doors.csv").write_bytes(b"Door_No,DAY\r\n007,2024-01-05\r\n")
     assert tuples(open_source(spark, str(tmp_path)).read("doors")) == [("007", "2024-01-05")]
