@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.name]
-    result = job(spark, **{p.name: getattr(options, p.name) for p in _parameters(job)})
+    result = job(spark, **_chosen(job, options))
     if options.save_result:
         result = publish(result, f"{options.name}_result", options.save_result)
     _preview(result, options.show)
@@ -40,8 +40,9 @@ def _take_delivery(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    stream, warehouse = STREAMS[options.name], open_warehouse(spark, options.output)
     standing_tables = [Book(spark, options.source)] if "source" in options else []
-    job = STREAMS[options.name](open_warehouse(spark, options.output), *standing_tables)
+    job = stream(warehouse, *standing_tables, **_chosen(stream, options))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(options.inbox, **trigger).awaitTermination()
     _preview(job.result(), options.show)
@@ -91,6 +92,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
         if "book" in inspect.signature(stream).parameters:
             command.add_argument("--source", required=True, help="the feeds that stand still")
+        for parameter in _parameters(stream):
+            _add_option(command, parameter)
 
     command = add(commands, "deliver", "merge one delivery of new rows", _take_delivery)
     command.add_argument("--source", required=True, help="the delivery's feeds")
@@ -121,8 +124,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
-    """A job's parameters after the session."""
-    return list(inspect.signature(job).parameters.values())[1:]
+    """The parameters of a job or stream that become options."""
+    parameters = inspect.signature(job).parameters
+    return [parameters[name] for name in parameters if name not in ("spark", "warehouse", "book")]
+
+
+def _chosen(job: Callable, options: argparse.Namespace) -> dict:
+    return {parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)}
 
 
 def _purpose(job: Callable) -> str:

@@ -18,23 +18,19 @@ INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either table, with the whole rows as structs ``old`` and ``new``."""
-    old, new = (
-        rows.select(F.struct(*keys).alias("_key"), F.struct(*new.columns).alias(name))
-        for name, rows in (("old", old), ("new", new))
-    )
-    return old.join(new, "_key", "full").drop("_key")
+    # A struct makes null keys equal, and sorting by a hash first is much faster than by a struct.
+    key = F.xxhash64(*keys).alias("_hash"), F.struct(*keys).alias("_key")
+    row = F.struct(*new.columns)
+    old, new = old.select(*key, row.alias("old")), new.select(*key, row.alias("new"))
+    return old.join(new, ["_hash", "_key"], "full").select("old", "new")
 
 
-def differences(
-    old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()
-) -> DataFrame:
-    """The changes that turn ``old`` into ``new``. Columns in ``ignore`` never cause an update."""
-    compared = [name for name in new.columns if name not in ignore]
-    before, after = (F.struct(*[f"{side}.{c}" for c in compared]) for side in ("old", "new"))
+def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that turn ``old`` into ``new``. Columns that ``new`` lacks cause no update."""
     change = (
         F.when(F.col("old").isNull(), INSERTED)
         .when(F.col("new").isNull(), DELETED)
-        .when(before != after, UPDATED)
+        .when(F.col("old") != F.col("new"), UPDATED)
     )
     return (
         side_by_side(old, new, keys)

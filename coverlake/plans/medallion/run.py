@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from coverlake.sources.locations import open_source, open_target, open_warehouse
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
+GOLD_LOADS = {gold.CLAIM_TABLE: gold.load_claim_table, gold.SUMMARY_TABLE: gold.load_summary_table}
 
 
 class MedallionRun:
@@ -57,12 +58,7 @@ class MedallionRun:
         self._attempts.publish_json(f"{self._attempt}.json", {})
         log.info("attempt %d of run %s in %s", self._attempt, self.run_id, self.output)
         run_together(self.spark, self._refine, silver.JOBS)
-
-        customers = self._finished[schemas.SILVER_CUSTOMERS]["rows_written"]
-        joins = {gold.CLAIM_TABLE: self.write_claim_table, gold.SUMMARY_TABLE: self.write_summary}
-        run_together(
-            self.spark, lambda table: self._once("gold", table, customers, joins[table]), joins
-        )
+        run_together(self.spark, self._join, GOLD_LOADS)
         return report_lines(self.spark, sorted(self._finished.values(), key=_place_in_report))
 
     def silver_rows(self, job: silver.SilverJob) -> DataFrame:
@@ -72,36 +68,32 @@ class MedallionRun:
     def write_silver(self, job: silver.SilverJob) -> None:
         self.layers["silver"].replace(job.table, self.silver_rows(job))
 
-    def write_claim_table(self) -> None:
-        gold.load_claim_table(self.layers["silver"], self.layers["gold"])
-
-    def write_summary(self) -> None:
-        gold.load_summary_table(gold.stored_silver(self.layers["silver"]), self.layers["gold"])
-
     def _refine(self, job: silver.SilverJob) -> None:
-        staged = self._once(
-            "bronze",
-            bronze_name(job.feed),
-            self.feeds.count(job.feed),
-            lambda: stage_feed(job.feed, self.feeds, self.layers["bronze"]),
-        )
-        self._once("silver", job.table, staged, lambda: self.write_silver(job))
-
-    def _once(self, layer: str, table: str, rows_read: int, write: Callable[[], None]) -> int:
-        """Write and record a table, unless an earlier attempt has. Return its number of rows."""
+        staged = bronze_name(job.feed)
+        if staged not in self._finished:
+            stage_feed(job.feed, self.feeds, self.layers["bronze"])
+            self._record("bronze", staged, self.feeds.count(job.feed))
+        if job.table not in self._finished:
+            self.write_silver(job)
+            self._record("silver", job.table, self._finished[staged]["rows_written"])
+
+    def _join(self, table: str) -> None:
         if table not in self._finished:
-            write()
-            record = {
-                "layer": layer,
-                "table_name": table,
-                "rows_read": rows_read,
-                "rows_written": self.layers[layer].count(table),
-                "attempt": self._attempt,
-            }
-            self._records.publish_json(f"{table}.json", record)
-            self._finished[table] = record
-            log.info("%(table_name)s: %(rows_read)d rows read, %(rows_written)d written", record)
-        return self._finished[table]["rows_written"]
+            GOLD_LOADS[table](gold.stored_silver(self.layers["silver"]), self.layers["gold"])
+            self._record("gold", table, self._finished[schemas.SILVER_CUSTOMERS]["rows_written"])
+
+    def _record(self, layer: str, table: str, rows_read: int) -> None:
+        """Note durably that a table is complete, with the rows that it holds."""
+        record = {
+            "layer": layer,
+            "table_name": table,
+            "rows_read": rows_read,
+            "rows_written": self.layers[layer].count(table),
+            "attempt": self._attempt,
+        }
+        self._records.publish_json(f"{table}.json", record)
+        self._finished[table] = record
+        log.info("%(table_name)s: %(rows_read)d rows read, %(rows_written)d written", record)
 
 
 def _place_in_report(record: dict) -> tuple[int, str]:

@@ -72,7 +72,10 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or was ``before`` a label's write, whatever is written later."""
-        snapshot, *additions = self._live(before)
+        live = self._live(before)
+        if not live:
+            raise FileNotFoundError(f"no complete table at {self.folder.path}")
+        snapshot, *additions = live
         rows = self._rows_of(snapshot).drop(CHANGE)
         added = [self._rows_of(commit) for commit in additions]
         if added and self.keys:
@@ -117,9 +120,14 @@ class Table:
             self._write(REPLACE, changes.where(F.col(CHANGE) != DELETED), label)
 
     def obsolete_paths(self) -> list[str]:
-        """Folders of replaced versions and failed writes. Ask only while nothing is writing."""
-        labelled = [commit for commit in self._commits() if commit.label]
-        needed = {commit.files for commit in self._live() + labelled[-1:]}
+        """Folders of replaced versions and failed writes. Ask only while nothing is writing.
+
+        Whatever is needed to repeat the last load does not count as obsolete.
+        """
+        in_use = self._live()
+        for last_load in [commit for commit in self._commits() if commit.label][-1:]:
+            in_use += [last_load, *self._live(before=last_load.label)]
+        needed = {commit.files for commit in in_use}
         names = [name for name in self.folder.names() if name.startswith("rows-")]
         return [(self.folder / name).path for name in names if name not in needed]
 
@@ -164,10 +172,8 @@ class Table:
     def _live(self, before: str | None = None) -> list[Commit]:
         """The last snapshot and the commits after it."""
         commits = list(takewhile(lambda c: not before or c.label != before, self._commits()))
-        if not commits:
-            raise FileNotFoundError(f"no complete table at {self.folder.path}")
-        snapshot = max(place for place, commit in enumerate(commits) if commit.kind == REPLACE)
-        return commits[snapshot:]
+        snapshots = [place for place, commit in enumerate(commits) if commit.kind == REPLACE]
+        return commits[max(snapshots, default=0) :]
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over folders in which feed files arrive.
 
-Rows can come months late and must still count, so no job has a watermark. State lives in RocksDB
-and in stored tables, and each batch writes only what it changes.
+Rows can come months late and must still count, so no job drops rows by their own dates. State
+lives in RocksDB and in stored tables, and each batch writes only what it changes.
 """

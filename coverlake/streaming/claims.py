@@ -19,27 +19,31 @@ from coverlake.plans.medallion import cleaning, grains, limits
 from coverlake.sources.locations import open_warehouse
 from coverlake.sources.scratch import materialize, materialized
 from coverlake.sources.tables import Warehouse
-from coverlake.streaming.job import StreamJob, batch_label, replay
+from coverlake.streaming.job import StreamJob, batch_label, replay, without_repeats
 
 
 class EnrichedClaimStream(StreamJob):
     """Appends each new claim report once, with details of its policy and that policy's owner.
 
-    The details are those in ``book`` when the job is created.
+    The details are those in ``book`` when the job is created. Reports are remembered for good,
+    unless ``forget_after``, such as '90 days', bounds the state. No report is lost by that, but a
+    copy that comes even later than that after the first is stored again.
     """
 
     name = "claim_reports_enriched"
     feeds = (schemas.CLAIMS,)
 
-    def __init__(self, warehouse: Warehouse, book: Book):
+    def __init__(self, warehouse: Warehouse, book: Book, forget_after: str | None = None):
         super().__init__(warehouse)
+        self.forget_after = forget_after
         policies = book.policies("customer_id", "policy_type", "coverage_amount")
         owners = book.customers("state", "risk_profile")
         self.details = materialize(lookup(policies, owners, "customer_id"))
         self.reports = warehouse.table(self.name)
 
     def writer(self, staged: DataFrame) -> DataStreamWriter:
-        reports = cleaning.identified_claims(staged).drop("received_at").dropDuplicates()
+        reports = cleaning.identified_claims(staged).drop("received_at")
+        reports = without_repeats(reports, self.forget_after)
         self.reports.create(self._enrich(reports).schema)
         return reports.writeStream.foreachBatch(self.take)
 

@@ -87,6 +87,16 @@ class AggregateJob(StreamJob):
         return self.warehouse.read(self.name)
 
 
+def without_repeats(stream: DataFrame, forget_after: str | None = None) -> DataFrame:
+    """Each distinct row of a stream once, remembered for good or for a while after it arrives."""
+    if not forget_after:
+        return stream.dropDuplicates()
+    # The watermark follows the time of arrival, by which no row is ever late.
+    arrivals = stream.withColumn("_arrived_at", F.current_timestamp())
+    watched = arrivals.withWatermark("_arrived_at", forget_after)
+    return watched.dropDuplicatesWithinWatermark(stream.columns).drop("_arrived_at")
+
+
 def batch_label(batch_id: int) -> str:
     """The label under which a batch writes, so that repeating the batch writes nothing twice."""
     return f"batch-{batch_id}"

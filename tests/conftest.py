@@ -14,6 +14,9 @@ from coverlake.sources.tables import Warehouse
 from tests.odd_feeds import odd_feeds
 from tests.support import write_feeds
 
+# The tests run many plans on few rows, where the JVM's thorough compiler costs more than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -24,6 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -50,6 +50,6 @@ def test_applying_the_differences_in_turn_gives_the_last_state(spark):
     assert tuples(apply_changes(first, steps, ["key"])) == tuples(third)
 
 
-def test_ignored_columns_cause_no_update(spark):
+def test_columns_that_are_not_compared_cause_no_update(spark):
     old, new = (spark.createDataFrame([("a", 1, note)], SCHEMA) for note in "xy")
-    assert differences(old, new, ["key"], ignore=["note"]).isEmpty()
+    assert differences(old, new.drop("note"), ["key"]).isEmpty()

@@ -59,6 +59,17 @@ def test_a_repeated_batch_changes_nothing(spark, odd, warehouse, catch_up, strea
     assert_matches_sql(restarted().result().toArrow(), EXPECTED[stream], odd)
 
 
+@pytest.mark.parametrize("forget_after, stored", [("1 day", 1), ("1 millisecond", 2)])
+def test_a_report_is_remembered_as_long_as_asked(
+    spark, empty, warehouse, catch_up, tmp_path, forget_after, stored
+):
+    job = claims.EnrichedClaimStream(warehouse, Book(spark, empty), forget_after)
+    for claim in ("resent", "other", "resent"):
+        report = {"claim_id": claim, "policy_id": "P", "received_at": utc("2001-01-01")}
+        catch_up(job, write_feeds(tmp_path / claim, {schemas.CLAIMS: [report]}))
+    assert tuples(job.result().groupBy("claim_id").count()) == [("other", 1), ("resent", stored)]
+
+
 def test_the_alert_comes_once_with_the_fourth_claim(spark, warehouse, catch_up, tmp_path, alerts):
     day = "2024-01-01"
     term = {"customer_id": "C", "policy_id": "P", "start_date": day, "src_transaction_date": day}
