@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.operators.joins import with_keys_of, without_keys_of
+from coverlake.operators.joins import null_safe_key, with_keys_of, without_keys_of
 from coverlake.operators.latest import Grain, greatest_row
 from coverlake.operators.reshape import union_all
 
@@ -18,11 +18,9 @@ INSERTED, UPDATED, DELETED = "inserted", "updated", "deleted"
 
 def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either table, with the whole rows as structs ``old`` and ``new``."""
-    # A struct makes null keys equal, and sorting by a hash first is much faster than by a struct.
-    key = F.xxhash64(*keys).alias("_hash"), F.struct(*keys).alias("_key")
-    row = F.struct(*new.columns)
-    old, new = old.select(*key, row.alias("old")), new.select(*key, row.alias("new"))
-    return old.join(new, ["_hash", "_key"], "full").select("old", "new")
+    key, row = null_safe_key(keys), F.struct(*new.columns)
+    old, new = old.withColumns({**key, "old": row}), new.withColumns({**key, "new": row})
+    return old.join(new, list(key), "full").select("old", "new")
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from itertools import count, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +72,7 @@ def _leaders(edges: DataFrame, batches_in_memory: int) -> DataFrame:
         seed = F.lit(len(steps))
         proposals = edges.select(
             "a", "b", F.xxhash64(seed, "a").alias("a_rank"), F.xxhash64(seed, "b").alias("b_rank")
-        ).mapInPandas(propose_leaders, "node string, rank long, leader string")
+        ).mapInArrow(propose_leaders, "node string, rank long, leader string")
         best = F.min(F.struct("rank", "leader"))["leader"].alias("leader")
         step = materialize(proposals.groupBy("node").agg(best))
         steps.append(step)
@@ -96,22 +96,26 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def _merge_within_task(batches_in_memory: int) -> Callable:
     """A self-contained task function, so that executors need not have this package installed."""
 
-    def propose_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_in_memory)):
-            edges = pd.concat(chunk)
-            ends, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-            ranks = np.empty(len(nodes), np.int64)
-            ranks[ends] = np.concatenate([edges["a_rank"], edges["b_rank"]])
+            ends = pa.concat_arrays([edges[end] for end in ("a", "b") for edges in chunk])
+            end_ranks = [edges[rank] for rank in ("a_rank", "b_rank") for edges in chunk]
+
+            # Number the nodes in the order of their ranks.
+            encoded = ends.dictionary_encode()
+            codes, ranks = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+            ranks[codes] = pa.concat_arrays(end_ranks).to_numpy()
             by_rank = np.argsort(ranks)
-            nodes, ranks = nodes[by_rank], ranks[by_rank]
-            a, b = np.split(np.argsort(by_rank)[ends], 2)
+            nodes, ranks = encoded.dictionary.take(by_rank), ranks[by_rank]
+            a, b = np.split(np.argsort(by_rank)[codes], 2)
 
+            # Hook each root to its least neighbouring root, and shorten the paths, until all agree.
             root = np.arange(len(nodes))
             while (root[a] != root[b]).any():
                 np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
                 while (root[root] != root).any():
                     root = root[root]
-            yield pd.DataFrame({"node": nodes, "rank": ranks[root], "leader": nodes[root]})
+            yield pa.record_batch({"node": nodes, "rank": ranks[root], "leader": nodes.take(root)})
 
     return propose_leaders
 

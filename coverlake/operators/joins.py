@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.reshape import union_all
+from coverlake.session import shuffle_partitions
 
 # A key that gives more joined rows than this is spread over several tasks.
 ROWS_PER_CELL = 20_000
@@ -87,7 +88,7 @@ def _grids(
     )
 
     joined = F.col("_joined")
-    most_cells = 4 * int(children.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_cells = 4 * shuffle_partitions(children.sparkSession)
     cells = F.least(F.ceil(joined / rows_per_cell), F.lit(most_cells))
     columns = F.least(F.ceil(F.col("_children") * F.sqrt(cells / joined)), cells).cast("int")
     return (
@@ -98,6 +99,11 @@ def _grids(
     )
 
 
+def null_safe_key(keys: Sequence[str]) -> dict[str, Column]:
+    """Columns to join on so that null equals null. The hash comes first, as it sorts faster."""
+    return {"_hash": F.xxhash64(*keys), "_key": F.struct(*keys)}
+
+
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. Null equals null."""
     return _filter_by_keys(rows, other, keys, "left_semi")
@@ -109,5 +115,6 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
 
 
 def _filter_by_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = other.select([F.col(key).alias(f"_other_{key}") for key in keys])
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+    key = null_safe_key(keys)
+    joined = rows.withColumns(key).join(other.withColumns(key).select(*key), list(key), how)
+    return joined.drop(*key)

@@ -192,24 +192,34 @@ def claim_amount_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def policy_control_exceptions(spark: SparkSession, source: str) -> DataFrame:
-    """List the active policies whose owner is not a holder or has no approved underwriting."""
-    book, holding = Book(spark, source), ["customer_id", "policy_id"]
-    holdings = book.holdings()
-    holders = holdings.groupBy("policy_id").agg(F.count("*").alias("holders"))
-    owner_is_holder = F.col("held").isNotNull()
+    """List the active policies whose owner is not a holder or has no approved underwriting.
+
+    All that is known of a customer and a policy meets in one aggregate; there is no join.
+    """
+    book, pair = Book(spark, source), ["policy_id", "customer_id"]
+    active = book.policies("customer_id", "status").where(F.col("status") == ACTIVE)
+    facts = {
+        "owns": (active, F.lit(True)),
+        "holds": (book.cleaned(schemas.RELATIONS), F.lit(True)),
+        "decision": (book.cleaned(schemas.UNDERWRITING), F.struct(*grains.DECISION.order)),
+    }
+    owner = F.struct(
+        "customer_id", F.isnotnull("holds").alias("is_holder"), "decision.approval_status"
+    )
+    in_order = F.col("owner.is_holder") & F.col("owner.approval_status").eqNullSafe(APPROVED)
     return (
-        book.policies("customer_id", "status")
-        .where(F.col("status") == ACTIVE)
-        .join(holders, "policy_id", "left")
-        .join(holdings.withColumn("held", F.lit(True)), holding, "left")
-        .join(book.decisions("approval_status"), holding, "left")
-        .where(~owner_is_holder | ~F.col("approval_status").eqNullSafe(APPROVED))
+        union_all(rows.select(*pair, fact.alias(name)) for name, (rows, fact) in facts.items())
+        .groupBy(F.xxhash64(*pair), *pair)
+        .agg(*[F.max(name).alias(name) for name in facts])
+        .groupBy("policy_id")
+        .agg(F.count("holds").alias("holders"), F.max(F.when(F.col("owns"), owner)).alias("owner"))
+        .where(F.isnotnull("owner") & ~in_order)
         .select(
             "policy_id",
-            "customer_id",
-            or_zero("holders").alias("holders"),
-            owner_is_holder.alias("owner_is_holder"),
-            "approval_status",
+            "owner.customer_id",
+            "holders",
+            F.col("owner.is_holder").alias("owner_is_holder"),
+            "owner.approval_status",
         )
     )
 

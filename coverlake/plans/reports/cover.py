@@ -19,7 +19,8 @@ DAYS_PER_PREMIUM = 365
 
 def cover_periods(spark: SparkSession, source: str) -> DataFrame:
     """Merge each customer's terms into periods of unbroken cover, with the lapse before each."""
-    terms = covering(Book(spark, source).terms())
+    # The join implies this filter for one side. With it on both, they share one scan and shuffle.
+    terms = covering(Book(spark, source).terms()).where(F.isnotnull("customer_id"))
     periods = assign_periods(terms, "customer_id").drop("end_date")
     return (
         lookup(terms, periods, "customer_id", "start_date")

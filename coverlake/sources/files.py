@@ -38,7 +38,8 @@ def lower_case_columns(rows: DataFrame) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    """An empty table that Spark knows to be empty, so that it plans no work for it."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def read_parquet(

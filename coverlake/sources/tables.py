@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverlake.operators.changes import CHANGE, DELETED, apply_changes
-from coverlake.operators.reshape import union_all
 from coverlake.schemas import check_schema
 from coverlake.sources.files import PARQUET, FileFormat, no_rows
 from coverlake.sources.folders import Folder
@@ -76,11 +75,10 @@ class Table:
         if not live:
             raise FileNotFoundError(f"no complete table at {self.folder.path}")
         snapshot, *additions = live
-        rows = self._rows_of(snapshot).drop(CHANGE)
-        added = [self._rows_of(commit) for commit in additions]
-        if added and self.keys:
-            return apply_changes(rows, added, self.keys)
-        return union_all([rows, *added])
+        if not (self.keys and additions):
+            return self._rows_of(*live).drop(CHANGE)
+        changes = [self._rows_of(commit) for commit in additions]
+        return apply_changes(self._rows_of(snapshot).drop(CHANGE), changes, self.keys)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows, or the changes, that the write with this label stored."""
@@ -148,11 +146,10 @@ class Table:
         snapshot, *added = [(self.folder / c.files).size_in_bytes() if c.files else 0 for c in live]
         return len(live) > COMPACT_ALWAYS_AT_COMMITS or sum(added) >= COMPACT_FROM_SHARE * snapshot
 
-    def _rows_of(self, commit: Commit) -> DataFrame:
-        spark = self.folder.spark
-        if commit.files is None:
-            return no_rows(spark, commit.schema)
-        return self._format.read(spark, [(self.folder / commit.files).path], commit.schema)
+    def _rows_of(self, *commits: Commit) -> DataFrame:
+        spark, schema = self.folder.spark, commits[0].schema
+        paths = [(self.folder / commit.files).path for commit in commits if commit.files]
+        return self._format.read(spark, paths, schema) if paths else no_rows(spark, schema)
 
     def _commit(self, commit: Commit) -> None:
         commits = self._commits()

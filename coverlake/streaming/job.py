@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from coverlake import schemas
 from coverlake.operators.changes import UPDATED, marked
 from coverlake.plans.book import Book
-from coverlake.session import run_together
+from coverlake.session import SHUFFLE_PARTITIONS, run_together, shuffle_partitions
 from coverlake.sources.folders import Folder
 from coverlake.sources.scratch import shared_folder
 from coverlake.sources.tables import Table, Warehouse
 
-STATE_SETTINGS = {
+# These apply unless the session sets its own.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,6 +29,11 @@ STATE_SETTINGS = {
 # By default Spark skips a file that is a week older than the newest one, as a late copy may be.
 MAX_FILE_AGE = "36500d"
 
+# Spark never merges partitions of state, and each costs time in every batch, however empty it is.
+LEAST_BYTES_PER_PARTITION = 500_000
+
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """Reads ``feeds`` from ``<inbox>/<feed>/`` and keeps its tables and checkpoint in a warehouse.
@@ -50,8 +57,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, inbox: str, **trigger) -> StreamingQuery:
-        """Start the job. ``trigger`` is as for Spark, for example ``availableNow=True``."""
+    def start(self, inbox: str, most_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the job. ``trigger`` is as for Spark, for example ``availableNow=True``.
+
+        A new job's state gets the session's shuffle partitions, or ``most_partitions`` if fewer.
+        """
         streams = [
             self.spark.readStream.schema(schemas.STAGING[feed])
             .option("recursiveFileLookup", True)
@@ -60,7 +70,7 @@ class StreamJob(ABC):
             for feed in self.feeds
         ]
         writer = self.writer(*streams).option("checkpointLocation", self.checkpoint.path)
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _starting_with(self.spark, most_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
 
@@ -139,10 +149,10 @@ def replay(job: StreamJob, source: str, deliveries_per_start: Sequence[int] = (2
                 files.move_to(inbox / feed / str(number))
 
     run_together(job.spark, cut, job.feeds)
-    numbers = iter(range(count))
+    numbers, partitions = iter(range(count)), work.size_in_bytes() // LEAST_BYTES_PER_PARTITION + 2
     for deliveries in deliveries_per_start:
         deliver(next(numbers))
-        query = job.start(inbox.path)
+        query = job.start(inbox.path, partitions)
         try:
             query.processAllAvailable()
             for _ in range(deliveries - 1):
@@ -154,13 +164,19 @@ def replay(job: StreamJob, source: str, deliveries_per_start: Sequence[int] = (2
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for a query to take over as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _starting_with(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Apply the state settings for a query to take over as it starts, then restore the old."""
+    with _STARTING:
+        earlier = {key: spark.conf.get(key, None) for key in (*STATE_DEFAULTS, SHUFFLE_PARTITIONS)}
+        try:
+            for key, default in STATE_DEFAULTS.items():
+                spark.conf.set(key, earlier[key] or default)
+            if partitions:
+                spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, shuffle_partitions(spark)))
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
