@@ -59,7 +59,8 @@ class MedallionRun:
         log.info("attempt %d of run %s in %s", self._attempt, self.run_id, self.output)
         run_together(self.spark, self._refine, silver.JOBS)
         run_together(self.spark, self._join, GOLD_LOADS)
-        return report_lines(self.spark, sorted(self._finished.values(), key=_place_in_report))
+        report = report_lines(self.spark, sorted(self._finished.values(), key=_place_in_report))
+        return report.withColumn("attempt", report["attempt"].cast("int"))
 
     def silver_rows(self, job: silver.SilverJob) -> DataFrame:
         staged = self.layers["bronze"].read(bronze_name(job.feed), schemas.STAGING[job.feed])

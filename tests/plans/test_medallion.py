@@ -85,6 +85,7 @@ def test_a_failed_job_stops_gold_and_the_next_attempt_builds_only_the_rest(
     report = run.MedallionRun(spark, household, str(output), "night").execute()
     resumed = {row.table_name for row in report.where("attempt = 2").collect()}
     assert resumed == {schemas.SILVER_POLICIES, gold.CLAIM_TABLE, gold.SUMMARY_TABLE}
+    assert [kind for _, kind in report.dtypes] == ["string", "string", "bigint", "bigint", "int"]
     assert report.count() == 16 and len(alerts()) == 2
     assert finished.items() <= files_in(output).items()
 
