@@ -68,11 +68,12 @@ def _leaders(edges: DataFrame, batches_in_memory: int) -> DataFrame:
     """
     edges = materialize(edges.where(F.col("a") != F.col("b")))
     propose_leaders, steps = _merge_within_task(batches_in_memory), []
+    node_type = edges.schema["a"].dataType.simpleString()
     while not edges.isEmpty():
         seed = F.lit(len(steps))
         proposals = edges.select(
             "a", "b", F.xxhash64(seed, "a").alias("a_rank"), F.xxhash64(seed, "b").alias("b_rank")
-        ).mapInArrow(propose_leaders, "node string, rank long, leader string")
+        ).mapInArrow(propose_leaders, f"node {node_type}, rank long, leader {node_type}")
         best = F.min(F.struct("rank", "leader"))["leader"].alias("leader")
         step = materialize(proposals.groupBy("node").agg(best))
         steps.append(step)

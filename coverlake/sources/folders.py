@@ -75,11 +75,14 @@ class Folder:
         return [self.read_json(name) for name in self.names() if name.endswith(".json")]
 
     def publish_json(self, name: str, content: dict) -> None:
+        self.publish(name, json.dumps(content).encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all."""
         draft = self.new_child("_draft")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)

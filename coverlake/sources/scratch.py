@@ -1,15 +1,17 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlake.session import is_local, run_together
+from coverlake.session import is_local, run_together, shuffle_partitions
 from coverlake.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -39,6 +41,24 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, materialize, tables)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """:func:`materialize` in buckets, so that grouping and joining on ``key`` need no shuffle.
+
+    Each task writes a file for every bucket that it has rows for, so a task should hold few keys.
+    Only the catalog can describe buckets, but the scan outlives its entry there.
+    """
+    spark, name = rows.sparkSession, f"coverlake_{uuid.uuid4().hex}"
+    folder = shared_folder(spark).new_temporary_child("scratch")
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get(MAX_BUCKETS_SETTING)))
+    rows.write.bucketBy(buckets, key).saveAsTable(
+        name, format="parquet", path=(folder / "rows").path, compression="zstd"
+    )
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, as a scan that belongs to ``spark``."""
