@@ -4,6 +4,7 @@ Spark's casts accept more than the feeds allow ('2024-1-5', '1d', 'NaN'), so eac
 behind a pattern. That also keeps most bad values off the cast's slow failure path.
 """
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -18,11 +19,19 @@ NUMBER = rf"[+-]?{UNSIGNED_DECIMAL}(?:[eE]{INTEGER})?"
 # What is removed from money text that may carry a unit such as '/yr' or 'USD'.
 MONEY_SYMBOLS_AND_UNITS = "$,/" + string.ascii_letters
 
-# The currency marks, multipliers and periods with which the policy feed writes money.
-CURRENCY = r"(?:\$|USD|Rs\.|₹)"
-THOUSANDS = "K"
-PER_MONTH = "/month"
-PERIOD = rf"(?:/yr|/year| p\.a\.|{PER_MONTH})"
+# The currency marks, multipliers and periods with which people write money, in lower case.
+CURRENCY = r"(?:\$|usd|rs\.?|inr|₹)"
+MULTIPLIERS = {
+    "k": 1e3,
+    "thousand": 1e3,
+    "lakh": 1e5,
+    "lakhs": 1e5,
+    "m": 1e6,
+    "million": 1e6,
+    "crore": 1e7,
+    "crores": 1e7,
+}
+PAYMENTS_A_YEAR = {"/yr": 1, "/year": 1, "p.a.": 1, "/quarter": 4, "/mo": 12, "/month": 12}
 
 # The spellings of a yes/no flag. Case and padding matter.
 YES_WORDS = ("Yes", "Y", "True", "1")
@@ -47,6 +56,13 @@ def parse_timestamp(text: Column) -> Column:
     return F.concat(valid, rest).try_cast("timestamp_ltz")
 
 
+def parse_instant(text: Column) -> Column:
+    """A time as other systems export it, with optional fraction and zone. No zone means UTC."""
+    has_zone = text.rlike(r":[0-9.]++ ?(?:Z|UTC|[+-][0-9:]++)\s*+\z")
+    in_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return F.when(has_zone, text).otherwise(in_utc).try_cast("timestamp_ltz")
+
+
 def parse_integer(text: Column, width: str = "int", padded: bool = True) -> Column:
     """ASCII digits with an optional sign that fit ``width``, which is 'int' or 'bigint'."""
     return matching(text, INTEGER, padded).try_cast(width)
@@ -72,13 +88,24 @@ def parse_money_with_units(text: Column) -> Column:
     return parse_number(F.translate(text, MONEY_SYMBOLS_AND_UNITS, ""))
 
 
+def money_factors(text: Column) -> tuple[Column, Column, Column]:
+    """The number, multiplier and payments a year in money text. An unknown unit voids the number."""
+    units = [f" ?({'|'.join(map(re.escape, table))})?" for table in (MULTIPLIERS, PAYMENTS_A_YEAR)]
+    pattern = rf"\A\s*+(?:{CURRENCY} ?)?+({NUMBER}){units[0]}(?: ?{CURRENCY})?{units[1]}\s*+\z"
+    bare = F.replace(F.replace(F.lower(text), F.lit(",")), F.lit("-$"), F.lit("-"))
+
+    def factor(table: dict[str, float], group: int) -> Column:
+        factors = F.create_map(*[F.lit(part) for entry in table.items() for part in entry])
+        return F.coalesce(factors[F.regexp_extract(bare, pattern, group)], F.lit(1))
+
+    number = F.regexp_extract(bare, pattern, 1).try_cast("double")
+    return number, factor(MULTIPLIERS, 2), factor(PAYMENTS_A_YEAR, 3)
+
+
 def parse_money_as_meant(text: Column) -> Column:
     """Money as a person would read it: 50000 for '$50K', and 1200 a year for '$100/month'."""
-    pattern = rf"\A\s*+(?:{CURRENCY} ?)?({NUMBER}){THOUSANDS}?(?: {CURRENCY})?{PERIOD}?\s*+\z"
-    number = F.regexp_extract(F.replace(text, F.lit(",")), pattern, 1)
-    thousands = F.when(text.contains(THOUSANDS), 1_000).otherwise(1)
-    months = F.when(text.contains(PER_MONTH), 12).otherwise(1)
-    return _finite(number.try_cast("double") * thousands * months)
+    number, multiplier, payments = money_factors(text)
+    return _finite(number * multiplier * payments)
 
 
 def parse_flag(text: Column) -> Column:

@@ -24,13 +24,18 @@ REJECTED = "Rejected"
 class Book:
     """Views of the feeds at a location. Name the columns you need, and no others are shuffled."""
 
-    def __init__(self, spark: SparkSession, source: str, spread: bool = False):
-        self.source = open_source(spark, source, spread)
+    def __init__(self, spark: SparkSession, source: str):
+        self.source = open_source(spark, source)
         self._cleaned: dict[str, DataFrame] = {}
 
+    def table_of(self, feed: str) -> str:
+        """The feed's own table or, where the source is a bronze layer, its stored copy."""
+        stored = schemas.bronze_name(feed)
+        return stored if not self.source.has(feed) and self.source.has(stored) else feed
+
     def staged(self, feed: str) -> DataFrame:
         """A feed as it was delivered, read with its declared schema."""
-        return self.source.read(feed, schemas.STAGING[feed])
+        return self.source.read(self.table_of(feed), schemas.STAGING[feed])
 
     def each_feed(
         self,

@@ -7,14 +7,11 @@ from coverlake import schemas
 from coverlake.functions.measures import total
 from coverlake.functions.text import as_text
 from coverlake.operators.reshape import one_row_each, union_all
+from coverlake.schemas import bronze_name
 from coverlake.session import run_together
 from coverlake.sources.locations import Source, Target, open_source, open_target, publish
 
 
-def bronze_name(table: str) -> str:
-    return f"{table}_with_ts"
-
-
 def to_bronze(rows: DataFrame) -> DataFrame:
     """Every column as text, and the load time in place of any earlier received_at."""
     fields = [field for field in rows.schema if field.name != "received_at"]

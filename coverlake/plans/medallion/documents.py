@@ -9,7 +9,7 @@ from coverlake import schemas
 from coverlake.functions.documents import member, member_types, verbatim_members
 from coverlake.operators.reshape import union_all
 from coverlake.plans.medallion import silver
-from coverlake.plans.medallion.bronze import bronze_name
+from coverlake.schemas import bronze_name
 from coverlake.session import run_together
 from coverlake.sources.locations import open_source, open_target, publish
 from coverlake.sources.scratch import materialize
@@ -74,4 +74,4 @@ def json_key_census(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, source: str, table: str) -> DataFrame:
-    return open_source(spark, source, spread=True).read(table, schemas.DOCUMENTS)
+    return open_source(spark, source).read(table, schemas.DOCUMENTS)

@@ -1,6 +1,7 @@
 """The seven jobs that turn a bronze feed into a silver table.
 
-A job is a feed's cleaning plus what belongs to one run: random row ids and the run's time.
+A job is a feed's cleaning plus what belongs to one run: random row ids and the run's time. Its
+source may hold the delivered feed, or the bronze table that an earlier run stored.
 """
 
 import logging
@@ -15,7 +16,7 @@ from coverlake import schemas
 from coverlake.functions.keys import content_id, random_id
 from coverlake.plans.book import CLOSING_DAY, Book
 from coverlake.plans.medallion import cleaning, grains
-from coverlake.sources.locations import open_source, open_target, publish
+from coverlake.sources.locations import open_target, publish
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ class SilverJob:
 
     def rows(self, spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
         """The silver rows of the feed at ``source``, optionally under a further date cutoff."""
-        staged = Book(spark, source, spread=True).staged(self.feed)
+        staged = Book(spark, source).staged(self.feed)
         if since:
             staged = staged.where(cleaning.changed_since(self.feed, since))
         return self.transform(staged)
@@ -113,12 +114,12 @@ def silver_underwriting(
     spark: SparkSession, source: str, output: str | None = None, since: date | None = None
 ) -> DataFrame:
     """Store the complete underwriting decisions with a positive score, and log how many passed."""
-    target = open_target(spark, output)
+    book, target = Book(spark, source), open_target(spark, output)
     target.replace(UNDERWRITING.table, UNDERWRITING.rows(spark, source, since))
     log.info(
         "%s: %d rows before the filter, %d after",
         UNDERWRITING.table,
-        open_source(spark, source).count(UNDERWRITING.feed),
+        book.source.count(book.table_of(UNDERWRITING.feed)),
         target.count(UNDERWRITING.table),
     )
     return target.read(UNDERWRITING.table)

@@ -16,6 +16,11 @@ class Setting:
     def get(self, spark: SparkSession) -> str | None:
         return spark.conf.get(self.key, None) or os.environ.get(self.variable) or None
 
+    def of_connection(self, name: str) -> "Setting":
+        """This database setting for one named connection: ``...jdbc.<name>.url`` and so on."""
+        variable = self.variable.replace("JDBC_", f"JDBC_{name.upper()}_")
+        return Setting(self.key.replace("jdbc.", f"jdbc.{name}."), variable)
+
     def __str__(self) -> str:
         return f"{self.key} (or {self.variable})"
 
@@ -26,5 +31,11 @@ JDBC_PASSWORD = Setting("spark.coverlake.jdbc.password", "COVERLAKE_JDBC_PASSWOR
 JDBC_CLASS = Setting("spark.coverlake.jdbc.class", "COVERLAKE_JDBC_CLASS")
 JDBC_CONNECTIONS = Setting("spark.coverlake.jdbc.connections", "COVERLAKE_JDBC_CONNECTIONS")
 
+# JSON that says, per table, by which column to read it in slices; see sources.database.
+JDBC_SLICES = Setting("spark.coverlake.jdbc.slices", "COVERLAKE_JDBC_SLICES")
+
+# 'true' promises that no delivered CSV value holds a line break, so that large files can be split.
+CSV_ONE_LINE_ROWS = Setting("spark.coverlake.csv.oneLineRows", "COVERLAKE_CSV_ONE_LINE_ROWS")
+
 # Spark redacts keys that contain "token" from its logs.
 TOKEN_SALT = Setting("spark.coverlake.token.salt", "COVERLAKE_TOKEN_SALT")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,35 +53,69 @@ def quoted(identifier: str) -> str:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC database. Table names are SQL text, so ``"bronze"."claims"`` is a valid one."""
+    """A JDBC database. Table names are SQL text, so ``"bronze"."claims"`` is a valid one.
+
+    ``names`` turns the name by which a job knows a table into its name in the database. ``slicing``
+    says for any table how to read it in parallel: ``{"column": "id"}`` cuts the range of a number or
+    time into equal parts, and ``{"column": "claim_id", "bounds": ["CLM5", "CLM8"]}`` cuts any column
+    at these values, so that an index on it can serve each slice.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: dict[str, str] = field(repr=False)
     connections: int = DEFAULT_CONNECTIONS
+    names: str = "{table}"
+    slicing: dict[str, dict] = field(default_factory=dict)
 
     @classmethod
-    def connect(cls, spark: SparkSession, url: str | None = None) -> Database:
+    def connect(
+        cls,
+        spark: SparkSession,
+        url: str | None = None,
+        connection: str | None = None,
+        names: str = "{table}",
+    ) -> Database:
         """The database at ``url`` or in the settings, with the credentials in the settings.
 
-        A local session without either gets an embedded database that only it can see.
+        The settings of a named ``connection`` go before the general ones. A local session without
+        any URL gets an embedded database that only it can see.
         """
-        url = url or settings.JDBC_URL.get(spark) or _embedded_url(spark)
+
+        def setting(general: settings.Setting) -> str | None:
+            own = general.of_connection(connection).get(spark) if connection else None
+            return own or general.get(spark)
+
+        url = url or setting(settings.JDBC_URL) or _embedded_url(spark)
         properties = {
-            "user": settings.JDBC_USER.get(spark),
-            "password": settings.JDBC_PASSWORD.get(spark),
-            "driver": settings.JDBC_CLASS.get(spark),
+            "user": setting(settings.JDBC_USER),
+            "password": setting(settings.JDBC_PASSWORD),
+            "driver": setting(settings.JDBC_CLASS),
             "fetchsize": str(ROWS_PER_TRIP),
             "batchsize": str(ROWS_PER_TRIP),
             # Derby keeps text as CLOB, which it cannot compare.
             "pushDownPredicate": "false" if url.startswith("jdbc:derby:") else None,
         }
-        connections = int(settings.JDBC_CONNECTIONS.get(spark) or DEFAULT_CONNECTIONS)
-        return cls(spark, url, {k: v for k, v in properties.items() if v}, connections)
+        return cls(
+            spark,
+            url,
+            {key: value for key, value in properties.items() if value},
+            int(setting(settings.JDBC_CONNECTIONS) or DEFAULT_CONNECTIONS),
+            names,
+            json.loads(setting(settings.JDBC_SLICES) or "{}"),
+        )
+
+    def has(self, name: str) -> bool:
+        """Whether the table can be opened. Reading it tells why not."""
+        try:
+            self._scan(self._sql_name(name))
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read each row once, in parallel slices, with column names in lower case."""
-        rows = lower_case_columns(self._scan(name, **self._slices(name)))
+        rows = lower_case_columns(self._scan(self._sql_name(name), **self._slices(name)))
         if schema is None:
             return rows
         return rows.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
@@ -87,8 +125,9 @@ class Database:
 
     def create(self, name: str, schema: T.StructType) -> None:
         """Create the table unless it exists; an existing one must have these columns."""
-        no_rows(self.spark, schema).write.jdbc(self.url, name, "ignore", self.properties)
-        check_schema(name, self._scan(name).schema, schema)
+        table = self._sql_name(name)
+        no_rows(self.spark, schema).write.jdbc(self.url, table, "ignore", self.properties)
+        check_schema(table, self._scan(table).schema, schema)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` as the table, whatever it held and however it was defined."""
@@ -109,7 +148,7 @@ class Database:
             expected = stored.count()
             writer = stored.repartition(self.connections).write.option("truncate", keep_definition)
             for _ in range(LOAD_ATTEMPTS):
-                writer.jdbc(self.url, name, "overwrite", self.properties)
+                writer.jdbc(self.url, self._sql_name(name), "overwrite", self.properties)
                 found = self.count(name)
                 if found == expected:
                     return
@@ -117,9 +156,13 @@ class Database:
         raise RuntimeError(f"{name} could not be loaded in {LOAD_ATTEMPTS} attempts")
 
     def _slices(self, name: str) -> dict:
-        """Slice by the range of a column or, if none varies, by the last digit of the id."""
-        fields = self._scan(name).schema.fields
-        for column in [f.name for kind in RANGE_TYPES for f in fields if type(f.dataType) is kind]:
+        """Slice as ``slicing`` says, or by the range of a column, or by the id's last digits."""
+        chosen = self.slicing.get(name, {})
+        if "bounds" in chosen:
+            return {"predicates": range_slices(chosen["column"], chosen["bounds"])}
+        fields = self._scan(self._sql_name(name)).schema.fields
+        ranged = [f.name for kind in RANGE_TYPES for f in fields if type(f.dataType) is kind]
+        for column in [chosen["column"]] if chosen else ranged:
             span = f"MIN({quoted(column)}) AS low, MAX({quoted(column)}) AS high"
             bounds = self._first_row(span, name)
             low, high = bounds.select([F.col(c).cast("string") for c in bounds.columns]).first()
@@ -134,18 +177,36 @@ class Database:
         return {"predicates": last_digit_slices(texts[0], self.connections)} if texts else {}
 
     def _first_row(self, aggregates: str, name: str) -> DataFrame:
-        return self._scan(f"(SELECT {aggregates} FROM {name}) summary")
+        return self._scan(f"(SELECT {aggregates} FROM {self._sql_name(name)}) summary")
+
+    def _sql_name(self, name: str) -> str:
+        return self.names.replace("{table}", name)
 
-    def _scan(self, name: str, predicates: list[str] | None = None, **options) -> DataFrame:
+    def _scan(self, table: str, predicates: list[str] | None = None, **options) -> DataFrame:
         reader = self.spark.read.options(**options)
-        return reader.jdbc(self.url, name, predicates=predicates, properties=self.properties)
+        return reader.jdbc(self.url, table, predicates=predicates, properties=self.properties)
+
+
+def range_slices(column: str, bounds: Sequence[str | int]) -> list[str]:
+    """SQL conditions that cut a column at these rising values. Each row meets exactly one."""
+    key = quoted(column)
+    cuts = ["'" + b.replace("'", "''") + "'" if isinstance(b, str) else str(b) for b in bounds]
+    between = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
 
 
 def last_digit_slices(column: str, slices: int) -> list[str]:
-    """Up to ten SQL conditions, of which each row meets exactly one."""
-    slices = min(slices, 10)
-    cases = " ".join(f"WHEN {quoted(column)} LIKE '%{d}' THEN {d % slices}" for d in range(10))
-    return [f"CASE {cases} ELSE 0 END = {number}" for number in range(slices)]
+    """SQL conditions on the number that ends a text, of which each row meets exactly one."""
+
+    def value_at(place: int) -> str:
+        rest = "_" * place
+        cases = (f"WHEN {quoted(column)} LIKE '%{d}{rest}' THEN {d * 10**place}" for d in range(10))
+        return f"CASE {' '.join(cases)} ELSE 0 END"
+
+    digits = len(str(slices - 1))
+    ending = " + ".join(map(value_at, range(digits)))
+    cuts = [10**digits * number // slices for number in range(slices + 1)]
+    return [f"{ending} BETWEEN {low} AND {high - 1}" for low, high in zip(cuts, cuts[1:])]
 
 
 def _embedded_url(spark: SparkSession) -> str:

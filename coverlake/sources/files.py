@@ -1,4 +1,4 @@
-"""Parquet and CSV files, and folders that hold one such file or folder per table."""
+"""Read and write Parquet and CSV files."""
 
 import uuid
 from collections.abc import Callable, Sequence
@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from coverlake.sources.folders import Folder
+from coverlake.functions.parsing import parse_instant
+from coverlake.schemas import SchemaMismatch
 
 # RFC 4180 quoting, with nothing trimmed. Null is an empty field and empty text is "".
 CSV_DIALECT = {
@@ -27,10 +28,6 @@ CSV_NULL_STAND_IN = uuid.uuid4().hex
 # A file with quoted line breaks cannot be split among tasks, so no file may grow large.
 CSV_ROWS_PER_FILE = 1_000_000
 
-# Spark reads an input of up to this size in one or two tasks, however many cores are idle.
-SMALL_INPUT_BYTES = 8 * 2**20
-LEAST_BYTES_PER_TASK = 200_000
-
 
 def lower_case_columns(rows: DataFrame) -> DataFrame:
     names = [name.lower() for name in rows.columns]
@@ -59,24 +56,43 @@ def read_csv(
     schema: StructType | None = None,
     line_end: str | None = "\n",
     infer_types: bool = False,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Read CSV files with headers, which must name the declared columns in any letter case.
 
     Without a schema all columns are text; ``infer_types`` costs a second pass and leading zeros.
     Without ``line_end`` it is detected, and line breaks inside values are normalised to match.
+    Only files without ``quoted_line_breaks`` can be split among tasks.
+
+    A schema is for files that :func:`write_csv` made, where a misfit means damage and is an error.
+    Read other files as text, and apply :func:`typed`.
     """
     reader = spark.read.options(
         **CSV_DIALECT,
-        multiLine="true",
+        multiLine=quoted_line_breaks,
         nullValue=CSV_NULL_STAND_IN,
         enforceSchema="false",
-        mode="FAILFAST",
+        mode="FAILFAST" if schema else "PERMISSIVE",
         timeZone="UTC",
     )
     rows = reader.csv(list(paths), schema, inferSchema=infer_types, lineSep=line_end)
     return lower_case_columns(rows)
 
 
+def typed(table: str, text: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns of a table of text. A value that does not fit its type becomes null."""
+    if missing := [name for name in schema.names if name not in text.columns]:
+        raise SchemaMismatch(f"{table}: missing {missing}")
+    return text.select(
+        [
+            parse_instant(F.col(field.name)).alias(field.name)
+            if field.dataType == TimestampType()
+            else F.col(field.name).try_cast(field.dataType).alias(field.name)
+            for field in schema
+        ]
+    )
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV files with upper-case headers, from which :func:`read_csv` restores every value."""
     rows.toDF(*[name.upper() for name in rows.columns]).write.options(
@@ -96,37 +112,3 @@ class FileFormat:
 
 PARQUET = FileFormat(read_parquet, write_parquet)
 CSV = FileFormat(read_csv, write_csv)
-
-
-@dataclass(frozen=True)
-class DeliveredFiles:
-    """Tables that another system delivered, as ``<table>.parquet`` or ``<table>.csv``.
-
-    Jobs with costly work on each row ask to ``spread`` a small table over the cores. A large table
-    has enough tasks of its own and is never shuffled for this.
-    """
-
-    folder: Folder
-    spread: bool = False
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.folder.spark
-
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The table. CSV without a schema is read as text, so that no value changes."""
-        files, rows = self._scan(name, schema)
-        if self.spread and (size := files.size_in_bytes()) <= SMALL_INPUT_BYTES:
-            tasks = min(size // LEAST_BYTES_PER_TASK, self.spark.sparkContext.defaultParallelism)
-            return rows.repartition(tasks) if tasks > 2 else rows
-        return rows
-
-    def count(self, name: str) -> int:
-        _, rows = self._scan(name, None)
-        return rows.count()
-
-    def _scan(self, name: str, schema: StructType | None) -> tuple[Folder, DataFrame]:
-        parquet, csv = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
-        if csv.exists() and not parquet.exists():
-            return csv, read_csv(self.spark, [csv.path], schema, line_end=None)
-        return parquet, read_parquet(self.spark, [parquet.path], schema)

@@ -35,6 +35,15 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def first_data_file(self) -> Folder | None:
+        """This path if it is a file, or else a file in it that readers do not skip as hidden."""
+        files = self._file_system.listFiles(self._hadoop_path, True)
+        while files.hasNext():
+            path = files.next().getPath()
+            if not path.getName().startswith(("_", ".")):
+                return Folder(self.spark, path.toString())
+        return None
+
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
@@ -64,6 +73,20 @@ class Folder:
         finally:
             self._file_system.delete(child._hadoop_path, True)
 
+    def remove_children(self, prefix: str) -> None:
+        """Remove what :meth:`new_child` named with this prefix, which only this run may know."""
+        for name in self.names():
+            if name.startswith(f"{prefix}-"):
+                self._file_system.delete((self / name)._hadoop_path, True)
+
+    def head(self, size: int) -> bytes:
+        """The first bytes of this file."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def read_json(self, name: str) -> dict:
         stream = self._file_system.open((self / name)._hadoop_path)
         try:

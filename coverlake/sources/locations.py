@@ -1,6 +1,11 @@
 """Turn the locations that jobs take as arguments into things that hold tables.
 
-A location is a folder on any file system that Spark can reach, or a JDBC URL.
+A location is one of these:
+
+* a folder on any file system that Spark can reach;
+* a JDBC URL;
+* ``db:<connection>``, the database that the settings describe under that name. A slash and a pattern
+  for the table names may follow, as in ``db:silver/"public"."{table}"``.
 """
 
 import logging
@@ -10,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coverlake.sources.database import Database
-from coverlake.sources.files import DeliveredFiles
+from coverlake.sources.delivered import DeliveredFiles
 from coverlake.sources.folders import Folder
 from coverlake.sources.scratch import shared_folder
 from coverlake.sources.tables import Warehouse
@@ -23,6 +28,9 @@ class Source(Protocol):
 
     spark: SparkSession
 
+    def has(self, name: str) -> bool:
+        """Whether the table exists."""
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The table with lower-case column names, in the declared schema if one is given."""
 
@@ -33,9 +41,6 @@ class Source(Protocol):
 class Target(Source, Protocol):
     """Named tables that can also be written."""
 
-    def create(self, name: str, schema: StructType) -> None:
-        """Create the table unless it exists."""
-
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace the table, definition included."""
 
@@ -43,16 +48,16 @@ class Target(Source, Protocol):
         """Create the table from the rows' schema unless it exists, empty it and load the rows."""
 
 
-def open_source(spark: SparkSession, location: str, spread: bool = False) -> Source:
-    """The delivered tables at a location. For ``spread``, see :class:`DeliveredFiles`."""
+def open_source(spark: SparkSession, location: str) -> Source:
+    """The tables at a location, whether another system or an earlier job put them there."""
     if _is_database(location):
-        return Database.connect(spark, location)
-    return DeliveredFiles(Folder(spark, str(location)), spread)
+        return _open_database(spark, location)
+    return DeliveredFiles(Folder(spark, str(location)))
 
 
 def open_target(spark: SparkSession, location: str | None) -> Target:
     if _is_database(location):
-        return Database.connect(spark, location)
+        return _open_database(spark, location)
     return open_warehouse(spark, location)
 
 
@@ -75,4 +80,11 @@ def publish(rows: DataFrame, name: str, location: str | None) -> DataFrame:
 
 
 def _is_database(location: str | None) -> bool:
-    return str(location).startswith("jdbc:")
+    return str(location).startswith(("jdbc:", "db:"))
+
+
+def _open_database(spark: SparkSession, location: str) -> Database:
+    if location.startswith("jdbc:"):
+        return Database.connect(spark, location)
+    connection, _, names = location.removeprefix("db:").partition("/")
+    return Database.connect(spark, connection=connection, names=names or "{table}")

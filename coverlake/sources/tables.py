@@ -1,8 +1,8 @@
-"""Stored tables that change all at once or not at all.
+"""Tables that grow load by load, where each load takes effect all at once or not at all.
 
 Every write goes to a new folder and takes effect when a small commit file names it::
 
-    silver_claims/
+    claims_current/
         _commits/00000000.json
         rows-5f0c.../part-*.parquet
 
@@ -26,8 +26,10 @@ from coverlake.operators.changes import CHANGE, DELETED, apply_changes
 from coverlake.schemas import check_schema
 from coverlake.sources.files import PARQUET, FileFormat, no_rows
 from coverlake.sources.folders import Folder
+from coverlake.sources.plain import PlainTable
 
 REPLACE, APPEND, PATCH = "replace", "append", "patch"
+COMMITS = "_commits"
 
 # Additions are folded into one snapshot once there are several and they have reached a share of
 # its size, which keeps the cost of rewriting proportional to what was added; or at a hard limit.
@@ -60,7 +62,7 @@ class Table:
         self.folder = folder
         self.keys = list(keys)
         self._format = file_format
-        self._log = folder / "_commits"
+        self._log = folder / COMMITS
         self._known: list[Commit] = []
 
     def exists(self) -> bool:
@@ -94,6 +96,7 @@ class Table:
 
     def write_files(self, rows: DataFrame) -> str:
         """The first half of every write: put rows in a new folder that no reader sees yet."""
+        self._log.make()
         files = self.folder.new_child("rows")
         self._format.write(rows, files.path)
         return files.path.rsplit("/", 1)[1]
@@ -137,7 +140,8 @@ class Table:
             check_schema(self.folder.path, rows.drop(CHANGE).schema, stored)
         self._commit(Commit(kind, self.write_files(rows), rows.schema.json(), label))
         if self._needs_compaction():
-            self.replace(self.read())
+            folded = self.read()
+            self.replace(folded.sort(self.keys) if self.keys else folded)
 
     def _needs_compaction(self) -> bool:
         live = self._live()
@@ -175,7 +179,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of named tables."""
+    """A folder of named tables: plain ones that are replaced whole, and ones that take loads."""
 
     folder: Folder
     file_format: FileFormat = PARQUET
@@ -187,8 +191,15 @@ class Warehouse:
     def table(self, name: str, keys: Sequence[str] = ()) -> Table:
         return Table(self.folder / name, keys, self.file_format)
 
+    def plain_table(self, name: str) -> PlainTable:
+        return PlainTable(self.folder, name, self.file_format)
+
+    def has(self, name: str) -> bool:
+        return self.plain_table(name).files() is not None
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        rows = self.table(name).read()
+        takes_loads = (self.folder / name / COMMITS).exists()
+        rows = self.table(name).read() if takes_loads else self.plain_table(name).read(schema)
         if schema is not None:
             rows = rows.select(schema.names)
             check_schema(name, rows.schema, schema)
@@ -197,11 +208,12 @@ class Warehouse:
     def count(self, name: str) -> int:
         return self.read(name).count()
 
-    def create(self, name: str, schema: StructType) -> None:
-        self.table(name).create(schema)
-
     def replace(self, name: str, rows: DataFrame) -> None:
-        self.table(name).replace(rows)
+        self.plain_table(name).replace(rows)
 
     def reload(self, name: str, rows: DataFrame) -> None:
-        self.table(name).create(rows.schema).replace(rows)
+        self.plain_table(name).reload(rows)
+
+    def obsolete_paths(self, name: str) -> list[str]:
+        """The folders of a table that a retention job may remove."""
+        return self.table(name).obsolete_paths() + self.plain_table(name).obsolete_paths()

@@ -1,6 +1,8 @@
 """Tables over JDBC, in an embedded database. The credentials are made up for the tests."""
 
+import json
 import uuid
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import types as T
 from coverlake import settings
 from coverlake.schemas import SchemaMismatch
 from coverlake.sources.database import Database, sql_type
+from coverlake.sources.locations import open_target
 from tests.support import tuples, utc
 
 
@@ -48,6 +51,42 @@ def test_a_table_of_text_alone_is_read_in_parallel_too(spark, database, name):
     assert slices_with_rows(database.read(name)) == database.connections
 
 
+def test_there_is_no_limit_to_the_slices_of_a_text_table(spark, database, name):
+    rows = spark.createDataFrame([(f"P{n}",) for n in range(200)] + [(None,)], "policy_id string")
+    database.replace(name, rows)
+    found = replace(database, connections=25).read(name)
+    assert tuples(found) == tuples(rows) and slices_with_rows(found) == 25
+
+
+@pytest.mark.parametrize("bounds, slices", [({}, 8), ({"bounds": [10, 20]}, 3)])
+def test_a_table_is_sliced_as_the_settings_say(spark, configure, name, bounds, slices):
+    configure(settings.JDBC_SLICES.key, json.dumps({name: {"column": "serial", **bounds}}))
+    rows = spark.createDataFrame([(n % 2, n or None) for n in range(80)], "half long, serial int")
+    database = Database.connect(spark)
+    database.replace(name, rows)
+    found = database.read(name)
+    assert tuples(found) == tuples(rows) and slices_with_rows(found) == slices
+
+
+def test_a_constraint_survives_a_reload(spark, database, name):
+    database.reload(name, spark.range(5))
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    connection.createStatement().execute(f'ALTER TABLE {name} ADD CHECK ("id" < 10)')
+    connection.close()
+    database.reload(name, spark.range(3))
+    with pytest.raises(Exception, match="check constraint"):
+        database.reload(name, spark.range(10, 11))
+
+
+def test_a_named_connection_has_its_own_settings_and_table_names(spark, configure):
+    configure(settings.JDBC_USER.key, "anyone")
+    configure("spark.coverlake.jdbc.gold.url", "jdbc:postgresql://db.example/gold")
+    configure("spark.coverlake.jdbc.gold.user", "analyst")
+    gold, other = open_target(spark, 'db:gold/"public"."{table}"'), open_target(spark, "db:silver")
+    assert gold.url.endswith("/gold") and gold.names == '"public"."{table}"'
+    assert (gold.properties["user"], other.properties["user"]) == ("analyst", "anyone")
+
+
 def test_reload_keeps_the_definition_and_replace_does_not(spark, database, name):
     database.reload(name, spark.range(5))
     database.reload(name, spark.range(2))

@@ -4,8 +4,9 @@ from datetime import date
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from coverlake import schemas
+from coverlake import schemas, settings
 from coverlake.sources.files import read_csv, write_csv
 from coverlake.sources.locations import open_source
 from tests.support import tuples, utc
@@ -43,10 +44,42 @@ def test_csv_types_are_inferred_only_on_request(spark, tmp_path):
     assert inferred.dtypes == [("door_no", "int"), ("day", "date")]
 
 
-def test_csv_with_other_columns_than_declared_is_refused(spark, tmp_path):
-    (tmp_path / "documents.csv").write_text("data,id\n1,2\n")
-    with pytest.raises(Exception, match="does not conform"):
-        open_source(spark, str(tmp_path)).read("documents", schemas.DOCUMENTS).collect()
+def test_csv_columns_are_found_by_name_and_a_missing_one_is_refused(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("data,ID\n1,2\n")
+    (tmp_path / "renamed.csv").write_text("body,id\n1,2\n")
+    source = open_source(spark, str(tmp_path))
+    assert tuples(source.read("swapped", schemas.DOCUMENTS)) == [(2, "1")]
+    with pytest.raises(schemas.SchemaMismatch, match="data"):
+        source.read("renamed", schemas.DOCUMENTS)
+
+
+def test_a_delivered_value_that_does_not_fit_becomes_null(spark, configure, tmp_path):
+    configure("spark.sql.session.timeZone", "Asia/Kolkata")
+    times = ["N/A", "2025-01-02 03:04:05.5", "2025-01-02T04:04:05.500+01:00"]
+    lines = [f"C{n},1,2,{time}" for n, time in enumerate(times)] + ["C3"]
+    header = "customer_id,aadhaar_number,dl_number,received_at"
+    (tmp_path / "feed.csv").write_text("\n".join([header, *lines]))
+    rows = open_source(spark, str(tmp_path)).read("feed", schemas.STAGING[schemas.IDENTITIES])
+    instant = int(utc(times[1]).timestamp() * 1_000)
+    found = rows.select("customer_id", F.unix_millis("received_at"))
+    assert tuples(found) == [("C0", None), ("C1", instant), ("C2", instant), ("C3", None)]
+
+
+def test_a_folder_of_csv_files_is_a_table_too(spark, tmp_path):
+    rows = spark.createDataFrame(list(enumerate(AWKWARD)), schemas.DOCUMENTS)
+    write_csv(rows, str(tmp_path / "documents"))
+    assert tuples(open_source(spark, str(tmp_path)).read("documents", rows.schema)) == tuples(rows)
+
+
+def test_csv_without_quoted_line_breaks_is_read_in_splits_on_request(spark, configure, tmp_path):
+    (tmp_path / "numbers.csv").write_text("id,data\n" + "".join(f"{n},x\n" for n in range(5_000)))
+    configure("spark.sql.files.maxPartitionBytes", "4k")
+    source = open_source(spark, str(tmp_path))
+    whole = source.read("numbers", schemas.DOCUMENTS)
+    configure(settings.CSV_ONE_LINE_ROWS.key, "true")
+    split = source.read("numbers", schemas.DOCUMENTS)
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert tuples(split) == tuples(whole)
 
 
 def test_column_names_come_in_lower_case(spark, tmp_path):

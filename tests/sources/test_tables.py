@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverlake.operators.changes import DELETED, UPDATED, marked
 from coverlake.schemas import SchemaMismatch
 from coverlake.sources import scratch
+from coverlake.sources.folders import Folder
 from coverlake.sources.partitioned import PartitionedLoads
 from coverlake.sources.tables import COMPACT_FROM_COMMITS
 from tests.support import BROKEN, breaking, files_in, tuples
@@ -17,7 +18,37 @@ def test_a_table_can_be_replaced_by_rows_read_from_it(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     warehouse.replace("numbers", warehouse.read("numbers").where("id > 0"))
     assert tuples(warehouse.read("numbers")) == [(1,), (2,)]
-    assert len(warehouse.table("numbers").obsolete_paths()) == 1
+
+
+def test_a_plain_reader_sees_exactly_the_last_version(spark, warehouse, tmp_path):
+    for size in (5, 3):
+        warehouse.replace("numbers", spark.range(size))
+    assert spark.read.parquet(f"{warehouse.folder.path}/numbers").count() == 3
+    assert {path.parent.name for path in files_in(tmp_path)} == {"numbers"}
+
+
+def test_a_version_that_this_run_did_not_write_is_set_aside_and_kept(spark, warehouse):
+    spark.range(5).write.parquet(f"{warehouse.folder.path}/numbers")
+    warehouse.replace("numbers", spark.range(3))
+    (earlier,) = warehouse.obsolete_paths("numbers")
+    assert (warehouse.count("numbers"), spark.read.parquet(earlier).count()) == (3, 5)
+
+
+def test_a_run_that_dies_while_moving_a_table_leaves_it_readable(spark, warehouse, monkeypatch):
+    warehouse.replace("numbers", spark.range(5))
+    move = Folder.move_to
+
+    def move_anywhere_but_into_place(self: Folder, target: Folder) -> None:
+        if target == warehouse.folder / "numbers":
+            raise OSError("cut off")
+        move(self, target)
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="cut off"):
+        outage.setattr(Folder, "move_to", move_anywhere_but_into_place)
+        warehouse.replace("numbers", spark.range(4))
+    assert warehouse.count("numbers") == 4
+    warehouse.replace("numbers", warehouse.read("numbers").where("id > 0"))
+    assert warehouse.count("numbers") == 3 and not warehouse.obsolete_paths("numbers")
 
 
 def test_a_failed_write_leaves_the_previous_table(spark, warehouse):
@@ -28,9 +59,11 @@ def test_a_failed_write_leaves_the_previous_table(spark, warehouse):
 
 
 def test_files_that_were_never_committed_are_no_table(spark, warehouse):
-    warehouse.table("numbers").write_files(spark.range(3))
-    with pytest.raises(FileNotFoundError):
-        warehouse.read("numbers")
+    warehouse.table("loads").write_files(spark.range(3))
+    warehouse.plain_table("numbers").write_aside(spark.range(3))
+    for name in ("loads", "numbers"):
+        with pytest.raises(FileNotFoundError):
+            warehouse.read(name)
 
 
 def test_a_reload_must_fit_the_definition(spark, warehouse):
