@@ -15,6 +15,9 @@ ROWS_PER_CELL = 20_000
 # and is joined like any other.
 MAX_SALTED_KEYS = 10_000
 
+# Up to this many keys are handed to a scan as a list. With more, hardly a page could be skipped.
+MAX_LISTED_KEYS = 1_000
+
 
 def lookup(facts: DataFrame, details: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join many facts per key to one row, or a few rows, of details per key.
@@ -28,12 +31,25 @@ def lookup(facts: DataFrame, details: DataFrame, *keys: str, how: str = "left")
     return facts.join(details, ["_hash", *keys], how).drop("_hash")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, which should be cheap to read twice.
+
+    A few keys become a filter. In files that are sorted by the key, that skips most of the pages.
+    """
+    keys = wanted.select(key).distinct()
+    listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
+        return lookup(rows, keys, key, how="left_semi").select(rows.columns)
+    return rows.where(F.col(key).isin(listed))
+
+
 def expand(
     parents: DataFrame,
     children: DataFrame,
     *keys: str,
     how: str = "left",
     one_parent_per_key: bool = False,
+    parent_keys: DataFrame | None = None,
     child_keys: DataFrame | None = None,
     rows_per_cell: int = ROWS_PER_CELL,
 ) -> DataFrame:
@@ -43,11 +59,12 @@ def expand(
     output. So each crowded key gets a grid of cells here. Its parents are dealt over the grid's
     lines and its children over the columns, and every pair meets in exactly one cell.
 
-    The grids are sized by counting keys. ``one_parent_per_key`` saves counting the parents, and
-    ``child_keys`` may be a cheaper table with exactly the children's keys, such as the children
-    before deduplication.
+    The grids are sized by counting keys. ``one_parent_per_key`` saves counting the parents.
+    ``parent_keys`` may be a cheaper table with about the parents' keys, and ``child_keys`` one with
+    exactly the children's keys, such as the children before deduplication.
     """
-    counted_parents = None if one_parent_per_key else parents
+    counted_parents = parents if parent_keys is None else parent_keys
+    counted_parents = None if one_parent_per_key else counted_parents
     counted_children = children if child_keys is None else child_keys
     grids = F.broadcast(_grids(counted_parents, counted_children, keys, rows_per_cell))
 

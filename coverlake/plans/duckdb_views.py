@@ -234,9 +234,10 @@ VIEWS = {
 }
 
 
-def over_views(query: str, loaded: str = "true") -> str:
+def over_views(query: str, loaded: str = "true", received_at: str = "received_at") -> str:
     """A complete statement: ``query`` after the views it mentions, over the ``loaded`` rows."""
-    feeds = {f"loaded_{feed}": f"SELECT * FROM {feed} WHERE {loaded}" for feed in TEXT_COLUMNS}
+    stamped = f"SELECT * REPLACE ({received_at} AS received_at)"
+    feeds = {f"loaded_{feed}": f"{stamped} FROM {feed} WHERE {loaded}" for feed in TEXT_COLUMNS}
     statement = f"answer AS ({query})\nSELECT * FROM answer"
     for name, view in reversed((feeds | VIEWS).items()):
         if name in statement:

@@ -1,6 +1,7 @@
 """What the bronze, silver and gold jobs return, in DuckDB SQL."""
 
 from coverlake.plans.duckdb_views import (
+    FILLED_ID,
     bare_integer,
     dataset_rows,
     day,
@@ -10,7 +11,8 @@ from coverlake.plans.duckdb_views import (
     union_all,
     utc_day,
 )
-from coverlake.schemas import PROFILE_COLUMNS, TEXT_COLUMNS
+from coverlake.plans.medallion.gold import CLAIM_COLUMNS, SUMMARY_COLUMNS
+from coverlake.schemas import PROFILE_COLUMNS, SILVER, TEXT_COLUMNS
 
 
 def _typed_load(
@@ -172,3 +174,58 @@ JSON_KEY_CENSUS = union_all(
         GROUP BY ALL"""
     for table in ("raw_customer_identity", "raw_insurance_dataset")
 )
+
+
+def _column_figures(label: str, rows: str, columns: list[str]) -> str:
+    """What each column holds. UUIDs, hashes and run times are known by their size alone."""
+    stamped = rows in ("silver_claims", "silver_insurance_dataset", "silver_customer_policy_relation")
+
+    def figures(name: str) -> str:
+        value = name
+        if name.endswith(("_uuid", "_hash_id")):
+            value = f"repeat('x', {36 if name.endswith('_uuid') else 64})"
+        elif name == "ingested_at" or (name == "received_at" and stamped):
+            value = "DATE '2000-01-01'"
+        elif name == "claim_id":
+            value = f"if(claim_id LIKE '{FILLED_ID}%', repeat('x', 36), claim_id)"
+        chars = f"CAST(coalesce(sum(length(CAST({value} AS VARCHAR))), 0) AS BIGINT)"
+        return f"""{{'column_name': '{name}', 'stored_rows': count(*),
+            'filled_values': count({value}),
+            'total_chars': if(typeof(any_value({value})) = 'VARCHAR', {chars}, NULL)}}"""
+
+    lines = f"unnest([{', '.join(map(figures, columns))}], recursive := true)"
+    return f"SELECT '{label}' AS table_name, {lines} FROM {rows}"
+
+
+SILVER_FROM_STORED_BRONZE = over_views(
+    union_all(_column_figures(table, table, schema.names) for table, schema in SILVER.items()),
+    received_at="TIMESTAMP '2000-01-01'",
+)
+
+_GOLD_TABLES = {
+    "gold_customer_policy_claim": ("gold_claims", CLAIM_COLUMNS),
+    "gold_customer_policy_summary": ("gold_summary", SUMMARY_COLUMNS),
+}
+_STAMPS = ["record_uuid", "record_hash_id", "ingested_at"]
+DATABASE_LAYERS_RUN = over_views(
+    union_all(
+        [
+            *[_column_figures(f"public.{t}", t, schema.names) for t, schema in SILVER.items()],
+            *[
+                _column_figures(f"public.{table}", rows, [*columns, *_STAMPS])
+                for table, (rows, columns) in _GOLD_TABLES.items()
+            ],
+        ]
+    )
+)
+
+_PER_TYPE = """policy_type, count(*) AS stored_rows, count(DISTINCT customer_id) AS customers,
+    count(DISTINCT policy_id) AS policies, coalesce(sum(premium), 0) AS total_premium"""
+GOLD_FROM_STORED_SILVER = over_views(f"""
+    SELECT unnest(['parquet', 'csv']) AS form, * FROM (
+        SELECT 'gold_customer_policy_claim' AS table_name, {_PER_TYPE},
+            count(DISTINCT claim_id) AS claims, coalesce(sum(claim_amount), 0) AS total_claimed
+        FROM gold_claims GROUP BY ALL
+        UNION ALL
+        SELECT 'gold_customer_policy_summary', {_PER_TYPE}, NULL, NULL
+        FROM gold_summary GROUP BY ALL)""")

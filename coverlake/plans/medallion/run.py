@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from coverlake import schemas
 from coverlake.operators.reshape import report_lines
 from coverlake.plans.medallion import gold, silver
-from coverlake.plans.medallion.bronze import bronze_name, stage_feed
+from coverlake.plans.medallion.bronze import stage_feed
+from coverlake.schemas import bronze_name
 from coverlake.session import run_together
 from coverlake.sources.locations import open_source, open_target, open_warehouse
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
-GOLD_LOADS = {gold.CLAIM_TABLE: gold.load_claim_table, gold.SUMMARY_TABLE: gold.load_summary_table}
+GOLD_LOADS = {
+    gold.CLAIM_TABLE: gold.load_claim_table,
+    gold.SUMMARY_TABLE: gold.load_summary_through_csv,
+}
 
 
 class MedallionRun:
@@ -40,7 +44,7 @@ class MedallionRun:
         self.spark = spark
         self.output = home.path
         self.run_id = run_id or uuid.uuid4().hex
-        self.feeds = open_source(spark, source, spread=True)
+        self.feeds = open_source(spark, source)
         self.layers = {
             layer: open_target(spark, (layers or {}).get(layer) or home.path) for layer in LAYERS
         }
@@ -127,8 +131,8 @@ class InterruptedRun(MedallionRun):
 
     def write_silver(self, job: silver.SilverJob) -> None:
         if job is silver.CLAIMS:
-            table = open_warehouse(self.spark, self.output).table(job.table)
-            table.write_files(self.silver_rows(job))
+            table = open_warehouse(self.spark, self.output).plain_table(job.table)
+            table.write_aside(self.silver_rows(job))
             raise DrillStop(f"stopped while writing {job.table}")
         super().write_silver(job)
 

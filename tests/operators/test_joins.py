@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from coverlake.operators.joins import expand, lookup, with_keys_of, without_keys_of
+from coverlake.operators.changes import UPDATED, marked
+from coverlake.operators.joins import expand, lookup, narrowed_to, with_keys_of, without_keys_of
 from tests.support import final_plan, tuples
 
 
@@ -60,3 +61,18 @@ def test_spark_can_split_a_lookup_between_two_aggregates_on_its_key(spark, confi
 def test_key_filters_treat_null_as_a_value(many, few):
     assert {row.parent for row in without_keys_of(few, many, ["key"]).collect()} == {"alone"}
     assert with_keys_of(few, many, ["key"]).count() == 4
+
+
+def test_a_few_keys_read_a_small_share_of_a_large_stored_table(spark, warehouse, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    table = warehouse.table("claims", ["claim_id"])
+    claims = spark.range(1_000_000).selectExpr("format_string('CLM%07d', id) AS claim_id", "id")
+    table.patch(marked(claims, UPDATED))
+    table.patch(marked(claims.where("id = 5").withColumn("id", -F.col("id")), UPDATED))
+
+    found = narrowed_to(table.read(), claims.where("id IN (5, 700000)"), "claim_id")
+    assert tuples(found) == [("CLM0000005", -5), ("CLM0700000", 700_000)]
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    read = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+    assert sum(read) < 50_000
+    assert narrowed_to(table.read(), claims.where("id < 5000"), "claim_id").count() == 5_000

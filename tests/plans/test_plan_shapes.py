@@ -8,7 +8,7 @@ import pytest
 from coverlake import schemas
 from coverlake.catalog import JOBS_BY_SUBJECT
 from coverlake.plans.book import Book
-from coverlake.plans.medallion import silver
+from coverlake.plans.medallion import gold, silver
 from tests.support import plan_of
 
 REPORTS = [
@@ -27,8 +27,8 @@ def test_no_product_no_python_per_row_and_no_window_over_everything(spark, small
 
 
 @pytest.mark.parametrize("job", silver.JOBS, ids=lambda job: job.table)
-def test_silver_filters_at_the_scan_and_shuffles_only_to_deduplicate(spark, small, job):
-    plan = plan_of(job.transform(Book(spark, small).staged(job.feed)))
+def test_silver_filters_at_the_scan_and_shuffles_only_to_deduplicate(spark, large, job):
+    plan = plan_of(job.rows(spark, large))
     assert "PushedFilters: [IsNotNull" in plan or job is silver.DATASET
     assert plan.count("Exchange") == (job.feed == schemas.RELATIONS)
 
@@ -38,3 +38,8 @@ def test_latest_versions_read_only_the_columns_that_decide(spark, small):
     read = set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1]))
     assert read == {"claim_id", "policy_id", "src_transaction_date", "received_at"}
     assert "partial_max" in plan
+
+
+def test_gold_joins_holders_to_claims_once(spark, small):
+    plan = plan_of(gold.claim_rows(Book(spark, small).cleaned))
+    assert len(re.findall(r"Join \[_hash#\d+L, held_id#\d+, _line", plan)) == 1
