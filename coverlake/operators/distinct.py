@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coverlake.operators.joins import lookup
+from coverlake.operators.joins import expand, lookup
 from coverlake.sources.scratch import materialize
 
 
@@ -13,37 +13,34 @@ def count_distinct_through(
     """Per member, as ``items``, how many distinct items lie in the groups that they belong to.
 
     ``memberships`` has distinct (member, group) rows and ``items`` distinct (group, item) rows,
-    without nulls. Joining the two would multiply a large group's members by its items. Instead each
-    item is counted once in its home, the largest of its groups, and members add up their groups'
-    counts. Only an item's appearances away from home are paired with members, and they count for
-    those who are not in the home group.
+    without nulls. Joining the two would multiply a large group's members by its items. Instead
+    members add up their groups' counts, and take back what that counts more than once. For this,
+    all items that lie in the same set of groups are one bundle, however many they are.
     """
     memberships, items = memberships.select(member, group), items.select(group, item)
-    away = materialize(_away_from_home(memberships, items, group, item))
-
-    per_home = (
-        items.select(group, F.lit(1).alias("items"))
-        .unionByName(away.select(group, F.lit(-1).alias("items")))
-        .groupBy(group)
-        .agg(F.sum("items").alias("items"))
-    )
-    at_home = lookup(memberships, per_home, group, how="inner").select(member, "items")
-
-    met_away = lookup(memberships, away, group, how="inner").select(
-        member, F.col("_home").alias(group), item
+    per_group = items.groupBy(group).agg(F.count("*").alias("items"))
+    summed = lookup(memberships, per_group, group, how="inner").select(member, "items")
+
+    bundles = materialize(_bundles(items, group, item))
+    exposed = lookup(memberships, bundles.select(group).distinct(), group, how="left_semi")
+    in_several = exposed.groupBy(member).count().where(F.col("count") > 1)
+    exposed = materialize(lookup(exposed, in_several, member, how="left_semi"))
+    surplus = (
+        expand(exposed, bundles, group, how="inner")
+        .groupBy(member, item)
+        .agg((F.max("items") - F.sum("items")).alias("items"))
     )
-    only_away = (
-        lookup(met_away.distinct(), memberships, member, group, how="left_anti")
-        .select(member)
-        .withColumn("items", F.lit(1))
+    return summed.unionByName(surplus.drop(item)).groupBy(member).agg(F.sum("items").alias("items"))
+
+
+def _bundles(items: DataFrame, group: str, item: str) -> DataFrame:
+    """(item, group, items): one item stands for all that lie in the same two or more groups."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), group)).alias(f"_{half}") for half in (0, 1)]
+    sizes = (
+        items.groupBy(item)
+        .agg(F.count("*").alias("_groups"), *digest)
+        .where(F.col("_groups") > 1)
+        .groupBy("_groups", "_0", "_1")
+        .agg(F.min(item).alias(item), F.count("*").alias("items"))
     )
-    return at_home.unionByName(only_away).groupBy(member).agg(F.sum("items").alias("items"))
-
-
-def _away_from_home(memberships: DataFrame, items: DataFrame, group: str, item: str) -> DataFrame:
-    """(group, item, _home) for each appearance of an item in a group other than its home."""
-    repeated = items.groupBy(item).count().where(F.col("count") > 1)
-    sizes = memberships.groupBy(group).agg(F.count("*").alias("_members"))
-    shared = lookup(lookup(items, repeated, item, how="left_semi"), sizes, group, how="inner")
-    homes = shared.groupBy(item).agg(F.max(F.struct("_members", group))[group].alias("_home"))
-    return lookup(shared, homes, item).where(F.col(group) != F.col("_home")).drop("_members")
+    return lookup(items, sizes.select(item, "items"), item, how="inner")

@@ -5,7 +5,9 @@ never paired with each other, so the work stays linear however popular a link is
 stored in the shared folder, so a lost executor costs one step and plans do not grow.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from itertools import count, islice
 
 import numpy as np
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 
 from coverlake.operators.joins import lookup
 from coverlake.operators.reshape import union_all
-from coverlake.sources.scratch import materialize, materialize_all
+from coverlake.session import shuffle_partitions
+from coverlake.sources.scratch import materialize, materialized
 
 # A task holds at most this many Arrow batches of edges (10,000 each by default) at a time.
 BATCHES_IN_MEMORY = 100
 
+# A part of a graph with up to this many memberships is searched to its end within one task.
+MEMBERSHIPS_PER_TASK = 200_000
+
 
 def star_edges(memberships: DataFrame, node: str, *link: str) -> DataFrame:
     """Edges (a, b) from each member of a link to the link's least member."""
@@ -121,27 +127,85 @@ def _merge_within_task(batches_in_memory: int) -> Callable:
     return propose_leaders
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame, node: str, *link: str) -> DataFrame:
+def nearest_sources(
+    memberships: DataFrame,
+    sources: DataFrame,
+    node: str,
+    *link: str,
+    memberships_per_task: int = MEMBERSHIPS_PER_TASK,
+) -> DataFrame:
     """(node, hops, nearest_source) for each node that is a source or can reach one.
 
     A breadth-first search from all sources at once, with no limit on its depth. Of equally near
-    sources the least wins.
+    sources the least wins. Each step drops the links that it has used, so the graph shrinks and
+    falls apart. After 1, 2, 4, 8 ... steps, the parts that fit a task are finished there.
     """
-    shared = memberships.groupBy(*link).agg((F.min(node) != F.max(node)).alias("_shared"))
-    memberships, frontier = materialize_all(
-        lookup(memberships, shared.where("_shared"), *link, how="left_semi"),
-        sources.select(node, F.col(node).alias("nearest_source")).distinct(),
+    spark = memberships.sparkSession
+    memberships = memberships.select(F.col(node).alias("node"), F.struct(*link).alias("link"))
+    shared = memberships.groupBy("link").agg((F.min("node") != F.max("node")).alias("shared"))
+    frontier = materialize(sources.select(node, node).toDF("node", "source").distinct())
+    found, least_source = [], F.min("source").alias("source")
+
+    with ExitStack() as scratch:
+
+        def store(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(materialized(rows, spark))
+
+        unused = store(lookup(memberships, shared.where("shared"), "link", how="left_semi"))
+        for hops in count():
+            found.append(frontier.select("node", F.lit(hops).alias("hops"), "source"))
+            with scratch.pop_all():
+                if hops.bit_count() == 1:
+                    parts = store(_reachable_parts(unused, frontier))
+                    fits = F.col("memberships") <= memberships_per_task
+                    found.append(_search_parts(parts.where(fits), hops, memberships_per_task))
+                    unused = parts.where(~fits).select("node", "link")
+                    if unused.isEmpty():
+                        break
+                used = lookup(unused, frontier, "node", how="inner").groupBy("link")
+                used = store(used.agg(least_source))
+                reached = lookup(unused, used, "link", how="inner").groupBy("node").agg(least_source)
+                # A link that is still unused has no member in any level before this one.
+                frontier = materialize(reached.join(frontier, "node", "left_anti"))
+                if frontier.isEmpty():
+                    break
+                unused = store(lookup(unused, used, "link", how="left_anti"))
+    return union_all(found).toDF(node, "hops", "nearest_source")
+
+
+def _reachable_parts(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The memberships of the components that the frontier touches, with each one's total."""
+    nodes = components(star_edges(memberships, "node", "link")).join(frontier, "node", "left")
+    placed = lookup(memberships, nodes, "node", how="inner")
+    parts = placed.groupBy("component").agg(
+        F.count("*").alias("memberships"), F.count("source").alias("touched")
     )
-    least_source = F.min("nearest_source").alias("nearest_source")
-    levels = []
-    for hops in count():
-        levels.append(frontier.select(node, F.lit(hops).alias("hops"), "nearest_source"))
-        # Once stored, a small set of links is broadcast and the memberships are not shuffled.
-        links = materialize(
-            lookup(memberships, frontier, node, how="inner").groupBy(*link).agg(least_source)
-        )
-        reached = lookup(memberships, links, *link, how="inner").groupBy(node).agg(least_source)
-        # A neighbour of this level that is not new lies in this level or the one before.
-        frontier = materialize(reached.join(union_all(levels[-2:]), node, "left_anti"))
-        if frontier.isEmpty():
-            return union_all(levels)
+    return lookup(placed, parts.where(F.col("touched") > 0), "component", how="inner")
+
+
+def _search_parts(parts: DataFrame, hops_so_far: int, memberships_per_task: int) -> DataFrame:
+    """Finish the search in small components, many to a task."""
+    node_type = parts.schema["node"].dataType.simpleString()
+
+    def search(rows: pa.Table) -> pa.Table:
+        links, members, frontier = defaultdict(list), defaultdict(list), {}
+        for node, link, source in zip(*(rows[c].to_pylist() for c in ("node", "link", "source"))):
+            links[node].append(link)
+            members[link].append(node)
+            if source is not None:
+                frontier[node] = source
+        # The queue stays in the order of hops and source, so the first to reach a node is the best.
+        queue = sorted((hops_so_far, source, node) for node, source in frontier.items())
+        settled = set(frontier)
+        for hops, source, node in queue:
+            for link in links[node]:
+                new = set(members.pop(link, ())) - settled
+                settled |= new
+                queue += [(hops + 1, source, member) for member in new]
+        kinds = pa.schema({"hops": pa.int32(), "source": rows["node"].type, "node": rows["node"].type})
+        return pa.table(list(zip(*queue)), schema=kinds)[len(frontier) :]
+
+    shares = max(2 * parts.count() // memberships_per_task, shuffle_partitions(parts.sparkSession))
+    share = F.pmod(F.xxhash64("component"), F.lit(shares)).alias("share")
+    dealt = parts.select(share, "node", F.to_json("link").alias("link"), "source").groupBy("share")
+    return materialize(dealt.applyInArrow(search, f"hops int, source {node_type}, node {node_type}"))

@@ -8,6 +8,9 @@ Texts meet only if they share a signature, and every close pair is certain to sh
 * Delete up to two characters in every way. Close texts have a variant in common (Bocek, Hunt and
   Stiller, "Fast similarity search in large dictionaries", 2007). That takes many more signatures,
   but hardly any texts meet that are not close. So it serves the short texts of crowded blocks.
+
+Long texts that crowd under one piece are not compared either. What is left of them without the piece
+forms a new block, which is signed in the same way.
 """
 
 from collections.abc import Sequence
@@ -16,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.operators.joins import lookup
+from coverlake.operators.reshape import union_all
 from coverlake.sources.scratch import materialize
 
 MAX_EDITS = 2
-CROWDED_BLOCK = 500
+CROWDED_BLOCK = 200
 SHORT_TEXT = 40
 
 
@@ -31,39 +35,111 @@ def similar_pairs(
     ``rows`` has one row per block and text, without nulls in either. The result has the block, the
     other columns of the two rows as structs ``a`` and ``b``, and their ``distance``.
     """
-    sizes = rows.groupBy(*block).agg(F.count("*").alias("_texts")).where(F.col("_texts") > 1)
-    texts = materialize(lookup(rows, sizes, *block, how="inner").hint("rebalance", *block, text))
+    row = F.struct(*[name for name in rows.columns if name not in block])
+    texts = rows.select(
+        *block, F.xxhash64(*block).alias("_part"), row.alias("_row"), F.col(text).alias("_rest")
+    )
+    candidates = []
+    while texts is not None:
+        met, texts = _meet(materialize(_trimmed(texts, crowded_block)), block, crowded_block)
+        candidates.append(met)
+
+    a, b = F.col("a")[text], F.col("b")[text]
+    return (
+        union_all(candidates)
+        .where(a != b)
+        .select(
+            *block,
+            F.when(a < b, F.col("a")).otherwise(F.col("b")).alias("a"),
+            F.when(a < b, F.col("b")).otherwise(F.col("a")).alias("b"),
+            F.levenshtein(a, b, MAX_EDITS).alias("distance"),
+        )
+        .where(F.col("distance") > 0)
+        .distinct()
+    )
+
+
+def _trimmed(texts: DataFrame, crowded_block: int) -> DataFrame:
+    """The texts that have company, marked ``_crowded`` where they have much.
+
+    There the start and end that all have in common are left out, which changes no distance.
+    """
+    rest = F.col("_rest")
+    crowded = F.count("*") > crowded_block
+    parts = (
+        texts.groupBy("_part")
+        .agg(
+            F.count("*").alias("_texts"),
+            crowded.alias("_crowded"),
+            F.min(F.length(rest)).alias("_shortest"),
+            F.when(crowded, _common_start(rest)).otherwise(0).alias("_start"),
+            F.when(crowded, _common_start(F.reverse(rest))).otherwise(0).alias("_end"),
+        )
+        .where(F.col("_texts") > 1)
+    )
+    common = F.least(F.col("_start") + F.col("_end"), "_shortest")
+    return (
+        lookup(texts, parts, "_part", how="inner")
+        .withColumn("_rest", rest.substr(F.col("_start") + 1, F.length(rest) - common))
+        .select(*texts.columns, "_crowded")
+        .hint("rebalance", "_part", "_rest")
+    )
+
 
-    value, length = F.col(text), F.length(text)
-    crowded = F.col("_texts") > crowded_block
+def _common_start(text: Column) -> Column:
+    """An aggregate: how many characters all texts begin with, as the least and greatest tell."""
+    least, greatest = (F.split(end(text), "") for end in (F.min, F.max))
+    agree = F.array_append(F.zip_with(least, greatest, lambda x, y: x.eqNullSafe(y)), False)
+    return F.least(F.array_position(agree, False) - 1, F.length(F.min(text))).cast("int")
+
+
+def _meet(
+    texts: DataFrame, block: Sequence[str], crowded_block: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows (a, b) that share a signature, and the new blocks of those that crowd under one."""
+    value, length, crowded = F.col("_rest"), F.length("_rest"), F.col("_crowded")
     nothing = F.array().cast("array<bigint>")
     # The shorter text of a pair, a, decides which kind of signature finds it.
-    offered = F.when(crowded & (length <= SHORT_TEXT), _deletions(value)).otherwise(_pieces(value))
+    offered = F.when(crowded & (length <= SHORT_TEXT), _deletions(value))
+    offered = offered.otherwise(_pieces(value)["_signature"])
+    probes = _piece_probes(value)
     sought = F.concat(
         F.when(crowded & (length <= SHORT_TEXT + MAX_EDITS), _deletions(value)).otherwise(nothing),
-        F.when(~crowded | (length > SHORT_TEXT), _piece_probes(value)).otherwise(nothing),
+        F.when(~crowded | (length > SHORT_TEXT), probes["_signature"]).otherwise(nothing),
     )
-    row = F.struct(*[name for name in rows.columns if name not in block])
     shorter, longer = (
-        texts.select(*block, row.alias(side), F.explode(F.array_distinct(hashes)).alias("_hash"))
-        for side, hashes in (("a", offered), ("b", sought))
-    )
-    a, b = F.col("a")[text], F.col("b")[text]
-    in_order = (F.length(a) < F.length(b)) | ((F.length(a) == F.length(b)) & (a < b))
-    return (
-        shorter.hint("merge")
-        .join(longer, ["_hash", *block])
-        .where(in_order)
-        .select(*block, "a", "b", F.levenshtein(a, b, MAX_EDITS).alias("distance"))
-        .where(F.col("distance") > 0)
-        .distinct()
+        texts.select(
+            *block,
+            "_part",
+            F.col("_row").alias(side),
+            F.struct(length.alias("length"), F.xxhash64("_row").alias("tie")).alias(f"_{side}"),
+            F.explode(F.array_distinct(signatures)).alias("_signature"),
+        )
+        for side, signatures in (("a", offered), ("b", sought))
     )
 
+    keys, long = ("_signature", "_part"), texts.where(crowded & (length > SHORT_TEXT))
+    further = None
+    if not long.isEmpty():
+        crowds = long.select("_part", F.inline(_pieces(value))).groupBy(*keys).count()
+        crowds = materialize(crowds.where(F.col("count") > crowded_block))
+        shorter = lookup(shorter, crowds, *keys, how="left_anti")
+        without_piece = F.overlay(value, F.lit(""), F.col("_place"), F.col("_size"))
+        further = (
+            lookup(long.select("*", F.inline(probes)), crowds, *keys, how="left_semi")
+            .select(*block, F.xxhash64(*keys).alias("_part"), "_row", without_piece.alias("_rest"))
+            .distinct()
+        )
+    met = shorter.hint("merge").join(longer, [*keys, *block]).where(F.col("_a") <= F.col("_b"))
+    return met.select(*block, "a", "b"), further
+
 
 def _piece(text: Column, length: Column, number: int, shift: int = 0) -> Column:
-    """The signature of a piece of a text of ``length``, read from ``text`` ``shift`` places on."""
+    """A piece of a text of ``length``, read from ``text`` ``shift`` places on."""
     start, end = (F.floor(length * n / (MAX_EDITS + 1)).cast("int") for n in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), text.substr(start + (shift + 1), end - start))
+    place, size = start + (shift + 1), end - start
+    signature = F.xxhash64(length, F.lit(number), text.substr(place, size))
+    return F.struct(signature.alias("_signature"), place.alias("_place"), size.alias("_size"))
 
 
 def _pieces(text: Column) -> Column:

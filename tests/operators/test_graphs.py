@@ -7,6 +7,7 @@ import pytest
 
 from coverlake.operators.distinct import count_distinct_through
 from coverlake.operators.graphs import nearest_sources, star_edges, with_components
+from coverlake.sources import scratch
 from tests.support import tuples
 
 MEMBERSHIPS = "node string, link string"
@@ -51,7 +52,8 @@ def test_a_popular_link_gives_a_star_and_not_all_pairs(spark):
     assert star_edges(rows, "node", "link").count() == 99
 
 
-def test_nearest_sources_prefer_the_least_of_equally_near_ones(spark):
+@pytest.mark.parametrize("memberships_per_task", [6, 10_000])
+def test_nearest_sources_prefer_the_least_of_equally_near_ones(spark, memberships_per_task):
     memberships, sources = tangle(chain=9), ["c004", "h7", "h3", "s1", "s20", "s33", "unlinked"]
     expected = {}
     for source in sources:
@@ -63,6 +65,7 @@ def test_nearest_sources_prefer_the_least_of_equally_near_ones(spark):
         spark.createDataFrame([(source,) for source in sources * 2], "node string"),
         "node",
         "link",
+        memberships_per_task=memberships_per_task,
     )
     assert tuples(found) == sorted((node, *nearest) for node, nearest in expected.items())
 
@@ -81,3 +84,20 @@ def test_an_item_in_several_of_a_members_groups_counts_once(spark):
         "item",
     )
     assert dict(found.collect()) == Counter(member for member, _ in pairs)
+
+
+def test_a_long_chain_is_searched_in_a_few_steps(spark, monkeypatch):
+    writes, store = [], scratch._stored
+    monkeypatch.setattr(scratch, "_stored", lambda *args: writes.append(1) or store(*args))
+    chain = [(f"n{n:03d}", f"step{n + side}") for n in range(301) for side in (0, 1)]
+    start = spark.createDataFrame([("n000",)], "node string")
+    found = nearest_sources(spark.createDataFrame(chain, MEMBERSHIPS), start, "node", "link")
+    assert tuples(found) == [(f"n{n:03d}", n, "n000") for n in range(301)]
+    assert len(writes) < 40
+
+
+def test_members_are_not_paired_with_the_items_that_two_large_groups_share(spark):
+    both = spark.range(100_000).selectExpr("id div 2 AS number", "id % 2 AS link")
+    memberships, items = both.toDF("node", "link"), both.toDF("item", "link")
+    found = count_distinct_through(memberships, items, "node", "link", "item")
+    assert tuples(found.groupBy("items").count()) == [(50_000, 50_000)]
