@@ -2,7 +2,8 @@
 
 1. Every row of the four sources is standardised and casts a weighted vote for each value it has.
 2. The votes elect a profile per customer id.
-3. Profiles that agree on enough evidence are linked, and linked ids are one person.
+3. Profiles that agree on enough evidence are linked, and linked ids are one person. Where that
+   would join different national ids, only stronger evidence counts.
 4. The votes of all the person's ids elect the golden record.
 """
 
@@ -41,7 +42,10 @@ SOURCE_WEIGHTS = {
     schemas.DATASET: 1,
 }
 
+# Clerks append notes to names and streets. Such a value stays whole, but loses to any plain one.
 NOTE_SEPARATOR = " - "
+LONGEST_PLAIN_STREET = 100
+
 ADDRESS = ("door_no", "street", "city", "state", "country")
 
 # Lasting attributes go to the heaviest vote, and those that change in life to the latest.
@@ -58,22 +62,28 @@ class MatchRule:
 
 
 # No identity number suffices by itself: families, agents and fraudsters share them.
-MATCH_RULES = (
+NUMBER_RULES = (
     MatchRule(("aadhaar_number",)),
     MatchRule(("dl_number", "dob")),
+    MatchRule(("short_name", "aadhaar_number", "dob"), similar_name=False),
+    MatchRule(("aadhaar_number", "dl_number", "dob"), similar_name=False),
+)
+MATCH_RULES = (
+    *NUMBER_RULES,
     MatchRule(("dob", "city", "street")),
     MatchRule(("dob", "city", "door_no")),
-    MatchRule(("short_name", "aadhaar_number", "dob"), similar_name=False),
     MatchRule(("short_name", "dob", "city", "street", "door_no"), similar_name=False),
-    MatchRule(("aadhaar_number", "dl_number", "dob"), similar_name=False),
 )
 
+# What outweighs different national ids. Twins share a birth date and a home, but no given name.
+STRONG_RULES = (*NUMBER_RULES, MatchRule(("given_name", "dob", "city", "street", "door_no")))
+
 
 def standardise(staged: DataFrame) -> DataFrame:
     """Bring profile rows to one spelling, and turn unusable values and placeholders into null."""
 
     def words(column: Column) -> Column:
-        return F.initcap(single_spaced(F.substring_index(column, NOTE_SEPARATOR, 1)))
+        return F.initcap(single_spaced(column))
 
     born = utc_day(parse_timestamp(F.trim("dob"))).cast("string")
     changed_on = parse_date(F.trim("src_transaction_date"))
@@ -97,15 +107,18 @@ def cast_votes(observations: DataFrame) -> DataFrame:
     a vote from every row, which keeps ids about which nothing usable is known.
     """
     known_parts = F.size(F.array_compact(F.array(*ADDRESS)))
+    plain_street = F.length("street") <= LONGEST_PLAIN_STREET
+    name = F.col("name")
     ballots = [
-        {"attribute": name, "value": F.col(name), "usable": True}
-        for name in ("name", "dob", *NUMBER_DIGITS)
+        {"attribute": attribute, "value": F.col(attribute), "usable": True}
+        for attribute in ("dob", *NUMBER_DIGITS)
     ]
     ballots += [
+        {"attribute": "name", "value": name, "usable": ~name.contains(NOTE_SEPARATOR)},
         {
             "attribute": "address",
             "value": F.when(known_parts > 0, F.to_json(F.struct(*ADDRESS))),
-            "usable": known_parts == len(ADDRESS),
+            "usable": (known_parts == len(ADDRESS)) & plain_street,
         },
         {"attribute": "row", "value": "", "usable": True},
     ]
@@ -152,9 +165,8 @@ def match_profiles(profiles: DataFrame, rules: Sequence[MatchRule] = MATCH_RULES
     entries = one_row_each(
         {"block": block(rule), "text": name if rule.similar_name else ""} for rule in rules
     )
-    listed = materialize(
-        profiles.withColumn("short_name", short_name).select("customer_id", entries).dropna()
-    )
+    name_parts = {"short_name": short_name, "given_name": F.substring_index(name, " ", 1)}
+    listed = materialize(profiles.withColumns(name_parts).select("customer_id", entries).dropna())
     shared = listed.groupBy("block").count().where(F.col("count") > 1)
     candidates = materialize(lookup(listed, shared, "block", how="left_semi"))
 
@@ -165,6 +177,29 @@ def match_profiles(profiles: DataFrame, rules: Sequence[MatchRule] = MATCH_RULES
     return star_edges(candidates, "customer_id", "block", "text").unionByName(near)
 
 
+def link_people(profiles: DataFrame) -> DataFrame:
+    """(customer_id, person_id) for the ids that are linked to others.
+
+    A similar name, a birth date and a street may be a twin's or a neighbour's. So a group that holds
+    different national ids is matched again, by the strong rules alone.
+    """
+
+    def people(edges: DataFrame) -> DataFrame:
+        return components(edges).select(
+            F.col("node").alias("customer_id"), F.col("component").alias("person_id")
+        )
+
+    members = materialize(profiles.join(people(match_profiles(profiles)), "customer_id"))
+    numbers_differ = F.min("aadhaar_number") != F.max("aadhaar_number")
+    doubtful = members.groupBy("person_id").agg(numbers_differ.alias("differ")).where("differ")
+    certain = lookup(members, doubtful, "person_id", how="left_anti")
+    contested = lookup(members, doubtful, "person_id", how="left_semi")
+    linked = certain.select("customer_id", "person_id")
+    if contested.isEmpty():
+        return linked
+    return linked.unionByName(people(match_profiles(contested, STRONG_RULES)))
+
+
 def customer_golden_record(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
@@ -173,7 +208,7 @@ def customer_golden_record(
     person_id is the least of the person's ids, trimmed and in upper case. Identity numbers appear
     only as hashes.
     """
-    book, target = Book(spark, source, spread=True), open_target(spark, output)
+    book, target = Book(spark, source), open_target(spark, output)
 
     def rows_of(table: str) -> DataFrame:
         if table in schemas.RAW:
@@ -186,11 +221,7 @@ def customer_golden_record(
     )
     votes = materialize(cast_votes(standardise(observations)))
     profiles = materialize(elect(votes, "customer_id"))
-    linked = materialize(
-        components(match_profiles(profiles)).select(
-            F.col("node").alias("customer_id"), F.col("component").alias("person_id")
-        )
-    )
+    linked = materialize(link_people(profiles))
     person_id = F.coalesce("person_id", "customer_id").alias("person_id")
     crosswalk = profiles.join(linked, "customer_id", "left").select("customer_id", person_id)
 

@@ -16,7 +16,8 @@ def test_one_person_under_several_ids_gets_one_record(spark, warehouse, tmp_path
     tables = {
         schemas.CUSTOMERS: [
             ANA | {"customer_id": "C1", "aadhaar_number": NUMBER},
-            ANA | {"customer_id": " c1", "dob": "1900-01-01", "name": "ANA  LEEWARD - calls often"},
+            ANA | {"customer_id": " c1", "dob": "1900-01-01", "name": "ANA  LEEWARD"},
+            *[ANA | {"customer_id": "C1", "name": "Ana Leeward - calls often"}] * 3,
             ANA
             | {"customer_id": "C2", "name": "Ana Leward", "aadhaar_number": "1111 2222 3333"}
             | {"street": "New Lane", "src_transaction_date": "2025-01-01"},
@@ -42,11 +43,34 @@ def test_one_person_under_several_ids_gets_one_record(spark, warehouse, tmp_path
         "dob": date(1980, 5, 5),
         "street": "New Lane",
         "masked_aadhaar": sha256(NUMBER),
-        "source_rows": 4,
+        "source_rows": 7,
     }
     assert {name: people["C1"][name] for name in expected} == expected
 
 
+def people_among(spark, folder, *profiles: dict) -> list[dict]:
+    rows = [ANA | {"customer_id": f"C{n}"} | own for n, own in enumerate(profiles)]
+    return records(customer_golden_record(spark, write_feeds(folder, {schemas.CUSTOMERS: rows})))
+
+
+def test_streets_are_compared_and_kept_whole(spark, tmp_path):
+    amit = {"name": "Amit Rao", "street": "Sector - 12", "door_no": "1"}
+    ajit = {"name": "Ajit Rao", "street": "Sector - 47", "door_no": "2"}
+    streets = [person["street"] for person in people_among(spark, tmp_path, amit, ajit)]
+    assert sorted(streets) == ["Sector - 12", "Sector - 47"]
+
+
+def test_different_national_ids_part_twins_unless_they_share_a_licence(spark, tmp_path):
+    people = people_among(
+        spark,
+        tmp_path,
+        {"name": "Amit Rao", "aadhaar_number": NUMBER, "dl_number": "44445555"},
+        {"name": "Amit Rao", "aadhaar_number": "111122223334", "dl_number": "44445555"},
+        {"name": "Ajit Rao", "aadhaar_number": "999988887777"},
+    )
+    assert {person["person_id"]: person["customer_ids"] for person in people} == {"C0": 2, "C2": 1}
+
+
 def test_every_id_belongs_to_exactly_one_person(spark, odd, empty, warehouse):
     golden = records(customer_golden_record(spark, odd, warehouse.folder.path))
     crosswalk = warehouse.read(CROSSWALK_TABLE).collect()
