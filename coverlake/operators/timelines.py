@@ -1,9 +1,10 @@
-"""As-of joins and the merging of day intervals.
+"""As-of joins, dated versions and the merging of day intervals.
 
-Both reduce their input to one row per key and day before any window runs. So the calendar bounds
+All reduce their input to one row per key and day before any window runs. So the calendar bounds
 each window, however many rows a key has.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +45,24 @@ def as_of(
     return lookup(facts, timeline.withColumns(neighbours).drop("_event"), key, fact_day)
 
 
+def dated_versions(days: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:
+    """From one row per key and day, a numbered version for each day on which ``tracked`` changed."""
+    by_day = Window.partitionBy(key).orderBy(day)
+    state, valid_to = F.struct(*tracked), F.lead(day).over(by_day)
+    return (
+        days.withColumn("_changed", ~state.eqNullSafe(F.lag(state).over(by_day)))
+        .where("_changed")
+        .select(
+            key,
+            F.row_number().over(by_day).alias("version"),
+            *tracked,
+            F.col(day).alias("valid_from"),
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+        )
+    )
+
+
 def open_end() -> Column:
     """The end of an open-ended interval: a day after every day that can be parsed."""
     return F.date_add(day_literal(date.max), 1)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from coverlake import schemas
 from coverlake.functions.measures import total
 from coverlake.plans.book import Book
-from coverlake.plans.incremental.loads import load_periods, merge_latest
+from coverlake.plans.incremental.loads import load_periods, merge_latest, register_load
 from coverlake.plans.medallion import cleaning, grains, silver
 from coverlake.sources.locations import open_warehouse
 from coverlake.sources.partitioned import LOAD, PartitionedLoads
@@ -48,7 +48,9 @@ def add_claims_by_month(warehouse: Warehouse, staged: DataFrame, label: str) ->
     # Rebalancing gathers a small month into one file and splits a large one among tasks. It comes
     # before the silver job, whose ids and hashes treble the size of a row.
     by_month = staged.withColumn("claim_month", month).hint("rebalance", "claim_month")
-    claims_by_month(warehouse).add(silver.CLAIMS.transform(by_month, "claim_month"), label)
+    table = claims_by_month(warehouse)
+    register_load(table.folder, label, {schemas.CLAIMS: staged})
+    table.add(silver.CLAIMS.transform(by_month, "claim_month"), label)
 
 
 def claims_month_backfill(
@@ -59,7 +61,8 @@ def claims_month_backfill(
 ) -> DataFrame:
     """Store silver claims by month of loss, add a late load, and report the months it touched.
 
-    The late load is offered twice, as a retry would offer it; the second time adds nothing.
+    The late load is offered twice, as a retry would offer it; the second time adds nothing. A
+    rerun on a feed that has changed since raises :class:`LoadChanged`.
     """
     staged, warehouse = Book(spark, source).staged(schemas.CLAIMS), open_warehouse(spark, output)
     periods = load_periods([late_from])

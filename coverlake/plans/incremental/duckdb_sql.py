@@ -10,17 +10,27 @@ CLAIMS_MONTH_BACKFILL = over_views(f"""
         coalesce(sum(claim_amount), 0) AS total_amount, late_rows > 0 AS touched
     FROM silver_claims GROUP BY claim_month""")
 
-_TRACKED = "name, door_no, street, city, state, country, credit_score, risk_profile"
-_DAYS = latest("silver_customer", "customer_id, src_transaction_date", f"received_at, {_TRACKED}")
-CUSTOMER_HISTORY = over_views(f"""
-    SELECT customer_id, CAST(row_number() OVER by_day AS INTEGER) AS version, {_TRACKED},
-        src_transaction_date AS valid_from, lead(src_transaction_date) OVER by_day AS valid_to,
-        valid_to IS NULL AS is_current
-    FROM (
-        SELECT * FROM ({_DAYS})
-        QUALIFY [{_TRACKED}] IS DISTINCT FROM
-            lag([{_TRACKED}]) OVER (PARTITION BY customer_id ORDER BY src_transaction_date))
-    WINDOW by_day AS (PARTITION BY customer_id ORDER BY src_transaction_date)""")
+
+def versions(rows: str, key: str, tracked: str) -> str:
+    dated = f"(FROM {rows} WHERE src_transaction_date IS NOT NULL)"
+    days = latest(dated, f"{key}, src_transaction_date", f"received_at, {tracked}")
+    return f"""
+        SELECT {key}, CAST(row_number() OVER by_day AS INTEGER) AS version, {tracked},
+            src_transaction_date AS valid_from, lead(src_transaction_date) OVER by_day AS valid_to,
+            valid_to IS NULL AS is_current
+        FROM (
+            SELECT * FROM ({days})
+            QUALIFY row({tracked}) IS DISTINCT FROM
+                lag(row({tracked})) OVER (PARTITION BY {key} ORDER BY src_transaction_date))
+        WINDOW by_day AS (PARTITION BY {key} ORDER BY src_transaction_date)"""
+
+
+CUSTOMER_VERSIONS = versions(
+    "silver_customer",
+    "customer_id",
+    "name, door_no, street, city, state, country, credit_score, risk_profile",
+)
+CUSTOMER_HISTORY = over_views(CUSTOMER_VERSIONS)
 
 _ACTIVE = "SELECT * FROM last_policy WHERE status = 'Active'"
 _DIFFERING = ", ".join(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake import schemas
@@ -12,6 +12,7 @@ from coverlake.functions.text import names_where
 from coverlake.operators.changes import INSERTED, differences, marked
 from coverlake.operators.joins import with_keys_of
 from coverlake.operators.latest import Grain
+from coverlake.operators.timelines import dated_versions
 from coverlake.plans.book import ACTIVE, Book
 from coverlake.plans.incremental.loads import load_periods, merge_latest
 from coverlake.plans.medallion import cleaning, grains
@@ -51,22 +52,7 @@ class CustomerHistory:
 
 
 def _versions(days: DataFrame) -> DataFrame:
-    """The days on which something changed. A window holds one row per day, so it stays small."""
-    by_day = Window.partitionBy("customer_id").orderBy("src_transaction_date")
-    state = F.struct(*TRACKED)
-    valid_to = F.lead("src_transaction_date").over(by_day)
-    return (
-        days.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(by_day)))
-        .where("changed")
-        .select(
-            "customer_id",
-            F.row_number().over(by_day).alias("version"),
-            *TRACKED,
-            F.col("src_transaction_date").alias("valid_from"),
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
-        )
-    )
+    return dated_versions(days, *CUSTOMER_DAY.keys, TRACKED)
 
 
 def customer_history(

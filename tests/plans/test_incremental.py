@@ -9,10 +9,18 @@ from coverlake import schemas
 from coverlake.plans.book import Book
 from coverlake.plans.incremental import claims, duckdb_sql
 from coverlake.plans.incremental.history import CustomerHistory
-from coverlake.plans.incremental.loads import load_periods
-from coverlake.plans.incremental.summary import IncrementalSummary
+from coverlake.plans.incremental.loads import LoadChanged, load_periods
+from coverlake.plans.incremental.summary import IncrementalSummary, gold_summary_incremental
 from coverlake.plans.medallion.duckdb_sql import GOLD_CUSTOMER_POLICY_SUMMARY
-from tests.support import BROKEN, assert_matches_sql, breaking, files_in, staged_rows, tuples
+from tests.support import (
+    BROKEN,
+    assert_matches_sql,
+    breaking,
+    files_in,
+    staged_rows,
+    tuples,
+    write_feeds,
+)
 
 LOAD_DAYS = [date(2025, 10, 1), date(2025, 12, 1)]
 
@@ -87,3 +95,24 @@ def test_a_refresh_survives_a_failure_and_keeps_unchanged_rows(spark, odd, wareh
     kept = tuples(summary.read_with_changes("second").where("change = 'kept'").drop("change"))
     assert kept and set(kept) <= set(first)
     assert apply(later, "second") == apply(later, "second again") == second
+
+
+@pytest.mark.parametrize("job", [claims.claims_month_backfill, gold_summary_incremental])
+def test_a_rerun_changes_nothing_and_a_changed_feed_is_refused(spark, tmp_path, job):
+    def feeds(*ids: str) -> str:
+        # Made-up customers and claims.
+        person = dict.fromkeys(schemas.PROFILE_COLUMNS, "1") | {"src_transaction_date": "2024-01-01"}
+        tables = {
+            schemas.CUSTOMERS: [person | {"customer_id": own} for own in ids],
+            schemas.CLAIMS: [{"claim_id": own, "policy_id": "P"} for own in ids],
+        }
+        return write_feeds(tmp_path / "".join(ids), tables)
+
+    output = tmp_path / "lake"
+    first = tuples(job(spark, feeds("a", "b"), str(output)))
+    stored = files_in(output)
+    assert tuples(job(spark, feeds("b", "a"), str(output))) == first
+    for changed in (feeds("a", "b", "c"), feeds("a", "c")):
+        with pytest.raises(LoadChanged, match="had 2 rows"):
+            job(spark, changed, str(output))
+    assert files_in(output) == stored
