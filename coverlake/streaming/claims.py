@@ -12,7 +12,7 @@ from coverlake import schemas
 from coverlake.functions.measures import amount_from_parts, amount_parts
 from coverlake.operators.changes import UPDATED, marked, superseding
 from coverlake.operators.distinct import count_distinct_through
-from coverlake.operators.joins import lookup
+from coverlake.operators.joins import lookup, narrowed_to
 from coverlake.operators.reshape import one_row_each
 from coverlake.plans.book import Book
 from coverlake.plans.medallion import cleaning, grains, limits
@@ -81,14 +81,18 @@ class DailyTotalStream(StreamJob):
         return versions.writeStream.foreachBatch(self.take)
 
     def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Totals go first: until the claims follow, a repeated batch finds the same revisions."""
-        newer, label = superseding(self.claims.read(), batch, grains.CLAIM), batch_label(batch_id)
+        """Totals go first: until the claims follow, a repeated batch finds the same revisions.
+
+        Claims are stored in the order of their ids, so a small batch reads few of them.
+        """
+        stored = narrowed_to(self.claims.read(), batch, "claim_id")
+        newer, label = superseding(stored, batch, grains.CLAIM), batch_label(batch_id)
         sides = [{"claim": F.col("new"), "sign": 1}, {"claim": F.col("old"), "sign": -1}]
         with materialized(newer, self.spark) as revisions:
             signed = revisions.select(one_row_each(sides)).where(F.col("claim").isNotNull())
             moves = _contributions(signed.select("claim.*", "sign"))
             self.totals.replace(_sum_by_day(self.totals.read().unionByName(moves)), label)
-            self.claims.patch(marked(revisions.select("new.*"), UPDATED), label)
+            self.claims.patch(marked(revisions.select("new.*").sort("claim_id"), UPDATED), label)
 
     def result(self) -> DataFrame:
         amount = amount_from_parts(F.col("ordinary"), F.col("outsized")).alias("total_amount")
@@ -117,7 +121,8 @@ def _sum_by_day(contributions: DataFrame) -> DataFrame:
 class HeavyClaimantStream(StreamJob):
     """Stores one alert per customer, in the batch that takes them over the limit of claims.
 
-    Customers hold the policies that they have in ``book`` when the job is created.
+    Customers hold the policies that they have in ``book`` when the job is created. A batch never
+    reads the history of reports, but only the few claims of each policy that decide the matter.
     """
 
     name = "heavy_claimant_alerts"
@@ -127,6 +132,7 @@ class HeavyClaimantStream(StreamJob):
         super().__init__(warehouse)
         self.holdings = materialize(book.holdings())
         self.reports = warehouse.table("claim_first_reports")
+        self.deciding = warehouse.table("deciding_claims", ("policy_id", "claim_id"))
         self.alerts = warehouse.table(self.name)
 
     def writer(self, staged: DataFrame) -> DataStreamWriter:
@@ -134,6 +140,7 @@ class HeavyClaimantStream(StreamJob):
             "policy_id", "claim_id", F.col("src_transaction_date").alias("reported_on")
         )
         self.reports.create(reports.schema)
+        self.deciding.create(reports.select(self.deciding.keys).schema)
         self.alerts.create(_alerts_for(self.holdings, 0).schema)
         return reports.writeStream.foreachBatch(self.take)
 
@@ -143,15 +150,20 @@ class HeavyClaimantStream(StreamJob):
         if self.alerts.has(label):
             return
         self.reports.append(_first_reports(batch), label)
+        new = self.reports.written_by(label).select(self.deciding.keys)
+        known = narrowed_to(self.deciding.read(), new, "policy_id")
+        ranked = known.withColumn("is_new", F.lit(False)).unionByName(
+            new.subtract(known).withColumn("is_new", F.lit(True))
+        )
+        added = limits.first_claims(ranked, "is_new").where("is_new").drop("is_new")
+        self.deciding.patch(marked(added, UPDATED), label)
 
-        def narrowed(rows: DataFrame, by: DataFrame, key: str) -> DataFrame:
-            return lookup(rows, by.select(key).distinct(), key, how="left_semi")
-
-        holders = narrowed(self.holdings, self.reports.written_by(label), "policy_id")
+        holders = narrowed_to(self.holdings, self.deciding.written_by(label), "policy_id")
         unalerted = lookup(holders, self.alerts.read(), "customer_id", how="left_anti")
-        all_theirs = narrowed(self.holdings, unalerted, "customer_id")
+        concerned = unalerted.select("customer_id").distinct()
+        all_theirs = lookup(self.holdings, concerned, "customer_id", how="left_semi")
         with materialized(all_theirs, self.spark) as holdings:
-            claims = narrowed(self.reports.read(), holdings, "policy_id")
+            claims = narrowed_to(self.deciding.read(), holdings, "policy_id")
             heavy = limits.customers_over_claim_limit(holdings, claims)
             self.alerts.append(_alerts_for(heavy, batch_id), label)
         limits.alert_on_heavy_claimants(self.alerts.written_by(label).count())

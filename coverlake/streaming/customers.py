@@ -1,5 +1,7 @@
 """Streaming jobs on the customer feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -50,9 +52,10 @@ class MissingScoreWindows(AggregateJob):
             .drop("window")
         )
 
-    def inspect(self, touched: DataFrame) -> None:
-        """Alert on the most recent of the batch's windows that are over the limit."""
-        for window in touched.where("alert").orderBy(F.desc("window_start")).take(1):
+    def inspect(self, touched: DataFrame, earlier: Callable[[], DataFrame]) -> None:
+        """Alert on every window that the batch takes over the limit. The calendar bounds them."""
+        crossing = touched.where("alert").join(earlier().where("alert"), list(self.keys), "anti")
+        for window in sorted(crossing.collect()):
             period = f"four weeks from {window.window_start}"
             limits.alert_on_missing_scores(period, window.asDict())
 

@@ -1,7 +1,7 @@
 """What all streaming jobs share: arriving files, checkpoints, and the replay of a whole table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coverlake import schemas
-from coverlake.operators.changes import UPDATED, marked
+from coverlake.operators.changes import CHANGE, UPDATED, marked
 from coverlake.plans.book import Book
 from coverlake.session import SHUFFLE_PARTITIONS, run_together, shuffle_partitions
 from coverlake.sources.folders import Folder
@@ -83,15 +83,18 @@ class AggregateJob(StreamJob):
     def aggregate(self, staged: DataFrame) -> DataFrame:
         """One row per ``keys``."""
 
-    def inspect(self, touched: DataFrame) -> None:
-        """Called with the groups that a batch has stored."""
+    def inspect(self, touched: DataFrame, earlier: Callable[[], DataFrame]) -> None:
+        """Called with the groups that a batch has stored, and a way to read the table before it."""
 
     def writer(self, staged: DataFrame) -> DataStreamWriter:
         groups = self.aggregate(staged)
         table = self.warehouse.table(self.name, self.keys).create(groups.schema)
-        return groups.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: self.inspect(store_batch(table, batch, batch_id))
-        )
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            touched = store_batch(table, batch, batch_id)
+            self.inspect(touched, lambda: table.read(before=batch_label(batch_id)))
+
+        return groups.writeStream.outputMode("update").foreachBatch(take)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(self.name)
@@ -119,7 +122,7 @@ def store_batch(table: Table, batch: DataFrame, batch_id: int) -> DataFrame:
         # Spark brings a stream's state up to date only by computing the batch.
         batch.write.format("noop").mode("overwrite").save()
     elif table.keys:
-        table.patch(marked(batch, UPDATED), label)
+        table.patch(batch if CHANGE in batch.columns else marked(batch, UPDATED), label)
     else:
         table.append(batch, label)
     return table.written_by(label).select(batch.columns)

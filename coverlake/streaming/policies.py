@@ -6,12 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from coverlake import schemas
 from coverlake.operators.changes import CHANGE, DELETED, INSERTED
-from coverlake.operators.joins import lookup
 from coverlake.operators.reshape import one_row_each, union_all
 from coverlake.plans.medallion import cleaning, grains
 from coverlake.sources.locations import open_warehouse
 from coverlake.sources.tables import Warehouse
-from coverlake.streaming.job import AggregateJob, StreamJob, batch_label, replay, store_batch
+from coverlake.streaming.job import AggregateJob, StreamJob, replay, store_batch
 
 MAX_WAIT_DAYS = 30
 
@@ -38,7 +37,8 @@ class DecisionMatchStream(StreamJob):
     """Pairs policy changes with the underwriting decisions that follow within 30 days.
 
     Spark's own outer join of two streams gives a change up for good once a watermark passes. Here
-    a change is stored as unmatched at once, and that row is withdrawn whenever a decision turns up.
+    a change is stored as unmatched at once, and that row is withdrawn whenever an inner join finds
+    a decision. The join looks its partners up in the state store, so no table is read back.
     """
 
     name = "policy_decision_matches"
@@ -46,56 +46,42 @@ class DecisionMatchStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.events = warehouse.table("policy_decision_events")
         self.matches = warehouse.table(self.name, (*POLICY_CHANGE, *DECISION_DETAILS))
 
     def writer(self, policies: DataFrame, underwriting: DataFrame) -> DataStreamWriter:
         day = "src_transaction_date"
         changes = cleaning.clean_policies(policies).withColumnRenamed(day, "policy_date")
         decided = cleaning.clean_underwriting(underwriting).withColumnRenamed(day, "decision_date")
-        events = union_all(
-            [changes.select(*POLICY_CHANGE).dropna(), decided.select(*CASE, *DECISION_DETAILS)]
+        changes = changes.select(*POLICY_CHANGE).dropna().dropDuplicates()
+        decisions = decided.select(*CASE, *DECISION_DETAILS).dropDuplicates()
+        proposals = _proposals(changes, _pairs(changes, decisions))
+        self.matches.create(proposals.drop("stands").schema)
+        return proposals.writeStream.foreachBatch(
+            lambda batch, batch_id: store_batch(self.matches, _settled(batch), batch_id)
         )
-        stored = self.events.create(events.schema).read().withColumn("is_new", F.lit(False))
-        self.matches.create(match_changes(stored).drop(CHANGE).schema)
-        return events.dropDuplicates().writeStream.foreachBatch(self.take)
-
-    def take(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the new events, and pair them with each other and their cases' earlier ones."""
-        label = batch_label(batch_id)
-        new = store_batch(self.events, batch, batch_id)
-        cases = new.select(*CASE).distinct()
-        earlier = lookup(self.events.read(before=label), cases, *CASE, how="left_semi")
-        events = [new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))]
-        self.matches.patch(match_changes(union_all(events)), label)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
 
-def match_changes(events: DataFrame) -> DataFrame:
-    """What the events marked ``is_new`` change in the table of matches.
-
-    Every pair with a new side is inserted, and withdraws its change's unmatched row. Every new
-    change brings such a row; one that is brought and withdrawn at once is never written.
-    """
+def _proposals(changes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each change brings an unmatched row. Each pair stands, and withdraws that row."""
     none = {name: F.lit(None) for name in MATCH_DETAILS}
     details = {name: F.col(name) for name in MATCH_DETAILS}
     outcomes = one_row_each([{**details, "stands": True}, {**none, "stands": False}])
-    new_changes = events.where(F.col("is_new") & F.col("policy_date").isNotNull())
-    proposed = union_all(
-        [
-            _new_pairs(events).select(*POLICY_CHANGE, outcomes),
-            new_changes.select(*POLICY_CHANGE, F.lit(True).alias("stands")),
-        ]
-    )
+    unmatched = changes.withColumn("stands", F.lit(True))
+    return union_all([pairs.select(*POLICY_CHANGE, outcomes), unmatched])
+
+
+def _settled(proposals: DataFrame) -> DataFrame:
+    """A batch's changes to the table. A row that it brings and withdraws is never written."""
     change = F.when(F.bool_and("stands"), INSERTED).when(~F.bool_or("stands"), DELETED)
-    settled = proposed.groupBy(*POLICY_CHANGE, *MATCH_DETAILS).agg(change.alias(CHANGE))
+    settled = proposals.groupBy(*POLICY_CHANGE, *MATCH_DETAILS).agg(change.alias(CHANGE))
     return settled.where(F.col(CHANGE).isNotNull())
 
 
-def _new_pairs(events: DataFrame) -> DataFrame:
-    """Each change with each decision in its waiting time, if at least one of the two is new.
+def _pairs(changes: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Each change with each decision in its waiting time.
 
     The calendar is cut into stretches as long as the waiting time. A change can only be answered
     in two of them, so each decision is compared with a few dozen changes at most.
@@ -106,17 +92,11 @@ def _new_pairs(events: DataFrame) -> DataFrame:
 
     changed_on = F.col("policy_date")
     waiting = F.sequence(stretch(changed_on), stretch(F.date_add(changed_on, MAX_WAIT_DAYS)))
-    changes = events.where(changed_on.isNotNull()).select(
-        *POLICY_CHANGE, F.col("is_new").alias("change_is_new"), F.explode(waiting).alias("stretch")
-    )
-    decisions = events.where(changed_on.isNull()).select(
-        *CASE, *DECISION_DETAILS, "is_new", stretch(F.col("decision_date")).alias("stretch")
-    )
     return (
-        lookup(decisions, changes, *CASE, "stretch", how="inner")
+        decisions.withColumn("stretch", stretch(F.col("decision_date")))
+        .join(changes.withColumn("stretch", F.explode(waiting)), [*CASE, "stretch"])
         .withColumn("wait_days", F.datediff("decision_date", changed_on))
         .where(F.col("wait_days").between(0, MAX_WAIT_DAYS))
-        .where(F.col("is_new") | F.col("change_is_new"))
     )
 
 

@@ -91,10 +91,19 @@ def test_a_revision_moves_a_claim_and_leaves_no_trace(spark, warehouse, catch_up
     assert [row[1:] for row in tuples(job.result())] == [(1, 0, 0.3)]
 
 
-def test_a_window_over_the_limit_raises_an_alert(spark, warehouse, tmp_path, alerts):
+def test_a_window_alerts_when_it_crosses_the_limit_and_not_again(
+    warehouse, catch_up, tmp_path, alerts
+):
+    job = customers.MissingScoreWindows(warehouse)
+    for day, windows_so_far in (("2024-01-01", 4), ("2024-01-08", 5)):
+        catch_up(job, write_feeds(tmp_path / day, {schemas.CUSTOMERS: [{"received_at": utc(day)}]}))
+        assert len(alerts()) == windows_so_far
+
+
+def test_every_window_over_the_limit_raises_an_alert(spark, warehouse, tmp_path, alerts):
     unscored = [{"received_at": utc("2024-01-01")}]
     source = write_feeds(tmp_path / "feeds", {schemas.CUSTOMERS: unscored})
     assert replay(customers.MissingScoreWindows(warehouse), source, [1]).count() == 4
-    assert alerts() == ["missing_credit_scores"]
+    assert alerts() == ["missing_credit_scores"] * 4
     with pytest.raises(ValueError, match="has run"):
         replay(customers.MissingScoreWindows(warehouse), source)
