@@ -20,9 +20,8 @@ from coverlake.plans.book import Book
 from coverlake.plans.medallion import cleaning, grains
 from coverlake.sources.scratch import materialize
 
-# Signals are logarithms, counted in bins of about 13%. Beyond the last bin all values are alike.
+# Signals are logarithms, counted in bins of about 13%. That bounds the bins of any finite value.
 BINS_PER_UNIT = 8
-LAST_BIN = 200
 
 DESCRIPTION = ("claim_id", "policy_id", "customer_id", "date", "claim_amount", "flagged")
 
@@ -114,9 +113,7 @@ def _claim_facts(book: Book) -> DataFrame:
 
 
 def _bin(signal: Column) -> Column:
-    number = F.round(signal * BINS_PER_UNIT)
-    outermost = F.signum(number) * LAST_BIN
-    return F.when(F.abs(number) > LAST_BIN, outermost).otherwise(number).cast("int")
+    return F.round(signal * BINS_PER_UNIT).cast("int")
 
 
 def _surprise_tables(binned: DataFrame, names: list[str]) -> DataFrame:

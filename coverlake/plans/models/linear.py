@@ -1,20 +1,25 @@
-"""Fit linear and logistic models with MLlib, and hand them back as column expressions.
+"""Fit linear, logistic and Poisson models with MLlib, and hand them back as column expressions.
 
 A fitted model is a handful of numbers, so scoring is plain generated code. Everything that shapes
 it, down to the means that fill gaps, comes from the training rows alone.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Each of a column's commonest labels has its own weight. Rarer and unseen ones share the baseline.
-LABELS_PER_COLUMN = 32
+# Every label is hashed to one of this many weights of its column. Unseen ones get the baseline.
+LABEL_BUCKETS = 2**14
+
+# MLlib's Poisson solver takes 4,096 inputs in all.
+RATE_LABEL_BUCKETS = 2**10
 
 # Just enough shrinkage to keep the fit well defined when inputs are collinear or rows are few.
 SHRINKAGE = 1e-3
@@ -35,7 +40,7 @@ def fit_probability(train: DataFrame, label: Column, features: Features) -> Colu
     if not summary.varies:
         return F.lit(0.5 if summary.mean is None else summary.mean)
     learner = LogisticRegression(regParam=SHRINKAGE)
-    return 1 / (1 + F.exp(-_fit(learner, train, target, _inputs(train, features, summary))))
+    return 1 / (1 + F.exp(-_fit(learner, train, target, features, summary)))
 
 
 def fit_estimate(train: DataFrame, target: Column, features: Features) -> Column:
@@ -44,11 +49,32 @@ def fit_estimate(train: DataFrame, target: Column, features: Features) -> Column
     summary = _summarise(train, target, features)
     if not summary.varies:
         return F.lit(summary.mean).cast("double")
-    learner = LinearRegression(regParam=SHRINKAGE, solver="normal")
-    estimate = _fit(learner, train, target, _inputs(train, features, summary))
+    learner = LinearRegression(regParam=SHRINKAGE)
+    estimate = _fit(learner, train, target, features, summary)
     return F.least(F.greatest(estimate, F.lit(summary.low)), F.lit(summary.high))
 
 
+def fit_rate(train: DataFrame, events: Column, exposure: Column, features: Features) -> Column:
+    """Expected ``events`` per unit of ``exposure``, by Poisson regression; 0 if there are none.
+
+    The rate stays within its range in training, and is scaled so that it explains the training
+    total. A row weighs less the more events it has, so one giant does not decide every weight.
+    """
+    events = events.cast("double")
+    summary = _summarise(train, events / exposure, features)
+    if not summary.varies:
+        return F.lit(summary.mean or 0.0)
+    learner = GeneralizedLinearRegression(
+        family="poisson", offsetCol="_offset", weightCol="_weight", regParam=SHRINKAGE, tol=1e-3
+    )
+    weighted = train.withColumns({"_offset": F.log(exposure), "_weight": 1 / (1 + events)})
+    log_rate = _fit(learner, weighted, events, features, summary)
+    low, high, scale = train.select(
+        F.min(log_rate), F.max(log_rate), F.sum(events) / F.sum(F.exp(log_rate) * exposure)
+    ).first()
+    return scale * F.exp(F.least(F.greatest(log_rate, F.lit(low)), F.lit(high)))
+
+
 def _summarise(train: DataFrame, target: Column, features: Features) -> Row:
     return train.select(
         F.avg(target).alias("mean"),
@@ -61,19 +87,36 @@ def _summarise(train: DataFrame, target: Column, features: Features) -> Row:
     ).first()
 
 
-def _inputs(train: DataFrame, features: Features, summary: Row) -> list[Column]:
-    """Each number with its mean in the gaps, a flag for those gaps, and a flag per common label."""
-    inputs = []
-    for number, mean in zip(features.numbers, summary.means):
-        inputs += [F.coalesce(number, F.lit(mean)), number.isNull()]
-    for name in features.labels:
-        counts = train.groupBy(name).count().dropna().orderBy(F.desc("count"), name)
-        inputs += [F.col(name).eqNullSafe(row[name]) for row in counts.take(LABELS_PER_COLUMN)]
-    return [value.cast("double") for value in inputs]
+def _fit(learner, train: DataFrame, target: Column, features: Features, summary: Row) -> Column:
+    """The linear predictor over each number (its mean in gaps), a flag for the gaps, and labels."""
+    numbers = [
+        value.cast("double")
+        for number, mean in zip(features.numbers, summary.means)
+        for value in (F.coalesce(number, F.lit(mean)), number.isNull())
+    ]
+    inputs = [f"_number_{position}" for position in range(len(numbers))]
+    rows = train.withColumns({**dict(zip(inputs, numbers)), "label": target})
+
+    size = RATE_LABEL_BUCKETS if isinstance(learner, GeneralizedLinearRegression) else LABEL_BUCKETS
+    buckets = [F.pmod(F.hash(name), F.lit(size)) for name in features.labels]
+    in_use = train.select([F.sort_array(F.collect_set(b)) for b in buckets]).first()
+    for name, bucket, used in zip(features.labels, buckets, in_use):
+        # Only the buckets that training fills become inputs, which keeps the solver's matrix small.
+        slot = _looked_up(np.searchsorted(used, np.arange(size)), bucket)
+        known_size = {"ml_attr": {"type": "nominal", "num_vals": len(used) + 1}}
+        rows = rows.select("*", slot.alias(f"_slot_{name}", metadata=known_size))
+        inputs.append(f"_flags_{name}")
+        rows = OneHotEncoder(inputCol=f"_slot_{name}", outputCol=inputs[-1]).fit(rows).transform(rows)
+
+    model = learner.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(rows))
+    ends = np.cumsum([len(numbers), *map(len, in_use)])
+    number_weights, *label_weights = np.split(model.coefficients.toArray(), ends)
+    terms = [number * float(weight) for number, weight in zip(numbers, number_weights)]
+    for bucket, used, weights in zip(buckets, in_use, label_weights):
+        terms.append(_looked_up(np.bincount(used, weights, size), bucket))
+    return sum(terms, F.lit(model.intercept))
 
 
-def _fit(learner, train: DataFrame, target: Column, inputs: list[Column]) -> Column:
-    vector = array_to_vector(F.array(*inputs))
-    model = learner.fit(train.select(target.alias("label"), vector.alias("features")))
-    terms = [value * float(weight) for value, weight in zip(inputs, model.coefficients.toArray())]
-    return sum(terms, F.lit(model.intercept))
+def _looked_up(values: np.ndarray, position: Column) -> Column:
+    """``values[position]``. As JSON, the values reach Spark in one call and not in one each."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")[position]

@@ -29,18 +29,10 @@ def investigation_model(
 ) -> DataFrame:
     """Learn which claims need investigation, and score all of them, also those without a flag."""
     book = Book(spark, source)
-    policies = lookup(
-        book.policies("customer_id", *POLICY_COLUMNS),
-        book.customers(*CUSTOMER_COLUMNS),
-        "customer_id",
-    )
     claims = book.claims("policy_id", "claim_amount", "date", "investigation_required")
     labelled = claims.withColumnRenamed("investigation_required", "label")
-    cases = lookup(labelled, policies, "policy_id")
-    features = Features(
-        [F.log("claim_amount"), *_policy_sizes(), _credit_score(), *_age_and_history()],
-        ["policy_type", "risk_profile"],
-    )
+    cases = lookup(labelled, policies_with_owners(book), "policy_id")
+    features = risk_features(F.log("claim_amount"))
     scored = _classify(cases, _split_by_day("date", first_test_day), features)
     return scored.select("claim_id", "split", "label", "probability")
 
@@ -97,6 +89,20 @@ def credit_score_imputation(spark: SparkSession, source: str) -> DataFrame:
     return customers.select("customer_id", "split", "credit_score", predicted)
 
 
+def policies_with_owners(book: Book) -> DataFrame:
+    """Each current policy with the columns that :func:`risk_features` reads."""
+    policies = book.policies("customer_id", *POLICY_COLUMNS)
+    return lookup(policies, book.customers(*CUSTOMER_COLUMNS), "customer_id")
+
+
+def risk_features(*further: Column) -> Features:
+    """What a policy and its owner say about the risk, after any ``further`` numbers."""
+    return Features(
+        [*further, *_policy_sizes(), _credit_score(), *_age_and_history()],
+        ["policy_type", "risk_profile"],
+    )
+
+
 def _classify(cases: DataFrame, split: Column, features: Features) -> DataFrame:
     label = F.col("label")
     cases = materialize(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverlake import schemas
 from coverlake.plans.models import predictions
 from coverlake.plans.models.anomalies import claim_anomaly_scores
+from coverlake.plans.models.frequency import claim_frequency_model
 from coverlake.plans.models.linear import Features, fit_estimate, fit_probability
 from coverlake.plans.models.segments import DIMENSIONS, customer_segments
 from tests.support import tuples, write_feeds
@@ -162,3 +163,38 @@ def test_unusual_claims_are_flagged_more_often_than_others(spark, medium):
     rows = claim_anomaly_scores(spark, medium).toArrow().to_pandas()
     unusual = rows["anomaly_rank"] <= len(rows) / 10
     assert rows["flagged"][unusual].mean() > 1.3 * rows["flagged"][~unusual].mean()
+
+
+def test_the_rarest_of_many_labels_has_its_own_weight(spark):
+    rows = [(f"kind {n}", 0.0, 10.0 * (n == 39)) for n in range(40) for _ in range(45 - n)]
+    train = spark.createDataFrame(rows, "kind string, size double, cost double")
+    estimate = fit_estimate(train, F.col("cost"), Features([F.col("size")], ["kind"]))
+    found = dict(train.select("kind", estimate).collect())
+    assert (found["kind 38"], found["kind 39"]) == pytest.approx((0, 10), abs=0.1)
+
+
+def test_expected_claims_explain_the_total_and_rank_next_years_policies(spark, large):
+    train, test = splits(claim_frequency_model(spark, large))
+    assert train["expected_claims"].sum() == pytest.approx(train["claims"].sum())
+    assert area_under_curve(test["claims"] > 0, test["expected_claims"]) >= 0.70
+
+
+def test_only_covered_days_and_their_claims_count_for_frequency(spark, tmp_path):
+    spans = [("2024-12-01", "2024-12-10"), ("2024-12-05", "2024-12-12"), ("2024-12-30", None)]
+    term = {"customer_id": "C", "policy_id": "P", "src_transaction_date": "2024-06-01"}
+    days = ["2024-12-12", "2024-12-13", "2024-12-31", "2025-03-01", None]
+    tables = {
+        schemas.POLICIES: [{"policy_id": "P", "customer_id": "C", "policy_type": "Home"}],
+        schemas.RELATIONS: [term | {"start_date": start, "end_date": end} for start, end in spans],
+        schemas.CLAIMS: [{"claim_id": str(day), "policy_id": "P", "date": day} for day in days],
+    }
+    found = claim_frequency_model(spark, write_feeds(tmp_path, tables))
+    assert tuples(found) == [
+        ("P", 2024, "train", 14, 2, pytest.approx(2)),
+        ("P", 2025, "test", 365, 1, pytest.approx(365 / 7)),
+    ]
+
+
+def test_frequency_is_finite_on_odd_and_empty_feeds(spark, odd, empty):
+    assert all(0 <= row.expected_claims < 1e9 for row in claim_frequency_model(spark, odd).collect())
+    assert claim_frequency_model(spark, empty).isEmpty()
