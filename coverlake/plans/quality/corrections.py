@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coverlake import schemas
 from coverlake.functions.dates import day_literal, whole_years
-from coverlake.functions.parsing import PER_MONTH, THOUSANDS, parse_money_as_meant
+from coverlake.functions.parsing import money_factors, parse_money_as_meant
 from coverlake.functions.repairs import PLACEHOLDER_BIRTH_DATE
 from coverlake.functions.text import tidy_id
 from coverlake.operators.joins import lookup
@@ -19,7 +19,8 @@ from coverlake.plans.quality.integrity import OWNERS, orphan_keys
 def policy_money_misreadings(spark: SparkSession, source: str) -> DataFrame:
     """List the premiums and coverages that silver misreads because it discards their letters.
 
-    Silver turns '$50K' into 50 and '$100/month' into a yearly 100, and no null gives that away.
+    Silver turns '$50K' into 50 and '$100/month' into a yearly 100, and no null gives that away. An
+    amount in a unit that is not known is listed too, without a ``meant_value``.
     """
     text, silver_value, meant = F.col("staged_text"), F.col("silver_value"), F.col("meant_value")
     parsed = cleaning.parsed_policy_columns()
@@ -32,16 +33,19 @@ def policy_money_misreadings(spark: SparkSession, source: str) -> DataFrame:
         }
         for name in ("premium", "coverage_amount")
     )
+    _, multiplier, payments = money_factors(text)
     cause = (
-        F.when(silver_value.isNull(), "unread")
-        .when(text.contains(PER_MONTH), "per_month")
-        .when(text.contains(THOUSANDS), "thousands")
-        .otherwise("exponent")
+        F.when(meant.isNull(), "unknown_unit")
+        .when(silver_value.isNull(), "unread")
+        .when(payments > 1, "period")
+        .when(multiplier > 1, "multiplier")
+        .when(text.rlike("[0-9.][eE][+-]?[0-9]"), "exponent")
+        .otherwise("currency_mark")
     )
     return (
         passing(Book(spark, source).staged(schemas.POLICIES), cleaning.policy_rules())
         .select("policy_id", amounts)
-        .where(meant.isNotNull() & ~silver_value.eqNullSafe(meant))
+        .where(text.rlike("[0-9]") & (meant.isNull() | ~silver_value.eqNullSafe(meant)))
         .groupBy("policy_id", "column_name", text, silver_value, meant, cause.alias("cause"))
         .agg(F.count("*").alias("silver_rows"))
     )

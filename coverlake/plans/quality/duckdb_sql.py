@@ -292,24 +292,34 @@ CUSTOMER_SOURCE_CONFLICTS = over_views(
     )
 )
 
-_UNGROUPED_MONEY = unpadded("replace(staged_text, ',', '')")
-_BARE_MONEY = (
-    f"regexp_replace(regexp_replace({_UNGROUPED_MONEY}, "
-    r"'^(\$|USD|Rs\.|₹) ?', ''), 'K?( (\$|USD|Rs\.|₹))?(/yr|/year| p\.a\.|/month)?$', '')"
-)
-POLICY_MONEY_MISREADINGS = f"""
-    SELECT *, count(*) AS silver_rows FROM (
+_UNGROUPED_MONEY = unpadded("replace(replace(lower(staged_text), ',', ''), '-$', '-')")
+_MARK = r"(\$|usd|rs\.?|inr|₹)"
+_SIZE = "(k|thousand|lakhs?|million|m|crores?)"
+POLICY_MONEY_MISREADINGS = rf"""
+    WITH parts AS (
         SELECT policy_id, column_name, staged_text,
-            {money_with_units("staged_text")} AS silver_value,
-            {number(_BARE_MONEY)} * if(staged_text LIKE '%K%', 1000, 1)
-                * if(staged_text LIKE '%/month%', 12, 1) AS meant_value,
-            CASE WHEN silver_value IS NULL THEN 'unread'
-                WHEN staged_text LIKE '%/month%' THEN 'per_month'
-                WHEN staged_text LIKE '%K%' THEN 'thousands' ELSE 'exponent' END AS cause
+            regexp_replace({_UNGROUPED_MONEY}, '^{_MARK} ?', '') AS unmarked,
+            regexp_replace(unmarked, '( ?{_MARK})? ?(/yr|/year|p\.a\.|/quarter|/mo|/month)?$', '')
+                AS sized,
+            regexp_replace(sized, ' ?{_SIZE}$', '') AS digits,
+            CASE left(regexp_extract(sized, '{_SIZE}$'), 1) WHEN 'k' THEN 1e3 WHEN 't' THEN 1e3
+                WHEN 'l' THEN 1e5 WHEN 'm' THEN 1e6 WHEN 'c' THEN 1e7 ELSE 1 END AS multiplier,
+            CASE WHEN unmarked LIKE '%/mo%' THEN 12 WHEN unmarked LIKE '%/quarter' THEN 4 ELSE 1 END
+                AS payments
         FROM (UNPIVOT policies_staging ON premium, coverage_amount
             INTO NAME column_name VALUE staged_text)
-        WHERE policy_id || customer_id || policy_type IS NOT NULL)
-    WHERE isfinite(meant_value) AND silver_value IS DISTINCT FROM meant_value GROUP BY ALL"""
+        WHERE policy_id || customer_id || policy_type IS NOT NULL
+            AND regexp_matches(staged_text, '[0-9]'))
+    SELECT *, count(*) AS silver_rows FROM (
+        SELECT policy_id, column_name, staged_text,
+            {money_with_units("staged_text")} AS silver_value,
+            list_filter([{number("digits")} * multiplier * payments], lambda x: isfinite(x))[1]
+                AS meant_value,
+            CASE WHEN meant_value IS NULL THEN 'unknown_unit' WHEN silver_value IS NULL THEN 'unread'
+                WHEN payments > 1 THEN 'period' WHEN multiplier > 1 THEN 'multiplier'
+                WHEN digits LIKE '%e%' THEN 'exponent' ELSE 'currency_mark' END AS cause
+        FROM parts)
+    WHERE meant_value IS NULL OR silver_value IS DISTINCT FROM meant_value GROUP BY ALL"""
 
 
 def _tidy(text: str) -> str:

@@ -9,7 +9,6 @@ from coverlake import schemas
 from coverlake.functions.dates import day_literal
 from coverlake.functions.measures import total
 from coverlake.operators.joins import lookup
-from coverlake.operators.reshape import one_row_each
 from coverlake.operators.timelines import as_of, assign_periods, covering, merge_intervals, open_end
 from coverlake.plans.book import CLOSING_DAY, Book
 from coverlake.plans.medallion import cleaning, grains
@@ -71,27 +70,25 @@ def policy_renewal_rates(
     last_day: date = CLOSING_DAY,
     grace_days: int = 30,
 ) -> DataFrame:
-    """Report by month and policy type how many expiries were followed by cover within 30 days.
+    """Report by month and policy type how many expiries were renewed within 30 days.
 
-    A policy's terms that end on one day are one expiry. Expiries whose grace is not over by
-    ``last_day`` are left out, as they would count as lost too early.
+    A renewal is a later term that begins within the grace before or after the expiry, and reaches
+    further. While another term that began earlier than that still runs, the policy does not expire.
+    Expiries whose grace is not over by ``last_day`` are left out, as they would count as lost too
+    early.
     """
-    book, day = Book(spark, source), F.col("day")
-    edges = one_row_each(
-        [
-            {"day": F.col("start_date"), "covers_to": F.col("end_date"), "expires": False},
-            {"day": F.col("end_date"), "covers_to": F.col("end_date"), "expires": True},
-        ]
-    )
-    by_day = Window.partitionBy("policy_id").orderBy(F.unix_date(day))
-    reach = F.max("covers_to").over(by_day.rangeBetween(Window.unboundedPreceding, grace_days))
+    book, day = Book(spark, source), F.col("end_date")
+    by_start = Window.partitionBy("policy_id").orderBy("start_date")
+    reach = F.max(day).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    wait = F.coalesce(F.datediff(F.lead("start_date").over(by_start), day), F.lit(grace_days + 1))
     decided = day.between(day_literal(first_day), F.date_sub(day_literal(last_day), grace_days))
     return (
         covering(book.terms())
-        .select("policy_id", edges)
-        .groupBy("policy_id", day)
-        .agg(F.max("covers_to").alias("covers_to"), F.bool_or("expires").alias("expires"))
-        .withColumn("renewed", reach > day)
+        .groupBy("policy_id", "start_date")
+        .agg(F.max(day).alias("end_date"))
+        .withColumn("extends_cover", F.coalesce(day > reach, F.lit(True)))
+        .where("extends_cover")
+        .withColumns({"expires": wait >= -grace_days, "renewed": wait <= grace_days})
         .where(F.col("expires") & decided)
         .join(book.policies("policy_type", "premium"), "policy_id")
         .groupBy(F.trunc(day, "month").alias("month"), "policy_type")

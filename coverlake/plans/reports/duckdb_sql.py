@@ -1,6 +1,7 @@
 """What the reports return, in DuckDB SQL."""
 
 from coverlake.plans.duckdb_views import DECISION_ORDER, latest, over_views
+from coverlake.plans.incremental.duckdb_sql import CUSTOMER_VERSIONS, versions
 
 CUSTOMER_OVERVIEW = over_views("""
     WITH held AS (SELECT h.customer_id, policy_id, premium, coverage_amount
@@ -177,8 +178,25 @@ POLICY_RENEWAL_RATES = over_views("""
         SELECT DISTINCT policy_id, end_date, EXISTS (
             FROM terms n WHERE n.policy_id = t.policy_id AND n.end_date > t.end_date
                 AND n.start_date <= t.end_date + 30) AS renewed
-        FROM terms t WHERE end_date BETWEEN DATE '2024-01-01' AND DATE '2025-12-01')
+        FROM terms t WHERE end_date BETWEEN DATE '2024-01-01' AND DATE '2025-12-01' AND NOT EXISTS (
+            FROM terms r WHERE r.policy_id = t.policy_id AND r.end_date > t.end_date
+                AND (r.start_date <= t.start_date OR r.start_date < t.end_date - 30)))
     SELECT CAST(date_trunc('month', end_date) AS DATE) AS month, policy_type, count(*) AS expiries,
         count(*) FILTER (renewed) AS renewals, avg(CAST(renewed AS INTEGER)) AS renewal_rate,
         coalesce(sum(premium) FILTER (NOT renewed), 0) AS lost_premium
     FROM expiries JOIN last_policy USING (policy_id) GROUP BY ALL""")
+
+_POLICY_VERSIONS = versions(
+    "silver_policies", "policy_id", "customer_id, policy_type, premium, coverage_amount, status"
+)
+CLAIMS_STAR_SCHEMA = over_views(f"""
+    SELECT claim_id, k.policy_id, date, claim_amount, p.version AS policy_version, p.customer_id,
+        policy_type, coverage_amount, p.status AS policy_status, c.version AS customer_version,
+        state, risk_profile
+    FROM last_claim k
+    LEFT JOIN ({_POLICY_VERSIONS}) p ON p.policy_id = k.policy_id
+        AND date >= if(p.version = 1, DATE '-infinity', p.valid_from)
+        AND date < coalesce(p.valid_to, DATE 'infinity')
+    LEFT JOIN ({CUSTOMER_VERSIONS}) c ON c.customer_id = p.customer_id
+        AND date >= if(c.version = 1, DATE '-infinity', c.valid_from)
+        AND date < coalesce(c.valid_to, DATE 'infinity')""")
