@@ -3,18 +3,34 @@
 from coverlake.plans.identity import duplicates, golden, networks
 from coverlake.plans.incremental import claims as claim_loads
 from coverlake.plans.incremental import history, summary
-from coverlake.plans.medallion import bronze, current, documents, exchange, gold, raw, run, silver
-from coverlake.plans.models import anomalies, predictions, segments
-from coverlake.plans.privacy import exposure, masks
+from coverlake.plans.medallion import (
+    bronze,
+    current,
+    documents,
+    exchange,
+    gold,
+    layers,
+    raw,
+    run,
+    silver,
+)
+from coverlake.plans.models import anomalies, frequency, predictions, segments
+from coverlake.plans.privacy import erasure, exposure, masks
 from coverlake.plans.quality import corrections, integrity, monitoring, profiling, rejects
 from coverlake.plans.reports import claims as claim_reports
-from coverlake.plans.reports import cover, estimates, portfolio
+from coverlake.plans.reports import cover, estimates, portfolio, star
 from coverlake.streaming import claims as claim_streams
 from coverlake.streaming import customers as customer_streams
 from coverlake.streaming import policies as policy_streams
 
 JOBS_BY_SUBJECT = {
-    "The whole flow": (run.medallion_full_run, run.medallion_restart),
+    "The whole flow": (
+        run.medallion_full_run,
+        run.medallion_restart,
+        layers.silver_from_stored_bronze,
+        layers.gold_from_stored_silver,
+        layers.database_layers_run,
+    ),
     "Raw and bronze": (
         raw.raw_typed_load,
         bronze.bronze_stage,
@@ -78,6 +94,7 @@ JOBS_BY_SUBJECT = {
         masks.gold_salted_export,
         exposure.shared_identity_numbers,
         exposure.reidentification_risk,
+        erasure.customer_erasure,
     ),
     "Identity": (
         duplicates.customer_near_duplicates,
@@ -87,6 +104,7 @@ JOBS_BY_SUBJECT = {
         golden.customer_golden_record,
     ),
     "Reports": (
+        star.claims_star_schema,
         portfolio.customer_overview,
         portfolio.premium_claims_rollup,
         portfolio.approval_by_credit_band,
@@ -108,6 +126,7 @@ JOBS_BY_SUBJECT = {
         predictions.investigation_model,
         predictions.approval_model,
         predictions.claim_severity_model,
+        frequency.claim_frequency_model,
         predictions.credit_score_imputation,
         segments.customer_segments,
         anomalies.claim_anomaly_scores,
@@ -125,6 +144,12 @@ JOBS_BY_SUBJECT = {
 
 JOBS = {job.__name__: job for jobs in JOBS_BY_SUBJECT.values() for job in jobs}
 
+# These work on tables that other jobs have stored, and not on the feeds alone.
+FOLLOW_UP_JOBS = {
+    job.__name__: job
+    for job in (gold.rebuild_gold_claims, gold.rebuild_gold_summary, erasure.erase_due_customers)
+}
+
 STREAMS = {
     stream.name: stream
     for stream in (

@@ -9,7 +9,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverlake.catalog import JOBS, JOBS_BY_SUBJECT, STREAMS
+from coverlake.catalog import FOLLOW_UP_JOBS, JOBS, JOBS_BY_SUBJECT, STREAMS
 from coverlake.plans.book import Book
 from coverlake.plans.incremental.delivery import take_delivery
 from coverlake.session import build_session
@@ -19,7 +19,8 @@ from coverlake.sources.locations import open_target, open_warehouse, publish
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     if options.command == "list":
-        for subject, jobs in JOBS_BY_SUBJECT.items():
+        subjects = JOBS_BY_SUBJECT | {"On stored tables": FOLLOW_UP_JOBS.values()}
+        for subject, jobs in subjects.items():
             print(subject, *[f"  {job.__name__:34}{_purpose(job)}" for job in jobs], sep="\n")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = JOBS[options.name]
+    job = (JOBS | FOLLOW_UP_JOBS)[options.name]
     result = job(spark, **_chosen(job, options))
     if options.save_result:
         result = publish(result, f"{options.name}_result", options.save_result)
@@ -53,7 +54,7 @@ def _show_table(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _list_obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
-    for path in open_warehouse(spark, options.output).table(options.table).obsolete_paths():
+    for path in open_warehouse(spark, options.output).obsolete_paths(options.table):
         print(path)
 
 
@@ -77,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs = commands.add_parser("run", help="run a job")
     jobs = jobs.add_subparsers(dest="name", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in (JOBS | FOLLOW_UP_JOBS).items():
         command = add(jobs, name, _purpose(job), _run_job)
         command.add_argument("--save-result", metavar="LOCATION", help=f"store as {name}_result")
         for parameter in _parameters(job):

@@ -1,6 +1,7 @@
 """What the privacy jobs return, in DuckDB SQL."""
 
-from coverlake.plans.duckdb_views import over_views, union_all
+from coverlake.plans.duckdb_views import over_views, trim, union_all
+from coverlake.schemas import TEXT_COLUMNS
 
 CUSTOMER_MIDDLE_MASK = """
     SELECT customer_id,
@@ -43,3 +44,33 @@ REIDENTIFICATION_RISK = over_views(
         }.items()
     )
 )
+
+
+def _folded(text: str) -> str:
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return f"translate({trim(text)}, '{letters}', '{letters.upper()}')"
+
+
+_SIGHTINGS = union_all(
+    f"SELECT {_folded('customer_id')} AS customer, received_at FROM {feed}"
+    for feed, columns in TEXT_COLUMNS.items()
+    if "customer_id" in columns
+)
+_STORED_ROWS = {
+    **{f"{feed}_with_ts": feed for feed in TEXT_COLUMNS},
+    **{table: table for table in (f"silver_{f.removesuffix('_staging')}" for f in TEXT_COLUMNS)},
+    "gold_customer_policy_claim": "gold_claims",
+    "gold_customer_policy_summary": "gold_summary",
+}
+_ERASED = union_all(
+    f"""SELECT '{table}' AS table_name, count(*) AS rows_before, count(customer) AS erased_rows,
+        count(DISTINCT customer) AS erased_customers, rows_before - erased_rows AS rows_after
+    FROM {rows} LEFT JOIN due
+        ON customer = {_folded("''" if "claims" in table else "customer_id")}"""
+    for table, rows in _STORED_ROWS.items()
+)
+CUSTOMER_ERASURE = over_views(f"""
+    WITH due AS (
+        SELECT customer FROM ({_SIGHTINGS}) WHERE customer <> '' GROUP BY customer
+        HAVING count(*) = count(*) FILTER (epoch(received_at) < epoch(DATE '2023-01-01')))
+    FROM ({_ERASED})""")

@@ -10,9 +10,6 @@ from coverlake.plans.book import Book
 from coverlake.plans.medallion import gold
 from coverlake.sources.locations import publish
 
-# Good for trial runs only: anyone who knows the salt can find the numbers again.
-EXAMPLE_SALT = "example-salt"
-
 
 def customer_middle_mask(spark: SparkSession, source: str) -> DataFrame:
     """Mask the middle of identity numbers, and flag those whose length leaves them readable."""
@@ -64,10 +61,9 @@ def salted_export_rows(book: Book, salt: str) -> DataFrame:
 def gold_salted_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export the gold summary for analysts, with salted tokens in place of all that identifies.
 
-    The salt comes from the settings. Only a trial run, without an ``output``, may go without one.
+    The salt comes from the settings. Keep it secret: with it, the numbers can be found again.
     """
     salt = settings.TOKEN_SALT.get(spark)
-    if output and not salt:
+    if not salt:
         raise RuntimeError(f"set {settings.TOKEN_SALT} before exporting")
-    rows = salted_export_rows(Book(spark, source), salt or EXAMPLE_SALT)
-    return publish(rows, "gold_salted_export", output)
+    return publish(salted_export_rows(Book(spark, source), salt), "gold_salted_export", output)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from coverlake import settings
 from coverlake.session import build_session
 from coverlake.sources.locations import open_warehouse
 from coverlake.sources.tables import Warehouse
@@ -26,6 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # Made up for the tests.
+            settings.TOKEN_SALT.key: "example-salt",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.codegen.cache.maxEntries": "1000",
@@ -67,6 +70,8 @@ def alerts(caplog) -> Callable[[], list[str]]:
 
 
 def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

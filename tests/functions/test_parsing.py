@@ -30,7 +30,8 @@ CASES = {
         ["Rs. 90", "TBD", "₹5", "1 200"],
     ),
     parsing.parse_flag: (
-        {**dict.fromkeys(parsing.YES_WORDS, True), **dict.fromkeys(parsing.NO_WORDS, False)},
+        dict.fromkeys(["Yes", "Y", "True", "1"], True)
+        | dict.fromkeys(["No", "N", "False", "0"], False),
         ["yes", "Y ", "TRUE", "Maybe"],
     ),
 }

@@ -3,16 +3,17 @@
 import logging
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from coverlake import schemas, settings
 from coverlake.plans.book import Book
-from coverlake.plans.medallion import bronze, documents, gold, run, silver
-from coverlake.plans.privacy import masks
-from coverlake.plans.quality import rejects
+from coverlake.plans.medallion import bronze, documents, exchange, gold, run, silver
+from coverlake.plans.privacy import erasure, masks
+from coverlake.plans.quality import monitoring, rejects
 from coverlake.sources.database import Database
 from coverlake.sources.locations import open_warehouse
-from tests.support import files_in, plan_of, records, sha256, tuples, write_feeds
+from tests.support import files_in, plan_of, records, sha256, tuples, utc, write_feeds
 
 DAY = {"src_transaction_date": "2024-06-01"}
 PROFILE = {"name": " ana LEE", "dob": "1980-05-05", "age": "44", "risk_profile": "Low", **DAY}
@@ -67,6 +68,65 @@ def test_the_summary_repairs_and_masks_and_alerts_before_the_default(spark, hous
     assert alerts() == ["heavy_claimants", "missing_credit_scores"]
 
 
+@pytest.mark.parametrize(
+    "job, alert",
+    [
+        (monitoring.credit_score_null_alert, "missing_credit_scores"),
+        (monitoring.heavy_claimants, "heavy_claimants"),
+    ],
+)
+def test_a_monitor_alerts_only_over_its_limit(spark, household, empty, alerts, job, alert):
+    job(spark, empty).collect()
+    assert alerts() == []
+    job(spark, household).collect()
+    assert set(alerts()) == {alert}
+
+
+def test_gold_follows_stored_silver_and_stops_if_a_table_is_missing(spark, household, tmp_path):
+    def store(job: silver.SilverJob, folder: str) -> None:
+        rows = job.rows(spark, household).replace(1200.0, 7.0)
+        rows.toDF(*map(str.upper, rows.columns)).write.parquet(str(tmp_path / folder / job.table))
+
+    output = tmp_path / "gold"
+    for job in silver.JOBS[1:]:
+        store(job, "silver")
+    with pytest.raises(FileNotFoundError, match=silver.JOBS[0].table):
+        gold.rebuild_gold_summary(spark, str(tmp_path / "silver"), str(output))
+    assert not files_in(output)
+
+    store(silver.JOBS[0], "silver")
+    summary = gold.rebuild_gold_summary(spark, str(tmp_path / "silver"), str(output))
+    assert summary.where("policy_id = 'P1'").first().premium == 7
+
+
+def test_a_second_handover_leaves_one_set_of_csv_files(spark, household, tmp_path):
+    for _ in range(2):
+        exchange.customer_csv_handover(spark, household, str(tmp_path / "out"))
+    assert spark.read.csv(str(tmp_path / "out/csv/silver_customer"), header=True).count() == 2
+    assert len({path.parent for path in (tmp_path / "out").rglob("*.csv")}) == 1
+
+
+def test_erasure_leaves_no_trace_and_changes_nothing_else(spark, tmp_path, alerts):
+    seen = {" gone": "2022-12-31 23:59:59", "GONE": "2020-01-01", "back": "2020-01-01"}
+    person = {"credit_score": "700", **PROFILE}
+    tables = {
+        schemas.CUSTOMERS: [person | {"customer_id": c, "received_at": utc(seen[c])} for c in seen],
+        schemas.POLICIES: [{"customer_id": "Back ", "received_at": None}],
+    }
+    source, output = write_feeds(tmp_path / "feeds", tables), tmp_path / "lake"
+    run.medallion_full_run(spark, source, str(output))
+    lake = open_warehouse(spark, str(output))
+    staying = tuples(lake.read(gold.SUMMARY_TABLE).where("customer_id = 'back'"))
+
+    report = erasure.erase_due_customers(spark, source, str(output))
+    assert tuples(report.where("erased_rows > 0").drop("table_name")) == [(3, 2, 1, 1)] * 4
+    assert tuples(lake.read(gold.SUMMARY_TABLE)) == staying
+    for path in files_in(output):
+        assert "gone" not in str(pq.read_table(path).to_pylist()).lower()
+    assert erasure.erase_due_customers(spark, source, str(output)).where("erased_rows > 0").isEmpty()
+    assert lake.count(erasure.LOG_TABLE) == 32 and not alerts()
+
+
 def test_a_failed_job_stops_gold_and_the_next_attempt_builds_only_the_rest(
     spark, household, tmp_path, alerts
 ):
@@ -142,7 +202,7 @@ def test_documents_that_are_no_objects_are_set_aside_unchanged(spark, tmp_path):
     documents.identity_json_flatten(spark, source, str(tmp_path / "lake"))
 
     lake = open_warehouse(spark, str(tmp_path / "lake"))
-    flat = lake.read(bronze.bronze_name(schemas.RAW_IDENTITIES)).select("id", "customer_id")
+    flat = lake.read(schemas.bronze_name(schemas.RAW_IDENTITIES)).select("id", "customer_id")
     aside = lake.read(documents.UNREADABLE_IDENTITIES).select("id", "data")
     assert (tuples(flat), tuples(aside)) == ([(0, "C1")], [(1, "[1, 2"), (2, None)])
 
@@ -154,8 +214,12 @@ def test_quarantine_and_silver_account_for_every_row(spark, odd, tmp_path):
     assert rejected + passed == spark.read.parquet(f"{odd}/{schemas.CUSTOMERS}.parquet").count()
 
 
-def test_an_export_needs_a_salt_and_never_shows_it(spark, household, configure, tmp_path):
+def test_an_export_needs_a_salt_and_never_shows_it(
+    spark, household, configure, tmp_path, monkeypatch
+):
     output = tmp_path / "export"
+    configure(settings.TOKEN_SALT.key, "")
+    monkeypatch.delenv(settings.TOKEN_SALT.variable, raising=False)
     with pytest.raises(RuntimeError, match=settings.TOKEN_SALT.variable):
         masks.gold_salted_export(spark, household, str(output))
 

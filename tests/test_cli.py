@@ -6,7 +6,8 @@ from coverlake import schemas
 from coverlake.catalog import JOBS
 from coverlake.cli import main
 from coverlake.plans.incremental.duckdb_sql import CLAIMS_UPSERT
-from tests.support import assert_matches_sql
+from coverlake.plans.medallion.duckdb_sql import MEDALLION_FULL_RUN
+from tests.support import assert_matches_sql, files_in, run_sql
 
 
 def test_list_names_every_job(capsys):
@@ -26,12 +27,30 @@ def test_a_job_takes_its_parameters_as_options(small, warehouse, capsys):
 
 
 def test_obsolete_lists_the_folder_of_a_replaced_version(spark, warehouse, capsys):
-    warehouse.replace("numbers", spark.range(1))
-    first_file = warehouse.read("numbers").inputFiles()[0]
+    spark.range(1).write.parquet(f"{warehouse.folder.path}/numbers")
     warehouse.replace("numbers", spark.range(2))
     main(["obsolete", "numbers", "--output", warehouse.folder.path])
     (listed,) = capsys.readouterr().out.split()
-    assert listed in first_file
+    assert spark.read.parquet(listed).count() == 1
+
+
+def test_separate_commands_build_each_layer_from_the_one_before(spark, small, tmp_path):
+    bronze, silver, gold = (tmp_path / layer for layer in ("bronze", "silver", "gold"))
+
+    def run(job: str, source, output) -> None:
+        main(["run", job, "--source", str(source), "--output", str(output), "--show=0"])
+
+    run("bronze_stage", small, bronze)
+    for table in schemas.SILVER:
+        run(table, bronze, silver)
+    silver_files = files_in(silver)
+    run("rebuild_gold_claims", silver, gold)
+    run("rebuild_gold_summary", silver, gold)
+
+    assert files_in(silver) == silver_files
+    for table in run_sql(MEDALLION_FULL_RUN, small):
+        stored = spark.read.parquet(str(tmp_path / table["layer"] / table["table_name"]))
+        assert stored.count() == table["rows_written"]
 
 
 def test_a_delivery_reaches_the_tables_kept_load_by_load(small, warehouse):
