@@ -170,13 +170,13 @@ def _rendered(part: dict, states: list[int], costs: Costs, template: Template) -
         return markup.removeprefix(template.closing) if state == START else markup
 
     for given, content, state, role in zip(part["roles"], part["texts"], states, states[1:]):
-        inserted = automaton.inserted_before(state, role)
-        text += template.joint if role == state else openings(state, (*inserted, role))
+        merged, inserted = costs.placement(state, role)
+        text += template.joint if merged else openings(state, (*inserted, role))
         if role == ASSISTANT and content:
             spans.append({"start": len(text), "end": len(text) + len(content)})
         text += content
         counts.update(
-            n_merged=role == state,
+            n_merged=merged,
             n_relabelled=role != given,
             n_inserted=len(inserted),
             repair_cost=costs.turn_matrices[given, state, role],

@@ -24,8 +24,8 @@ NEXT_ROLES = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSIST
 
 
 def inserted_before(state: int, role: int) -> tuple[int, ...] | None:
-    """The empty turns needed before ``role`` can open a turn or go on with one; None if it cannot."""
-    if role == state or role in NEXT_ROLES[state]:
+    """The empty turns needed before ``role`` can open a turn; None if it never can."""
+    if role in NEXT_ROLES[state]:
         return ()
     return next(((via,) for via in NEXT_ROLES[state] if role in NEXT_ROLES[via]), None)
 
@@ -43,14 +43,22 @@ class Costs:
     relabel: int = 6
     label_unknown: int = 1
 
+    def placement(self, state: int, role: int) -> tuple[bool, tuple[int, ...] | None]:
+        """Whether a turn of this role is best merged into the last, or else the turns to insert."""
+        inserted = inserted_before(state, role)
+        if role == state and (inserted is None or self.merge <= self.insert * len(inserted)):
+            return True, ()
+        return False, inserted
+
     @cached_property
     def turn_matrices(self) -> np.ndarray:
         """``[given role, state before, state after]``: the cost of one turn."""
         costs = np.full((UNKNOWN + 1, len(STATES), len(STATES)), np.inf)
         for given, state, role in np.ndindex(UNKNOWN + 1, len(STATES), len(ROLES)):
-            if (inserted := inserted_before(state, role)) is not None:
+            merged, inserted = self.placement(state, role)
+            if inserted is not None:
                 naming = self.label_unknown if given == UNKNOWN else self.relabel * (given != role)
-                placing = self.merge * (role == state) + self.insert * len(inserted)
+                placing = self.merge * merged + self.insert * len(inserted)
                 costs[given, state, role] = naming + placing
         return costs
 
