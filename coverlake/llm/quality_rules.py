@@ -56,15 +56,21 @@ class Rules:
     least_log_ratio: float = -0.25
 
 
+def with_ids_in(docs: DataFrame, ids: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``ids``. Up to ``broadcast_ids``, no text is shuffled."""
+    ids = ids.select("doc_id").distinct()
+    return docs.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", "left_semi")
+
+
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """The log-likelihood ratio of each bucket, from all texts of both tables.
 
-    Without trusted text all ratios are zero. Only ``buckets`` counts per table are collected.
+    The raw counts are scaled to the size of the trusted text, and without any all ratios are zero.
+    Only ``buckets`` counts per table are collected.
     """
     target, source = run_together(raw.sparkSession, partial(_bucket_counts, buckets), [trusted, raw])
-    raw_shares = (source + 1) / (source.sum() + buckets)
-    prior = PRIOR_PER_BUCKET * buckets
-    return np.log((target + prior * raw_shares) / (target.sum() + prior) / raw_shares)
+    expected = source * target.sum() / max(source.sum(), 1)
+    return np.log((target + PRIOR_PER_BUCKET) / (expected + PRIOR_PER_BUCKET))
 
 
 def apply_rules(docs: DataFrame, log_ratios: np.ndarray, rules: Rules = Rules()) -> DataFrame:
