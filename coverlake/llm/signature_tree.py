@@ -15,7 +15,8 @@ import numpy as np
 from coverlake.llm import arrays
 
 FAN_OUT = 4
-BITS_PER_TOKEN = 16
+BITS_PER_TOKEN = 64
+PAIRS_PER_STEP = 1_024
 
 # Memory for the leaves' bitmaps, and for the pairs of bitmaps compared in one step.
 TREE_BITS = 2**28
@@ -82,7 +83,7 @@ class SignatureTree:
         self._levels = [Nodes.leaves(self._offsets, self._codes, sizes, bits)]
         while len(self._levels[-1].bitmaps) > 1:
             self._levels.append(self._levels[-1].parents())
-        self._pairs_per_step = max(STEP_BITS // max(bits, 2048), 1)
+        self._pairs_per_step = min(STEP_BITS // bits + 1, PAIRS_PER_STEP)
 
     def links(
         self, percent: int, groups: np.ndarray | None = None
