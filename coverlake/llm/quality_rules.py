@@ -28,8 +28,11 @@ from coverlake.session import run_together
 
 BUCKETS = 2**16
 
-# The trusted counts start from this many n-grams per bucket, distributed like the raw ones. So
-# little trusted text gives ratios near zero, and not a verdict against all that it happens to lack.
+# A hash table of this many ids takes about 250 MB.
+BROADCAST_IDS = 5_000_000
+
+# Both multinomials get this many extra n-grams in every bucket. So a bucket of which the trusted
+# text could hold only a few has a ratio near zero, and not a verdict against all that it lacks.
 PRIOR_PER_BUCKET = 4
 
 _SPACE, _LETTER, _PUNCTUATION = range(3)

@@ -124,8 +124,7 @@ def with_quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def with_rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the rules' measures and ``kept``, trusting the documents that are labelled as good."""
-    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
-    trusted = docs.join(good, "doc_id", "left_semi")
+    trusted = quality_rules.with_ids_in(docs, labels.where(F.col("quality") == 1))
     return quality_rules.apply_rules(docs, quality_rules.fit_log_ratios(trusted, docs))
 
 
