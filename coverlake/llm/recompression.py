@@ -17,9 +17,6 @@ import numpy as np
 from coverlake.llm import arrays
 from coverlake.llm.words import HASH_BASE
 
-# A symbol's rank is its length in words, in this many top bits, and then its name.
-_LENGTH_BITS = 8
-
 
 class Symbols(NamedTuple):
     names: np.ndarray
@@ -34,13 +31,14 @@ class Symbols(NamedTuple):
 def top_symbols(words: np.ndarray, width: int) -> np.ndarray:
     """For the ``width`` words from each position on, the name of their longest interior symbol.
 
-    ``words`` holds 64-bit names. The result depends on the words of the window alone.
+    ``words`` holds 64-bit names. The result depends on the words of the window alone. Of equally
+    long symbols, the one with the shortest context wins, since it serves the most windows.
     """
     made = Symbols(*map(np.concatenate, zip(*_new_symbols(words, rounds=width.bit_length()))))
-    lengths = np.minimum(made.lengths, 2**_LENGTH_BITS - 1).astype(np.uint64)
-    ranks = lengths << (64 - _LENGTH_BITS) | made.names >> _LENGTH_BITS
-    first_windows = np.maximum(made.context_ends - width, 0)
-    return arrays.mix(_highest(len(words), first_windows, made.context_starts + 1, ranks, width))
+    first_windows, end_windows = made.context_ends - width, made.context_starts + 1
+    lengths, served = np.clip([made.lengths, end_windows - first_windows], 0, 255).astype(np.uint64)
+    ranks = lengths << 56 | served << 48 | made.names >> 16
+    return arrays.mix(_highest(len(words), np.maximum(first_windows, 0), end_windows, ranks, width))
 
 
 def _new_symbols(words: np.ndarray, rounds: int) -> Iterator[Symbols]:

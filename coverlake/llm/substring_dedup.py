@@ -27,6 +27,7 @@ BLOCK_BYTES = 4 * 2**20
 
 # The windows of a symbol that occurs more often than this are dealt by their whole content.
 CROWDED_SYMBOL = 2_000
+NEARBY_WINDOWS = 256
 
 # Passages overlap, so a block can send several times its size.
 BUCKETS_PER_BLOCK = 2
@@ -65,28 +66,27 @@ def remove_repeats(
     return blocks.with_input_names(result)
 
 
-def _window_symbols(width: int, docs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The occurrences of top symbols in a block, and how many consecutive windows each covers.
+def _window_symbols(width: int, words: Words) -> np.ndarray:
+    return top_symbols(words.hashes, width)[words.windows(width)]
 
-    In periodic text, equal windows can follow each other under one symbol. So a window opens a new
-    occurrence whenever it may equal an earlier one of the same.
+
+def _symbol_occurrences(width: int, docs: pa.Table) -> np.ndarray:
+    """The top symbols of a block, such that one which covers two equal windows is listed twice.
+
+    Nearby windows with the same symbol are one occurrence. But in periodic text they can be equal,
+    so a window also counts if an earlier one has its symbol and its first and last word.
     """
-    names, sizes = [], []
-    for texts in arrays.slices(docs["text"]):
-        words = Words.of(texts)
-        windows = words.windows(width)
-        symbols = top_symbols(words.hashes, width)[windows]
-        outlines = words.hashes[windows] * HASH_BASE + words.hashes[windows + width - 1]
-        outlines += arrays.owners(arrays.run_offsets(symbols)).view(np.uint64)
-        may_repeat = seen_before(pa.array(outlines).dictionary_encode().indices.to_numpy())
-        edges = arrays.run_offsets(symbols, np.cumsum(may_repeat))
-        names.append(symbols[edges[:-1]])
-        sizes.append(np.diff(edges))
-    return np.concatenate(names), np.concatenate(sizes)
+    occurrences = []
+    for words in map(Words.of, arrays.slices(docs["text"])):
+        windows, symbols = words.windows(width), _window_symbols(width, words)
+        places = symbols + (windows // NEARBY_WINDOWS).view(np.uint64)
+        outlines = symbols + words.hashes[windows] * HASH_BASE + words.hashes[windows + width - 1]
+        occurrences.append(symbols[~_is_repeat(places) | _is_repeat(outlines)])
+    return np.concatenate(occurrences)
 
 
-def _symbol_occurrences(width: int, docs: pa.Table) -> np.ndarray:
-    return _window_symbols(width, docs)[0]
+def _is_repeat(values: np.ndarray) -> np.ndarray:
+    return seen_before(pa.array(values).dictionary_encode().indices.to_numpy())
 
 
 def _shared_passages(
@@ -101,13 +101,15 @@ def _shared_passages(
     doc_ids = pc.fill_null(docs["doc_id"].cast(pa.int64()), np.iinfo(np.int64).max).to_numpy()
     rows = docs[ROW].to_numpy()
 
-    symbols, sizes = _window_symbols(width, docs)
-    frequencies = np.repeat(counts_of(symbols, counts), sizes)
+    parts = map(Words.of, arrays.slices(docs["text"]))
+    symbols = np.concatenate([_window_symbols(width, part) for part in parts])
+    runs = arrays.run_offsets(symbols)
+    frequencies = np.repeat(counts_of(symbols[runs[:-1]], counts), np.diff(runs))
     windows = words.windows(width)
     owners = arrays.owners(words.offsets)[windows]
     shared = np.flatnonzero(frequencies > 1)
     shared = shared[np.argsort(doc_ids[owners[shared]], kind="stable")]
-    windows, owners, routes = windows[shared], owners[shared], np.repeat(symbols, sizes)[shared]
+    windows, owners, routes = windows[shared], owners[shared], symbols[shared]
 
     settled = seen_before(window_codes(words.codes, windows, width))
     routes[settled] = arrays.mix(rows[owners[settled]])
