@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.functions.measures import or_zero
-from coverlake.operators.joins import lookup
 from coverlake.operators.timelines import as_of, merge_intervals
 from coverlake.plans.book import Book
 from coverlake.plans.models import predictions

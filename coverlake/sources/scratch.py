@@ -13,6 +13,9 @@ from coverlake.sources.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 
+# A local property, so that the threads which a job starts inherit it.
+SCOPE_PROPERTY = "coverlake.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -31,9 +34,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and survives the loss of any executor. Later steps also read only the
     columns that they need, and choose their join strategy from the true size. The files last until
-    the application ends.
+    the application, or the enclosing :func:`scratch_scope`, ends.
     """
-    return _stored(rows, shared_folder(rows.sparkSession).new_temporary_child("scratch"))
+    return _stored(rows, _new_scratch(rows.sparkSession))
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -48,7 +51,7 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     Only the catalog can describe buckets, but the scan outlives its entry there.
     """
     spark, name = rows.sparkSession, f"coverlake_{uuid.uuid4().hex}"
-    folder = shared_folder(spark).new_temporary_child("scratch")
+    folder = _new_scratch(spark)
     buckets = min(shuffle_partitions(spark), int(spark.conf.get(MAX_BUCKETS_SETTING)))
     rows.write.bucketBy(buckets, key).saveAsTable(
         name, format="parquet", path=(folder / "rows").path, compression="zstd"
@@ -66,6 +69,25 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         yield _stored(rows, folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Whatever is materialized within the block is removed at its end."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(SCOPE_PROPERTY)
+    with shared_folder(spark).short_lived_child("scope") as folder:
+        context.setLocalProperty(SCOPE_PROPERTY, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(SCOPE_PROPERTY, outer)
+
+
+def _new_scratch(spark: SparkSession) -> Folder:
+    if scope := spark.sparkContext.getLocalProperty(SCOPE_PROPERTY):
+        return Folder(spark, scope).new_child("scratch")
+    return shared_folder(spark).new_temporary_child("scratch")
+
+
 def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
     path = (folder / "rows").path
     rows.write.parquet(path)

@@ -158,7 +158,7 @@ class HeavyClaimantStream(StreamJob):
         added = limits.first_claims(ranked, "is_new").where("is_new").drop("is_new")
         self.deciding.patch(marked(added, UPDATED), label)
 
-        holders = narrowed_to(self.holdings, self.deciding.written_by(label), "policy_id")
+        holders = narrowed_to(self.holdings, new, "policy_id")
         unalerted = lookup(holders, self.alerts.read(), "customer_id", how="left_anti")
         concerned = unalerted.select("customer_id").distinct()
         all_theirs = lookup(self.holdings, concerned, "customer_id", how="left_semi")

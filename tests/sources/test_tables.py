@@ -11,7 +11,7 @@ from coverlake.sources import scratch
 from coverlake.sources.folders import Folder
 from coverlake.sources.partitioned import PartitionedLoads
 from coverlake.sources.tables import COMPACT_FROM_COMMITS
-from tests.support import BROKEN, breaking, files_in, tuples
+from tests.support import BROKEN, breaking, files_in, plan_of, tuples
 
 
 def test_a_table_can_be_replaced_by_rows_read_from_it(spark, warehouse):
@@ -110,3 +110,19 @@ def test_scratch_lies_in_the_shared_folder_and_a_block_frees_only_its_own(spark)
     with scratch.materialized(lasting, spark) as rows:
         assert rows.count() == 3 and all(str(shared) in path for path in rows.inputFiles())
     assert files_in(shared) == before
+
+
+def test_a_scope_frees_what_its_threads_stored_and_nothing_else(spark):
+    shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING))
+    before = files_in(shared)
+    with scratch.scratch_scope(spark):
+        assert [rows.count() for rows in scratch.materialize_all(*[spark.range(3)] * 2)] == [3, 3]
+    assert files_in(shared) == before
+    assert scratch.materialize(spark.range(3)).count() == 3
+
+
+def test_bucketed_scratch_is_grouped_without_a_shuffle_and_leaves_the_catalog_empty(spark):
+    rows = scratch.materialize_bucketed(spark.range(6).withColumn("half", F.col("id") % 2), "half")
+    assert tuples(rows.groupBy("half").count()) == [(0, 3), (1, 3)]
+    assert "Exchange" not in plan_of(rows.groupBy("half").count())
+    assert not spark.catalog.listTables()
