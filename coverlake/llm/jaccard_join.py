@@ -46,6 +46,7 @@ SET_WEIGHT = 256
 UPPER_FAN_OUT = 16
 UPPER_BITS = 2**16
 
+_CELL = ["tree", "a", "b", "index", "node", "component"]
 _SETS = "block long, row long, doc_id long, size long, digest binary, shared array<long>"
 
 
@@ -146,9 +147,9 @@ class _Forest:
         of near copies at linear cost. The full traversal then skips what is already connected.
         """
         deals = F.sequence(F.lit(0), (F.col("shards") > 1).cast("int"))
-        cells = self.leaves.withColumn("a", F.explode(deals)).withColumns(
-            {"b": F.pmod(F.xxhash64("a", "node"), F.col("shards")), "component": F.col("node")}
-        )
+        dealt = self.leaves.withColumn("deal", F.explode(deals))
+        shard = 2 * F.pmod(F.xxhash64("deal", "node"), F.col("shards")) + F.col("deal")
+        cells = _each_shard_alone(dealt, shard)
         known = materialize(components(self._links_in(cells, spanning=True).select("a", "b")))
         heavy = self.leaves.where(F.col("shards") > 1)
         if heavy.isEmpty():
@@ -161,13 +162,13 @@ class _Forest:
 
     def all_links(self) -> DataFrame:
         alone = self.leaves.withColumns({"component": F.col("node"), "is_linked": F.lit(False)})
-        light = alone.where(F.col("shards") == 1).withColumns({"a": F.lit(0), "b": F.lit(0)})
+        light = _each_shard_alone(self.leaves.where(F.col("shards") == 1), F.lit(0))
         heavy = self._surviving_cells(alone.where(F.col("shards") > 1))
-        return self._links_in(heavy.union(light.select(heavy.columns)), spanning=False).distinct()
+        return self._links_in(heavy.union(light), spanning=False).distinct()
 
     def _links_in(self, cells: DataFrame, spanning: bool) -> DataFrame:
-        """Traverse the leaves of each cell (tree, a, b) in a task."""
-        leaves = lookup(cells.select("tree", "a", "b", "node", "component"), self.sets, "node")
+        """Traverse each cell in a task. A cell is the leaves of shards a and b of one tree."""
+        leaves = lookup(cells, self.sets, "node")
         traverse = partial(_links_of_cell, self.similarity.percent, spanning)
         schema = "a long, b long, intersection long, union long"
         return tasks.map_groups(leaves, ["tree", "a", "b"], traverse, schema)
@@ -196,7 +197,7 @@ class _Forest:
         )
         pairs = _traverse_upper_levels(materialize(shards), self.similarity.percent)
         sides = pairs.withColumn("index", F.explode(F.array_distinct(F.array("a", "b"))))
-        return lookup(sides, leaves, "tree", "index").select("tree", "a", "b", "node", "component")
+        return lookup(sides, leaves, "tree", "index").select(_CELL)
 
 
 @contextmanager
@@ -256,6 +257,12 @@ def _with_shard_counts(leaves: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup(leaves, trees.where(F.col("leaves") > 1).drop("leaves"), "tree", how="inner")
 
 
+def _each_shard_alone(leaves: DataFrame, shard: Column) -> DataFrame:
+    """Cells that pair each shard with itself, before any link is known."""
+    columns = {"a": shard, "b": shard, "index": shard, "component": F.col("node")}
+    return leaves.withColumns(columns).select(_CELL)
+
+
 def _with_component(rows: DataFrame, known: DataFrame) -> DataFrame:
     return lookup(rows, known.select("node", "component"), "node").withColumns(
         {"is_linked": F.isnotnull("component"), "component": F.coalesce("component", "node")}
@@ -352,15 +359,17 @@ def _described_sets(similarity: Similarity, docs: pa.Table, mail: pa.Table) -> C
 
 
 def _links_of_cell(percent: int, spanning: bool, leaves: pa.Table) -> Columns:
-    # Members of a component, and then sets with the same least shingle, become neighbours.
+    # Within a shard, members of a component, and then sets with the same least shingle, become neighbours.
     offsets, shingles = arrays.values_of(leaves["shared"])
     _, groups, members = np.unique(leaves["component"], return_inverse=True, return_counts=True)
     family = np.where(members[groups] > 1, groups, -1)
-    order = np.lexsort((leaves["size"], np.minimum.reduceat(shingles, offsets[:-1]), family))
+    least_shingles, shards = np.minimum.reduceat(shingles, offsets[:-1]), leaves["index"].to_numpy()
+    order = np.lexsort((leaves["size"], least_shingles, family, shards))
+    across = np.count_nonzero(shards < shards.max()) or None
     nodes, sizes = leaves["node"].to_numpy()[order], leaves["size"].to_numpy()[order]
 
     tree = SignatureTree(*arrays.values_of(leaves["shared"].take(order)), sizes)
-    links = tree.links(percent, groups[order] if spanning else None)
+    links = tree.links(percent, groups[order] if spanning else None, across)
     a, b, overlaps = np.fromiter(links, (np.int64, 3)).T
     return {
         "a": np.minimum(nodes[a], nodes[b]),

@@ -86,17 +86,19 @@ class SignatureTree:
         self._pairs_per_step = min(STEP_BITS // bits + 1, PAIRS_PER_STEP)
 
     def links(
-        self, percent: int, groups: np.ndarray | None = None
+        self, percent: int, groups: np.ndarray | None = None, across: int | None = None
     ) -> Iterator[tuple[int, int, int]]:
         """The pairs of sets that reach the similarity, each with its exact overlap.
 
         ``groups`` labels the sets that are known to be connected. If it is given, only links that
         connect two groups are reported, and the traversal skips all nodes within one group. A family
         of near copies then costs about one comparison for each member.
+
+        With ``across``, only the sets before that position are paired with those from it on.
         """
         spanning = groups is not None
         groups = groups.copy() if spanning else np.arange(len(self._sizes))
-        for a, b in self._leaf_pairs(percent, groups):
+        for a, b in self._leaf_pairs(percent, groups, across):
             if groups[a] != groups[b]:
                 overlap = self._overlap(a, b)
                 if reaches(percent, overlap, self._sizes[a] + self._sizes[b]):
@@ -104,15 +106,20 @@ class SignatureTree:
                         groups[groups == groups[b]] = groups[a]
                     yield a, b, overlap
 
-    def _leaf_pairs(self, percent: int, groups: np.ndarray) -> Iterator[tuple[int, int]]:
+    def _leaf_pairs(
+        self, percent: int, groups: np.ndarray, across: int | None
+    ) -> Iterator[tuple[int, int]]:
         """Descend depth first, many pairs at a time, so that merged groups prune later pairs."""
         root = np.zeros(1, np.int64)
         stack = [(len(self._levels) - 1, root, root)]
         while stack:
             level, a, b = stack.pop()
-            firsts = np.arange(0, len(groups), FAN_OUT**level)
+            span = FAN_OUT**level
+            firsts = np.arange(0, len(groups), span)
             low, high = np.minimum.reduceat(groups, firsts), np.maximum.reduceat(groups, firsts)
             apart = (low[a] != high[b]) | (high[a] != low[b])
+            if across is not None:
+                apart &= (firsts[a] < across) & (firsts[b] + span > across)
             a, b = a[apart], b[apart]
             possible = self._levels[level].may_link(percent, a, b)
             a, b = a[possible], b[possible]
