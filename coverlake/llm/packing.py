@@ -22,14 +22,10 @@ from pyspark.sql import functions as F
 from coverlake.llm import arrays, tasks
 from coverlake.llm.encoders import Encoder
 from coverlake.llm.tasks import Columns
-from coverlake.sources.scratch import materialize
 
 POOL_PIECES = 4_096
 SLICE_BYTES = 4 * 2**20
 
-# A sequence is numbered by its pool, followed by this many bits for its place in the pool.
-_POOL_SHIFT = 24
-
 _PIECES = "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary"
 
 
@@ -71,24 +67,26 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_P
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns of these names.
 
     Only ``length`` and ``loss_tokens`` are used, and null counts as zero. A piece that exceeds a
-    limit by itself gets a sequence of its own. Of pieces that fit equally well the first read wins.
+    limit by itself gets a sequence of its own. Pieces are shuffled once, into the order of a hash of
+    all their columns. That mixes the sources, breaks ties, and lets a repeated task pack alike.
     """
     names = [f"_{position}" for position in range(len(pieces.columns))]
     demands = [F.coalesce(name, F.lit(0)).cast("long") for name in ("length", "loss_tokens")]
-    numbered = pieces.select("*", *demands, F.monotonically_increasing_id())
-    stored = materialize(numbered.toDF(*names, "length", "loss_tokens", "piece"))
-
-    pools = max(-(-stored.count() // pool_pieces), 1)
-    pooled = stored.drop(*names).withColumn("pool", F.pmod(F.xxhash64("piece"), F.lit(pools)))
-    places = tasks.map_groups(
-        pooled, ["pool"], partial(_places, limits), "piece long, sequence_id long, offset long"
+    mixed = (
+        pieces.select("*", *demands)
+        .toDF(*names, "length", "loss_tokens")
+        .withColumn("order", F.xxhash64(*names))
+        .repartition("order")
+        .sortWithinPartitions("order")
     )
+    schema = mixed.select(names).schema.toNullable().add("sequence_id", "long").add("offset", "long")
+    packed = tasks.map_partitions(mixed, partial(_packed, limits, pool_pieces), schema)
     kept = [
         F.col(name).alias(original)
         for name, original in zip(names, pieces.columns)
         if original.lower() not in ("sequence_id", "offset")
     ]
-    return stored.join(places, "piece").select(*kept, "sequence_id", "offset")
+    return packed.select(*kept, "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -127,18 +125,34 @@ def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list
         yield items
 
 
-def _places(limits: Limits, pool: pa.Table) -> Columns:
-    pool = pool.sort_by("piece")
-    lengths = pool["length"].to_numpy()
-    demands = np.vstack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()])
-    bins = list(dot_product_bins(demands, np.array(astuple(limits))))
-    placed, bin_offsets = np.concatenate(bins), arrays.offsets_of([len(items) for items in bins])
-    sequences, tokens_before = arrays.owners(bin_offsets), arrays.offsets_of(lengths[placed])
-    return {
-        "piece": pool["piece"].take(placed),
-        "sequence_id": (pool["pool"][0].as_py() << _POOL_SHIFT) + sequences,
-        "offset": tokens_before[:-1] - tokens_before[bin_offsets[sequences]],
-    }
+def _packed(
+    limits: Limits, pool_pieces: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    next_id = tasks.first_id_of_partition()
+    for pool in _pools(batches, pool_pieces):
+        lengths = pool["length"].to_numpy()
+        demands = np.vstack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()])
+        bins = list(dot_product_bins(demands, np.array(astuple(limits))))
+        placed, bin_offsets = np.concatenate(bins), arrays.offsets_of(list(map(len, bins)))
+        sequences, tokens_before = arrays.owners(bin_offsets), arrays.offsets_of(lengths[placed])
+        yield tasks.columns_of(pool.take(placed)) | {
+            "sequence_id": next_id + sequences,
+            "offset": tokens_before[:-1] - tokens_before[bin_offsets[sequences]],
+        }
+        next_id += len(bins)
+
+
+def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Consecutive pools of ``size`` rows. The last takes the rest too, so that it is not small."""
+    waiting = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) >= 2 * size:
+            yield rows[:size]
+            rows = rows[size:]
+        waiting = rows.to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _pieces(

@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
     """Remove the passages of 20 words or more that stood earlier, and digest the words that stay."""
-    deduplicated = remove_repeats(_texts(spark, source))
+    deduplicated = remove_repeats(_texts(spark, source).fillna({"text": ""}))
     # Single spaces, by far the most, are left unmatched to save the work of replacing them.
     spaced = F.regexp_replace("text", rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " ")
     return deduplicated.select(
@@ -70,7 +70,7 @@ def sequence_packing(
     spark: SparkSession, source: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies."""
-    return packed_pieces(_texts(spark, source), tokenizer_dir)
+    return packed_pieces(_texts(spark, source), tokenizer_dir, with_ids=False)
 
 
 def token_counts(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -128,13 +128,16 @@ def with_rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality_rules.apply_rules(docs, quality_rules.fit_log_ratios(trusted, docs))
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of each document, with a checksum for its ids."""
+def packed_pieces(
+    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True
+) -> DataFrame:
+    """The place of each piece of each document, with a checksum of its ids and, if asked, the ids."""
     vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
     pieces = packing.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    packed = packing.pack(pieces if with_ids else pieces.drop("ids"))
+    place = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return packed.select(*place, *packed.drop(*place).columns)
 
 
 def _texts(spark: SparkSession, source: str) -> DataFrame:

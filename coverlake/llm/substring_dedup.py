@@ -181,7 +181,7 @@ def _without_spans(docs: pa.Table, spans: pa.Table) -> Columns:
     )
     positions = [starts - words.offsets[owners], ends - words.offsets[owners]]
     cuts = pa.StructArray.from_arrays(positions, ["start", "end"])
-    return dict(zip(docs.column_names, docs.columns)) | {
+    return tasks.columns_of(docs) | {
         "text": pc.if_else(docs["text"].is_null(), None, kept.view(pa.string())),
         "n_words": words.counts,
         "n_removed": arrays.row_sums(ends - starts, cut_offsets),

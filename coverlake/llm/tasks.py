@@ -15,6 +15,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -37,6 +38,15 @@ def table_of(columns: Columns, schema: pa.Schema) -> pa.Table:
     return pa.table({name: columns[name] for name in schema.names}, schema)
 
 
+def columns_of(rows: pa.Table | pa.RecordBatch) -> dict[str, Any]:
+    return dict(zip(rows.column_names, rows.columns))
+
+
+def first_id_of_partition() -> int:
+    """Within a task, the first of eight billion numbers that no other partition uses."""
+    return TaskContext.get().partitionId() << 33
+
+
 def map_partitions(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],

@@ -1,25 +1,49 @@
-"""The jobs on the sample tables, against their SQL or the tokenizer libraries."""
+"""The jobs on the samples and on odd rows, against their SQL or the tokenizer libraries."""
+
+import random
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from coverlake.llm import byte_bpe, duckdb_sql, queries
 from coverlake.llm.encoders import tokenizer_file
+from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support import assert_same_rows, in_order, records, sha256, tuples
 
 
 def run_sql(sql: str, folder: str) -> list[dict]:
     connection = duckdb.connect()
     for name in ("documents", "embeddings", "conversations"):
-        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        if name in sql:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     result = connection.sql(sql)
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def source(request, medium, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return medium
+    folder, passage = tmp_path_factory.mktemp("odd"), prose(random.Random(1), 40)
+    texts = [*ODD_TEXTS, *(f"\t{text}  {passage}\r\n{text} " for text in ODD_TEXTS)] * 2
+    vectors = [[0.5, -1.0], [0.5, -1.0], None, [None, 1.0], [float("nan"), 0.0], [0.0, 0.0]] * 10
+    embeddings = pa.array(vectors, pa.list_(pa.float32()))
+    tables = {
+        "documents": {"doc_id": range(len(texts)), "text": texts},
+        "labels": {"doc_id": [10], "quality": [1]},
+        "embeddings": {"vec_id": range(-300, 300, 10), "embedding": embeddings},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def texts_in(folder: str) -> dict[int, str]:
-    return {row["doc_id"]: row["text"] for row in run_sql("FROM documents", folder)}
+    return {row["doc_id"]: row["text"] or "" for row in run_sql("FROM documents", folder)}
 
 
 @pytest.mark.parametrize(
@@ -32,27 +56,27 @@ def texts_in(folder: str) -> dict[int, str]:
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_job_matches_its_sql(spark, medium, job, sql):
-    assert_same_rows(records(job(spark, medium)), run_sql(sql, medium))
+def test_job_matches_its_sql(spark, source, job, sql):
+    assert_same_rows(records(job(spark, source)), run_sql(sql, source))
 
 
-def test_round_trip_digests(spark, small):
+def test_round_trip_digests(spark, source):
     ranks = byte_bpe.Vocabulary(tokenizer_file(queries.ENCODING_VOCABULARY)).ranks
     library = tiktoken.Encoding(
         "test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
-    assert tuples(queries.byte_bpe_round_trip(spark, small)) == in_order(
+    assert tuples(queries.byte_bpe_round_trip(spark, source)) == in_order(
         (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text))
-        for doc_id, text in texts_in(small).items()
+        for doc_id, text in texts_in(source).items()
         for ids in [library.encode_ordinary(text)]
     )
 
 
-def test_token_counts(spark, small):
+def test_token_counts(spark, source):
     library = Tokenizer.from_file(str(tokenizer_file(queries.COUNTING_VOCABULARY)))
-    assert tuples(queries.token_counts(spark, small)) == in_order(
+    assert tuples(queries.token_counts(spark, source)) == in_order(
         (doc_id, len(text.encode()), count, count > 512)
-        for doc_id, text in texts_in(small).items()
+        for doc_id, text in texts_in(source).items()
         for count in [len(library.encode(text))]
     )
 

@@ -4,7 +4,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from coverlake.llm import queries
@@ -68,6 +67,15 @@ def test_instruction_data_keeps_all_three_limits(spark, ids_of):
         assert found[doc_id] == dict(enumerate(tokens))
 
 
+def test_the_order_of_the_pieces_does_not_change_the_packing(spark):
+    pieces = spark.range(500).selectExpr("id", "id % 90 + 1 AS length", "id % 7 AS loss_tokens")
+    first, second = (
+        tuples(pack(rows, Limits(tokens=100), pool_pieces=60))
+        for rows in (pieces, pieces.orderBy(-pieces.id))
+    )
+    assert first == second
+
+
 def test_repeated_rows_and_null_ids_are_examples_of_their_own(spark):
     pieces = queries.packed_pieces(documents(spark, [(1, ""), (1, ""), (None, None)]))
     assert tuples(pieces.select("doc_id", "length")) == [(None, 1), (1, 1), (1, 1)]
