@@ -4,13 +4,15 @@ Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder that also
 works on all that the stage before it kept.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake.llm import queries
 from coverlake.llm.jaccard_join import drop_near_duplicates
 from coverlake.llm.substring_dedup import remove_repeats
-from coverlake.sources.scratch import materialize
+from coverlake.sources.scratch import materialize, materialized, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -57,7 +59,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence. A null or empty text is just its end token."""
+    """Place every token of every row in a sequence. A null or empty text is just its end token.
+
+    The result has one row per piece, with its ids; ``packing.assemble`` makes one per sequence.
+    """
     return queries.packed_pieces(docs)
 
 
@@ -71,8 +76,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, each stored as Parquet in the shared folder."""
+    """Take ``documents`` through all stages, each stored as Parquet in the shared folder.
+
+    A stage's working files, and the stored stage before it, are removed as soon as it is written.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as stored:
+        for _, stage in STAGES:
+            with stored.pop_all(), scratch_scope(spark):
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir), spark))
+        return materialize(docs)
