@@ -1,9 +1,10 @@
 """Recompression of word sequences (Jeż, "Recompression: a simple and powerful technique", 2016).
 
-Each round replaces every run of one symbol by a new symbol, then splits the alphabet into left and
-right symbols and replaces every left-right pair. A new symbol is named by a hash of what it
-replaces, and its side follows from its name. So all tasks give the same names without sharing a
-dictionary, and equal passages are parsed alike wherever they stand, except near their ends.
+Each round replaces every run of one symbol by a new symbol. Then, several times over, it splits the
+alphabet into left and right symbols and replaces every left-right pair. A new symbol is named by a
+hash of what it replaces, and its side follows from its name. So all tasks give the same names
+without sharing a dictionary, and equal passages are parsed alike wherever they stand, except near
+their ends.
 
 To know what "near" means, every symbol keeps its context: the span of words that decided it. A
 symbol is interior to a window if its context lies inside. Equal windows have equal interior symbols.
@@ -17,6 +18,9 @@ import numpy as np
 from coverlake.llm import arrays
 from coverlake.llm.words import HASH_BASE
 
+# A step joins a quarter of the neighbours, so these shorten a text about fourfold in each round.
+PAIR_STEPS = 5
+
 
 class Symbols(NamedTuple):
     names: np.ndarray
@@ -29,14 +33,16 @@ class Symbols(NamedTuple):
 
 
 def top_symbols(words: np.ndarray, width: int) -> np.ndarray:
-    """For the ``width`` words from each position on, the name of their longest interior symbol.
+    """For the ``width`` words from each position on, the name of their best interior symbol.
 
-    ``words`` holds 64-bit names. The result depends on the words of the window alone. Of equally
-    long symbols, the one with the shortest context wins, since it serves the most windows.
+    ``words`` holds 64-bit names. The result depends on the words of the window alone. A longer symbol
+    is better, up to a quarter of the window, which is rarely shared by chance. Beyond that the
+    shortest context wins, since it serves the most windows.
     """
-    made = Symbols(*map(np.concatenate, zip(*_new_symbols(words, rounds=width.bit_length()))))
+    made = Symbols(*map(np.concatenate, zip(*_new_symbols(words, width.bit_length() // 2))))
     first_windows, end_windows = made.context_ends - width, made.context_starts + 1
-    lengths, served = np.clip([made.lengths, end_windows - first_windows], 0, 255).astype(np.uint64)
+    lengths = np.minimum(made.lengths, min(width // 4, 255)).astype(np.uint64)
+    served = np.clip(end_windows - first_windows, 0, 255).astype(np.uint64)
     ranks = lengths << 56 | served << 48 | made.names >> 16
     return arrays.mix(_highest(len(words), np.maximum(first_windows, 0), end_windows, ranks, width))
 
@@ -46,11 +52,10 @@ def _new_symbols(words: np.ndarray, rounds: int) -> Iterator[Symbols]:
     positions = np.arange(len(words), dtype=np.int32)
     symbols = Symbols(words, np.ones_like(positions), positions, positions + 1)
     yield symbols
-    for number in range(rounds):
-        for step in (_name_runs, _name_pairs):
-            if len(symbols.names) > 1:
-                symbols, is_new = step(symbols, number)
-                yield symbols.take(np.flatnonzero(is_new))
+    for number, step in enumerate([_name_runs, *[_name_pairs] * PAIR_STEPS] * rounds):
+        if len(symbols.names) > 1:
+            symbols, is_new = step(symbols, number)
+            yield symbols.take(np.flatnonzero(is_new))
 
 
 def _name_runs(symbols: Symbols, number: int) -> tuple[Symbols, np.ndarray]:
