@@ -95,7 +95,7 @@ def bytes_of(texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
-def as_binary(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+def as_binary(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.Array:
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 

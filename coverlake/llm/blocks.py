@@ -8,6 +8,10 @@ or group of copies can crowd a bucket.
 
 Blocks are stored in the shared folder. Every later step is a pure function of those files, so Spark
 can repeat any task after the loss of an executor.
+
+A block's questions are divided among about as many buckets as there are blocks. They travel most
+cheaply while a block has at least sqrt(100 * corpus) bytes: 10 MB for a terabyte, 100 MB for a hundred.
+With smaller blocks the cost rises towards that of an ordinary shuffle of one row per question.
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ BLOCK, ROW, BUCKET = "block", "row", "bucket"
 # What a row weighs besides its text, which bounds the rows of a block of empty texts.
 ROW_BYTES = 64
 
+# Parcels of text or ids are compressed from this size on.
+COMPRESS_FROM_BYTES = 1_024
+
 _LENGTHS = "_lengths"
 
 
@@ -193,7 +200,10 @@ def _packed(blocks: np.ndarray, buckets: np.ndarray, items: Columns) -> Columns:
     for name, column in items.items():
         if isinstance(column, pa.BinaryArray):
             offsets, data = arrays.bytes_of(column)
-            parcels[name] = arrays.as_binary(offsets[edges], data)
+            parcels[name] = [
+                part if len(part) < COMPRESS_FROM_BYTES else pa.compress(part, "zstd", asbytes=True)
+                for part in arrays.as_binary(offsets[edges], data).to_pylist()
+            ]
             parcels[name + _LENGTHS] = arrays.as_lists(edges, np.diff(offsets))
         else:
             parcels[name] = arrays.as_lists(edges, column)
@@ -208,7 +218,11 @@ def _unpacked(parcels: pa.Table) -> pa.Table:
             offsets, values = arrays.values_of(parcels[field.name])
             name = field.name.removesuffix(_LENGTHS)
             if name != field.name:
-                _, data = arrays.bytes_of(parcels[name])
+                sizes = arrays.row_sums(values, offsets).tolist()
+                data = b"".join(
+                    part if size < COMPRESS_FROM_BYTES else pa.decompress(part, size, "zstd")
+                    for part, size in zip(parcels[name].to_pylist(), sizes)
+                )
                 values = arrays.as_binary(arrays.offsets_of(values), data)
             items[name] = values
     return pa.table(items | {BLOCK: np.repeat(parcels[BLOCK].to_numpy(), np.diff(offsets))})
