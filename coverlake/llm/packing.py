@@ -76,7 +76,7 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_P
         pieces.select("*", *demands)
         .toDF(*names, "length", "loss_tokens")
         .withColumn("order", F.xxhash64(*names))
-        .repartition("order")
+        .hint("rebalance", "order")
         .sortWithinPartitions("order")
     )
     schema = mixed.select(names).schema.toNullable().add("sequence_id", "long").add("offset", "long")
