@@ -10,8 +10,9 @@ Blocks are stored in the shared folder. Every later step is a pure function of t
 can repeat any task after the loss of an executor.
 
 A block's questions are divided among about as many buckets as there are blocks. They travel most
-cheaply while a block has at least sqrt(100 * corpus) bytes: 10 MB for a terabyte, 100 MB for a hundred.
-With smaller blocks the cost rises towards that of an ordinary shuffle of one row per question.
+cheaply while a block has at least sqrt(100 * corpus) bytes: 10 MB for a terabyte, 100 MB for a
+hundred. With smaller blocks the cost rises towards that of an ordinary shuffle of one row per
+question.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
@@ -90,7 +90,9 @@ class Blocks:
         The documents come in the order of ``row``, and answers in the order of their buckets.
         """
         if self.inbox is None:
-            return tasks.map_groups(self.rows, [BLOCK], lambda docs: function(_by_row(docs)), schema)
+            return tasks.map_groups(
+                self.rows, [BLOCK], lambda docs: function(_by_row(docs)), schema
+            )
 
         def run(docs: pa.Table, mail: pa.Table) -> Columns:
             if BUCKET in mail.column_names:
@@ -164,7 +166,7 @@ def _add_counts(questions: pa.Table) -> Columns:
 
 def _numbered(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Number a partition's rows, and name each block after its first row."""
-    block = row = TaskContext.get().partitionId() << 33
+    block = row = tasks.first_id_of_partition()
     filled = 0
     for batch in batches:
         blocks, first_row = [], row
@@ -174,8 +176,7 @@ def _numbered(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[C
             blocks.append(block)
             filled += size + ROW_BYTES
             row += 1
-        columns = dict(zip(batch.column_names, batch.columns))
-        yield columns | {BLOCK: blocks, ROW: np.arange(first_row, row)}
+        yield tasks.columns_of(batch) | {BLOCK: blocks, ROW: np.arange(first_row, row)}
 
 
 def _by_row(docs: pa.Table) -> pa.Table:

@@ -92,8 +92,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for, replacing a column of that name.
 
-    The ids are joined in place with the token-byte table, which is broadcast as it is no larger than
-    the vocabulary. The result is null if the ids are null or hold a null or unknown id.
+    The ids are joined in place with the token-byte table, which is broadcast as it is no larger
+    than the vocabulary. The result is null if the ids are null or hold a null or unknown id.
     """
     tasks.ship_package(encoded.sparkSession)
     table = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes)

@@ -36,7 +36,7 @@ _RENDERED = (
 
 @dataclass(frozen=True)
 class Template:
-    """What opens a turn, what closes it, and what stands between merged texts. ChatML by default."""
+    """What opens and closes a turn, and what stands between merged texts. ChatML by default."""
 
     opening: str = "<|im_start|>{role}\n"
     closing: str = "<|im_end|>\n"
@@ -51,9 +51,10 @@ def format_chats(
 ) -> DataFrame:
     """One row per conversation in (conv_id, turn, role, text), or per ``part_turns`` turns of it.
 
-    A row has conv_id, part (from 0), the rendered ``text``, the ``roles`` of the turns that it opens,
-    ``loss_spans`` (the half-open ranges of characters that the assistant wrote), the number of turns
-    and of each repair, and ``repair_cost``. The texts of the parts, in order, are the whole text.
+    A row has conv_id, part (from 0), the rendered ``text``, the ``roles`` of the turns that it
+    opens, ``loss_spans`` (the half-open ranges of characters that the assistant wrote), the number
+    of turns and of each repair, and ``repair_cost``. The texts of the parts, in order, are the
+    whole text.
 
     Roles match in any case and padding, and a null or unknown one is given the role that fits best.
     A null text is empty, and one of any length stays whole. Turns without a number come last. Tied
@@ -83,7 +84,9 @@ def format_chats(
         part = F.floor((F.col("place") - 1) / part_turns)
         cut = materialize(_gathered(numbered.rows().withColumn("part", part)))
         matrices = tasks.map_partitions(
-            cut.drop("texts"), partial(_part_matrices, costs), "conv_id long, part long, costs binary"
+            cut.drop("texts"),
+            partial(_part_matrices, costs),
+            "conv_id long, part long, costs binary",
         )
         states = _states_at_cuts(matrices, -(-most_turns // part_turns), part_turns, costs)
         parts = parts.unionByName(cut.join(states, ["conv_id", "part"]))
@@ -111,7 +114,9 @@ def _states_at_cuts(matrices: DataFrame, most_parts: int, fan_in: int, costs: Co
     if most_parts <= fan_in:
         bounded = matrices.withColumns({"first": F.lit(START), "last": F.lit(None).cast("int")})
     else:
-        stretches = tasks.map_groups(matrices, keys, _stretch_matrix, matrices.drop("stretch").schema)
+        stretches = tasks.map_groups(
+            matrices, keys, _stretch_matrix, matrices.drop("stretch").schema
+        )
         outer = _states_at_cuts(stretches, -(-most_parts // fan_in), fan_in, costs)
         bounded = matrices.join(outer.withColumnRenamed("part", "stretch"), keys)
     schema = "conv_id long, part long, first int, last int"

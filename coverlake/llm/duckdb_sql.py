@@ -16,7 +16,8 @@ windows AS (
 ),
 repeats AS (
     SELECT doc_id, place, word,
-           width = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS again
+           width = 20
+               AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS again
     FROM windows
 ),
 judged AS (
@@ -24,7 +25,8 @@ judged AS (
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
@@ -38,7 +40,9 @@ shingles AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY count(*) OVER ahead = 5 OR place = 1
 ),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
 common AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
     FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
@@ -96,7 +100,8 @@ scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scores
 QUALIFY rank <= 5

@@ -131,7 +131,8 @@ def _is_byte_level(config: dict) -> bool:
 
 def _is_word_level(config: dict) -> bool:
     normalizer = config.get("normalizer") or {"normalizers": []}
-    if any(step not in WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer])):
+    steps = normalizer.get("normalizers", [normalizer])
+    if any(step not in WORDWISE_NORMALIZERS for step in steps):
         return False
     match (config.get("pre_tokenizer") or {}).get("pretokenizers"):
         case [

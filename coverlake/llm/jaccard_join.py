@@ -5,9 +5,9 @@ dealt into a forest, in such a way that any two linked sets meet in some tree:
 
 1. Shingles are counted over the corpus, and equal sets become one. A set that shares too few of its
    shingles with any other has no link and stops here.
-2. Two linked sets have one of their rarest shingles in common (the prefix principle). The holders of
-   such a shingle go to the tree of the smallest among them, so that a family of near copies meets
-   in one tree, and not once for every shingle.
+2. Two linked sets have one of their rarest shingles in common (the prefix principle). The holders
+   of such a shingle go to the tree of the smallest among them, so that a family of near copies
+   meets in one tree, and not once for every shingle.
 3. A tree of bounded weight is traversed in a task (``signature_tree``). A heavier tree is cut into
    shards. Its upper levels are DataFrames, traversed by joins, and only the pairs of shards that
    survive go to tasks. Nothing is capped or sampled.
@@ -73,8 +73,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A component holds the documents that links connect, and is named after its least ``doc_id``. A
     text that is null or has no word has no shingle and stands alone. Every row is a document of its
-    own, even with a null or repeated id, so repeated rows are copies. Other columns are ignored, and
-    a text of any length is handled whole.
+    own, even with a null or repeated id, so repeated rows are copies. Other columns are ignored,
+    and a text of any length is handled whole.
     """
     blocks = Blocks.of(docs.select("doc_id", "text"), similarity.block_bytes)
     return _grouped(blocks, similarity).drop(BLOCK, ROW, "is_first")
@@ -96,8 +96,8 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and which documents have each set.
 
-    The links are (set_a, set_b, intersection, union), and the members (doc_id, set_id), one for each
-    row. Set ids mean nothing outside one call. A family of near copies has quadratically many
+    The links are (set_a, set_b, intersection, union), and the members (doc_id, set_id), one for
+    each row. Set ids mean nothing outside one call. A family of near copies has quadratically many
     links, which :func:`near_duplicate_groups` does not enumerate. Odd rows are treated as there.
     """
     blocks = Blocks.of(docs.select("doc_id", "text"), similarity.block_bytes)

@@ -68,13 +68,17 @@ class LanguageModel:
     def _word_sums(self, blocks: Blocks) -> DataFrame:
         wanted = _distinct_items(blocks, _words_of, "binary")
         count = F.coalesce("count", F.lit(0))
-        values = lookup(wanted, self.word_counts, "item").select(BLOCK, "slot", count.alias("value"))
+        values = lookup(wanted, self.word_counts, "item").select(
+            BLOCK, "slot", count.alias("value")
+        )
         measures = {"log10_count": lambda counts: np.log10(counts + 1), "known": np.sign}
         return _sums(blocks, _words_of, values, measures).withColumnRenamed("n_items", "n_words")
 
     def _gram_sums(self, blocks: Blocks) -> DataFrame:
         split = partial(ppm.grams_of, self.trie.order)
-        wanted = materialize(_distinct_items(blocks, split, "long").withColumnRenamed("item", "gram"))
+        wanted = materialize(
+            _distinct_items(blocks, split, "long").withColumnRenamed("item", "gram")
+        )
         known = self.trie.log_probabilities(wanted.select("gram").distinct())
         values = lookup(wanted, known, "gram").select(
             BLOCK, "slot", F.col("log10_probability").alias("value")
@@ -158,5 +162,5 @@ def _sums(
         counts = np.concatenate([np.diff(offsets) for offsets, _ in parts])
         return sums | {ROW: docs[ROW], "doc_id": docs["doc_id"], "n_items": counts}
 
-    schema = "row long, doc_id long, n_items long" + "".join(f", {name} double" for name in measures)
-    return blocks.receiving(values).apply(add_up, schema)
+    sums = ", ".join(f"{name} double" for name in measures)
+    return blocks.receiving(values).apply(add_up, f"row long, doc_id long, n_items long, {sums}")

@@ -55,11 +55,13 @@ def cut_into_pieces(
     ``text`` and ``end_id``, which do. A piece is (doc_id, start, length, loss_tokens, doc_tokens,
     ids). Its loss-bearing tokens are its last, and its ids are little-endian 32-bit integers.
 
-    A null text or prompt is empty, so every row gives at least ``end_id``. Each row is an example of
-    its own, whatever its id, and other columns are ignored.
+    A null text or prompt is empty, so every row gives at least ``end_id``. Each row is an example
+    of its own, whatever its id, and other columns are ignored.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
-    examples = docs.select("doc_id", "text", (F.col(prompt) if prompt else F.lit("")).alias("prompt"))
+    examples = docs.select(
+        "doc_id", "text", (F.col(prompt) if prompt else F.lit("")).alias("prompt")
+    )
     return tasks.map_partitions(examples, partial(_pieces, encoder, end_id, limits), _PIECES)
 
 
@@ -67,8 +69,8 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_P
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns of these names.
 
     Only ``length`` and ``loss_tokens`` are used, and null counts as zero. A piece that exceeds a
-    limit by itself gets a sequence of its own. Pieces are shuffled once, into the order of a hash of
-    all their columns. That mixes the sources, breaks ties, and lets a repeated task pack alike.
+    limit by itself gets a sequence of its own. Pieces are shuffled once, into the order of a hash
+    of all their columns. That mixes the sources, breaks ties, and lets a repeated task pack alike.
     """
     names = [f"_{position}" for position in range(len(pieces.columns))]
     demands = [F.coalesce(name, F.lit(0)).cast("long") for name in ("length", "loss_tokens")]
@@ -79,7 +81,8 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_P
         .hint("rebalance", "order")
         .sortWithinPartitions("order")
     )
-    schema = mixed.select(names).schema.toNullable().add("sequence_id", "long").add("offset", "long")
+    schema = mixed.select(names).schema.toNullable()
+    schema = schema.add("sequence_id", "long").add("offset", "long")
     packed = tasks.map_partitions(mixed, partial(_packed, limits, pool_pieces), schema)
     kept = [
         F.col(name).alias(original)
@@ -99,7 +102,9 @@ def assemble(packed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "n_tokens",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("segments"),
         )
     )
@@ -161,7 +166,9 @@ def _pieces(
     for batch in batches:
         for texts in arrays.slices(batch["text"], SLICE_BYTES):
             examples, batch = batch[: len(texts)], batch[len(texts) :]
-            prompts, answers = (_id_bytes(encoder.value, examples[name]) for name in ("prompt", "text"))
+            prompts, answers = (
+                _id_bytes(encoder.value, examples[name]) for name in ("prompt", "text")
+            )
             pieces = []
             for doc_id, prompt, answer in zip(examples["doc_id"].to_pylist(), prompts, answers):
                 ids = prompt + answer + end_id.to_bytes(4, "little")

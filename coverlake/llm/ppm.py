@@ -4,9 +4,10 @@ A byte is coded in the longest context that has seen it. Each longer context pay
 weight is its number of different bytes (method C of Moffat, "Implementing the PPM data compression
 scheme", 1990). After an escape, the bytes that this context offered are excluded from shorter ones.
 
-A *gram* is a byte with the ``order`` bytes before it, as one big-endian integer. A *node* is a context
-with a one-bit in front, which tells contexts of different lengths apart. An *edge* is a node followed
-by a byte. No node has more than 256 edges, so every group is small however large the trie grows.
+A *gram* is a byte with the ``order`` bytes before it, as one big-endian integer. A *node* is a
+context with a one-bit in front, which tells contexts of different lengths apart. An *edge* is a
+node followed by a byte. No node has more than 256 edges, so every group is small however large the
+trie grows.
 """
 
 from __future__ import annotations
@@ -79,7 +80,9 @@ class Trie:
     def log_probabilities(self, grams: DataFrame) -> DataFrame:
         """(gram, log10_probability) of the last byte of each of these distinct grams."""
         # Most grams are coded in their longest context. Only the others walk up to the root.
-        longest = lookup(grams.withColumn("edge", _edge("gram", F.lit(self.order))), self.edges, "edge")
+        longest = lookup(
+            grams.withColumn("edge", _edge("gram", F.lit(self.order))), self.edges, "edge"
+        )
         last_depth = F.when(F.isnull("count"), 0).otherwise(self.order)
         steps = longest.select(
             "gram", F.explode(F.sequence(last_depth, F.lit(self.order))).alias("depth")

@@ -1,10 +1,10 @@
 """A kernel classifier of text quality, with calibrated scores.
 
-Each text is reduced to a few standardised statistics. Random Fourier features of these approximate a
-Gaussian kernel (Rahimi and Recht, "Random features for large-scale kernel machines", 2007), so ridge
-regression on the features is kernel regression at linear cost. Every partition sums its share of
-the normal equations, and only that fixed-size sum is solved centrally. An isotonic curve, fitted to
-leave-one-out scores, turns ridge scores into probabilities. All labelled rows take part.
+Each text is reduced to a few standardised statistics. Random Fourier features of these approximate
+a Gaussian kernel (Rahimi and Recht, "Random features for large-scale kernel machines", 2007), so
+ridge regression on the features is kernel regression at linear cost. Every partition sums its share
+of the normal equations, and only that fixed-size sum is solved centrally. An isotonic curve, fitted
+to leave-one-out scores, turns ridge scores into probabilities. All labelled rows take part.
 """
 
 from __future__ import annotations
@@ -102,14 +102,18 @@ def fit(
     centre, deviations = _moments(examples)
     features = FourierFeatures.draw(centre, deviations * np.sqrt(_STATISTICS), n_features, seed)
     size = len(features)
-    shares = tasks.map_partitions(examples, partial(_normal_equations, features), "part array<double>")
+    shares = tasks.map_partitions(
+        examples, partial(_normal_equations, features), "part array<double>"
+    )
     equations = tasks.sum_vectors(shares, size * (size + 1)).reshape(size, size + 1)
     # By eigenvalues, since OpenBLAS's threaded LU can deadlock in a process that has forked a JVM.
     inverse = np.linalg.pinv(equations[:, :-1] + penalty * np.eye(size), hermitian=True)
     weights = inverse @ equations[:, -1]
 
     held_out = tasks.map_partitions(
-        examples, partial(_left_out_scores, features, inverse, weights), "ridge double, target double"
+        examples,
+        partial(_left_out_scores, features, inverse, weights),
+        "ridge double, target double",
     )
     steps = held_out.groupBy(F.round(F.atan("ridge") / CALIBRATION_STEP).alias("step")).agg(
         F.sum("ridge"), F.sum("target"), F.count("*")

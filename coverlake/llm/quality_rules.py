@@ -1,9 +1,9 @@
 """Judge each text by fixed rules, and by whether its n-grams look like trusted text or raw text.
 
-Unigrams and bigrams are hashed into a fixed number of buckets. Counted over a trusted corpus and over
-the raw one, they give two multinomials (Xie and others, "Data selection for language models via
-importance resampling", 2023). A text's score is the mean log-likelihood ratio of its n-grams. It is
-held against a fixed threshold, so nothing is sampled and a text always gets the same verdict.
+Unigrams and bigrams are hashed into a fixed number of buckets. Counted over a trusted corpus and
+over the raw one, they give two multinomials (Xie and others, "Data selection for language models
+via importance resampling", 2023). A text's score is the mean log-likelihood ratio of its n-grams.
+It is held against a fixed threshold, so nothing is sampled and a text always gets the same verdict.
 """
 
 from __future__ import annotations
@@ -37,7 +37,9 @@ PRIOR_PER_BUCKET = 4
 
 _SPACE, _LETTER, _PUNCTUATION = range(3)
 _BYTE_KINDS = np.select(
-    [is_white_space(np.arange(256)), byte_class(string.punctuation)], [_SPACE, _PUNCTUATION], _LETTER
+    [is_white_space(np.arange(256)), byte_class(string.punctuation)],
+    [_SPACE, _PUNCTUATION],
+    _LETTER,
 ).astype(np.uint8)
 
 _MEASURES = (
@@ -60,9 +62,11 @@ class Rules:
 
 
 def with_ids_in(docs: DataFrame, ids: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``. Up to ``broadcast_ids``, no text is shuffled."""
+    """The documents with a ``doc_id`` in ``ids``. Up to ``broadcast_ids``, no text is shuffled."""
     ids = ids.select("doc_id").distinct()
-    return docs.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", "left_semi")
+    return docs.join(
+        F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", "left_semi"
+    )
 
 
 def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
@@ -71,7 +75,9 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -
     The raw counts are scaled to the size of the trusted text, and without any all ratios are zero.
     Only ``buckets`` counts per table are collected.
     """
-    target, source = run_together(raw.sparkSession, partial(_bucket_counts, buckets), [trusted, raw])
+    target, source = run_together(
+        raw.sparkSession, partial(_bucket_counts, buckets), [trusted, raw]
+    )
     expected = source * target.sum() / max(source.sum(), 1)
     return np.log((target + PRIOR_PER_BUCKET) / (expected + PRIOR_PER_BUCKET))
 

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, source: str) -> DataFrame:
-    """Remove the passages of 20 words or more that stood earlier, and digest the words that stay."""
+    """Remove the passages of 20 words or more that stood earlier, and digest what stays."""
     deduplicated = remove_repeats(_texts(spark, source).fillna({"text": ""}))
     # Single spaces, by far the most, are left unmatched to save the work of replacing them.
     spaced = F.regexp_replace("text", rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " ")
@@ -131,7 +131,7 @@ def with_rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def packed_pieces(
     docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True
 ) -> DataFrame:
-    """The place of each piece of each document, with a checksum of its ids and, if asked, the ids."""
+    """The place of each piece of each document, its checksum and, if asked, its ids."""
     vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
     pieces = packing.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT_ID)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))

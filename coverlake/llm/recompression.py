@@ -7,7 +7,8 @@ without sharing a dictionary, and equal passages are parsed alike wherever they
 their ends.
 
 To know what "near" means, every symbol keeps its context: the span of words that decided it. A
-symbol is interior to a window if its context lies inside. Equal windows have equal interior symbols.
+symbol is interior to a window if its context lies inside. Equal windows have equal interior
+symbols.
 """
 
 from collections.abc import Iterator
@@ -35,9 +36,9 @@ class Symbols(NamedTuple):
 def top_symbols(words: np.ndarray, width: int) -> np.ndarray:
     """For the ``width`` words from each position on, the name of their best interior symbol.
 
-    ``words`` holds 64-bit names. The result depends on the words of the window alone. A longer symbol
-    is better, up to a quarter of the window, which is rarely shared by chance. Beyond that the
-    shortest context wins, since it serves the most windows.
+    ``words`` holds 64-bit names. The result depends on the words of the window alone. A longer
+    symbol is better, up to a quarter of the window, which is rarely shared by chance. Beyond that
+    the shortest context wins, since it serves the most windows.
     """
     made = Symbols(*map(np.concatenate, zip(*_new_symbols(words, width.bit_length() // 2))))
     first_windows, end_windows = made.context_ends - width, made.context_starts + 1

@@ -91,8 +91,8 @@ class SignatureTree:
         """The pairs of sets that reach the similarity, each with its exact overlap.
 
         ``groups`` labels the sets that are known to be connected. If it is given, only links that
-        connect two groups are reported, and the traversal skips all nodes within one group. A family
-        of near copies then costs about one comparison for each member.
+        connect two groups are reported, and the traversal skips all nodes within one group. A
+        family of near copies then costs about one comparison for each member.
 
         With ``across``, only the sets before that position are paired with those from it on.
         """

@@ -46,9 +46,9 @@ def remove_repeats(
     """Cut out each word that lies in ``window`` consecutive words which also start earlier.
 
     Earlier means a smaller ``doc_id``, or an earlier word of the same document. Windows are judged
-    on the input, not on what is left. Every row comes back, with the shortened ``text``, ``n_words``
-    before the cut, ``n_removed``, and ``removed_spans`` as half-open ranges of word positions. A
-    removed word takes the white space after it along, and all other bytes stay.
+    on the input, not on what is left. Every row comes back, with the shortened ``text``,
+    ``n_words`` before the cut, ``n_removed``, and ``removed_spans`` as half-open ranges of word
+    positions. A removed word takes the white space after it along, and all other bytes stay.
 
     Null, empty and short texts come back unchanged. Rows that share an id count in the order in
     which they are read, so a repeated row loses its words, and null ids come last. Other columns

@@ -42,8 +42,8 @@ def count_tokens(
 ) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, n_chunks) for every row, under a byte-level ``tokenizers`` file.
 
-    No special token is added, and one that stands in a text counts as one. A null text is empty, with
-    no tokens. Each row is counted by itself, whatever its id, and other columns are ignored.
+    No special token is added, and one that stands in a text counts as one. A null text is empty,
+    with no tokens. Each row is counted by itself, whatever its id, and other columns are ignored.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
@@ -53,7 +53,9 @@ def count_tokens(
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    docs = docs.select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text")
+    )
     is_huge = (F.col("n_bytes") > chunk_chars) & (F.length("text") > chunk_chars)
     seamless = tasks.with_text_columns(
         docs.where(~is_huge),

@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, with the threshold algorithm.
 
-See Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware" (2003). The candidates are
-dealt into shards, and each shard is sorted once by every dimension. A query walks down all lists side
-by side, from the end that its sign favours, and scores in full each vector that it meets. The values
-at the current depth bound the score of every vector not yet met, and the walk stops when that bound
-falls below the k-th best score. Spark pairs blocks of queries with shards and merges their results.
+See Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware" (2003). The candidates
+are dealt into shards, and each shard is sorted once by every dimension. A query walks down all
+lists side by side, from the end that its sign favours, and scores in full each vector that it
+meets. The values at the current depth bound the score of every vector not yet met, and the walk
+stops when that bound falls below the k-th best score. Spark pairs blocks of queries with shards and
+merges their results.
 
 The fewer dimensions dominate the scores, the sooner a walk stops. The result is exact either way.
 """
@@ -29,7 +30,7 @@ FIRST_DEPTH = 8
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
-    """floor(scale * x) of each component. Null if the vector or a component is null or not finite."""
+    """floor(scale * x) of each component. Null unless all components are there and finite."""
     doubles = F.transform(vector, lambda x: x.cast("double"))
     is_finite = F.forall(doubles, lambda x: F.abs(x) < float("inf"))
     return F.when(is_finite, F.transform(doubles, lambda x: F.floor(scale * x)))
@@ -45,10 +46,11 @@ def search(
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` highest inner products, or all if fewer.
 
-    Both tables have ``vec_id`` and ``vector``, an array of integers; other columns are ignored. Ties
-    go to the smaller id. A row takes no part if its id, its vector or a component is null. Rows that
-    share an id count once, with the greatest of their vectors. A vector that is shorter than others,
-    or empty, has zeros for the rest. A reported score must fit 64 bits, or the search fails.
+    Both tables have ``vec_id`` and ``vector``, an array of integers; other columns are ignored.
+    Ties go to the smaller id. A row takes no part if its id, its vector or a component is null.
+    Rows that share an id count once, with the greatest of their vectors. A vector that is shorter
+    than others, or empty, has zeros for the rest. A reported score must fit 64 bits, or the search
+    fails.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -62,7 +64,9 @@ def search(
         "query_id long, vec_id long, score long",
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    ranked = hits.select(
+        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
+    )
     return ranked.where(F.col("rank") <= k)
 
 

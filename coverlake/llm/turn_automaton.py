@@ -67,8 +67,8 @@ class Costs:
     ) -> list[int]:
         """The states before, between and after the steps on a cheapest path.
 
-        Without ``last`` the conversation ends here, and pays for the empty turns that close it. Ties
-        go to the role that comes first in ``ROLES``, from the end backwards.
+        Without ``last`` the conversation ends here, and pays for the empty turns that close it.
+        Ties go to the role that comes first in ``ROLES``, from the end backwards.
         """
         totals = np.where(np.array(STATES) == first, 0.0, np.inf)
         origins = []

@@ -24,7 +24,8 @@ def planted(spark, tmp_path_factory) -> tuple[str, dict[int, str]]:
     rows += [rows[5], (405, None, None, None, None), (406, "", "en", None, 0)]
     spark.createDataFrame(rows, SCHEMA).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     known = [(n, int(n < 300 or n >= 400)) for n in range(0, 405, 2)]
-    spark.createDataFrame(known, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = spark.createDataFrame(known, "doc_id long, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder), texts
 
 

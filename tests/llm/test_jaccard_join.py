@@ -43,7 +43,7 @@ def brute_force(rows: list[tuple], percent: int = 80) -> list[tuple]:
 
 
 def corpus() -> list[tuple]:
-    """A loose family, a chain, copies, a common passage, and sets on both sides of the threshold."""
+    """A loose family, a chain, copies, a common passage, and sets at the threshold."""
     rng = random.Random(3)
     base, passage, chain = prose(rng, 150), prose(rng, 80), [prose(rng, 100)]
     for _ in range(15):
@@ -112,7 +112,14 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(None, "a b c"), (7, "A b c"), (7, "A b c"), (None, "d"), (3, None), (4, "")]
     docs = with_clashing_columns(documents(spark, rows))
     assert tuples(near_duplicate_groups(docs)) == in_order(
-        [(None, 1, 7, 3), (7, 1, 7, 3), (7, 1, 7, 3), (None, 1, None, 1), (3, 0, 3, 1), (4, 0, 4, 1)]
+        [
+            (None, 1, 7, 3),
+            (7, 1, 7, 3),
+            (7, 1, 7, 3),
+            (None, 1, None, 1),
+            (3, 0, 3, 1),
+            (4, 0, 4, 1),
+        ]
     )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -36,7 +36,9 @@ class PlainPpm:
     def probability(self, context: bytes, byte: int) -> float:
         escapes, excluded = 1.0, set()
         for skipped in range(self.order + 1):
-            offered = {b: n for b, n in self.followers[context[skipped:]].items() if b not in excluded}
+            offered = {
+                b: n for b, n in self.followers[context[skipped:]].items() if b not in excluded
+            }
             weight = sum(offered.values()) + len(offered)
             if byte in offered:
                 return escapes * offered[byte] / weight

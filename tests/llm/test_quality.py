@@ -71,7 +71,9 @@ def test_held_out_labels_do_not_reach_the_scores(spark):
     docs = documents(spark, mixed_corpus(120))
     known = labels(spark, [(n, int(n % 3 > 0)) for n in range(120)])
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    flipped = known.withColumn("quality", F.when(held_out, 1 - known.quality).otherwise(known.quality))
+    flipped = known.withColumn(
+        "quality", F.when(held_out, 1 - known.quality).otherwise(known.quality)
+    )
     first, second = (
         dict(queries.with_quality_scores(docs, table).select("doc_id", "score").collect())
         for table in (known, flipped)

@@ -43,7 +43,9 @@ def test_equal_windows_have_the_same_top_symbol_in_any_surroundings(alphabet):
     for _ in range(100):
         window, symbols = rng.integers(alphabet, size=20), set()
         for before, after in rng.integers(0, 12, (6, 2)):
-            words = [rng.integers(alphabet, size=before), window, rng.integers(alphabet, size=after)]
+            words = [
+                rng.integers(alphabet, size=before), window, rng.integers(alphabet, size=after)
+            ]
             symbols.add(top_symbols(arrays.mix(np.concatenate(words) + 1), 20)[before])
         assert len(symbols) == 1
 
@@ -63,7 +65,9 @@ def test_copies_passages_and_odd_texts_match_brute_force(spark, crowded_symbol):
     texts += [" ".join(words_of(passage)[5 : 5 + n]) for n in (19, 20, 21)]
     texts += [prose(rng, 30_000) + " " + passage]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    result = remove_repeats(documents(spark, rows), block_bytes=6_000, crowded_symbol=crowded_symbol)
+    result = remove_repeats(
+        documents(spark, rows), block_bytes=6_000, crowded_symbol=crowded_symbol
+    )
     assert outcomes(result) == brute_force(rows, 20)
 
 

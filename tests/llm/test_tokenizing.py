@@ -42,7 +42,8 @@ def test_encoding_equals_tiktoken_and_decoding_restores_the_text(spark, vocabula
         "test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )
     assert tuples(result) == in_order(
-        (doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows
+        (doc_id, library.encode_ordinary(text or ""), (text or "").encode())
+        for doc_id, text in rows
     )
 
 
@@ -78,7 +79,8 @@ def test_spliced_counts_equal_whole_counts(spark, chunk_chars, overlap_chars):
     counts = count_tokens(docs, path, chunk_chars, overlap_chars).collect()
     library = Tokenizer.from_file(str(path))
     assert in_order(row[:3] for row in counts) == in_order(
-        (doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in rows
+        (doc_id, len((text or "").encode()), len(library.encode(text or "")))
+        for doc_id, text in rows
     )
     assert max(row.n_chunks for row in counts) > 2
 
