@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
-Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder that also holds the labels, and
-works on all that the stage before it kept.
+Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder that also holds the labels,
+and works on all that the stage before it kept.
 """
 
 from contextlib import ExitStack
@@ -20,8 +20,8 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def keep_predicted_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without labels it rejects none.
 
-    A null text is judged as an empty one, and repeated rows alike. Here and in the next three stages,
-    nulls in other columns stay, extra columns go, and no rows give no rows.
+    A null text is judged as an empty one, and repeated rows alike. Here and in the next three
+    stages, nulls in other columns stay, extra columns go, and no rows give no rows.
     """
     labels = queries.read_table(spark, sf_dir, "labels")
     scored = queries.with_quality_scores(docs.select(DOCUMENT_COLUMNS), labels)
@@ -29,7 +29,7 @@ def keep_predicted_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are short (null and empty too), repetitive or unlike the good ones."""
+    """Drop the texts that are short (null and empty too), repetitive or unlike the good ones."""
     labels = queries.read_table(spark, sf_dir, "labels")
     judged = queries.with_rule_verdicts(docs.select(DOCUMENT_COLUMNS), labels)
     return judged.where("kept").select(DOCUMENT_COLUMNS)
