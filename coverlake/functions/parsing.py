@@ -89,7 +89,7 @@ def parse_money_with_units(text: Column) -> Column:
 
 
 def money_factors(text: Column) -> tuple[Column, Column, Column]:
-    """The number, multiplier and payments a year in money text. An unknown unit voids the number."""
+    """The number, multiplier and payments a year in money text. Unknown units void the number."""
     units = [f" ?({'|'.join(map(re.escape, table))})?" for table in (MULTIPLIERS, PAYMENTS_A_YEAR)]
     pattern = rf"\A\s*+(?:{CURRENCY} ?)?+({NUMBER}){units[0]}(?: ?{CURRENCY})?{units[1]}\s*+\z"
     bare = F.replace(F.replace(F.lower(text), F.lit(",")), F.lit("-$"), F.lit("-"))

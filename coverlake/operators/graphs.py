@@ -164,7 +164,8 @@ def nearest_sources(
                         break
                 used = lookup(unused, frontier, "node", how="inner").groupBy("link")
                 used = store(used.agg(least_source))
-                reached = lookup(unused, used, "link", how="inner").groupBy("node").agg(least_source)
+                reached = lookup(unused, used, "link", how="inner").groupBy("node")
+                reached = reached.agg(least_source)
                 # A link that is still unused has no member in any level before this one.
                 frontier = materialize(reached.join(frontier, "node", "left_anti"))
                 if frontier.isEmpty():
@@ -202,10 +203,14 @@ def _search_parts(parts: DataFrame, hops_so_far: int, memberships_per_task: int)
                 new = set(members.pop(link, ())) - settled
                 settled |= new
                 queue += [(hops + 1, source, member) for member in new]
-        kinds = pa.schema({"hops": pa.int32(), "source": rows["node"].type, "node": rows["node"].type})
+        kinds = pa.schema(
+            {"hops": pa.int32(), "source": rows["node"].type, "node": rows["node"].type}
+        )
         return pa.table(list(zip(*queue)), schema=kinds)[len(frontier) :]
 
     shares = max(2 * parts.count() // memberships_per_task, shuffle_partitions(parts.sparkSession))
     share = F.pmod(F.xxhash64("component"), F.lit(shares)).alias("share")
     dealt = parts.select(share, "node", F.to_json("link").alias("link"), "source").groupBy("share")
-    return materialize(dealt.applyInArrow(search, f"hops int, source {node_type}, node {node_type}"))
+    return materialize(
+        dealt.applyInArrow(search, f"hops int, source {node_type}, node {node_type}")
+    )

@@ -9,8 +9,8 @@ Texts meet only if they share a signature, and every close pair is certain to sh
   Stiller, "Fast similarity search in large dictionaries", 2007). That takes many more signatures,
   but hardly any texts meet that are not close. So it serves the short texts of crowded blocks.
 
-Long texts that crowd under one piece are not compared either. What is left of them without the piece
-forms a new block, which is signed in the same way.
+Long texts that crowd under one piece are not compared either. What is left of them without the
+piece forms a new block, which is signed in the same way.
 """
 
 from collections.abc import Sequence

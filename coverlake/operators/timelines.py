@@ -46,7 +46,7 @@ def as_of(
 
 
 def dated_versions(days: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:
-    """From one row per key and day, a numbered version for each day on which ``tracked`` changed."""
+    """From one row per key and day, a version for each day on which ``tracked`` changed."""
     by_day = Window.partitionBy(key).orderBy(day)
     state, valid_to = F.struct(*tracked), F.lead(day).over(by_day)
     return (

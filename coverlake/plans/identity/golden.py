@@ -180,8 +180,8 @@ def match_profiles(profiles: DataFrame, rules: Sequence[MatchRule] = MATCH_RULES
 def link_people(profiles: DataFrame) -> DataFrame:
     """(customer_id, person_id) for the ids that are linked to others.
 
-    A similar name, a birth date and a street may be a twin's or a neighbour's. So a group that holds
-    different national ids is matched again, by the strong rules alone.
+    A similar name, a birth date and a street may be a twin's or a neighbour's. So a group that
+    holds different national ids is matched again, by the strong rules alone.
     """
 
     def people(edges: DataFrame) -> DataFrame:

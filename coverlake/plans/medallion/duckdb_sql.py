@@ -178,7 +178,9 @@ JSON_KEY_CENSUS = union_all(
 
 def _column_figures(label: str, rows: str, columns: list[str]) -> str:
     """What each column holds. UUIDs, hashes and run times are known by their size alone."""
-    stamped = rows in ("silver_claims", "silver_insurance_dataset", "silver_customer_policy_relation")
+    stamped = rows in (
+        "silver_claims", "silver_insurance_dataset", "silver_customer_policy_relation"
+    )
 
     def figures(name: str) -> str:
         value = name

@@ -106,7 +106,8 @@ def _fit(learner, train: DataFrame, target: Column, features: Features, summary:
         known_size = {"ml_attr": {"type": "nominal", "num_vals": len(used) + 1}}
         rows = rows.select("*", slot.alias(f"_slot_{name}", metadata=known_size))
         inputs.append(f"_flags_{name}")
-        rows = OneHotEncoder(inputCol=f"_slot_{name}", outputCol=inputs[-1]).fit(rows).transform(rows)
+        encoder = OneHotEncoder(inputCol=f"_slot_{name}", outputCol=inputs[-1])
+        rows = encoder.fit(rows).transform(rows)
 
     model = learner.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(rows))
     ends = np.cumsum([len(numbers), *map(len, in_use)])

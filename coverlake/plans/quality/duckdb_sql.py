@@ -315,7 +315,8 @@ POLICY_MONEY_MISREADINGS = rf"""
             {money_with_units("staged_text")} AS silver_value,
             list_filter([{number("digits")} * multiplier * payments], lambda x: isfinite(x))[1]
                 AS meant_value,
-            CASE WHEN meant_value IS NULL THEN 'unknown_unit' WHEN silver_value IS NULL THEN 'unread'
+            CASE WHEN meant_value IS NULL THEN 'unknown_unit'
+                WHEN silver_value IS NULL THEN 'unread'
                 WHEN payments > 1 THEN 'period' WHEN multiplier > 1 THEN 'multiplier'
                 WHEN digits LIKE '%e%' THEN 'exponent' ELSE 'currency_mark' END AS cause
         FROM parts)

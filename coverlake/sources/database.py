@@ -56,9 +56,9 @@ class Database:
     """A JDBC database. Table names are SQL text, so ``"bronze"."claims"`` is a valid one.
 
     ``names`` turns the name by which a job knows a table into its name in the database. ``slicing``
-    says for any table how to read it in parallel: ``{"column": "id"}`` cuts the range of a number or
-    time into equal parts, and ``{"column": "claim_id", "bounds": ["CLM5", "CLM8"]}`` cuts any column
-    at these values, so that an index on it can serve each slice.
+    says for any table how to read it in parallel: ``{"column": "id"}`` cuts the range of a number
+    or time into equal parts, and ``{"column": "claim_id", "bounds": ["CLM5", "CLM8"]}`` cuts any
+    column at these values, so that an index on it can serve each slice.
     """
 
     spark: SparkSession

@@ -4,8 +4,8 @@ A location is one of these:
 
 * a folder on any file system that Spark can reach;
 * a JDBC URL;
-* ``db:<connection>``, the database that the settings describe under that name. A slash and a pattern
-  for the table names may follow, as in ``db:silver/"public"."{table}"``.
+* ``db:<connection>``, the database that the settings describe under that name. A slash and a
+  pattern for the table names may follow, as in ``db:silver/"public"."{table}"``.
 """
 
 import logging

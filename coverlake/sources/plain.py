@@ -5,8 +5,8 @@
     silver_claims/part-*.parquet        exactly one version, always complete
     _work/silver_claims/...             versions that are being written, or were replaced
 
-A new version is written aside and then moved into place. So a failed write leaves the previous table
-readable, and a job may read the table that it replaces. A table has one writer at a time.
+A new version is written aside and then moved into place. So a failed write leaves the previous
+table readable, and a job may read the table that it replaces. A table has one writer at a time.
 
 A replaced version is removed only if this same run of the library wrote it. Any other is kept under
 ``_work``, where :meth:`PlainTable.obsolete_paths` finds it for a retention job.

@@ -50,7 +50,9 @@ def test_every_close_pair_is_found_once(spark, crowded_block):
 def test_long_names_with_a_common_start_are_not_all_compared(spark, starts):
     chance = random.Random(4)
     names = [starts[n % len(starts)] + chance.randbytes(6).hex() for n in range(50_000)]
-    rows = spark.createDataFrame([(1, name) for name in [*names, names[7][1:]]], "block int, name string")
+    rows = spark.createDataFrame(
+        [(1, name) for name in [*names, names[7][1:]]], "block int, name string"
+    )
     pairs = similar_pairs(rows, ["block"], "name").select("a.name", "b.name", "distance").collect()
     assert (*sorted([names[7], names[7][1:]]), 1) in pairs
     assert all(edit_distance(a, b) == distance for a, b, distance in pairs)

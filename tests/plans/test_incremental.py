@@ -101,7 +101,9 @@ def test_a_refresh_survives_a_failure_and_keeps_unchanged_rows(spark, odd, wareh
 def test_a_rerun_changes_nothing_and_a_changed_feed_is_refused(spark, tmp_path, job):
     def feeds(*ids: str) -> str:
         # Made-up customers and claims.
-        person = dict.fromkeys(schemas.PROFILE_COLUMNS, "1") | {"src_transaction_date": "2024-01-01"}
+        person = dict.fromkeys(schemas.PROFILE_COLUMNS, "1") | {
+            "src_transaction_date": "2024-01-01"
+        }
         tables = {
             schemas.CUSTOMERS: [person | {"customer_id": own} for own in ids],
             schemas.CLAIMS: [{"claim_id": own, "policy_id": "P"} for own in ids],

@@ -123,7 +123,8 @@ def test_erasure_leaves_no_trace_and_changes_nothing_else(spark, tmp_path, alert
     assert tuples(lake.read(gold.SUMMARY_TABLE)) == staying
     for path in files_in(output):
         assert "gone" not in str(pq.read_table(path).to_pylist()).lower()
-    assert erasure.erase_due_customers(spark, source, str(output)).where("erased_rows > 0").isEmpty()
+    again = erasure.erase_due_customers(spark, source, str(output))
+    assert again.where("erased_rows > 0").isEmpty()
     assert lake.count(erasure.LOG_TABLE) == 32 and not alerts()
 
 

@@ -196,5 +196,7 @@ def test_only_covered_days_and_their_claims_count_for_frequency(spark, tmp_path)
 
 
 def test_frequency_is_finite_on_odd_and_empty_feeds(spark, odd, empty):
-    assert all(0 <= row.expected_claims < 1e9 for row in claim_frequency_model(spark, odd).collect())
+    assert all(
+        0 <= row.expected_claims < 1e9 for row in claim_frequency_model(spark, odd).collect()
+    )
     assert claim_frequency_model(spark, empty).isEmpty()
