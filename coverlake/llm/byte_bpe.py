@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 12 * 2**20
 
 # A private-use character: in no version of Unicode a letter, a number or white space.
-_NO_CLASS = ""
+_NO_CLASS = chr(0xE000)
 
 
 class Vocabulary:

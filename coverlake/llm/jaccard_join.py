@@ -359,7 +359,7 @@ def _described_sets(similarity: Similarity, docs: pa.Table, mail: pa.Table) -> C
 
 
 def _links_of_cell(percent: int, spanning: bool, leaves: pa.Table) -> Columns:
-    # Within a shard, members of a component, and then sets with the same least shingle, become neighbours.
+    # Within a shard, neighbours have the same component, or else the same least shingle.
     offsets, shingles = arrays.values_of(leaves["shared"])
     _, groups, members = np.unique(leaves["component"], return_inverse=True, return_counts=True)
     family = np.where(members[groups] > 1, groups, -1)

@@ -21,8 +21,8 @@ from coverlake.llm import arrays, tasks
 from coverlake.llm.tasks import Columns
 from coverlake.sources.scratch import materialize_all
 
-# A shard, and a block of queries, holds about this many components. Each is sent once for every part
-# of the other side, so neither should be small.
+# A shard, and a block of queries, holds about this many components. Each is sent once for every
+# part of the other side, so neither should be small.
 SHARD_COMPONENTS = 2**19
 BLOCK_COMPONENTS = 2**18
 
