@@ -10,6 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from coverlake.llm import byte_bpe, duckdb_sql, queries
+from coverlake.llm.__main__ import main
 from coverlake.llm.encoders import tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, prose
 from tests.support import assert_same_rows, in_order, records, sha256, tuples
@@ -81,7 +82,9 @@ def test_token_counts(spark, source):
     )
 
 
-def test_every_sample_turn_is_rendered(spark, small):
-    rendered = dict(queries.chat_formatting(spark, small).select("conv_id", "text").collect())
+def test_the_command_line_stores_every_sample_turn_rendered(spark, small, tmp_path):
+    main(["chat_formatting", "--source", small, "--output", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "chat_formatting"))
+    rendered = dict(stored.select("conv_id", "text").collect())
     for turn in run_sql("FROM conversations", small):
         assert f"<|im_start|>{turn['role']}\n{turn['text']}<|im_end|>" in rendered[turn["conv_id"]]
