@@ -194,12 +194,16 @@ def dataset_rules() -> Rules:
 
 
 def clean_dataset(staged: DataFrame) -> DataFrame:
-    """Trim and type the second profile source, and swap its identity numbers for masks."""
+    """Trim and type the second profile source, and swap its identity numbers for masks.
+
+    The staged received_at is dropped, since silver puts the time of its own run there.
+    """
     kept = trim_columns(passing(staged, dataset_rules()), schemas.PROFILE_COLUMNS)
     return kept.withColumns(
         {
             **profile_integers(),
             **{name: parse_date(F.col(name)) for name in ("dob", "src_transaction_date")},
+            "received_at": F.lit(None).cast("timestamp_ltz"),
             "dl_masked": hash_keeping_end(F.col("dl_number")),
             "aadhaar_masked": hash_keeping_end(F.col("aadhaar_number")),
         }

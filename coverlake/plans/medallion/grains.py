@@ -37,10 +37,7 @@ TERM = Grain(
 )
 HOLDING = Grain(("customer_id", "policy_id"), ("start_date", *TERM.order), by_hash=True)
 
-# Silver stamps these two feeds with the time of its own run, so received_at tells nothing there.
-DATASET_PROFILE = Grain(
-    ("customer_id",), ("src_transaction_date", "name", "dob", *_PROFILE_DETAILS)
-)
-CLAIM_ON_POLICY = Grain(
-    ("policy_id", "claim_id"), ("src_transaction_date", *_CLAIM_DETAILS), by_hash=True
-)
+DATASET_PROFILE = Grain(("customer_id",), (*_RECENCY, "name", "dob", *_PROFILE_DETAILS))
+
+# For silver rows, whose received_at is the time of the silver run and not the staged one.
+CLAIM_ON_POLICY = Grain(("policy_id", "claim_id"), (*_RECENCY, *_CLAIM_DETAILS), by_hash=True)

@@ -5,6 +5,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from coverlake import schemas, settings
 from coverlake.plans.book import Book
@@ -95,6 +96,12 @@ def test_gold_follows_stored_silver_and_stops_if_a_table_is_missing(spark, house
     assert not files_in(output)
 
     store(silver.JOBS[0], "silver")
+    for amount, received in ((9.0, "2200-01-01"), (5.0, "2200-01-02")):
+        edits = {"claim_amount": F.lit(amount), "received_at": F.lit(utc(received))}
+        edited = silver.CLAIMS.rows(spark, household).withColumns(edits)
+        edited.write.mode("append").parquet(str(tmp_path / "silver" / schemas.SILVER_CLAIMS))
+    claims = gold.rebuild_gold_claims(spark, str(tmp_path / "silver"), str(output))
+    assert claims.where("claim_id = 'K1'").first().claim_amount == 5
     summary = gold.rebuild_gold_summary(spark, str(tmp_path / "silver"), str(output))
     assert summary.where("policy_id = 'P1'").first().premium == 7
 

@@ -7,16 +7,11 @@ import pytest
 from coverlake import schemas
 from coverlake.plans.quality import corrections
 from coverlake.plans.reports import claims, cover, portfolio, star
-from tests.support import in_order, tuples, write_feeds
+from tests.support import in_order, table, tuples, write_feeds
 
 day = date.fromisoformat
 
 
-def table(columns: str, *rows: tuple, **common: str) -> list[dict]:
-    common = {"src_transaction_date": "2024-01-01", **common}
-    return [common | dict(zip(columns.split(), row)) for row in rows]
-
-
 @pytest.fixture(scope="module")
 def book(tmp_path_factory) -> str:
     tables = {

@@ -51,6 +51,12 @@ def write_feeds(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     return str(folder)
 
 
+def table(columns: str, *rows: tuple, **common: object) -> list[dict]:
+    """Rows for :func:`write_feeds`, all changed on one day unless they say otherwise."""
+    common = {"src_transaction_date": "2024-01-01", **common}
+    return [common | dict(zip(columns.split(), row)) for row in rows]
+
+
 def staged_rows(spark: SparkSession, feed: str, rows: Iterable[dict]) -> DataFrame:
     """Rows of one feed. A missing value is null."""
     schema = schemas.STAGING[feed]
