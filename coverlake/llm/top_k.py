@@ -7,7 +7,9 @@ meets. The values at the current depth bound the score of every vector not yet m
 stops when that bound falls below the k-th best score. Spark pairs blocks of queries with shards and
 merges their results.
 
-The fewer dimensions dominate the scores, the sooner a walk stops. The result is exact either way.
+Many queries walk in step, so that one matrix product scores what any of them meets, and each drops
+out at its own depth. The fewer dimensions dominate the scores, the sooner that is. The result is
+exact either way.
 """
 
 from functools import partial
@@ -23,10 +25,15 @@ from coverlake.sources.scratch import materialize_all
 
 # A shard, and a block of queries, holds about this many components. Each is sent once for every
 # part of the other side, so neither should be small.
-SHARD_COMPONENTS = 2**19
-BLOCK_COMPONENTS = 2**18
+SHARD_COMPONENTS = 2**21
+BLOCK_COMPONENTS = 2**21
 
-FIRST_DEPTH = 8
+# One matrix of scores has this many rows and columns at most, so that it stays in the CPU's cache.
+QUERIES_PER_WALK = 512
+VECTORS_PER_STEP = 1_024
+
+# Number types from the fastest on, and the bits of an integer that each holds without rounding.
+_EXACT_BITS = ((np.float32, 24), (np.float64, 53), (np.int64, 63))
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
@@ -55,7 +62,9 @@ def search(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = materialize_all(_usable(queries), _usable(candidates))
-    blocks, shards = _parts(queries, block_components), _parts(candidates, shard_components)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    blocks = _parts(queries, block_components)
+    shards = max(_parts(candidates, shard_components), cores // blocks)
     hits = tasks.map_cogroups(
         _dealt(queries, "block", blocks, "shard", shards),
         _dealt(candidates, "shard", shards, "block", blocks),
@@ -76,35 +85,54 @@ class SortedLists:
     def __init__(self, vectors: np.ndarray) -> None:
         self._vectors = vectors
         rising = np.argsort(vectors.T, axis=1)
-        self._lists = np.vstack([rising[:, ::-1], rising])
+        self._lists = np.vstack([rising[:, ::-1], rising], dtype=np.int32)
 
-    def top(self, query: np.ndarray, k: int, skipped: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The best rows outside ``skipped``, their scores, and which rows were met on the way.
+    def top(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each query, its best rows in order, their scores, and how many rows it scored.
 
-        Ties go to the earlier row, so the walk goes on while the bound equals the k-th score.
+        Ties go to the earlier row, so a walk goes on while its bound equals the k-th score. All
+        walks set out with the first ``k`` rows, which are already the answer to a query of zeros.
         """
-        size, width = self._vectors.shape
-        dimensions = np.flatnonzero(query) if query.any() else np.zeros(1, np.int64)
-        weights = query[dimensions]
-        lists = dimensions + width * (weights < 0)
-        rows, scores = np.zeros(0, np.int64), np.zeros(0, query.dtype)
-        met, depth = skipped.copy(), 0
-        while not met.all():
-            if len(rows) == k:
-                bound = self._vectors[self._lists[lists, depth], dimensions] @ weights
-                if bound < scores[-1]:
-                    break
-            earlier, reach = met.copy(), max(2 * depth, FIRST_DEPTH)
-            met[self._lists[lists, depth:reach]] = True
+        scores = queries @ self._vectors[:k].T
+        rows = np.argsort(-scores, axis=1, kind="stable")
+        scores = np.take_along_axis(scores, rows, axis=1)
+        weights = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        met = np.arange(len(self._vectors)) < k
+        n_scored = np.full(len(queries), met.sum())
+        walking, depth = np.flatnonzero((queries != 0).any(axis=1)), 0
+        while len(walking) and not met.all():
+            bounds = weights[walking] @ self._values_at(depth)
+            walking = walking[bounds >= scores[walking, -1]]
+            earlier, reach = met.copy(), 2 * depth + 1
+            met[self._lists[(weights[walking] != 0).any(axis=0), depth:reach]] = True
             new, depth = np.flatnonzero(met & ~earlier), reach
-            rows = np.concatenate([rows, new])
-            scores = np.concatenate([scores, self._vectors[new] @ query])
-            if len(rows) > k:
-                contenders = scores >= np.partition(scores, -k)[-k]
-                rows, scores = rows[contenders], scores[contenders]
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-        return rows, scores, met
+            n_scored[walking] += len(new)
+            for start in range(0, len(new), VECTORS_PER_STEP):
+                some = new[start : start + VECTORS_PER_STEP]
+                rows[walking], scores[walking] = _improved(
+                    rows[walking], scores[walking], some, queries[walking] @ self._vectors[some].T
+                )
+        return rows, scores, n_scored
+
+    def _values_at(self, depth: int) -> np.ndarray:
+        dimensions = np.arange(len(self._lists)) % self._vectors.shape[1]
+        return self._vectors[self._lists[:, depth], dimensions]
+
+
+def _improved(
+    rows: np.ndarray, scores: np.ndarray, new_rows: np.ndarray, new_scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best rows and scores, once the new rows that beat its last have joined them."""
+    n_queries, k = rows.shape
+    owners, columns = np.divmod(np.flatnonzero(new_scores >= scores[:, -1:]), len(new_rows))
+    new_rows, new_scores = new_rows[columns], new_scores[owners, columns]
+    wins = (new_scores > scores[owners, -1]) | (new_rows < rows[owners, -1])
+    owners = np.concatenate([np.repeat(np.arange(n_queries), k), owners[wins]])
+    rows = np.concatenate([rows.ravel(), new_rows[wins]])
+    scores = np.concatenate([scores.ravel(), new_scores[wins]])
+    firsts = arrays.offsets_of(np.bincount(owners))[:-1]
+    best = np.lexsort((rows, -scores, owners))[firsts[:, None] + np.arange(k)]
+    return rows[best], scores[best]
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -129,27 +157,31 @@ def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
 
 
 def _search_shard(k: int, skip_own_id: bool, queries: pa.Table, shard: pa.Table) -> Columns:
+    """At least each query's best ``k`` here: one more is sought if its own row has to go."""
     shard = shard.sort_by("vec_id")
-    query_ids, ids = queries["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     both = _matrix(pa.chunked_array(queries["vector"].chunks + shard["vector"].chunks))
-    lists = SortedLists(both[len(query_ids) :])
+    wanted, lists = both[: len(queries)], SortedLists(both[len(queries) :])
     found = [
-        lists.top(query, k, (ids == query_id) & skip_own_id)[:2]
-        for query_id, query in zip(query_ids, both)
+        lists.top(wanted[start : start + QUERIES_PER_WALK], k + 1 if skip_own_id else k)
+        for start in range(0, len(wanted), QUERIES_PER_WALK)
     ]
-    rows, scores = map(np.concatenate, zip(*found))
+    rows, scores, _ = map(np.concatenate, zip(*found))
+    query_ids = np.repeat(queries["vec_id"].to_numpy(), rows.shape[1])
+    ids = shard["vec_id"].to_numpy()[rows.ravel()]
+    kept = (ids != query_ids) | (not skip_own_id)
     return {
-        "query_id": np.repeat(query_ids, [len(own) for own, _ in found]),
-        "vec_id": ids[rows],
-        "score": scores.astype(np.int64),
+        "query_id": query_ids[kept],
+        "vec_id": ids[kept],
+        "score": scores.ravel()[kept].astype(np.int64),
     }
 
 
 def _matrix(vectors: arrays.ArrowColumn) -> np.ndarray:
-    """The vectors padded with zeros, as Python integers if a score might overflow 64 bits."""
+    """The vectors padded with zeros, in the fastest type that holds every partial score exactly."""
     offsets, values = arrays.values_of(vectors)
     lengths = np.diff(offsets)
     matrix = np.zeros((len(lengths), max(lengths.max(), 1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     largest = max(int(matrix.max()), -int(matrix.min()))
-    return matrix if largest**2 * matrix.shape[1] < 2**63 else matrix.astype(object)
+    bits = (largest**2 * matrix.shape[1]).bit_length()
+    return matrix.astype(next((kind for kind, held in _EXACT_BITS if bits <= held), object))

@@ -39,10 +39,27 @@ def test_search_matches_brute_force_across_shards_and_blocks(spark, spread, widt
 
 def test_the_walk_stops_early_where_few_dimensions_decide():
     points = np.random.default_rng(0).integers(-1_000, 1_000, (20_000, 3))
-    query = np.array([5, -2, 0])
-    rows, scores, met = SortedLists(points).top(query, 5, np.zeros(len(points), bool))
-    assert list(rows) == list(np.argsort(-points @ query, kind="stable")[:5])
-    assert list(scores) == list(points[rows] @ query) and met.mean() < 0.15
+    queries = np.array([[5, -2, 0], [0, 0, 1], [0, 0, 0], [3, 3, -3]])
+    rows, scores, n_scored = SortedLists(points).top(queries, 5)
+    products = queries @ points.T
+    assert (rows == np.argsort(-products, axis=1, kind="stable")[:, :5]).all()
+    assert (scores == np.take_along_axis(products, rows, axis=1)).all()
+    two, one, none, three = n_scored
+    assert none < one < two < three < len(points) and two < 0.15 * len(points)
+
+
+@pytest.mark.parametrize("largest", [2**11, 2**13, 2**25, 2**28])
+def test_scores_that_differ_by_one_are_told_apart_at_any_magnitude(spark, largest):
+    rows = [(n, [largest - 1, n % 7, 1]) for n in range(80)]
+    table = vectors(spark, rows)
+    assert tuples(search(table, table, 3)) == brute_force(rows, rows, 3)
+
+
+def test_one_vector_in_a_third_of_the_rows_and_more_queries_than_one_walk_takes(spark):
+    rng = random.Random(3)
+    rows = [(n, [rng.randint(-9, 9) for _ in range(3)] if n % 3 else [9] * 3) for n in range(700)]
+    table = vectors(spark, rows)
+    assert tuples(search(table, table, 5)) == brute_force(rows, rows, 5)
 
 
 def test_odd_rows(spark):
