@@ -25,8 +25,11 @@ from coverlake.sources.scratch import materialize
 
 PART_TURNS = 1_024
 
+# A turn takes one more place in its part for every so many bytes, which bounds a part's text too.
+TURN_BYTES = 4_096
+
 _ORDER = ["unnumbered", "turn", "role", "digest"]
-_COUNTS = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "repair_cost")
+_COUNTS = ("n_turns", "n_merged", "n_relabelled", "n_inserted", "repair_cost", "n_with_markers")
 _RENDERED = (
     "conv_id long, part long, text string, roles array<string>, "
     "loss_spans array<struct<start: long, end: long>>, "
@@ -42,6 +45,12 @@ class Template:
     closing: str = "<|im_end|>\n"
     joint: str = "\n\n"
 
+    @property
+    def markers(self) -> list[str]:
+        """The strings by which a reader of the rendered text tells where turns begin and end."""
+        ends = self.opening.partition("{role}")[0], self.closing
+        return list(filter(None, map(str.strip, ends)))
+
 
 def format_chats(
     turns: DataFrame,
@@ -54,7 +63,9 @@ def format_chats(
     A row has conv_id, part (from 0), the rendered ``text``, the ``roles`` of the turns that it
     opens, ``loss_spans`` (the half-open ranges of characters that the assistant wrote), the number
     of turns and of each repair, and ``repair_cost``. The texts of the parts, in order, are the
-    whole text.
+    whole text. Long turns take several places, so a part holds at most ``part_turns`` times
+    ``TURN_BYTES`` bytes before its last turn. ``n_with_markers`` counts the turns whose own text
+    holds a marker of the template: they are rendered unchanged, but could pass for other turns.
 
     Roles match in any case and padding, and a null or unknown one is given the role that fits best.
     A null text is empty, and one of any length stays whole. Turns without a number come last. Tied
@@ -72,23 +83,26 @@ def format_chats(
         F.coalesce(known_role - 1, F.lit(UNKNOWN)).alias("role"),
         F.xxhash64(text).alias("digest"),
         text.alias("text"),
+        F.least(1 + F.floor(F.octet_length(text) / TURN_BYTES), F.lit(part_turns)).alias("places"),
     )
-    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    most_turns = long.agg(F.max("count")).first()[0]
+    sizes = turns.groupBy("conv_id").agg(F.sum("places").alias("size"))
+    long = materialize(sizes.where(F.col("size") > part_turns))
+    most_places = long.agg(F.max("size")).first()[0]
 
     short = lookup(turns, long, "conv_id", how="left_anti").withColumn("part", F.lit(0))
     parts = _gathered(short).withColumns({"first": F.lit(START), "last": F.lit(None).cast("int")})
-    if most_turns:
+    if most_places:
         long_turns = lookup(turns, long, "conv_id", how="left_semi").distinct()
-        numbered = OrderedRows.of(long_turns, ["conv_id"], _ORDER).with_running_sum(place=F.lit(1))
-        part = F.floor((F.col("place") - 1) / part_turns)
+        ordered = OrderedRows.of(long_turns, ["conv_id"], _ORDER)
+        numbered = ordered.with_running_sum(reach=F.col("places"))
+        part = F.floor((F.col("reach") - F.col("places")) / part_turns)
         cut = materialize(_gathered(numbered.rows().withColumn("part", part)))
         matrices = tasks.map_partitions(
             cut.drop("texts"),
             partial(_part_matrices, costs),
             "conv_id long, part long, costs binary",
         )
-        states = _states_at_cuts(matrices, -(-most_turns // part_turns), part_turns, costs)
+        states = _states_at_cuts(matrices, -(-most_places // part_turns), part_turns, costs)
         parts = parts.unionByName(cut.join(states, ["conv_id", "part"]))
     return tasks.map_partitions(parts, partial(_rendered_parts, costs, template), _RENDERED)
 
@@ -190,5 +204,7 @@ def _rendered(part: dict, states: list[int], costs: Costs, template: Template) -
         inserted = automaton.inserted_at_end(states[-1])
         text += openings(states[-1], inserted) + template.closing
         counts.update(n_inserted=len(inserted), repair_cost=costs.insert * len(inserted))
+    markers = template.markers
+    counts["n_with_markers"] = sum(any(m in content for m in markers) for content in part["texts"])
     totals = {name: int(counts[name]) for name in _COUNTS}
     return totals | {"text": text, "roles": opened, "loss_spans": spans}
