@@ -5,7 +5,7 @@ others, "Heuristics for vector bin packing", 2011): of the pieces that fit, it t
 demand best matches the room that is left. Pieces are dealt into random pools of a few thousand,
 which is enough for tight sequences and keeps the work linear.
 
-    sequences = assemble(pack(cut_into_pieces(docs, tokenizer_path, limits), limits))
+    sequences = assemble(pack(cut_into_pieces(docs, tokenizer_path, end_id, limits), limits))
 """
 
 from collections.abc import Iterator
@@ -65,6 +65,26 @@ def cut_into_pieces(
     return tasks.map_partitions(examples, partial(_pieces, encoder, end_id, limits), _PIECES)
 
 
+def cut_with_loss_masks(
+    examples: DataFrame, tokenizer_path: str | Path, end_id: int, limits: Limits = Limits()
+) -> DataFrame:
+    """Like :func:`cut_into_pieces`, for examples with many answers, such as rendered chats.
+
+    ``loss_spans`` holds half-open ranges (start, end) of the characters of ``text``. A token that
+    overlaps one bears loss, and so does ``end_id``. Each piece also gets a ``loss_mask``, with a
+    byte of 1 or 0 for each token.
+
+    Spans may overlap or reach beyond the text. Null spans and spans with a null end mark nothing.
+    """
+    encoder = examples.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
+    spans = F.filter("loss_spans", lambda span: span["start"] < span["end"])
+    return tasks.map_partitions(
+        examples.select("doc_id", "text", spans.alias("spans")),
+        partial(_masked_pieces, encoder, end_id, limits),
+        f"{_PIECES}, loss_mask binary",
+    )
+
+
 def pack(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_PIECES) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns of these names.
 
@@ -93,20 +113,22 @@ def pack(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_P
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` joined without padding, and its ``segments`` in order."""
+    """One row per sequence: its ``ids`` joined without padding, and its ``segments`` in order.
+
+    If the pieces have a ``loss_mask``, that is joined likewise.
+    """
     fields = ["offset", "length", "loss_tokens", "doc_id", "start"]
-    pieces = F.array_sort(F.collect_list(F.struct(*fields, "ids")))
+    contents = ["ids", "loss_mask"] if "loss_mask" in packed.columns else ["ids"]
+    pieces = F.array_sort(F.collect_list(F.struct(*fields, *contents)))
+    joined = [
+        F.aggregate(f"pieces.{name}", F.lit(b""), lambda a, b: F.concat(a, b)).alias(name)
+        for name in contents
+    ]
+    segments = F.transform("pieces", lambda piece: piece.dropFields(*contents))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"), F.sum("length").alias("n_tokens"))
-        .select(
-            "sequence_id",
-            "n_tokens",
-            F.aggregate(
-                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
-            ).alias("ids"),
-            F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("segments"),
-        )
+        .select("sequence_id", "n_tokens", *joined, segments.alias("segments"))
     )
 
 
@@ -194,3 +216,46 @@ def _cuts(prompt_tokens: int, tokens: int, limits: Limits) -> Iterator[tuple[int
         end = min(tokens, start + limits.tokens, loss_start + limits.loss_tokens)
         yield start, end, max(end - loss_start, 0)
         start = end
+
+
+def _masked_pieces(
+    encoder: Broadcast, end_id: int, limits: Limits, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    for batch in batches:
+        pieces = []
+        for doc_id, text, spans in zip(*batch.columns):
+            text = text.as_py() or ""
+            encoding = encoder.value.tokenizer.encode(text, add_special_tokens=False)
+            ids = np.array([*encoding.ids, end_id], "<u4")
+            mask = np.append(_overlapping(encoding.offsets, spans.as_py() or [], len(text)), True)
+            pieces += [
+                {
+                    "doc_id": doc_id.as_py(),
+                    "start": start,
+                    "length": end - start,
+                    "loss_tokens": loss,
+                    "doc_tokens": len(ids),
+                    "ids": ids[start:end].tobytes(),
+                    "loss_mask": mask[start:end].tobytes(),
+                }
+                for start, end, loss in _masked_cuts(mask, limits)
+            ]
+        yield {name: [piece[name] for piece in pieces] for name in pieces[0]}
+
+
+def _overlapping(tokens: list[tuple[int, int]], spans: list[dict], n_chars: int) -> np.ndarray:
+    """Which tokens, given as ranges of characters, have a character in one of the spans."""
+    bounds = np.array([(span["start"], span["end"]) for span in spans], np.int64).reshape(-1, 2)
+    marked_before = arrays.offsets_of(arrays.covered(n_chars, *bounds.clip(0, n_chars).T))
+    starts, ends = np.array(tokens, np.int64).reshape(-1, 2).T
+    return marked_before[ends] > marked_before[starts]
+
+
+def _masked_cuts(mask: np.ndarray, limits: Limits) -> Iterator[tuple[int, int, int]]:
+    """Like :func:`_cuts`, where any of the tokens may bear loss."""
+    loss_before, start = arrays.offsets_of(mask), 0
+    while start < len(mask):
+        beyond = np.searchsorted(loss_before, loss_before[start] + limits.loss_tokens, "right")
+        end = min(start + limits.tokens, int(beyond) - 1)
+        yield start, end, int(loss_before[end] - loss_before[start])
+        start = end

@@ -7,8 +7,16 @@ import pytest
 from tokenizers import Tokenizer
 
 from coverlake.llm import queries
+from coverlake.llm.chat_format import format_chats
 from coverlake.llm.encoders import tokenizer_file
-from coverlake.llm.packing import Limits, assemble, cut_into_pieces, dot_product_bins, pack
+from coverlake.llm.packing import (
+    Limits,
+    assemble,
+    cut_into_pieces,
+    cut_with_loss_masks,
+    dot_product_bins,
+    pack,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import tuples
 
@@ -67,6 +75,54 @@ def test_instruction_data_keeps_all_three_limits(spark, ids_of):
         assert found[doc_id] == dict(enumerate(tokens))
 
 
+def test_only_the_assistants_words_bear_loss_in_packed_chats(spark, ids_of):
+    # The chats are made up for the test.
+    rng, limits = random.Random(6), Limits(tokens=256, segments=3, loss_tokens=40)
+    turns = [
+        (chat, turn, ("user", "assistant")[turn % 2], f"{prose(rng, rng.randrange(20))} end")
+        for chat in range(60)
+        for turn in range(2 * (1 + chat % 4))
+    ]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    chats = format_chats(table).withColumnRenamed("conv_id", "doc_id")
+    pieces = cut_with_loss_masks(chats, tokenizer_file(queries.PACKING_VOCABULARY), 7, limits)
+
+    found = defaultdict(dict)
+    for sequence in assemble(pack(pieces, limits)).collect():
+        tokens = list(zip(np.frombuffer(sequence.ids, "<u4"), sequence.loss_mask, strict=True))
+        assert len(tokens) <= 256 and len(sequence.segments) <= 3 and sum(sequence.loss_mask) <= 40
+        for segment in sequence.segments:
+            own = tokens[segment.offset : segment.offset + segment.length]
+            found[segment.doc_id].update(enumerate(own, segment.start))
+    for chat in chats.collect():
+        tokens = [token for _, token in sorted(found[chat.doc_id].items())]
+        answers = [text for conv_id, turn, _, text in turns if conv_id == chat.doc_id and turn % 2]
+        assert [token for token, _ in tokens] == [*ids_of(chat.text), 7]
+        assert [token for token, loss in tokens if loss] == [*ids_of(" ".join(answers)), 7]
+
+
+def test_odd_texts_and_spans_have_defined_masks(spark):
+    rows = [
+        (1, None, [(0, 5)]),
+        (2, "a b c", None),
+        (3, "a b c", [None, (None, 3), (3, 1)]),
+        (4, "a b c", [(-4, 1), (4, 99), (4, 5)]),
+        (None, "é b c", [(2, 3)]),
+    ]
+    schema = "doc_id long, text string, loss_spans array<struct<start: long, end: long>>"
+    examples = with_clashing_columns(spark.createDataFrame(rows, schema))
+    vocabulary = tokenizer_file(queries.PACKING_VOCABULARY)
+    pieces = cut_with_loss_masks(examples, vocabulary, 7).collect()
+    assert {piece.doc_id: list(piece.loss_mask) for piece in pieces} == {
+        1: [1],
+        2: [0, 0, 0, 1],
+        3: [0, 0, 0, 1],
+        4: [1, 0, 1, 1],
+        None: [0, 1, 0, 1],
+    }
+    assert cut_with_loss_masks(examples.limit(0), vocabulary, 7).collect() == []
+
+
 def test_the_order_of_the_pieces_does_not_change_the_packing(spark):
     pieces = spark.range(500).selectExpr("id", "id % 90 + 1 AS length", "id % 7 AS loss_tokens")
     first, second = (
