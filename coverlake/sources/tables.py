@@ -13,10 +13,8 @@ here: :meth:`Table.obsolete_paths` tells a retention job what it may remove.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from itertools import takewhile
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from coverlake.operators.changes import CHANGE, DELETED, apply_changes
 from coverlake.schemas import check_schema
+from coverlake.sources.commits import Commit, CommitLog
 from coverlake.sources.files import PARQUET, FileFormat, no_rows
 from coverlake.sources.folders import Folder
 from coverlake.sources.plain import PlainTable
@@ -38,20 +37,6 @@ COMPACT_FROM_SHARE = 0.25
 COMPACT_ALWAYS_AT_COMMITS = 100
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One write: how it changes the table, where its files are and which load it belongs to."""
-
-    kind: str
-    files: str | None
-    schema_json: str
-    label: str | None = None
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self.schema_json))
-
-
 class Table:
     """A table in a folder of its own. Only tables with ``keys`` can be patched.
 
@@ -60,16 +45,21 @@ class Table:
 
     def __init__(self, folder: Folder, keys: Sequence[str] = (), file_format: FileFormat = PARQUET):
         self.folder = folder
-        self.keys = list(keys)
+        self._keys = list(keys)
         self._format = file_format
-        self._log = folder / COMMITS
-        self._known: list[Commit] = []
+        self._log = CommitLog(folder / COMMITS)
+
+    @property
+    def keys(self) -> list[str]:
+        """The keys with which the table is stored, or else those with which it was opened."""
+        last = next(reversed(self._log), None)
+        return last.keys if last and last.keys else self._keys
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return bool(self._log)
 
     def has(self, label: str | None) -> bool:
-        return label is not None and any(commit.label == label for commit in self._commits())
+        return self._log.position_of(label) is not None
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or was ``before`` a label's write, whatever is written later."""
@@ -84,19 +74,22 @@ class Table:
 
     def written_by(self, label: str) -> DataFrame:
         """The rows, or the changes, that the write with this label stored."""
-        return self._rows_of(next(commit for commit in self._commits() if commit.label == label))
+        position = self._log.position_of(label)
+        if position is None:
+            raise KeyError(f"{self.folder.path} has no write labelled {label!r}")
+        return self._rows_of(self._log[position])
 
     def create(self, schema: StructType) -> Table:
         """Create the table empty unless it exists; an existing one must have these columns."""
         if self.exists():
             check_schema(self.folder.path, self.read().schema, schema)
         else:
-            self._commit(Commit(REPLACE, None, schema.json()))
+            self._log.append(Commit(REPLACE, None, schema.json(), self.keys))
         return self
 
     def write_files(self, rows: DataFrame) -> str:
         """The first half of every write: put rows in a new folder that no reader sees yet."""
-        self._log.make()
+        self._log.folder.make()
         files = self.folder.new_child("rows")
         self._format.write(rows, files.path)
         return files.path.rsplit("/", 1)[1]
@@ -126,7 +119,7 @@ class Table:
         Whatever is needed to repeat the last load does not count as obsolete.
         """
         in_use = self._live()
-        for last_load in [commit for commit in self._commits() if commit.label][-1:]:
+        if last_load := next((commit for commit in reversed(self._log) if commit.label), None):
             in_use += [last_load, *self._live(before=last_load.label)]
         needed = {commit.files for commit in in_use}
         names = [name for name in self.folder.names() if name.startswith("rows-")]
@@ -138,7 +131,7 @@ class Table:
         if kind != REPLACE:
             stored = StructType([f for f in self._live()[0].schema if f.name != CHANGE])
             check_schema(self.folder.path, rows.drop(CHANGE).schema, stored)
-        self._commit(Commit(kind, self.write_files(rows), rows.schema.json(), label))
+        self._log.append(Commit(kind, self.write_files(rows), rows.schema.json(), self.keys, label))
         if self._needs_compaction():
             folded = self.read()
             self.replace(folded.sort(self.keys) if self.keys else folded)
@@ -155,26 +148,14 @@ class Table:
         paths = [(self.folder / commit.files).path for commit in commits if commit.files]
         return self._format.read(spark, paths, schema) if paths else no_rows(spark, schema)
 
-    def _commit(self, commit: Commit) -> None:
-        commits = self._commits()
-        self._log.publish_json(self._next_commit_name(), {**asdict(commit), "keys": self.keys})
-        commits.append(commit)
-
-    def _commits(self) -> list[Commit]:
-        while (self._log / self._next_commit_name()).exists():
-            entry = self._log.read_json(self._next_commit_name())
-            self.keys = entry.pop("keys") or self.keys
-            self._known.append(Commit(**entry))
-        return self._known
-
-    def _next_commit_name(self) -> str:
-        return f"{len(self._known):08d}.json"
-
     def _live(self, before: str | None = None) -> list[Commit]:
         """The last snapshot and the commits after it."""
-        commits = list(takewhile(lambda c: not before or c.label != before, self._commits()))
-        snapshots = [place for place, commit in enumerate(commits) if commit.kind == REPLACE]
-        return commits[max(snapshots, default=0) :]
+        end, live = self._log.position_of(before), []
+        for position in reversed(range(len(self._log) if end is None else end)):
+            live.insert(0, self._log[position])
+            if live[0].kind == REPLACE:
+                break
+        return live
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from coverlake.operators.changes import DELETED, UPDATED, marked
 from coverlake.schemas import SchemaMismatch
 from coverlake.sources import scratch
+from coverlake.sources.commits import Commit, CommitLog
 from coverlake.sources.folders import Folder
 from coverlake.sources.partitioned import PartitionedLoads
-from coverlake.sources.tables import COMPACT_FROM_COMMITS
+from coverlake.sources.tables import COMMITS, COMPACT_FROM_COMMITS, REPLACE
 from tests.support import BROKEN, breaking, files_in, plan_of, tuples
 
 
@@ -79,6 +80,36 @@ def test_a_labelled_write_happens_once(spark, warehouse):
     assert warehouse.table("numbers").read(before="second").count() == 2
 
 
+def test_a_long_history_is_not_read_when_a_table_is_opened(spark, warehouse, monkeypatch):
+    rows, log = spark.range(2), CommitLog(warehouse.folder / "numbers" / COMMITS)
+    for number in range(150):
+        log.append(Commit(REPLACE, None, rows.schema.json(), [], f"batch/{number}"))
+    reads, read = [], Folder.read_json
+    monkeypatch.setattr(Folder, "read_json", lambda *args: reads.append(1) or read(*args))
+
+    table = warehouse.table("numbers")
+    for label in ("batch/0", "batch/77", "batch/150"):
+        table.append(rows, label)
+    assert table.read().count() == 2 and len(reads) < 10
+
+
+def test_a_write_that_dies_just_before_its_commit_can_be_repeated(spark, warehouse, monkeypatch):
+    publish = Folder.publish_json
+
+    def publish_all_but_commits(self: Folder, name: str, content: dict) -> None:
+        if name[0].isdigit():
+            raise OSError("cut off")
+        publish(self, name, content)
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="cut off"):
+        outage.setattr(Folder, "publish_json", publish_all_but_commits)
+        warehouse.table("numbers").append(spark.range(1), "first")
+    assert not warehouse.table("numbers").has("first")
+    for size, label in ((10, "second"), (1, "first"), (1, "first")):
+        warehouse.table("numbers").append(spark.range(size), label)
+    assert warehouse.count("numbers") == 11
+
+
 def test_many_patches_are_folded_without_changing_the_rows(spark, warehouse):
     table, expected = warehouse.table("turns", ["id"]), {}
     for turn in range(COMPACT_FROM_COMMITS + 2):
