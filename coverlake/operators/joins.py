@@ -15,7 +15,7 @@ ROWS_PER_CELL = 20_000
 # and is joined like any other.
 MAX_SALTED_KEYS = 10_000
 
-# Up to this many keys are handed to a scan as a list. With more, hardly a page could be skipped.
+# Up to this many keys are handed to a scan as a list, and more as the range that they span.
 MAX_LISTED_KEYS = 1_000
 
 
@@ -34,12 +34,14 @@ def lookup(facts: DataFrame, details: DataFrame, *keys: str, how: str = "left")
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``, which should be cheap to read twice.
 
-    A few keys become a filter. In files that are sorted by the key, that skips most of the pages.
+    The keys, or their range, become a filter. Files that are sorted by the key are then read only
+    where they can hold a match.
     """
     keys = wanted.select(key).distinct()
     listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
     if len(listed) > MAX_LISTED_KEYS:
-        return lookup(rows, keys, key, how="left_semi").select(rows.columns)
+        in_range = rows.where(F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first()))
+        return lookup(in_range, keys, key, how="left_semi").select(rows.columns)
     return rows.where(F.col(key).isin(listed))
 
 

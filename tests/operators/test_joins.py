@@ -63,7 +63,13 @@ def test_key_filters_treat_null_as_a_value(many, few):
     assert with_keys_of(few, many, ["key"]).count() == 4
 
 
-def test_a_few_keys_read_a_small_share_of_a_large_stored_table(spark, warehouse, configure):
+def rows_scanned(collected) -> int:
+    leaves = collected._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_batch_of_keys_reads_a_small_share_of_a_large_stored_table(spark, warehouse, configure):
     configure("spark.sql.adaptive.enabled", "false")
     table = warehouse.table("claims", ["claim_id"])
     claims = spark.range(1_000_000).selectExpr("format_string('CLM%07d', id) AS claim_id", "id")
@@ -72,7 +78,8 @@ def test_a_few_keys_read_a_small_share_of_a_large_stored_table(spark, warehouse,
 
     found = narrowed_to(table.read(), claims.where("id IN (5, 700000)"), "claim_id")
     assert tuples(found) == [("CLM0000005", -5), ("CLM0700000", 700_000)]
-    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
-    read = [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
-    assert sum(read) < 50_000
-    assert narrowed_to(table.read(), claims.where("id < 5000"), "claim_id").count() == 5_000
+    assert 0 < rows_scanned(found) < 50_000
+
+    recent = narrowed_to(table.read(), claims.where("id >= 990000 AND id % 2 = 0"), "claim_id")
+    assert [number for _, number in tuples(recent)] == list(range(990_000, 1_000_000, 2))
+    assert 0 < rows_scanned(recent) < 50_000
