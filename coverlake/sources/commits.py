@@ -5,8 +5,8 @@ year costs about as little as one after an hour.
 """
 
 import json
-from dataclasses import asdict, dataclass
-from itertools import count, takewhile
+from dataclasses import asdict, dataclass, replace
+from itertools import chain, count, takewhile
 from urllib.parse import quote
 
 from pyspark.sql.types import StructType
@@ -23,6 +23,7 @@ class Commit:
     schema_json: str
     keys: list[str]
     label: str | None = None
+    indexed: bool = False
 
     @property
     def schema(self) -> StructType:
@@ -30,7 +31,10 @@ class Commit:
 
 
 class CommitLog:
-    """A sequence of commits. A labelled one is announced first, in a file named after its label."""
+    """A sequence of commits. A labelled one is announced first, in a file named after its label.
+
+    Older logs begin with commits that are not ``indexed`` in this way. Those are read one by one.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -54,7 +58,7 @@ class CommitLog:
         return self._known[position]
 
     def append(self, commit: Commit) -> None:
-        position = len(self)
+        position, commit = len(self), replace(commit, indexed=True)
         if commit.label is not None:
             name = _announcement_name(commit.label, len(self._announced(commit.label)))
             self.folder.publish_json(name, {"position": position})
@@ -65,8 +69,10 @@ class CommitLog:
         """Where the commit with this label is. One that was announced but never made has none."""
         if label is None:
             return None
-        made = (position for position in self._announced(label) if position < len(self))
-        return next((position for position in made if self[position].label == label), None)
+        length = len(self)
+        made = (position for position in self._announced(label) if position < length)
+        unindexed = takewhile(lambda position: not self[position].indexed, range(length))
+        return next((place for place in chain(made, unindexed) if self[place].label == label), None)
 
     def _announced(self, label: str) -> list[int]:
         names = takewhile(self._holds, (_announcement_name(label, n) for n in count()))

@@ -110,6 +110,15 @@ def test_a_write_that_dies_just_before_its_commit_can_be_repeated(spark, warehou
     assert warehouse.count("numbers") == 11
 
 
+def test_labels_in_a_log_without_an_index_are_still_recognised(spark, warehouse):
+    rows, table = spark.range(2), warehouse.table("numbers")
+    entry = {"kind": REPLACE, "files": None, "schema_json": rows.schema.json(), "keys": []}
+    (table.folder / COMMITS).publish_json("00000000.json", entry | {"label": "old"})
+    for label in ("old", "new", "old", "new"):
+        table.append(rows, label)
+    assert warehouse.count("numbers") == 2
+
+
 def test_many_patches_are_folded_without_changing_the_rows(spark, warehouse):
     table, expected = warehouse.table("turns", ["id"]), {}
     for turn in range(COMPACT_FROM_COMMITS + 2):
