@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake.llm import arrays, tasks
+from coverlake.llm.quality_rules import BROADCAST_IDS
 from coverlake.llm.tasks import Columns
 from coverlake.llm.text_statistics import profile
 from coverlake.operators.joins import lookup
@@ -84,15 +85,22 @@ def fit(
     n_features: int = FOURIER_FEATURES,
     penalty: float = RIDGE_PENALTY,
     seed: int = 0,
+    broadcast_ids: int = BROADCAST_IDS,
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a label of 0 or 1.
 
     Null labels and null ids are ignored, and several labels for one id are averaged. Without any
     labelled document, the model gives every text 0.5.
+
+    No text is shuffled. With up to ``broadcast_ids`` labels, only the labelled texts are measured.
+    With more, all are, and their statistics are joined to the labels. The model is the same.
     """
     targets = labels.groupBy("doc_id").agg(F.avg(label).alias("target")).dropna()
+    docs = docs.select("doc_id", "text")
+    if labels.count() <= broadcast_ids:
+        docs = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
     profiles = tasks.with_text_columns(
-        docs.select("doc_id", "text"),
+        docs,
         lambda texts: {"statistics": list(profile(texts))},
         "statistics array<double>",
     )

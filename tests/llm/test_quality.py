@@ -59,6 +59,13 @@ def test_classifier_with_labels_of_one_kind_or_none(spark, known, score):
     assert {row.score for row in model.score(docs).collect()} == {score}
 
 
+def test_the_model_is_the_same_whether_or_not_the_labelled_ids_are_broadcast(spark):
+    docs = documents(spark, mixed_corpus(80))
+    known = labels(spark, [(n, int(n % 4 > 0)) for n in [*range(40), 0, 999]])
+    first, second = (quality_classifier.fit(docs, known, broadcast_ids=n) for n in (0, 100))
+    assert first.weights == pytest.approx(second.weights, abs=1e-6)
+
+
 def test_held_out_accuracy_on_the_samples(spark, medium):
     known = queries.read_table(spark, medium, "labels")
     held_out = queries.quality_scores(spark, medium).where("held_out").join(known, "doc_id")
