@@ -9,6 +9,7 @@ import pytest
 from coverlake import schemas
 from coverlake.plans.book import Book
 from coverlake.plans.medallion.duckdb_sql import SILVER_CUSTOMER
+from coverlake.sources.folders import Folder
 from coverlake.streaming import claims, customers, duckdb_sql, policies
 from coverlake.streaming.job import StreamJob, replay
 from tests.support import assert_matches_sql, tuples, utc, write_feeds
@@ -107,3 +108,18 @@ def test_every_window_over_the_limit_raises_an_alert(spark, warehouse, tmp_path,
     assert alerts() == ["missing_credit_scores"] * 4
     with pytest.raises(ValueError, match="has run"):
         replay(customers.MissingScoreWindows(warehouse), source)
+
+
+def test_state_partitions_grow_with_the_root_of_the_feeds(spark, empty, warehouse, monkeypatch):
+    asked = []
+
+    class NotStarted(policies.DecisionMatchStream):
+        def start(self, inbox: str, most_partitions: int | None = None, **trigger):
+            asked.append(most_partitions)
+            raise InterruptedError
+
+    for size in (10**10, 10**12):
+        monkeypatch.setattr(Folder, "size_in_bytes", lambda folder, size=size: size)
+        with pytest.raises(InterruptedError):
+            replay(NotStarted(warehouse), empty)
+    assert spark.sparkContext.defaultParallelism <= asked[0] < asked[1] <= 10 * asked[0]
