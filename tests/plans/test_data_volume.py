@@ -1,8 +1,29 @@
 """Jobs write and shuffle no more bytes than their work needs. All rows are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from coverlake import schemas
 from coverlake.functions.keys import random_id, record_hash
+from coverlake.plans.medallion import gold
+from tests.support import table, tuples, write_feeds
+
+
+@pytest.fixture
+def feeds(tmp_path) -> str:
+    """A customer with a known policy and two unknown ones, all three with the same claim."""
+    profile = dict.fromkeys(schemas.PROFILE_COLUMNS, "1") | {"src_transaction_date": "2024-01-01"}
+    held = [("P1",), ("P2",), ("P3",)]
+    tables = {
+        schemas.CUSTOMERS: table("customer_id street", ("C", ' a,\r\n"b"'), **profile),
+        schemas.RELATIONS: table("policy_id", *held, customer_id="C", start_date="2024-01-01"),
+        schemas.POLICIES: table("policy_id customer_id policy_type", ("P1", "C", "Auto")),
+        schemas.CLAIMS: table("policy_id", *held, claim_id="K", date="2024-02-01"),
+        schemas.UNDERWRITING: table(
+            "policy_id risk_score", ("P1", "10"), ("P3", "30"), customer_id="C", approval_status="A"
+        ),
+    }
+    return write_feeds(tmp_path / "feeds", tables)
 
 
 def test_stored_hashes_and_uuids_take_far_less_room_than_their_text(spark, warehouse):
@@ -10,3 +31,17 @@ def test_stored_hashes_and_uuids_take_far_less_room_than_their_text(spark, wareh
     warehouse.replace("stamps", spark.range(20_000, numPartitions=1).select(*stamps))
     assert warehouse.count("stamps") == 20_000
     assert warehouse.folder.size_in_bytes() < 0.65 * 20_000 * (64 + 36)
+
+
+def test_only_the_csv_copies_that_nobody_keeps_are_compressed(spark, feeds, tmp_path, monkeypatch):
+    seen = []
+
+    def look(rows_of: gold.SilverRows, target) -> None:
+        rows = rows_of(schemas.CUSTOMERS)
+        seen.append((rows.inputFiles()[0].rpartition(".")[2], tuples(rows.select("street"))))
+        target.replace(gold.SUMMARY_TABLE, rows)
+
+    monkeypatch.setattr(gold, "load_summary_table", look)
+    for folder in (None, str(tmp_path / "kept")):
+        gold.gold_customer_policy_summary(spark, feeds, csv_folder=folder)
+    assert seen == [(ending, [(' a,\r\n"b"',)]) for ending in ("gz", "csv")]
