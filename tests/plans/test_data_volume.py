@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from coverlake import schemas
 from coverlake.functions.keys import random_id, record_hash
+from coverlake.operators.joins import lookup, null_safe_key, without_keys_of
+from coverlake.operators.latest import greatest_row
 from coverlake.plans.medallion import gold
 from tests.support import table, tuples, write_feeds
 
@@ -45,3 +47,12 @@ def test_only_the_csv_copies_that_nobody_keeps_are_compressed(spark, feeds, tmp_
     for folder in (None, str(tmp_path / "kept")):
         gold.gold_customer_policy_summary(spark, feeds, csv_folder=folder)
     assert seen == [(ending, [(' a,\r\n"b"',)]) for ending in ("gz", "csv")]
+
+
+def test_the_shuffled_hash_is_short_and_keys_that_share_it_stay_apart(spark):
+    rows = spark.range(5_000).withColumn("value", F.col("id"))
+    hashes = {value for (value,) in rows.select(null_safe_key(["id"])["_hash"]).collect()}
+    assert hashes <= set(range(2**16)) and len(hashes) < 5_000
+    assert lookup(rows, rows.select("id"), "id", how="inner").count() == 5_000
+    assert without_keys_of(rows, rows.where("id < 2000"), ["id"]).count() == 3_000
+    assert greatest_row(rows, ["id"], ["value"], by_hash=True).count() == 5_000
