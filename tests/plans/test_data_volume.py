@@ -1,14 +1,29 @@
 """Jobs write and shuffle no more bytes than their work needs. All rows are made up."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverlake import schemas
 from coverlake.functions.keys import random_id, record_hash
 from coverlake.operators.joins import lookup, null_safe_key, without_keys_of
 from coverlake.operators.latest import greatest_row
+from coverlake.plans.book import Book
 from coverlake.plans.medallion import gold
-from tests.support import table, tuples, write_feeds
+from tests.support import plan_of, table, tuples, write_feeds
+
+
+def shuffles_with(rows: DataFrame, column: str) -> int:
+    """How many shuffles of the plan carry a column of this name."""
+    carried = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows, "formatted"))
+    return sum(f"{column}#" in columns for columns in carried)
+
+
+@pytest.fixture
+def no_broadcasts(configure) -> None:
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture
@@ -56,3 +71,10 @@ def test_the_shuffled_hash_is_short_and_keys_that_share_it_stay_apart(spark):
     assert lookup(rows, rows.select("id"), "id", how="inner").count() == 5_000
     assert without_keys_of(rows, rows.where("id < 2000"), ["id"]).count() == 3_000
     assert greatest_row(rows, ["id"], ["value"], by_hash=True).count() == 5_000
+
+
+def test_terms_meet_their_decisions_without_a_shuffle_of_their_own(spark, feeds, no_broadcasts):
+    rows = gold.claim_rows(Book(spark, feeds).cleaned)
+    # One each to meet the policies, the customers, the claims and the outranked keys.
+    assert shuffles_with(rows, "relation_status") == 4
+    assert tuples(rows.select("policy_id", "underwriting_risk_score")) == [(None, 30), ("P1", 10)]
