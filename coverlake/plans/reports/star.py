@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverlake import schemas
@@ -40,20 +40,37 @@ class Dimension:
     def key(self) -> str:
         return f"{self.thing}_key"
 
-    def versions(self, book: Book) -> DataFrame:
+    @property
+    def first_day(self) -> str:
+        return f"{self.thing}_valid_from"
+
+    def key_from(self, first_day: str) -> Column:
         """A version's key is a hash of its id and first day, so every run gives it the same."""
+        key = record_hash(self.natural_id, first_day)
+        return F.when(F.isnotnull(first_day), key).alias(self.key)
+
+    def packed(self, rows: DataFrame) -> DataFrame:
+        """The rows with this key as bytes, which are half as much to shuffle as its hex digits."""
+        return rows.withColumn(self.key, F.unhex(self.key))
+
+    def versions(self, book: Book) -> DataFrame:
         day = "src_transaction_date"
         reports = book.cleaned(self.feed).where(F.isnotnull(day))
         days = Grain((self.natural_id, day), ("received_at", *self.tracked)).latest(reports)
         versions = dated_versions(days, self.natural_id, day, self.tracked)
-        return versions.select(record_hash(self.natural_id, "valid_from").alias(self.key), "*")
+        return versions.select(self.key_from("valid_from"), "*")
 
     def refer(self, facts: DataFrame, versions: DataFrame, *attributes: str) -> DataFrame:
-        """Add the key of the version on each fact's date. The first also holds on earlier days."""
+        """Add the first day of the version on each fact's date. Version 1 also holds before it.
+
+        That day gives the version's key, and is far smaller to carry through the joins.
+        """
         since = F.when(F.col("version") == 1, day_literal(date.min)).otherwise(F.col("valid_from"))
-        events = versions.select(self.natural_id, since.alias("since"), self.key, *attributes)
+        versions = versions.withColumns({"since": since, self.first_day: F.col("valid_from")})
+        added = (self.first_day, *attributes)
+        events = versions.select(self.natural_id, "since", *added)
         dated = as_of(facts, events, self.natural_id, "date", "since")
-        return dated.select(*facts.columns, *[f"standing.{c}" for c in (self.key, *attributes)])
+        return dated.select(*facts.columns, *[f"standing.{name}" for name in added])
 
     def check(self, facts: DataFrame, versions: DataFrame) -> None:
         """Raise unless every reference finds exactly one version."""
@@ -82,9 +99,11 @@ def claims_star_schema(spark: SparkSession, source: str, output: str | None = No
     policies, customers = run_together(spark, store, [POLICY, CUSTOMER])
     claims = book.claims("policy_id", "date", "claim_amount")
     owned = POLICY.refer(claims, policies, "customer_id")
-    target.replace(FACT_TABLE, CUSTOMER.refer(owned, customers).drop("customer_id"))
+    keys = [dimension.key_from(dimension.first_day) for dimension in (POLICY, CUSTOMER)]
+    target.replace(FACT_TABLE, CUSTOMER.refer(owned, customers).select(*claims.columns, *keys))
 
-    facts = target.read(FACT_TABLE)
+    facts = POLICY.packed(CUSTOMER.packed(target.read(FACT_TABLE)))
+    policies, customers = POLICY.packed(policies), CUSTOMER.packed(customers)
     POLICY.check(facts, policies)
     CUSTOMER.check(facts, customers)
     cover = policies.select(

@@ -12,7 +12,9 @@ from coverlake.operators.joins import lookup, null_safe_key, without_keys_of
 from coverlake.operators.latest import greatest_row
 from coverlake.plans.book import Book
 from coverlake.plans.medallion import gold
-from tests.support import plan_of, table, tuples, write_feeds
+from coverlake.plans.reports import star
+from coverlake.sources.tables import Warehouse
+from tests.support import plan_of, sha256, table, tuples, write_feeds
 
 
 def shuffles_with(rows: DataFrame, column: str) -> int:
@@ -78,3 +80,24 @@ def test_terms_meet_their_decisions_without_a_shuffle_of_their_own(spark, feeds,
     # One each to meet the policies, the customers, the claims and the outranked keys.
     assert shuffles_with(rows, "relation_status") == 4
     assert tuples(rows.select("policy_id", "underwriting_risk_score")) == [(None, 30), ("P1", 10)]
+
+
+def test_facts_get_their_keys_after_the_last_shuffle(spark, tmp_path, no_broadcasts, monkeypatch):
+    written, store = {}, Warehouse.replace
+
+    def remember(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+        written[name] = rows
+        store(warehouse, name, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", remember)
+    tables = {
+        schemas.POLICIES: table("policy_id customer_id policy_type", ("P", "C", "Auto")),
+        schemas.CLAIMS: table("claim_id date", ("K", "2024-02-01"), ("L", None), policy_id="P"),
+    }
+    star.claims_star_schema(spark, write_feeds(tmp_path, tables))
+    facts = written[star.FACT_TABLE]
+    assert shuffles_with(facts, "policy_key") == shuffles_with(facts, "customer_key") == 0
+    assert tuples(facts.select("claim_id", "policy_key", "customer_key")) == [
+        ("K", sha256("P||2024-01-01"), None),
+        ("L", None, None),
+    ]
