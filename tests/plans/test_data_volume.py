@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from coverlake import schemas
 from coverlake.functions.keys import random_id, record_hash
-from coverlake.operators.joins import lookup, null_safe_key, without_keys_of
+from coverlake.operators import joins
+from coverlake.operators.changes import INSERTED, UPDATED, marked
+from coverlake.operators.joins import lookup, null_safe_key, sift, without_keys_of
 from coverlake.operators.latest import greatest_row
 from coverlake.plans.book import Book
+from coverlake.plans.incremental.summary import IncrementalSummary
 from coverlake.plans.medallion import gold
 from coverlake.plans.reports import star
 from coverlake.sources.tables import Warehouse
@@ -101,3 +104,24 @@ def test_facts_get_their_keys_after_the_last_shuffle(spark, tmp_path, no_broadca
         ("K", sha256("P||2024-01-01"), None),
         ("L", None, None),
     ]
+
+
+@pytest.mark.parametrize("words, most_candidates", [(joins.BITMAP_WORDS, 210), (1, 2_000)])
+def test_sifting_loses_no_row_and_no_match(spark, monkeypatch, words, most_candidates):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    rows = spark.range(2_000).withColumn("key", F.nullif(F.col("id"), F.lit(0)).cast("string"))
+    wanted = rows.where("id < 200")
+    candidates, others = map(tuples, sift(rows, wanted.union(wanted), ["key"]))
+    assert sorted(candidates + others) == tuples(rows)
+    assert set(tuples(wanted)) <= set(candidates) and len(candidates) <= most_candidates
+
+
+def test_marking_the_changes_of_a_load_does_not_apply_them_twice(spark, warehouse, no_broadcasts):
+    job, columns = IncrementalSummary(warehouse), "customer_id string, policy_id string, age int"
+    first, second = [("A", None, 1), ("B", None, 1)], [("B", None, 2)]
+    job.summary.patch(marked(spark.createDataFrame(first, columns), INSERTED), "first")
+    assert tuples(job.read_with_changes("first")) == [(*row, INSERTED) for row in first]
+    job.summary.patch(marked(spark.createDataFrame(second, columns), UPDATED), "second")
+    rows = job.read_with_changes("second")
+    assert shuffles_with(rows, "age") == 1
+    assert tuples(rows) == [("A", None, 1, "kept"), ("B", None, 2, UPDATED)]
