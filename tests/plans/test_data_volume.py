@@ -125,3 +125,19 @@ def test_marking_the_changes_of_a_load_does_not_apply_them_twice(spark, warehous
     rows = job.read_with_changes("second")
     assert shuffles_with(rows, "age") == 1
     assert tuples(rows) == [("A", None, 1, "kept"), ("B", None, 2, UPDATED)]
+
+
+def test_claims_of_known_policies_are_not_shuffled_to_rank_unknown_ones(
+    spark, feeds, no_broadcasts, monkeypatch
+):
+    joined = []
+
+    def remember(parents: DataFrame, children: DataFrame, *keys: str, **options) -> DataFrame:
+        joined.append(children)
+        return joins.expand(parents, children, *keys, **options)
+
+    monkeypatch.setattr(gold, "expand", remember)
+    gold.claim_rows(Book(spark, feeds).cleaned)
+    (ranked,) = [rows for rows in joined if rows.columns == ["policy_id", "claim_id"]]
+    assert shuffles_with(ranked, "claim_id") == 1
+    assert tuples(ranked) == [("P2", "K"), ("P3", "K")]
